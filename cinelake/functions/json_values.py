@@ -1,5 +1,7 @@
 """Strict JSON parsing, and the conversion of JSON values to column types."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,7 +40,14 @@ def plain_field_names(fields: Column | str) -> Column:
 
 def field_text(names: Column | str, values: Column | str, column: str) -> Column:
     """The value of the first field whose plain name is that of ``column``; null if there is none."""
-    return F.get(values, F.array_position(names, plain_name(column)).cast("int") - 1)
+    return _first_named(names, values, F.lit(plain_name(column)))
+
+
+def field_texts(names: str, values: str, columns: Sequence[str]) -> Column:
+    """An array that starts with the :func:`field_text` of each column. Fields already in order need no search."""
+    wanted = F.split(F.lit(",".join(map(plain_name, columns))), ",")
+    searched = F.transform(wanted, lambda name: _first_named(names, values, name))
+    return F.when(F.slice(names, 1, len(columns)) == wanted, F.col(values)).otherwise(searched)
 
 
 def typed_value(text: Column, kind: str) -> Column:
@@ -58,3 +67,7 @@ def typed_value(text: Column, kind: str) -> Column:
         number = F.regexp_substr(text, F.lit(r"\A[-+.0-9eE\s]+\z")).try_cast("double")
         return F.when(F.abs(number) < float("inf"), number)
     return text.try_cast(kind)
+
+
+def _first_named(names: Column | str, values: Column | str, name: Column) -> Column:
+    return F.get(values, F.array_position(names, name).cast("int") - 1)

@@ -12,6 +12,7 @@ from cinelake.folders import Folder
 from cinelake.functions.movies import stars
 from cinelake.functions.text import pair_terms
 from cinelake.operators.grouping import not_null
+from cinelake.workspace import cached
 
 # Terms are hashed into this many features, which fixes the model's size at 2 MB whatever the vocabulary.
 FEATURES = 1 << 18
@@ -27,8 +28,8 @@ def learn_sentiment(examples: DataFrame, iterations: int = 12, penalty: float =
     # One empty text of each kind keeps the model defined when a kind is missing.
     neutral = examples.sparkSession.range(2, numPartitions=1).select(F.lit("").alias("text"), F.col("id").alias("label"))
     known = not_null(examples, "text", "label").select("text", "label").unionByName(neutral)
-    learner = LogisticRegression(maxIter=iterations, regParam=penalty)
-    return learner.fit(_with_features(known))
+    with cached(_with_features(known).select("features", "label")) as points:
+        return LogisticRegression(maxIter=iterations, regParam=penalty).fit(points)
 
 
 def saved_sentiment(examples: DataFrame, path: str) -> LogisticRegressionModel:

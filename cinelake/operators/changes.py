@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions.json_values import field_text, parse_whole_object, plain_field_names, typed_value
+from cinelake.functions.json_values import field_text, field_texts, parse_whole_object, plain_field_names, typed_value
 from cinelake.functions.times import load_stamp
 from cinelake.operators.grouping import latest_per_key, with_costly_column
 from cinelake.schemas import INGEST_METRICS, MESSAGE_POSITION, REPLICATED_TABLES, SMOKE_TABLE, TableSpec
@@ -43,6 +43,15 @@ def drop_tombstones(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("msg_value").isNotNull())
 
 
+def mentioning(messages: DataFrame, spec: TableSpec) -> DataFrame:
+    """Skip, without parsing them, the messages that cannot be changes of a table.
+
+    A change has the table's name in its text, unless it spells plain letters as escapes.
+    """
+    value = F.col("msg_value")
+    return messages.where(value.contains(f".{spec.name}.") | value.contains("\\u00"))
+
+
 def open_changes(messages: DataFrame) -> DataFrame:
     """Parse each value and add ``db_name``, ``table_name``, ``is_event``, ``payload`` and the new ``row``.
 
@@ -98,12 +107,19 @@ def decode_changes(routed: DataFrame, spec: TableSpec, columns: Sequence[str] |
     A field binds to the column with its name, whatever the case and underscores. A value that is missing or cannot
     be converted gives null rather than losing the row.
     """
-    typed = [
-        typed_value(field_text("field_names", "field_values", name), spec.columns[name]).alias(name)
-        for name in columns or spec.payload_columns
-    ]
+    columns = list(columns or spec.payload_columns)
     loadable = routed.where((F.col("outcome") == "load") & (F.col("table_name") == spec.name))
-    return loadable.select(*MESSAGE_POSITION, "msg_time", *typed)
+    bound = with_costly_column(loadable, "texts", field_texts("field_names", "field_values", columns))
+    texts = F.col("texts")
+    typed = [typed_value(texts[at], spec.columns[name]).alias(name) for at, name in enumerate(columns)]
+    return bound.select(*MESSAGE_POSITION, "msg_time", *typed)
+
+
+def table_changes(
+    messages: DataFrame, spec: TableSpec, columns: Sequence[str] | None = None, capture: Capture = PRODUCTION_CAPTURE
+) -> DataFrame:
+    """Route and decode in one step, for jobs that need a single table."""
+    return decode_changes(route_changes(mentioning(messages, spec), capture), spec, columns)
 
 
 def table_rows(routed: DataFrame, spec: TableSpec, load_time: datetime | None = None) -> DataFrame:

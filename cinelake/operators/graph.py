@@ -5,14 +5,16 @@ passes, so a lost executor costs one pass at most.
 """
 
 from functools import partial
+from itertools import pairwise
 
+import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators import subgraphs
-from cinelake.operators.grouping import lookup
-from cinelake.workspace import cached, materialize
+from cinelake.operators.grouping import both_ways, lookup
+from cinelake.workspace import materialize
 
 cloudpickle.register_pickle_by_value(subgraphs)
 
@@ -22,44 +24,28 @@ _STEPS_PER_PASS = 8
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Each node's ``in_links``, ``out_links`` and ``pagerank``, scaled to a mean of 1. Nodes have few out-links.
 
-    Every node starts with ``1 - damping`` pending and passes on what is pending once that exceeds a threshold, so
-    settled parts of the graph fall silent. When all are silent, no rank can be off by more than the share
-    ``tolerance``. Rank that reaches a dead end would be spread evenly, which comes to the same as the final scaling.
+    This solves ``rank = 1 - damping + damping * (rank received)``. Rank that reaches a dead end would be spread
+    evenly, which comes to the same as the final scaling. Once the amounts by which the nodes miss that equation lie
+    within ``tolerance * (1 - damping)`` of each other, no rank can be off by more than the share ``tolerance``.
     """
-    threshold = (1 - damping) * tolerance / (1 + tolerance)
     outgoing = links.groupBy(F.col("source").alias("node")).agg(F.collect_list("target").alias("targets"))
-    incoming = links.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("in_links"))
-    targets = F.coalesce("targets", F.array())
-    graph = (
-        nodes.join(outgoing, "node", "left")
-        .join(incoming, "node", "left")
-        .select(
-            "node",
-            F.zeroifnull("in_links").alias("in_links"),
-            F.size(targets).alias("out_links"),
-            F.concat(F.array("node"), targets).alias("receivers"),
-        )
+    receivers = F.concat(F.array("node"), F.coalesce("targets", F.array())).alias("receivers")
+    graph = materialize(nodes.join(outgoing, "node", "left").select("node", receivers), "graph")
+
+    ranks, proven = graph.select("node", F.lit(1.0).alias("step_0")), False
+    while not proven:
+        steps = materialize(_power_steps(graph, ranks, damping), "ranks")
+        blend, least_miss, most_miss, mean = _best_blend(steps)
+        ranks = steps.select("node", blend.alias("step_0"))
+        proven = most_miss - least_miss < tolerance * (1 - damping - most_miss)
+
+    incoming = graph.select(F.explode("receivers").alias("node")).groupBy("node").count()
+    return graph.join(incoming, "node").join(ranks, "node").select(
+        "node",
+        (F.col("count") - 1).alias("in_links"),
+        (F.size("receivers") - 1).alias("out_links"),
+        (F.col("step_0") / mean).alias("pagerank"),
     )
-    graph = materialize(graph, "graph")
-
-    passed = F.when(F.col("pending") > threshold, F.col("pending")).otherwise(0.0)
-    to_itself = F.col("pos") == 0
-    rank = F.sum(F.when(to_itself, F.col("rank") + passed)).alias("rank")
-    received = F.when(to_itself, F.col("pending") - passed).otherwise(damping * passed / F.col("out_links"))
-    pending = F.sum(received).alias("pending")
-
-    state = graph.select("node", F.lit(0.0).alias("rank"), F.lit(1 - damping).alias("pending"))
-    with cached(graph.drop("in_links").repartition("node")) as senders:
-        while True:
-            for _ in range(_STEPS_PER_PASS):
-                sent = state.join(senders, "node").select("rank", "pending", "out_links", F.posexplode("receivers"))
-                state = sent.groupBy(F.col("col").alias("node")).agg(rank, pending)
-            state = materialize(state, "ranks")
-            most_pending, mean = state.agg(F.max("pending"), F.avg(F.col("rank") + F.col("pending"))).first()
-            if most_pending is None or most_pending <= threshold:
-                break
-    scaled = (F.col("rank") + F.col("pending")) / (mean or 1.0)
-    return graph.join(state, "node").select("node", "in_links", "out_links", scaled.alias("pagerank"))
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -71,9 +57,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     levels = []
     while True:
-        both_ways = F.array(F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target")))
         # Rebalancing keeps a node's links together unless they are too many for one task.
-        grouped = links.select(F.inline(both_ways)).hint("rebalance", "source")
+        grouped = links.select(both_ways("source", "target")).hint("rebalance", "source")
         contract = partial(subgraphs.local_components, seed=len(levels))
         roots = materialize(grouped.mapInArrow(contract, "node string, root string"), "roots")
         chosen = roots.groupBy("node").agg(F.min("root").alias("parent"))
@@ -111,3 +96,44 @@ def nearest_origins(nodes: DataFrame, links: DataFrame, origins: DataFrame) -> D
         best = materialize(least.select("node", "least.*"), "distances")
         settled_hops = best.where("improved").agg(F.min("hops")).first()[0]
     return nodes.join(best.drop("improved"), "node", "left")
+
+
+def _power_steps(graph: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:
+    """Add a column for each further step. A node is its own first receiver, which carries its earlier steps along."""
+    to_itself = F.col("pos") == 0
+    for step in range(_STEPS_PER_PASS):
+        earlier = ranks.columns[1:]
+        share = F.try_divide(earlier[-1], F.size("receivers") - 1).alias("share")
+        sent = ranks.join(graph, "node").select(*earlier, share, F.posexplode("receivers").alias("pos", "node"))
+        received = F.zeroifnull(F.sum(F.when(~to_itself, F.col("share"))))
+        ranks = sent.groupBy("node").agg(
+            *(F.max(F.when(to_itself, F.col(name))).alias(name) for name in earlier),
+            (1 - damping + damping * received).alias(f"step_{step + 1}"),
+        )
+    return ranks
+
+
+def _best_blend(steps: DataFrame) -> tuple[Column, float, float, float]:
+    """The weighted mean of the steps that misses the equation least, with its least and greatest miss and its mean.
+
+    This is reduced rank extrapolation (Sidi, 2008), which needs about a third of the steps that plain iteration
+    does. It is taken only if it beats the last step, so it cannot slow convergence down.
+    """
+    ranks = [F.col(name) for name in steps.columns[1:]]
+    misses = [after - before for before, after in pairwise(ranks)]
+    rows, columns = np.triu_indices(len(misses))
+    products = np.zeros((len(misses), len(misses)))
+    sums = steps.agg(*(F.zeroifnull(F.sum(misses[row] * misses[column])) for row, column in zip(rows, columns))).first()
+    products[rows, columns] = products[columns, rows] = sums
+    ridge = 1e-14 * (np.trace(products) or 1.0) * np.eye(len(misses))
+    weights = np.linalg.solve(products + ridge, np.ones(len(misses)))
+
+    def blended(values: list[Column]) -> Column:
+        return sum(value * float(weight) for value, weight in zip(values, weights / weights.sum()))
+
+    choices = [(ranks[-1], misses[-1]), (blended(ranks[1:]), blended(misses))]
+    measures = [F.array(F.sum(F.abs(miss)), F.min(miss), F.max(miss), F.avg(rank)) for rank, miss in choices]
+    plain, extrapolated = steps.agg(*measures).first()
+    if plain[0] is None:
+        return ranks[-1], 0.0, 0.0, 1.0
+    return (choices[1][0], *extrapolated[1:]) if extrapolated[0] < plain[0] else (choices[0][0], *plain[1:])

@@ -23,7 +23,9 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     Spark applies this limit in each task before the shuffle (for counts up to 1,000), so a large group
     sends only its leaders.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    # Spark sorts fastest when the first eight bytes of the first key tell the groups apart.
+    group = [F.xxhash64(*keys), *keys] if len(keys) > 1 else keys
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
@@ -42,6 +44,11 @@ def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()))
 
 
+def both_ways(first: str, second: str) -> Column:
+    """A generator of two rows: the two columns as they are, and swapped."""
+    return F.inline(F.array(F.struct(first, second), F.struct(F.col(second).alias(first), F.col(first).alias(second))))
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a table with few rows per key. Null keys match nothing.
 

@@ -1,6 +1,9 @@
-"""Finding the items that share several groups, exactly, without pairing up the members of large groups.
+"""Finding the items that share several groups, exactly, without emitting all the pairs of any group.
 
-A group with more than ``crowd_size`` members is a crowd. Instead of meeting its fellows there, an item carries its
+Every item carries a fixed-size bitmap of its groups. Two members of a small group make a pair only if their bitmaps
+allow for enough common groups (Sandes et al., "Bitmap filter", 2020).
+
+A group with more than ``crowd_size`` members is a crowd, whose members are not even compared. An item carries its
 crowds along as a short signature, and a pair's common crowds are read off the two signatures. That leaves the pairs
 that meet in crowds alone, for which two things hold:
 
@@ -14,12 +17,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.operators.grouping import lookup, not_null, top_per_group
-from cinelake.workspace import materialize
+from cinelake.operators.grouping import both_ways, lookup, not_null, top_per_group
+from cinelake.workspace import materialize, spread
 
 # An item's crowds beyond this many are searched like small groups, which keeps every signature short.
 SIGNATURE_LENGTH = 32
 
+_BITMAP = [f"bits_{word}" for word in range(16)]
+
 
 @dataclass(frozen=True)
 class Overlaps:
@@ -39,13 +44,12 @@ def find_overlaps(memberships: DataFrame, least: int, leaders: int, crowd_size:
     ``memberships`` has distinct rows of ``item`` and ``subject``. Any further columns divide a subject into groups.
     """
     divided = len(memberships.columns) > 2
-    members = _number_groups(memberships, crowd_size)
+    members = _with_bitmaps(_number_groups(memberships, crowd_size), least)
     crowds = members.where("is_crowd")
     peers = _peers(crowds, leaders)
-    meet = F.col("a.group") == F.col("b.group")
-
     if crowds.isEmpty():
-        met = members.alias("a").join(members.alias("b"), meet & (F.col("a.item") < F.col("b.item")))
+        peers = peers.limit(0)
+        met = _meetings(members, members, least).where(F.col("a.item") < F.col("b.item"))
         hits = met.select("a.item", F.col("b.item").alias("other"), F.lit(0).alias("in_crowds"), "a.subject")
     else:
         peers = materialize(peers, "peers")
@@ -53,9 +57,8 @@ def find_overlaps(memberships: DataFrame, least: int, leaders: int, crowd_size:
 
     elsewhere = F.count_distinct("subject") if divided else F.count("subject")
     counted = hits.groupBy("item", "other", "in_crowds").agg((F.col("in_crowds") + elsewhere).alias("shared"))
-    swapped = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
-    both_ways = F.inline(F.array(F.struct("item", "other"), swapped))
-    return Overlaps(counted.where(F.col("shared") >= least).select(both_ways, "shared", "in_crowds"), peers)
+    pairs = counted.where(F.col("shared") >= least).select(both_ways("item", "other"), "shared", "in_crowds")
+    return Overlaps(pairs, peers)
 
 
 def listed_together(members: DataFrame, count: int = 10, least: int = 2, crowd_size: int = 500) -> DataFrame:
@@ -91,6 +94,23 @@ def _number_groups(memberships: DataFrame, crowd_size: int) -> DataFrame:
     return materialize(lookup(named, numbers, "name").drop("name"), "members")
 
 
+def _with_bitmaps(members: DataFrame, least: int) -> DataFrame:
+    """Add each item's bitmap, and the number of its groups that are ``hidden`` behind a bit that another one set."""
+    bit = F.pmod(F.hash("group"), 64 * len(_BITMAP))
+    marked = members.withColumns({"word": F.shiftright(bit, 6), "mask": F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)})
+    words = [F.expr(f"bit_or(IF(word = {at}, mask, 0)) AS {name}") for at, name in enumerate(_BITMAP)]
+    bitmaps = marked.groupBy("item").agg(F.count("*").alias("groups"), *words).where(F.col("groups") >= least)
+    hidden = F.col("groups") - F.expr(" + ".join(f"bit_count({name})" for name in _BITMAP))
+    return materialize(lookup(members, bitmaps.withColumn("hidden", hidden).drop("groups"), "item"), "members")
+
+
+def _meetings(first: DataFrame, second: DataFrame, least: int) -> DataFrame:
+    """The members ``a`` and ``b`` of one group that may have ``least`` groups in common."""
+    common_bits = F.expr(" + ".join(f"bit_count(a.{name} & b.{name})" for name in _BITMAP))
+    joined = spread(first).alias("a").join(second.alias("b"), "group")
+    return joined.where(common_bits + F.least("a.hidden", "b.hidden") >= least)
+
+
 def _peers(crowds: DataFrame, leaders: int) -> DataFrame:
     """Each item's signature, heaviest subject first, and its place if it is one of that signature's least items."""
     order = ["weight", "subject", "group"]
@@ -108,8 +128,8 @@ def _hits_around_crowds(members: DataFrame, least: int) -> DataFrame:
     item, other = F.col("a.item"), F.col("b.item")
     common = F.coalesce(F.array_distinct(F.array_intersect("a.signature", "b.signature")["subject"]), F.array())
 
-    def meetings(first: Column, second: Column, distinct: Column) -> DataFrame:
-        met = members.where(first).alias("a").join(members.where(second).alias("b"), "group").where(distinct)
+    def hits(first: Column, second: Column, distinct: Column) -> DataFrame:
+        met = _meetings(members.where(first), members.where(second), least).where(distinct)
         return met.select(
             F.least(item, other).alias("item"),
             F.greatest(item, other).alias("other"),
@@ -118,7 +138,7 @@ def _hits_around_crowds(members: DataFrame, least: int) -> DataFrame:
         )
 
     return (
-        meetings(~carried, ~carried, item < other)
-        .unionByName(meetings(~carried & F.col("is_crowd"), carried, item != other))
-        .unionByName(meetings(searched, searched & F.col("place").isNotNull(), item != other))
+        hits(~carried, ~carried, item < other)
+        .unionByName(hits(~carried & F.col("is_crowd"), carried, item != other))
+        .unionByName(hits(searched, searched & F.col("place").isNotNull(), item != other))
     )

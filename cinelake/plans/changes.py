@@ -10,10 +10,10 @@ from cinelake.operators.changes import (
     PRODUCTION_CAPTURE,
     Capture,
     compact_log,
-    decode_changes,
     drop_tombstones,
     open_changes,
     route_changes,
+    table_changes,
     unwrap_events,
 )
 from cinelake.operators.grouping import not_null
@@ -73,7 +73,7 @@ def cdc_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of the review metadata as typed columns."""
-    return decode_changes(route_changes(_messages(spark, data_dir)), REVIEW_METADATA).drop("msg_time").distinct()
+    return table_changes(_messages(spark, data_dir), REVIEW_METADATA).drop("msg_time").distinct()
 
 
 def epoch_days_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ def cdc_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each catalogue row had one site rating."""
-    changes = decode_changes(route_changes(_messages(spark, data_dir)), CATALOGUE, ["id", "movieid", "site_rate"])
+    changes = table_changes(_messages(spark, data_dir), CATALOGUE, ["id", "movieid", "site_rate"])
     return value_history(changes, "site_rate", ["movieid"])
 
 

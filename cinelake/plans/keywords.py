@@ -12,12 +12,11 @@ from cinelake.operators.documents import documents, join_documents
 from cinelake.operators.grouping import not_null
 from cinelake.operators.keywords import (
     SCOPES,
-    best_terms,
+    TermWeights,
     compare_with_tags,
     movie_keywords,
     printed_keywords,
     scope_term_counts,
-    score_terms,
     text_keywords,
     titled_keywords,
     widespread_terms,
@@ -71,7 +70,7 @@ def term_counts(spark: SparkSession, data_dir: str, extra_stop_words: Sequence[s
 def score_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of every term in each movie's short comments."""
     counts = count_terms(cut_into_pairs(_comments(spark, data_dir)), _stop_words(spark, data_dir))
-    return score_terms(counts).drop("scope")
+    return TermWeights(counts).scores().drop("scope")
 
 
 def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +149,7 @@ def keywords_vs_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = scope_term_counts(*_corpus(spark, data_dir), _by_dictionary(spark, data_dir))
     joined = counts.select("movieid", "term", F.col("join").alias("tf")).where(F.col("tf") > 0)
     catalogue = current_catalogue(read_table(spark, data_dir, "movie_detail"))
-    return compare_with_tags(best_terms(score_terms(joined)), catalogue)
+    return compare_with_tags(TermWeights(joined).best(), catalogue)
 
 
 def stopword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from cinelake.operators.changes import (
     PRODUCTION_CAPTURE,
     REJECTED_OUTCOMES,
     Capture,
+    mentioning,
     rejected_changes,
     route_changes,
     table_rows,
@@ -117,5 +118,6 @@ def backfill(
     This repairs rows that were lost. Run it while the stream is stopped, with a new ``label`` each time.
     """
     replica = Replica(messages.sparkSession, target, capture)
-    replica.apply(route_changes(messages, capture).where(F.col("table_name") == spec.name), label, load_time)
+    routed = route_changes(mentioning(messages, spec), capture)
+    replica.apply(routed.where(F.col("table_name") == spec.name), label, load_time)
     return replica

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.movies import stars
-from cinelake.operators.changes import PRODUCTION_CAPTURE, Capture, decode_changes, route_changes
+from cinelake.operators.changes import PRODUCTION_CAPTURE, Capture, table_changes
 from cinelake.operators.grouping import add_up, latest_per_key, not_null
 from cinelake.operators.terms import cut_into_pairs, review_texts, term_occurrences, without_stop_words
 from cinelake.schemas import COMMENTS, MESSAGE_POSITION
@@ -46,7 +46,7 @@ def maintain_movie_ratings(
         )
 
     def changes(batch: DataFrame) -> DataFrame:
-        return decode_changes(route_changes(batch, capture), COMMENTS, tracked).drop("msg_time")
+        return table_changes(batch, COMMENTS, tracked, capture).drop("msg_time")
 
     _maintain(messages, changes, comments.select(tracked), current, totals, contribution, path, every_seconds)
     return totals.read().select("movieid", "comments", "rated", F.try_divide("stars", "rated").alias("mean_stars"))

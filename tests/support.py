@@ -5,6 +5,8 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from cinelake.schemas import TABLE_SCHEMAS
@@ -18,7 +20,31 @@ def run_sql(data_dir, statement) -> pa.Table:
             path = Path(table_path(data_dir, name))
             if path.exists():
                 database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
+
+
+def sql_frame(data_dir, statement) -> pd.DataFrame:
+    return run_sql(data_dir, statement).to_pandas()
+
+
+def frame(result) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
+
+
+def exact_page_rank(nodes, links, damping=0.85):
+    """PageRank with a mean of 1, by solving its equations outright."""
+    number = {node: at for at, node in enumerate(nodes)}
+    flows = np.zeros((len(number), len(number)))
+    for source, target in links:
+        flows[number[target], number[source]] = 1
+    flows[:, flows.sum(axis=0) == 0] = 1
+    equations = np.eye(len(number)) - damping * flows / flows.sum(axis=0)
+    return dict(zip(number, np.linalg.solve(equations, np.full(len(number), 1 - damping))))
+
+
+def area_under_curve(is_positive, scores):
+    positives, negatives = is_positive.sum(), (~is_positive).sum()
+    return (scores.rank()[is_positive].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
 def assert_matches_sql(result, data_dir, statement):
