@@ -18,12 +18,12 @@ def parse_whole_object(text: Column | str, schema: str) -> Column:
     of the wrong shape is no damage and just comes out null; telling the two apart takes a second parse, which
     only the few troubled values get.
     """
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"end":true}'))
-    parsed = F.from_json(wrapped, f"body struct<{schema}>, end boolean, trouble string", _STRICT)
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"end":true}'))
+    parsed = F.from_json(wrapped, f"values array<struct<{schema}>>, end boolean, trouble string", _STRICT)
 
     def body(result: Column) -> Column:
         sound = result["trouble"].isNull() | F.try_parse_json(result["trouble"]).isNotNull()
-        return F.when(result["end"] & sound, result["body"])
+        return F.when(result["end"] & (F.size(result["values"]) == 1) & sound, result["values"][0])
 
     return F.transform(F.array(parsed), body)[0]
 

@@ -78,7 +78,8 @@ def scan_review_files(spark: SparkSession, data_dir: str, text_folder: str | Non
 
 def sink_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the frames of the review files to a six-partition topic in a folder, and return its messages."""
-    published = publish_to_folder(stream_table(spark, data_dir, "text_files"), new_folder(spark, "topic"))
+    files = stream_table(spark, data_dir, "text_files")
+    published = publish_to_folder(files, new_folder(spark, "topic"), new_folder(spark, "progress"))
     return published.select("msg_key", "pos", F.col("msg_value").cast("string"), "msg_partition", "msg_offset")
 
 

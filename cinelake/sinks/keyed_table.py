@@ -43,6 +43,10 @@ class KeyedTable:
         self._seeded = BatchLog(spark, f"{path}/seed", schema)
         self._changes = Folder(spark, f"{path}/changes")
 
+    def exists(self) -> bool:
+        """Whether anything has been seeded or upserted. Until then the table reads as empty."""
+        return _SEED in self._seeded or bool(self._log(self._generation()).labels())
+
     def merge(self, rows: DataFrame) -> DataFrame:
         """Reduce rows to one per key by this table's rule."""
         return self._merge(rows, self.keys)

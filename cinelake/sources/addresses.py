@@ -1,0 +1,78 @@
+"""Opening the inputs of a job from the addresses given on its command line."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cinelake.operators.terms import word_list
+from cinelake.schemas import CHANGE_MESSAGES, COMMENTS, REVIEW_MESSAGES, REVIEW_STORE, TEXT_FILES, WORD_LISTS
+from cinelake.sinks.keyed_table import KeyedTable
+from cinelake.sinks.stores import ReviewStore, replicated_table
+from cinelake.sources.jdbc import Database, read_sql_table
+from cinelake.sources.kafka import stream_change_topics, stream_review_topic
+from cinelake.sources.tables import stream_parquet
+from cinelake.sources.text_files import read_text_folder
+
+
+def kafka_address(address: str) -> tuple[str, str] | None:
+    """The brokers and topics in ``kafka://<brokers>/<topics>``; None for any other address."""
+    if not address.startswith("kafka://"):
+        return None
+    brokers, _, topics = address.removeprefix("kafka://").partition("/")
+    if not (brokers and topics):
+        raise ValueError(f"expected kafka://<brokers>/<topics>, got {address}")
+    return brokers, topics
+
+
+def change_stream(spark: SparkSession, address: str, per_batch: int | None = None) -> DataFrame:
+    """Change messages from Kafka or from Parquet; ``per_batch`` limits the messages or the files in one batch."""
+    if kafka := kafka_address(address):
+        return stream_change_topics(spark, kafka[0], kafka[1].split(","), messages_per_batch=per_batch)
+    return stream_parquet(spark, address, CHANGE_MESSAGES, per_batch)
+
+
+def review_stream(spark: SparkSession, address: str, per_batch: int | None = None) -> DataFrame:
+    """Review messages from Kafka or from Parquet; ``per_batch`` limits the messages or the files in one batch."""
+    if kafka := kafka_address(address):
+        return stream_review_topic(spark, *kafka, messages_per_batch=per_batch)
+    return stream_parquet(spark, address, REVIEW_MESSAGES, per_batch)
+
+
+def text_files(
+    spark: SparkSession, address: str, delimiter: str | None = None, names: str = "*", stream: bool = False
+) -> DataFrame:
+    """Files from a Parquet table with one row per file, or from a folder."""
+    if not _is_parquet(address):
+        return read_text_folder(spark, address, delimiter, names, stream)
+    return stream_parquet(spark, address, TEXT_FILES) if stream else spark.read.schema(TEXT_FILES).parquet(address)
+
+
+def stored_reviews(spark: SparkSession, address: str) -> DataFrame:
+    """Reviews from a Parquet table, or from a store that ingestion keeps."""
+    if _is_parquet(address):
+        return spark.read.schema(REVIEW_STORE).parquet(address)
+    return _existing(ReviewStore(spark, address).table, address)
+
+
+def stored_comments(spark: SparkSession, address: str) -> DataFrame:
+    """Comments from a SQL database, a Parquet table, or a table folder of a replica."""
+    if address.startswith("jdbc:"):
+        return read_sql_table(spark, Database(address), COMMENTS.name, split_by="id")
+    if _is_parquet(address):
+        return spark.read.schema(COMMENTS.ddl).parquet(address)
+    return _existing(replicated_table(spark, address, COMMENTS), address)
+
+
+def words(spark: SparkSession, address: str, list_name: str) -> DataFrame:
+    """One list of a Parquet table of word lists, or a text file with one word per line."""
+    if _is_parquet(address):
+        return word_list(spark.read.schema(WORD_LISTS).parquet(address), list_name)
+    return spark.read.text(address).toDF("word")
+
+
+def _existing(table: KeyedTable, address: str) -> DataFrame:
+    if not table.exists():
+        raise FileNotFoundError(f"no table has been written to {address}")
+    return table.read()
+
+
+def _is_parquet(address: str) -> bool:
+    return address.rstrip("/").endswith(".parquet")

@@ -27,8 +27,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a Parquet file, or a folder to which complete files are added."""
-    reader = spark.readStream.schema(schema)
+    """Follow a Parquet file, or a folder below which complete files are added."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream accepts a single file only as the match of a pattern.

@@ -1,6 +1,8 @@
 """Running a stream batch by batch."""
 
+import time
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,11 +11,17 @@ from pyspark.sql.streaming import DataStreamWriter
 def run_stream(writer: DataStreamWriter, progress: str, every_seconds: float | None = None) -> None:
     """Run a stream from its saved ``progress`` and wait for it.
 
-    By default it stops once it has read what is available. With ``every_seconds`` it keeps following its source.
+    By default it ends once it has read what is available. With ``every_seconds`` it keeps following its source until
+    it is stopped or the process is interrupted, either of which is a regular end.
     """
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
     query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
     try:
+        if every_seconds is not None:
+            with suppress(KeyboardInterrupt):
+                while query.isActive:
+                    time.sleep(0.5)
+            query.stop()
         query.awaitTermination()
     finally:
         query.stop()

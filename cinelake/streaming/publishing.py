@@ -46,12 +46,16 @@ def publish_to_kafka(
 def publish_to_folder(
     files: DataFrame,
     path: str,
-    partitions: int = TOPIC_PARTITIONS,
+    progress: str,
     layout: ReviewFormat = CRAWLER_FORMAT,
     every_seconds: float | None = None,
+    partitions: int = TOPIC_PARTITIONS,
 ) -> DataFrame:
-    """Publish a stream of review files exactly once to a folder that stands in for a topic; return its messages."""
-    topic = BatchLog(files.sparkSession, f"{path}/messages", f"{REVIEW_MESSAGES}, pos int")
+    """Publish a stream of review files exactly once to a folder that stands in for a topic; return its messages.
+
+    Offsets follow the order of path and frame within a batch, and each batch has a range of its own.
+    """
+    topic = BatchLog(files.sparkSession, path, f"{REVIEW_MESSAGES}, pos int")
 
     def handle(batch: DataFrame, label: str) -> None:
         order = ["msg_key", "pos"]
@@ -67,7 +71,7 @@ def publish_to_folder(
         )
         topic.append(messages, label)
 
-    for_each_batch(files, handle, f"{path}/progress", every_seconds)
+    for_each_batch(files, handle, progress, every_seconds)
     return topic.read()
 
 

@@ -1,13 +1,17 @@
-"""Helpers for building small inputs and comparing results."""
+"""Helpers for fetching results and comparing them with independent answers."""
 
+import io
+import itertools
 import json
 import math
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 
 from cinelake.schemas import TABLE_SCHEMAS
 from cinelake.sources.tables import table_path
@@ -31,6 +35,33 @@ def frame(result) -> pd.DataFrame:
     return result.toArrow().to_pandas()
 
 
+def rows(result, *columns):
+    """A result's rows as tuples, in an order that does not depend on Spark."""
+    return sorted(map(tuple, (result.select(*columns) if columns else result).collect()), key=_nulls_first)
+
+
+def evaluate(spark, function, values, kind="string"):
+    """A column function's result for each value."""
+    given = spark.createDataFrame([(value,) for value in values], f"value {kind}")
+    return [row[0] for row in given.select(function(given.value)).collect()]
+
+
+@contextmanager
+def crash_after(monkeypatch, owner, method, calls=1):
+    """Expect a job to die right after a method has done its work for the given time."""
+    original, done = getattr(owner, method), itertools.count(1)
+
+    def failing(*args, **kwargs):
+        result = original(*args, **kwargs)
+        if next(done) == calls:
+            raise OSError("simulated crash")
+        return result
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(owner, method, failing)
+        yield
+
+
 def exact_page_rank(nodes, links, damping=0.85):
     """PageRank with a mean of 1, by solving its equations outright."""
     number = {node: at for at, node in enumerate(nodes)}
@@ -42,6 +73,21 @@ def exact_page_rank(nodes, links, damping=0.85):
     return dict(zip(number, np.linalg.solve(equations, np.full(len(number), 1 - damping))))
 
 
+def brute_force_components(nodes, links):
+    """Each node with the least node and the size of its component."""
+    component = {node: {node} for node in nodes}
+    for source, target in links:
+        merged = component[source] | component[target]
+        component |= dict.fromkeys(merged, merged)
+    return sorted((node, min(members), len(members)) for node, members in component.items())
+
+
+def physical_plan(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def area_under_curve(is_positive, scores):
     positives, negatives = is_positive.sum(), (~is_positive).sum()
     return (scores.rank()[is_positive].sum() - positives * (positives + 1) / 2) / (positives * negatives)
@@ -56,6 +102,10 @@ def assert_matches_sql(result, data_dir, statement):
         assert got == wanted or all(map(_alike, got, wanted)), f"{got} != {wanted}"
 
 
+def _nulls_first(row):
+    return [(value is not None, value) for value in row]
+
+
 def _layout(table):
     return [(f.name, [f.type.value_type] if pa.types.is_list(f.type) else f.type) for f in table.schema]
 
