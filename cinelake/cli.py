@@ -40,6 +40,7 @@ from cinelake.sources.tables import read_replicated_tables, read_table
 from cinelake.streaming.publishing import preview, publish_to_folder, publish_to_kafka
 from cinelake.streaming.replication import CONSUMER_GROUP, Replica, backfill, replicate
 from cinelake.streaming.review_ingest import ingest_review_files, ingest_reviews
+from cinelake.workspace import discarding_intermediates
 
 _PLANS = (audience, catalogue, changes, gc_logs, keywords, learning, replication, review_feed, reviews, stores)
 _FEED = "a Parquet file or folder of messages, or kafka://<brokers>/<topics>"
@@ -54,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return _list()
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cinelake").setLevel(logging.INFO)
-    with build_session(f"cinelake {args.command}") as spark:
+    with build_session(f"cinelake {args.command}") as spark, discarding_intermediates(spark):
         # Either signal ends a stream in order. PySpark's own handler would cancel its jobs and so make it fail.
         for stop in (signal.SIGINT, signal.SIGTERM):
             signal.signal(stop, signal.default_int_handler)
@@ -204,7 +205,8 @@ def _keywords(spark: SparkSession, args: argparse.Namespace) -> None:
     store, comments = addresses.stored_reviews(spark, args.reviews), addresses.stored_comments(spark, args.comments)
     stop_words = addresses.words(spark, args.stop_words, "stop")
     if args.learn_words:
-        known = stop_words.union(addresses.words(spark, args.dictionary, "dictionary")) if args.dictionary else stop_words
+        dictionary = addresses.words(spark, args.dictionary, "dictionary") if args.dictionary else stop_words
+        known = dictionary.union(stop_words)
         tokenizer = statistical_tokenizer(review_texts(store).union(movie_texts(comments, "comment")), known)
     else:
         tokenizer = _tokenizer(spark, args)

@@ -43,3 +43,7 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def remove(self) -> None:
+        """Delete the folder. Only for one that this process has created under a name of its own."""
+        self._files.delete(self._hadoop_path(self.path), True)

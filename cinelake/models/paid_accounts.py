@@ -75,7 +75,7 @@ def ring_members(comments: DataFrame, least_partners: int = 2) -> DataFrame:
 
 
 def score_accounts(features: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Add ``suspect``, ``held_out`` and the learned ``p_paid``. A fifth of the accounts is held out to judge it by."""
+    """Add ``suspect``, ``held_out`` and the learned ``p_paid``. A fifth of the accounts is held out for testing."""
     labelled = features.join(suspects.select("user_url", F.lit(True).alias("suspect")).distinct(), "user_url", "left")
     labelled = labelled.fillna(False, "suspect").withColumn("held_out", F.pmod(F.xxhash64("user_url"), 5) == 0)
     labelled = materialize(labelled, "accounts")

@@ -26,7 +26,7 @@ def sentiment_label() -> Column:
 def learn_sentiment(examples: DataFrame, iterations: int = 12, penalty: float = 0.3) -> LogisticRegressionModel:
     """Fit a logistic regression to rows of ``text, label``, ignoring those that lack either."""
     # One empty text of each kind keeps the model defined when a kind is missing.
-    neutral = examples.sparkSession.range(2, numPartitions=1).select(F.lit("").alias("text"), F.col("id").alias("label"))
+    neutral = examples.sparkSession.range(2, numPartitions=1).toDF("label").withColumn("text", F.lit(""))
     known = not_null(examples, "text", "label").select("text", "label").unionByName(neutral)
     with cached(_with_features(known).select("features", "label")) as points:
         return LogisticRegression(maxIter=iterations, regParam=penalty).fit(points)

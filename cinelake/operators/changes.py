@@ -62,7 +62,7 @@ def open_changes(messages: DataFrame) -> DataFrame:
     opened = with_costly_column(spread(messages), "message", parsed)
     name = F.col("message.schema.name")
     # A name that was an array or an object arrives as its JSON text.
-    parts = F.when(~name.rlike(r"\A[\[{]"), F.split(name, r"\."))
+    parts = F.when(~name.rlike(r"\A[\[{].*[\]}]\z"), F.split(name, r"\."))
     event = F.from_json("msg_value", "payload struct<after map<string, string>>")
     is_event = name.endswith(".Envelope")
     return opened.withColumns(
@@ -159,7 +159,8 @@ def compact_log(messages: DataFrame) -> DataFrame:
     cross the network once, and only those that lead in their task.
     """
     lone_position = F.when(F.col("msg_key").isNull(), F.struct("msg_partition", "msg_offset"))
-    live = drop_tombstones(messages).withColumn("group", F.struct("msg_key", "topic", lone_position.alias("lone")))
-    versions = live.groupBy("group").agg(F.count_distinct("msg_partition", "msg_offset").alias("versions"))
-    last = latest_per_key(live, ["group"], ["msg_partition", "msg_offset"])
-    return last.join(versions, "group").select(*MESSAGE_POSITION, "msg_key", "msg_value", "versions")
+    live = drop_tombstones(messages).withColumn("key", F.struct("msg_key", lone_position.alias("lone")))
+    group = ["topic", "key"]
+    versions = live.groupBy(group).agg(F.count_distinct("msg_partition", "msg_offset").alias("versions"))
+    last = latest_per_key(live, group, ["msg_partition", "msg_offset"])
+    return last.join(versions, group).select(*MESSAGE_POSITION, "msg_key", "msg_value", "versions")

@@ -8,20 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def document_parts(texts: DataFrame, order: str) -> DataFrame:
+def document_parts(texts: DataFrame, order: str, separator: str = "") -> DataFrame:
     """Each movie's document as ``movieid, part, texts, content``; its parts are to be read by rising ``part``.
 
     The rows are cut into ranges of similar size, so a very large movie is sorted and joined by many tasks.
     Null texts are counted but add nothing.
     """
     ranged = texts.repartitionByRange("movieid", order).withColumn("part", F.spark_partition_id())
-    return ranged.groupBy("movieid", "part").agg(F.count("*").alias("texts"), _joined("text", order).alias("content"))
+    content = F.when(F.count("text") > 0, _joined("text", order, separator))
+    return ranged.groupBy("movieid", "part").agg(F.count("*").alias("texts"), content.alias("content"))
 
 
-def documents(texts: DataFrame, order: str) -> DataFrame:
+def documents(texts: DataFrame, order: str, separator: str = "") -> DataFrame:
     """One row per movie, ``movieid, texts, content``, with its texts joined in rising ``order``."""
-    parts = document_parts(texts, order)
-    return parts.groupBy("movieid").agg(F.sum("texts").alias("texts"), _joined("content", "part").alias("content"))
+    parts = document_parts(texts, order, separator).groupBy("movieid")
+    return parts.agg(F.sum("texts").alias("texts"), _joined("content", "part", separator).alias("content"))
 
 
 def join_documents(reviews: DataFrame, comments: DataFrame) -> DataFrame:
@@ -36,5 +37,5 @@ def join_documents(reviews: DataFrame, comments: DataFrame) -> DataFrame:
     )
 
 
-def _joined(text: str, order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "")
+def _joined(text: str, order: str, separator: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], separator)

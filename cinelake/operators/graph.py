@@ -25,8 +25,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     """Each node's ``in_links``, ``out_links`` and ``pagerank``, scaled to a mean of 1. Nodes have few out-links.
 
     This solves ``rank = 1 - damping + damping * (rank received)``. Rank that reaches a dead end would be spread
-    evenly, which comes to the same as the final scaling. Once the amounts by which the nodes miss that equation lie
-    within ``tolerance * (1 - damping)`` of each other, no rank can be off by more than the share ``tolerance``.
+    evenly, which comes to the same as the final scaling. If no node misses that equation by more than some share of
+    ``1 - damping``, no rank is off by more than that share; so the loop can prove that it has met the ``tolerance``.
     """
     outgoing = links.groupBy(F.col("source").alias("node")).agg(F.collect_list("target").alias("targets"))
     receivers = F.concat(F.array("node"), F.coalesce("targets", F.array())).alias("receivers")
@@ -37,7 +37,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         steps = materialize(_power_steps(graph, ranks, damping), "ranks")
         blend, least_miss, most_miss, mean = _best_blend(steps)
         ranks = steps.select("node", blend.alias("step_0"))
-        proven = most_miss - least_miss < tolerance * (1 - damping - most_miss)
+        too_low, too_high = max(most_miss, 0), max(-least_miss, 0)
+        proven = too_low + too_high < tolerance * (1 - damping - too_low)
 
     incoming = graph.select(F.explode("receivers").alias("node")).groupBy("node").count()
     return graph.join(incoming, "node").join(ranks, "node").select(
@@ -59,8 +60,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     while True:
         # Rebalancing keeps a node's links together unless they are too many for one task.
         grouped = links.select(both_ways("source", "target")).hint("rebalance", "source")
-        contract = partial(subgraphs.local_components, seed=len(levels))
-        roots = materialize(grouped.mapInArrow(contract, "node string, root string"), "roots")
+        find_roots = partial(subgraphs.local_components, seed=len(levels))
+        roots = materialize(grouped.mapInArrow(find_roots, "node string, root string"), "roots")
         chosen = roots.groupBy("node").agg(F.min("root").alias("parent"))
         levels.append(chosen)
         disputed = lookup(roots, chosen, "node").where(F.col("root") != F.col("parent"))

@@ -18,74 +18,43 @@ KEYWORD_COUNT = 20
 SCOPES = ("review", "comment", "join")
 
 
-class TermWeights:
-    """The TF-IDF weights of term counts, for one corpus or for several at once.
+def score_terms(counts: DataFrame, scopes: Sequence[str] = ("tf",)) -> DataFrame:
+    """Weigh term counts, giving ``scope, movieid, term, tf, df, score``.
 
     ``counts`` has one row per ``movieid`` and ``term``. Each of its columns in ``scopes`` holds the counts of one
-    corpus, 0 where the term is absent, so that all corpora share every pass and join.
+    corpus, 0 where the term is absent, so that all corpora share every pass and the one join.
     """
+    counts = materialize(counts, "term-counts")
+    holders = [F.count_if(F.col(scope) > 0).alias(f"df_{scope}") for scope in scopes]
+    per_movie = counts.groupBy("movieid").agg(*(F.max(scope).alias(scope) for scope in scopes))
+    # Most terms occur in one movie only. Leaving them out shrinks the table that every count is joined to.
+    shared_terms = counts.groupBy("term").agg(F.count("*").alias("movies"), *holders).where("movies > 1").drop("movies")
+    totals, vocabulary = run_together(
+        counts.sparkSession, per_movie.agg(*holders).first, lambda: materialize(shared_terms, "vocabulary")
+    )
+
+    def weighed(scope: str, movies: int) -> Column:
+        tf, df = F.col(scope), F.coalesce(f"df_{scope}", F.lit(1))
+        # This keeps six decimals without the decimal object that Spark's own function builds for every row.
+        score = F.floor(tf * (F.log((movies + 1) / (df + 1)) + 1) * 1e6 + 0.5) / 1e6
+        return F.struct(F.lit(scope).alias("scope"), tf.alias("tf"), df.alias("df"), score.alias("score"))
+
+    by_scope = F.inline(F.array(*map(weighed, scopes, totals)))
+    scores = lookup(counts, vocabulary, "term", "left").select("movieid", "term", by_scope)
+    return scores.where("tf > 0").select("scope", "movieid", "term", "tf", "df", "score")
 
-    def __init__(self, counts: DataFrame, scopes: Sequence[str] = ("tf",)):
-        self._scopes = scopes
-        self._counts = materialize(counts, "term-counts")
-        present = [F.count_if(F.col(scope) > 0).alias(f"df_{scope}") for scope in scopes]
-        per_movie = self._counts.groupBy("movieid").agg(*(F.max(scope).alias(scope) for scope in scopes))
-        per_term = self._counts.groupBy("term").agg(F.count("*").alias("movies"), *present)
-        # Most terms occur in one movie only. Leaving them out shrinks the table that the counts are joined to.
-        movies, self._vocabulary = run_together(
-            counts.sparkSession,
-            lambda: per_movie.agg(*present).first(),
-            lambda: materialize(per_term.where("movies > 1").drop("movies"), "vocabulary"),
-        )
-        self._movies = dict(zip(scopes, movies))
-
-    def scores(self) -> DataFrame:
-        """Every term of every movie, as ``scope, movieid, term, tf, df, score``."""
-        return self._scored(self._counts)
-
-    def best(self, count: int = KEYWORD_COUNT) -> DataFrame:
-        """The best :meth:`scores` of each scope and movie with their ``rank``; ties go to the lesser term.
-
-        Most counts are 1, and such a term scores no more than one that no other movie has. So the repeated terms are
-        ranked first, and the rest are weighed and sorted only for the movies whose lists they could still enter.
-        """
-        highest_count = F.greatest(F.lit(0), *self._scopes)
-        leaders = materialize(self._ranked(self._scored(self._counts.where(highest_count > 1)), count), "leaders")
-        out_of_reach = [
-            F.bool_or((F.col("scope") == scope) & (F.col("score") > _score(F.lit(1), F.lit(1), F.lit(movies))))
-            for scope, movies in self._movies.items()
-        ]
-        full = leaders.where(F.col("rank") == count).groupBy("movieid").agg(F.array(*out_of_reach).alias("closed"))
-        singles = lookup(self._counts.where(highest_count == 1), full, "movieid", "left").withColumns(
-            {scope: F.when(F.col("closed")[at], 0).otherwise(F.col(scope)) for at, scope in enumerate(self._scopes)}
-        )
-        return self._ranked(leaders.drop("rank").unionByName(self._scored(singles.where(highest_count > 0))), count)
-
-    def _scored(self, counts: DataFrame) -> DataFrame:
-        by_scope = [
-            F.struct(
-                F.lit(scope).alias("scope"),
-                F.col(scope).alias("tf"),
-                F.coalesce(f"df_{scope}", F.lit(1)).alias("df"),
-                F.lit(movies).cast("bigint").alias("movies"),
-            )
-            for scope, movies in self._movies.items()
-        ]
-        rows = lookup(counts, self._vocabulary, "term", "left").select("movieid", "term", F.inline(F.array(*by_scope)))
-        score = _score(F.col("tf"), F.col("df"), F.col("movies"))
-        return rows.where(F.col("tf") > 0).select("scope", "movieid", "term", "tf", "df", score.alias("score"))
-
-    @staticmethod
-    def _ranked(scores: DataFrame, count: int) -> DataFrame:
-        return top_per_group(scores, ["movieid", "scope"], [F.desc("score"), "term"], count)
+
+def best_terms(scores: DataFrame, count: int = KEYWORD_COUNT) -> DataFrame:
+    """Each scope and movie's best-scoring terms with their ``rank``; ties go to the lesser term."""
+    return top_per_group(scores, ["movieid", "scope"], [F.desc("score"), "term"], count)
 
 
 def text_keywords(
     texts: DataFrame, stop_words: DataFrame, count: int = KEYWORD_COUNT, tokenizer: Tokenizer = cut_into_pairs
 ) -> DataFrame:
     """The keywords of each movie in one corpus, as ``movieid, rank, term, score``."""
-    weights = TermWeights(count_terms(tokenizer(texts), stop_words))
-    return weights.best(count).select("movieid", "rank", "term", "score")
+    scores = score_terms(count_terms(tokenizer(texts), stop_words))
+    return best_terms(scores, count).select("movieid", "rank", "term", "score")
 
 
 def scope_term_counts(
@@ -98,9 +67,9 @@ def scope_term_counts(
     texts = stack({"review": reviews, "comment": comments}, "side")
     per_side = [F.count_if(F.col("side") == side).alias(side) for side in ("review", "comment")]
     two_sided = texts.groupBy("movieid").agg(*per_side).where(F.least("review", "comment") > 0)
-    flagged = lookup(texts, materialize(two_sided.select("movieid", F.lit(True).alias("two_sided")), "movies"), "movieid", "left")
-    counts = term_occurrences(tokenizer(flagged)).groupBy("movieid", "term").agg(*per_side, F.count("two_sided").alias("join"))
-    return without_stop_words(counts, stop_words)
+    flagged = lookup(texts, two_sided.select("movieid", F.lit(True).alias("two_sided")), "movieid", "left")
+    per_term = term_occurrences(tokenizer(flagged)).groupBy("movieid", "term")
+    return without_stop_words(per_term.agg(*per_side, F.count("two_sided").alias("join")), stop_words)
 
 
 def movie_keywords(
@@ -111,8 +80,8 @@ def movie_keywords(
     tokenizer: Tokenizer = cut_into_pairs,
 ) -> DataFrame:
     """Each movie's keywords from its reviews, its comments and both, as ``scope, movieid, rank, term, score``."""
-    weights = TermWeights(scope_term_counts(reviews, comments, stop_words, tokenizer), SCOPES)
-    return weights.best(count).select("scope", "movieid", "rank", "term", "score")
+    scores = score_terms(scope_term_counts(reviews, comments, stop_words, tokenizer), SCOPES)
+    return best_terms(scores, count).select("scope", "movieid", "rank", "term", "score")
 
 
 def titled_keywords(
@@ -121,8 +90,8 @@ def titled_keywords(
     """Each movie's keywords from titles and bodies together; a term in a title counts ``title_weight`` times."""
     texts = titles.withColumn("weight", F.lit(title_weight)).unionByName(bodies.withColumn("weight", F.lit(1)))
     counts = term_occurrences(cut_into_pairs(texts)).groupBy("movieid", "term").agg(F.sum("weight").alias("tf"))
-    weights = TermWeights(without_stop_words(counts, stop_words))
-    return weights.best(count).select("movieid", "rank", "term", "tf", "score")
+    scores = score_terms(without_stop_words(counts, stop_words))
+    return best_terms(scores, count).select("movieid", "rank", "term", "tf", "score")
 
 
 def ranked_list(value: Column | str) -> Column:
@@ -167,8 +136,3 @@ def widespread_terms(counts: DataFrame, least_share: float = 0.5) -> DataFrame:
     all_movies = counts.agg(F.count_distinct("movieid")).scalar()
     terms = counts.groupBy("term").agg(F.count("*").alias("movies"), F.sum("tf").alias("occurrences"))
     return terms.withColumn("movie_share", F.col("movies") / all_movies).where(F.col("movie_share") >= least_share)
-
-
-def _score(tf: Column, df: Column, movies: Column) -> Column:
-    """The score to six decimals. ``round`` would give the same, but builds a decimal object for every row."""
-    return F.floor(tf * (F.log((movies + 1) / (df + 1)) + 1) * 1e6 + 0.5) / 1e6

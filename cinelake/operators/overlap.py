@@ -81,7 +81,7 @@ def listed_together(members: DataFrame, count: int = 10, least: int = 2, crowd_s
 
 def _number_groups(memberships: DataFrame, crowd_size: int) -> DataFrame:
     """Replace groups and subjects by numbers, weigh each subject, and drop the groups of one."""
-    named = memberships.select("item", F.struct(*(name for name in memberships.columns if name != "item")).alias("name"))
+    named = memberships.select("item", F.struct(*memberships.drop("item").columns).alias("name"))
     groups = named.groupBy("name").count().where("count > 1").withColumn("group", F.monotonically_increasing_id())
     subject = Window.partitionBy("name.subject")
     numbers = materialize(groups, "groups").select(
@@ -97,7 +97,8 @@ def _number_groups(memberships: DataFrame, crowd_size: int) -> DataFrame:
 def _with_bitmaps(members: DataFrame, least: int) -> DataFrame:
     """Add each item's bitmap, and the number of its groups that are ``hidden`` behind a bit that another one set."""
     bit = F.pmod(F.hash("group"), 64 * len(_BITMAP))
-    marked = members.withColumns({"word": F.shiftright(bit, 6), "mask": F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)})
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
+    marked = members.withColumns({"word": F.shiftright(bit, 6), "mask": mask})
     words = [F.expr(f"bit_or(IF(word = {at}, mask, 0)) AS {name}") for at, name in enumerate(_BITMAP)]
     bitmaps = marked.groupBy("item").agg(F.count("*").alias("groups"), *words).where(F.col("groups") >= least)
     hidden = F.col("groups") - F.expr(" + ".join(f"bit_count({name})" for name in _BITMAP))

@@ -16,9 +16,8 @@ from cinelake.functions.text import decode_utf8, has_content, literal_pattern, s
 from cinelake.sources.text_files import split_files
 from cinelake.workspace import spread
 
-# These order the deliveries of one review from oldest to newest, on a topic and in files.
+# These locate a frame on the topic, and order the deliveries of one review from oldest to newest.
 TOPIC_ORDER = ("msg_partition", "msg_offset", "pos")
-FILE_ORDER = ("modified_time", "path", "pos")
 
 _MOVIEID = "[0-9]{5,}"
 

@@ -76,7 +76,8 @@ def new_words(texts: DataFrame, known: DataFrame, least_occurrences: int = 5, le
 
 def _broadcasting_tokenizer(words: DataFrame, strategy: Strategy, shortest: int) -> Tokenizer:
     table = words.toArrow()
-    trie = words.sparkSession.sparkContext.broadcast(build_trie(table["word"].combine_chunks(), table["cost"].to_numpy()))
+    entries, costs = table["word"].combine_chunks(), table["cost"].to_numpy()
+    trie = words.sparkSession.sparkContext.broadcast(build_trie(entries, costs))
 
     @F.arrow_udf("array<string>")
     def cut(runs: pa.Array) -> pa.Array:

@@ -32,7 +32,7 @@ def local_components(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[p
 
 
 def local_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow links from the sources that have ``hops`` and an ``origin``; give each node reached its least such pair."""
+    """Follow links from the sources that have ``hops, origin``; give each node reached its least such pair."""
     unreached = np.iinfo(np.int64).max
     for links, nodes, sources, targets in _numbered_links(batches):
         started = links.filter(links["hops"].is_valid())
@@ -51,7 +51,8 @@ def local_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         while frontier.size:
             frontier = np.unique(frontier)
             fanout = degrees[frontier]
-            ends = targets[np.repeat(first_link[frontier] - np.cumsum(fanout) + fanout, fanout) + np.arange(fanout.sum())]
+            shifts = first_link[frontier] - (np.cumsum(fanout) - fanout)
+            ends = targets[np.arange(fanout.sum()) + np.repeat(shifts, fanout)]
             offers = np.repeat(labels[frontier] + len(origins), fanout)
             frontier = ends[offers < labels[ends]]
             np.minimum.at(labels, ends, offers)

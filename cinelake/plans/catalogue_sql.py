@@ -25,7 +25,8 @@ def components(nodes: str, links: str) -> str:
 MOVIE_PROFILES = f"""
 SELECT movieid, site_rate, {_RELEASE_YEAR} AS release_year, {entries("director")} AS directors,
        coalesce(comments, 0) AS comments, comment_stars, coalesce(reviews, 0) AS reviews, review_stars,
-       coalesce(useful_votes, 0)::BIGINT AS useful_votes, coalesce(lists, 0) AS lists, coalesce(keywords, []) AS keywords
+       coalesce(useful_votes, 0)::BIGINT AS useful_votes, coalesce(lists, 0) AS lists,
+       coalesce(keywords, []) AS keywords
 FROM ({CURRENT_CATALOGUE})
 LEFT JOIN (SELECT movieid, count(*) AS comments, avg({STARS}) AS comment_stars FROM movie_essay GROUP BY ALL)
     USING (movieid)

@@ -24,7 +24,7 @@ from cinelake.sources.tables import read_replicated_tables, read_table, stream_t
 from cinelake.streaming.batches import copy_stream
 from cinelake.streaming.monitors import count_table_changes
 from cinelake.streaming.replication import CONSUMER_GROUP
-from cinelake.workspace import new_folder
+from cinelake.workspace import new_folder, spread
 
 TOPIC_PREFIX = "src-db1.films."
 
@@ -111,7 +111,8 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_lost_rows(spark: SparkSession, data_dir: str, group: str = CONSUMER_GROUP) -> DataFrame:
     """The rows whose changes were consumed but that never reached the stored tables."""
-    consumed = consumed_messages(_messages(spark, data_dir), read_table(spark, data_dir, "saved_offsets"), group)
+    ledger = read_table(spark, data_dir, "saved_offsets")
+    consumed = consumed_messages(spread(_messages(spark, data_dir)), ledger, group)
     return lost_rows(route_changes(consumed), read_replicated_tables(spark, data_dir))
 
 

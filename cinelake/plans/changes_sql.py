@@ -81,7 +81,8 @@ WHERE s.next_offset IS NULL OR m.msg_offset >= try_cast(s.next_offset AS BIGINT)
 LIVE_MESSAGES = "SELECT * FROM cdc_messages WHERE msg_value IS NOT NULL"
 
 RAW_PAYLOADS = f"""
-SELECT {POSITION}, db_name, table_name, body ->> '$.payload' AS payload_json FROM ({OPENED}) WHERE table_name IS NOT NULL
+SELECT {POSITION}, db_name, table_name, body ->> '$.payload' AS payload_json
+FROM ({OPENED}) WHERE table_name IS NOT NULL
 """
 
 CAPTURED_MESSAGES = f"""
@@ -175,7 +176,8 @@ RATING_HISTORY = f"""
 WITH marked AS (
     SELECT *, row_number() OVER w = 1 OR site_rate IS DISTINCT FROM lag(site_rate) OVER w AS starts
     FROM ({decoded(CATALOGUE, LOADABLE)}) WINDOW w AS (PARTITION BY id ORDER BY {POSITION})),
-numbered AS (SELECT *, (sum(starts::INTEGER) OVER (PARTITION BY id ORDER BY {POSITION}))::INTEGER AS version FROM marked),
+numbered AS (
+    SELECT *, (sum(starts::INTEGER) OVER (PARTITION BY id ORDER BY {POSITION}))::INTEGER AS version FROM marked),
 counted AS (SELECT *, count(*) OVER (PARTITION BY id, version) AS changes FROM numbered)
 SELECT id, version, movieid, site_rate, msg_time AS valid_from,
        lead(msg_time) OVER (PARTITION BY id ORDER BY version) AS valid_to, changes

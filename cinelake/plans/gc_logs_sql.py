@@ -1,7 +1,8 @@
 """The results of :mod:`cinelake.plans.gc_logs` in DuckDB's SQL."""
 
 EVENTS = r"""
-WITH logs AS (SELECT path, regexp_split_to_array(content, '\r\n|\r|\n') AS parts FROM text_files WHERE suffix(path, '_gc.log')),
+WITH logs AS (
+    SELECT path, regexp_split_to_array(content, '\r\n|\r|\n') AS parts FROM text_files WHERE suffix(path, '_gc.log')),
 lines AS (
     SELECT path, generate_subscripts(parts, 1)::INTEGER AS line,
            regexp_extract_all(unnest(parts), 'user=\d+\.\d+ sys=\d+\.\d+, real=\d+\.\d+') AS timings

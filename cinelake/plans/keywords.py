@@ -12,11 +12,12 @@ from cinelake.operators.documents import documents, join_documents
 from cinelake.operators.grouping import not_null
 from cinelake.operators.keywords import (
     SCOPES,
-    TermWeights,
+    best_terms,
     compare_with_tags,
     movie_keywords,
     printed_keywords,
     scope_term_counts,
+    score_terms,
     text_keywords,
     titled_keywords,
     widespread_terms,
@@ -45,7 +46,8 @@ CRAWL_RESIDUE = ("amp", "br", "null")
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each short comment's terms, found without a dictionary."""
-    return cut_into_pairs(spread(read_table(spark, data_dir, "movie_essay")).select("id", F.col("comment").alias("text")))
+    comments = spread(read_table(spark, data_dir, "movie_essay"))
+    return cut_into_pairs(comments.select("id", F.col("comment").alias("text")))
 
 
 def tokenize_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,7 @@ def term_counts(spark: SparkSession, data_dir: str, extra_stop_words: Sequence[s
 def score_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of every term in each movie's short comments."""
     counts = count_terms(cut_into_pairs(_comments(spark, data_dir)), _stop_words(spark, data_dir))
-    return TermWeights(counts).scores().drop("scope")
+    return score_terms(counts).drop("scope")
 
 
 def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +132,7 @@ def keywords_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keywords_statistical_segmenter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's keywords in all three scopes as the words that a segmenter learns, names and new words among them."""
+    """Each movie's keywords in all three scopes as words learned from the texts, names and new words among them."""
     reviews, comments, stop_words = _corpus(spark, data_dir)
     tokenizer = statistical_tokenizer(reviews.unionByName(comments), read_table(spark, data_dir, "word_lists"))
     return movie_keywords(reviews, comments, stop_words, tokenizer=tokenizer)
@@ -149,7 +151,7 @@ def keywords_vs_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = scope_term_counts(*_corpus(spark, data_dir), _by_dictionary(spark, data_dir))
     joined = counts.select("movieid", "term", F.col("join").alias("tf")).where(F.col("tf") > 0)
     catalogue = current_catalogue(read_table(spark, data_dir, "movie_detail"))
-    return compare_with_tags(TermWeights(joined).best(), catalogue)
+    return compare_with_tags(best_terms(score_terms(joined)), catalogue)
 
 
 def stopword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ _RUNS = r"""regexp_extract_all(
 _IS_HAN = r"regexp_matches(run, '^\p{Han}')"
 
 CURRENT_CATALOGUE = """
-SELECT * FROM movie_detail WHERE movieid IS NOT NULL QUALIFY row_number() OVER (PARTITION BY movieid ORDER BY id DESC) = 1
+SELECT * FROM movie_detail WHERE movieid IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY movieid ORDER BY id DESC) = 1
 """
 
 
@@ -65,7 +66,8 @@ def _by_dictionary(texts: str) -> str:
 
 def occurrences(texts: str, cut: Callable[[str], str] = _by_pairs) -> str:
     """One row per occurrence of a term that is no stop word."""
-    return f"FROM (SELECT * EXCLUDE (terms), unnest(terms) AS term FROM ({cut(texts)})) ANTI JOIN ({_STOP_WORDS}) USING (term)"
+    terms = f"SELECT * EXCLUDE (terms), unnest(terms) AS term FROM ({cut(texts)})"
+    return f"FROM ({terms}) ANTI JOIN ({_STOP_WORDS}) USING (term)"
 
 
 def counts(texts: str, cut: Callable[[str], str] = _by_pairs) -> str:
@@ -188,7 +190,8 @@ GROUP BY 1, 2 HAVING cohesion >= 50
 
 KEYWORD_COSINES = f"""
 WITH weights AS (
-    SELECT movieid, term, score / sqrt(sum(score * score) OVER (PARTITION BY movieid)) AS weight FROM ({COMMENT_KEYWORDS}))
+    SELECT movieid, term, score / sqrt(sum(score * score) OVER (PARTITION BY movieid)) AS weight
+    FROM ({COMMENT_KEYWORDS}))
 SELECT a.movieid, b.movieid AS similar_movieid, sum(a.weight * b.weight) AS similarity
 FROM weights a JOIN weights b ON a.term = b.term AND a.movieid <> b.movieid GROUP BY ALL
 """

@@ -25,7 +25,7 @@ from cinelake.sources.tables import read_replicated_tables, read_table, stream_t
 from cinelake.streaming.batches import for_each_batch
 from cinelake.streaming.replication import CONSUMER_GROUP, Replica, backfill, replicate
 from cinelake.streaming.totals import maintain_movie_ratings
-from cinelake.workspace import new_folder
+from cinelake.workspace import new_folder, run_together
 
 # A fixed load time makes these queries repeatable. The jobs themselves default to the clock.
 LOAD_TIME = datetime(2024, 3, 9, 18, tzinfo=UTC)
@@ -37,13 +37,13 @@ def job_cdc_replication(spark: SparkSession, data_dir: str, load_time: datetime
     Replica(spark, target).seed(stored, read_table(spark, data_dir, "saved_offsets"))
     replica = replicate(stream_table(spark, data_dir, "cdc_messages"), target, CONSUMER_GROUP, load_time)
 
-    shown = ["id", "movieid", "created_time"]
-    after = stack({name: table.read().select(*shown, "msg_offset") for name, table in replica.tables.items()}, "table_name")
-    before = stack({name: rows.select("id", F.lit(True).alias("stored")) for name, rows in stored.items()}, "table_name")
-    changed = after.where(F.col("msg_offset").isNotNull()).join(before, ["id", "table_name"], "left")
-    changed = changed.withColumn("action", F.when(F.col("stored"), "replaced").otherwise("added")).drop("stored")
-    kept = after.where(F.col("msg_offset").isNull()).withColumn("action", F.lit("kept"))
-    return kept.unionByName(changed).select("table_name", *shown, "action", "msg_offset")
+    shown, tables = ["id", "movieid", "created_time", "msg_offset"], replica.tables.items()
+    kept = stack({name: table.untouched_rows().select(shown) for name, table in tables}, "table_name")
+    written = stack({name: table.upserted_rows().select(shown) for name, table in tables}, "table_name")
+    existing = stack({name: rows.select("id") for name, rows in stored.items()}, "table_name")
+    changed = written.join(existing.withColumn("action", F.lit("replaced")), ["id", "table_name"], "left")
+    labelled = changed.fillna("added", "action").unionByName(kept.withColumn("action", F.lit("kept")))
+    return labelled.select("table_name", "id", "movieid", "created_time", "action", "msg_offset")
 
 
 def load_doulist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +111,14 @@ def stream_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backfilled(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    target = new_folder(spark, "replica")
-    Replica(spark, target).seed({spec.name: read_table(spark, data_dir, spec.name)})
-    return backfill(read_table(spark, data_dir, "cdc_messages"), target, spec, "backfill", LOAD_TIME).read(spec.name)
+    target, capture = new_folder(spark, "replica"), Capture(tables=(spec,))
+    replica, messages = Replica(spark, target, capture), read_table(spark, data_dir, "cdc_messages")
+    run_together(
+        spark,
+        lambda: replica.seed({spec.name: read_table(spark, data_dir, spec.name)}),
+        lambda: backfill(messages, target, spec, "backfill", LOAD_TIME, capture),
+    )
+    return replica.read(spec.name)
 
 
 def _from_test_database(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

@@ -9,13 +9,13 @@ LINKED_MOVIEIDS = "[{}]".format(
 
 def _validation(spec: TableSpec) -> str:
     text, width = spec.main_text
+    audit = ", ".join(AUDIT_COLUMNS)
     return f"""
     SELECT '{spec.name}' AS table_name, count(*) AS row_count,
            count(*) FILTER (coalesce(movieid, '') = '') AS no_movieid,
            count(*) FILTER (movieid <> '' AND movieid NOT IN (SELECT coalesce(movieid, '') FROM movie_detail))
                AS unknown_movie,
-           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (id, {", ".join(AUDIT_COLUMNS)}) FROM {spec.name}))
-               AS repeats,
+           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (id, {audit}) FROM {spec.name})) AS repeats,
            count(*) FILTER (length({text}) > {width}) AS too_wide
     FROM {spec.name}
     """
@@ -37,7 +37,8 @@ WITH bodies AS (
     SELECT split_part(row_key, '-', 1) AS movieid, substr(row_key, length(movieid) + 2) AS reviewid, true AS has_body
     FROM review_store),
 described AS (
-    SELECT DISTINCT movieid, regexp_extract(film_critics_url, '^https://film\.example\.com/review/([0-9]+)/', 1) AS reviewid,
+    SELECT DISTINCT movieid,
+           regexp_extract(film_critics_url, '^https://film\.example\.com/review/([0-9]+)/', 1) AS reviewid,
            true AS has_metadata
     FROM film_critics WHERE movieid IS NOT NULL AND reviewid <> '')
 SELECT movieid, count(*) FILTER (has_body AND has_metadata) AS matched,

@@ -71,16 +71,24 @@ class KeyedTable:
             log.append(folded, _FOLDED)
         log.append(self.merge(rows), label)
 
+    def upserted_rows(self) -> DataFrame:
+        """What all upserts come to, without the seeded rows."""
+        log = self._log(self._generation())
+        batches = log.read()
+        return self.merge(batches).select(batches.columns) if len(log.labels()) > 1 else batches
+
+    def untouched_rows(self) -> DataFrame:
+        """The seeded rows whose keys have never been upserted."""
+        return self.seeded_rows().join(self.upserted_rows().select(self.keys), self.keys, "left_anti")
+
     def read(self) -> DataFrame:
         """The current rows."""
-        log = self._log(self._generation())
-        changes = log.read()
-        if self._accumulate and _SEED in self._seeded:
-            return self.merge(self.seeded_rows().unionByName(changes)).select(changes.columns)
-        current = self.merge(changes).select(changes.columns) if len(log.labels()) > 1 else changes
+        upserted = self.upserted_rows()
         if _SEED not in self._seeded:
-            return current
-        return current.unionByName(self.seeded_rows().join(changes.select(self.keys), self.keys, "left_anti"))
+            return upserted
+        if self._accumulate:
+            return self.merge(upserted.unionByName(self.seeded_rows())).select(upserted.columns)
+        return upserted.unionByName(self.untouched_rows())
 
     def _generation(self) -> int:
         return max((int(mark.split("/")[0]) for mark in self._changes.find(f"*/{_FOLDED}/*/_SUCCESS")), default=0)

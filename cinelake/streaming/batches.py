@@ -7,6 +7,8 @@ from contextlib import suppress
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from cinelake.workspace import discarding_intermediates
+
 
 def run_stream(writer: DataStreamWriter, progress: str, every_seconds: float | None = None) -> None:
     """Run a stream from its saved ``progress`` and wait for it.
@@ -38,7 +40,8 @@ def for_each_batch(
 
     def labelled(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, f"{stream_id}-{number:010d}")
+        with discarding_intermediates(rows.sparkSession):
+            handle(rows, f"{stream_id}-{number:010d}")
 
     run_stream(stream.writeStream.outputMode("update").foreachBatch(labelled), progress, every_seconds)
 

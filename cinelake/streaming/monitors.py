@@ -80,7 +80,7 @@ def running_total(
 
 
 def track_revisions(reviews: DataFrame, store: DataFrame, path: str, every_seconds: float | None = None) -> DataFrame:
-    """For each review in the feed, its deliveries and versions, and whether it is new to the store, edited or unchanged.
+    """Each delivered review's deliveries and versions, and whether it is new to the store, edited or unchanged.
 
     Bodies are compared by their SHA-256 digests, so that none is shuffled or kept.
     """

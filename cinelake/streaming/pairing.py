@@ -27,7 +27,7 @@ def pair_with_metadata(
     url = F.col("film_critics_url")
     # A slot is twice the reach, so the reviews that suit a change lie in exactly two slots.
     slot_seconds = 2 * within_seconds
-    slots = [interval_start(seconds_later("msg_time", shift), slot_seconds) for shift in (-within_seconds, within_seconds)]
+    slots = [interval_start(seconds_later("msg_time", sign * within_seconds), slot_seconds) for sign in (-1, 1)]
     bodies = reviews.select(
         *TOPIC_ORDER,
         "msg_time",
@@ -38,7 +38,8 @@ def pair_with_metadata(
         interval_start("msg_time", slot_seconds).alias("slot"),
         F.pmod(F.hash(*TOPIC_ORDER), salts).alias("salt"),
     )
-    described = changes.where(url.startswith(layout.url_prefix)).select(*MESSAGE_POSITION, "msg_time", *METADATA_COLUMNS)
+    described = changes.select(*MESSAGE_POSITION, "msg_time", *METADATA_COLUMNS)
+    described = described.where(url.startswith(layout.url_prefix))
     if late_seconds is not None:
         bodies, described = (side.withWatermark("msg_time", f"{late_seconds} seconds") for side in (bodies, described))
     described = (

@@ -26,7 +26,7 @@ from cinelake.schemas import CHANGE_MESSAGES, TableSpec
 from cinelake.sinks.batch_log import BatchLog
 from cinelake.sinks.stores import OffsetLedger, replicated_table
 from cinelake.streaming.batches import for_each_batch
-from cinelake.workspace import cached, run_together
+from cinelake.workspace import cached, run_together, spread
 
 log = logging.getLogger(__name__)
 
@@ -39,15 +39,19 @@ class Replica:
     def __init__(self, spark: SparkSession, target: str, capture: Capture = PRODUCTION_CAPTURE):
         self._spark = spark
         self._specs = {spec.name: spec for spec in capture.tables}
-        self.tables = {name: replicated_table(spark, f"{target}/tables/{name}", spec) for name, spec in self._specs.items()}
-        self.quarantine = BatchLog(spark, f"{target}/quarantine", f"{CHANGE_MESSAGES}, table_name string, reason string")
+        self.tables = {
+            spec.name: replicated_table(spark, f"{target}/tables/{spec.name}", spec) for spec in capture.tables
+        }
+        self.quarantine = BatchLog(
+            spark, f"{target}/quarantine", f"{CHANGE_MESSAGES}, table_name string, reason string"
+        )
         self.batch_counts = BatchLog(
             spark, f"{target}/batch_counts", "batch string, table_name string, outcome string, changes bigint"
         )
         self.ledger = OffsetLedger(spark, f"{target}/offsets")
 
     def seed(self, stored: Mapping[str, DataFrame], saved_offsets: DataFrame | None = None) -> "Replica":
-        """Take over copies of existing tables, and the offsets up to which they are current. Only the first call counts."""
+        """Take over copies of existing tables, and the offsets up to which they are current. This happens once."""
         copies = [partial(self.tables[name].seed, rows) for name, rows in stored.items()]
         if saved_offsets is not None:
             copies.append(partial(self.ledger.seed, saved_offsets))
@@ -98,7 +102,8 @@ def replicate(
     starting_offsets = replica.ledger.initial()
 
     def handle(batch: DataFrame, label: str) -> None:
-        if replica.apply(route_changes(pending_messages(batch, starting_offsets, group), capture), label, load_time):
+        pending = pending_messages(spread(batch), starting_offsets, group)
+        if replica.apply(route_changes(pending, capture), label, load_time):
             replica.ledger.advance(batch, label, group)
 
     for_each_batch(messages, handle, f"{target}/progress/{group}", every_seconds)

@@ -5,16 +5,20 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cinelake.folders import Folder
 from cinelake.session import is_single_process
 
 ROW_GROUP_BYTES = 128 << 20
 LEAST_TASK_BYTES = 128 << 10
 
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a single-process session may go without one."""
@@ -41,10 +45,28 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
+    if (written := _intermediates.get()) is not None:
+        written.append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Afterwards, remove the copies that :func:`materialize` wrote inside this block, and nothing else.
+
+    Results have to be written or fetched before the block ends.
+    """
+    written: list[str] = []
+    token = _intermediates.set(written)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for path in written:
+            Folder(spark, path).remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in memory while several writes use them. Lost blocks are computed again."""
@@ -74,5 +96,5 @@ def spread(rows: DataFrame) -> DataFrame:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side; wait for all and raise the first failure."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -32,10 +32,8 @@ def review_frame(movieid, reviewid, body="a body that is long enough to pass the
 
 
 def review_messages(spark, values, seconds=None):
-    rows = [
-        (0, offset, at(seconds[offset] if seconds else offset), None, value.encode() if isinstance(value, str) else value)
-        for offset, value in enumerate(values)
-    ]
+    encoded = [value.encode() if isinstance(value, str) else value for value in values]
+    rows = [(0, n, at(seconds[n] if seconds else n), None, value) for n, value in enumerate(encoded)]
     return spark.createDataFrame(rows, REVIEW_MESSAGES)
 
 

@@ -105,7 +105,8 @@ def test_compaction_ignores_tombstones_and_replays_and_keeps_keyless_messages(sp
 def test_saved_offsets_divide_the_log(spark):
     log = [("a-b", partition, offset, at(offset), None, None) for partition in range(4) for offset in (9, 10, 20)]
     messages = spark.createDataFrame(log + log[:3], CHANGE_MESSAGES)
-    entries = [("g", "a-b-0", "10"), ("g", "a-b-1", "oops"), ("g", "a-b-3", "22"), ("h", "a-b-2", "21"), ("h", "z-0", "1")]
+    entries = [("g", "a-b-0", "10"), ("g", "a-b-1", "oops"), ("g", "a-b-3", "22")]
+    entries += [("h", "a-b-2", "21"), ("h", "z-0", "1")]
     ledger = spark.createDataFrame(entries, SAVED_OFFSETS)
     consumed = consumed_messages(messages, ledger, "g")
     assert rows(consumed.distinct(), "msg_partition", "msg_offset") == [(0, 9), (3, 9), (3, 10), (3, 20)]
@@ -139,12 +140,14 @@ def test_drift_counts_each_message_once(spark):
 def test_history_of_an_id_that_spans_many_blocks(spark, like_a_cluster):
     rng = random.Random(3)
     ids = [1] * 300 + [2] * 200 + [rng.randrange(3, 30) for _ in range(100)]
-    changes = [(key, "t", 0, n, at(n), 7.0 if key == 2 else rng.choice([None, 7.0, 7.0, 8.0])) for n, key in enumerate(ids)]
+    rates = [7.0 if key == 2 else rng.choice([None, 7.0, 7.0, 8.0]) for key in ids]
+    changes = [(key, "t", 0, n, at(n), rates[n]) for n, key in enumerate(ids)]
     expected = []
     for key, own in groupby(sorted(changes), lambda row: row[0]):
         periods = [list(run) for _, run in groupby(own, lambda row: row[5])]
         ends = [period[0][3] for period in periods[1:]] + [None]
-        expected += [(key, n, run[0][5], run[0][3], end, len(run)) for n, (run, end) in enumerate(zip(periods, ends), 1)]
+        for version, (run, end) in enumerate(zip(periods, ends), 1):
+            expected.append((key, version, run[0][5], run[0][3], end, len(run)))
 
     schema = "id bigint, topic string, msg_partition int, msg_offset bigint, msg_time timestamp, rate double"
     history = value_history(spark.createDataFrame(changes + changes[::9], schema), "rate")

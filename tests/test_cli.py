@@ -29,7 +29,8 @@ def test_both_loads_and_the_keyword_job_work_together(spark, data_dir, tmp_path,
     assert_matches_sql(written, data_dir, keywords_sql.KEYWORDS_AFTER_FEEDS)
 
     run(f"backfill {changes} --table doulist")
-    assert_matches_sql(Replica(spark, str(tmp_path / "replica")).read("doulist"), data_dir, replication_sql.MERGED_LISTS)
+    lists = Replica(spark, str(tmp_path / "replica")).read("doulist")
+    assert_matches_sql(lists, data_dir, replication_sql.MERGED_LISTS)
 
 
 def test_files_are_ingested_published_and_previewed(spark, tmp_path, run, capsys):

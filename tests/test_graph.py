@@ -18,7 +18,8 @@ def tangled_graph():
 
 
 def frames(spark, nodes, links):
-    return spark.createDataFrame(zip(nodes), "node string"), spark.createDataFrame(links, "source string, target string")
+    linked = spark.createDataFrame(links, "source string, target string")
+    return spark.createDataFrame(zip(nodes), "node string"), linked
 
 
 def brute_force_distances(nodes, links, origins):

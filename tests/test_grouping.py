@@ -1,5 +1,6 @@
 import random
 import threading
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 
 from cinelake.operators.grouping import BLOCK, cut_into_blocks, fold_preceding, lookup, top_per_group
 from cinelake.sources.jdbc import private_database
-from cinelake.workspace import materialize, run_together, shared_folder
+from cinelake.workspace import discarding_intermediates, materialize, run_together, shared_folder
 from tests.support import physical_plan, rows
 
 
 def test_folding_blocks_equals_a_window_over_the_whole_key(spark, like_a_cluster):
     rng = random.Random(1)
-    values = [(rng.choice(["hot", "hot", str(rng.randrange(9))]), n * n, rng.choice([None, *range(9)])) for n in range(600)]
+    keys = [rng.choice(["hot", "hot", str(rng.randrange(9))]) for _ in range(600)]
+    values = [(key, n * n, rng.choice([None, *range(9)])) for n, key in enumerate(keys)]
     given = spark.createDataFrame(values, "key string, place bigint, value int")
     blocks = cut_into_blocks(given, ["key"], ["place"])
     folded = fold_preceding(blocks, ["key"], ["place"], total=(F.sum, F.col("value")), high=(F.max, F.col("value")))
@@ -35,7 +37,8 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_totals(spark, like_a_clu
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
         }
     )
-    facts = spark.range(50_000, numPartitions=8).withColumn("key", F.when(F.col("id") > 99, 7).otherwise(F.nullif("id", F.lit(0))))
+    key = F.when(F.col("id") > 99, 7).otherwise(F.nullif("id", F.lit(0)))
+    facts = spark.range(50_000, numPartitions=8).withColumn("key", key)
     joined = lookup(facts, facts.groupBy("key").count(), "key")
     assert len(joined.collect()) == 49_999
     assert "skew=true" in physical_plan(joined)
@@ -46,6 +49,15 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert all(folder in path for path in materialize(spark.range(3), "numbers").inputFiles())
 
 
+def test_only_the_intermediates_of_a_block_are_discarded(spark):
+    earlier = materialize(spark.range(3), "earlier")
+    with discarding_intermediates(spark):
+        run_together(spark, lambda: materialize(earlier, "passing"))
+        assert list(Path(shared_folder(spark)).glob("passing-*"))
+    assert not list(Path(shared_folder(spark)).glob("passing-*"))
+    assert earlier.count() == 3
+
+
 def test_a_cluster_gets_no_machine_local_defaults():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)

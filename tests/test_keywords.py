@@ -27,16 +27,20 @@ def brute_force_keywords(corpus, stop_words, count):
 def test_all_scopes_match_brute_force(spark, like_a_cluster):
     rng = random.Random(11)
 
+    def sentence():
+        return " ".join(f"w{int(rng.paretovariate(0.4))}" for _ in range(rng.randrange(25)))
+
     def corpus(movies):
         picks = [rng.choice(["hot", str(rng.choice(movies)), str(rng.choice(movies))]) for _ in range(150)]
-        return [(movie, " ".join(f"w{int(rng.paretovariate(0.4))}" for _ in range(rng.randrange(25)))) for movie in picks]
+        return [(movie, sentence()) for movie in picks]
 
     reviews = [*corpus(range(40)), ("silent", None), ("stopped", "w2 w2"), ("", "w5")]
     comments = [*corpus(range(20, 60)), ("silent", "w9 w8"), ("stopped", ""), ("", "w5")]
     both = {movie for movie, _ in reviews} & {movie for movie, _ in comments}
     scopes = {"review": reviews, "comment": comments, "join": [row for row in reviews + comments if row[0] in both]}
     expected = [(scope, *row) for scope, own in scopes.items() for row in brute_force_keywords(own, {"w2"}, 3)]
-    found = movie_keywords(texts(spark, reviews), texts(spark, comments), words(spark, "w2", "w2", "W1", " w3"), count=3)
+    stop_words = words(spark, "w2", "w2", "W1", " w3")
+    found = movie_keywords(texts(spark, reviews), texts(spark, comments), stop_words, count=3)
     assert rows(found) == sorted(expected)
 
 

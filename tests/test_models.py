@@ -35,7 +35,8 @@ def test_sentiment_separates_held_out_comments(spark, data_dir):
 
 def test_sentiment_carries_over_to_long_reviews(spark, data_dir):
     scored = frame(learning.stream_review_sentiment(spark, data_dir))
-    rates = sql_frame(data_dir, "SELECT film_critics_url AS url, arg_max(comment_rate, id) AS rate FROM film_critics GROUP BY 1")
+    newest = "SELECT film_critics_url AS url, arg_max(comment_rate, id) AS rate FROM film_critics GROUP BY 1"
+    rates = sql_frame(data_dir, newest)
     judged = scored.assign(url=URL + scored.reviewid + "/").merge(rates[rates.rate.isin([1, 2, 4, 5])])
     assert area_under_curve(judged.rate > 3, judged.p_positive) >= 0.85
 
@@ -66,21 +67,25 @@ def test_predicted_stars_beat_the_mean_and_recommendations_beat_chance(spark, da
 
 
 def test_unseen_accounts_and_movies_get_what_is_known(spark):
-    examples = spark.createDataFrame([(f"u{n}", movie, stars) for n in range(20) for movie, stars in [("a", 5), ("b", 1)]], RATINGS)
+    ratings = [(f"u{n}", movie, stars) for n in range(20) for movie, stars in [("a", 5), ("b", 1)]]
+    examples = spark.createDataFrame(ratings, RATINGS)
     pairs = spark.createDataFrame([("new", "a", None), ("new", "b", 5), ("new", "c", None)], RATINGS)
-    assert [row[1] for row in rows(predict_stars(examples, pairs), "movieid", "predicted")] == pytest.approx([5, 1, 3], abs=0.2)
+    predicted = dict(rows(predict_stars(examples, pairs), "movieid", "predicted"))
+    assert predicted == pytest.approx({"a": 5, "b": 1, "c": 3}, abs=0.2)
     assert rows(predict_stars(examples.limit(0), pairs).select("predicted").distinct()) == [(3,)]
 
 
 def test_recommendations_follow_each_accounts_taste(spark):
     rng, tastes = random.Random(12), "abc"
-    ratings = [(f"{taste}-fan{n}", f"{taste}{movie}", 5) for taste in tastes for n in range(80) for movie in rng.sample(range(20), 8)]
+    accounts = [f"{taste}-fan{n}" for taste in tastes for n in range(80)]
+    ratings = [(account, f"{account[0]}{movie}", 5) for account in accounts for movie in rng.sample(range(20), 8)]
     ratings += [("saw nearly all", f"{taste}{movie}", 1) for taste in tastes for movie in range(taste == "a", 20)]
     found = frame(recommend(spark.createDataFrame(ratings, RATINGS), count=5)).sort_values(["user_url", "rank"])
     assert not set(zip(found.user_url, found.movieid)) & {rating[:2] for rating in ratings}
     assert found[found.user_url == "saw nearly all"].movieid.tolist() == ["a0"]
     fans = found[found.user_url.str.contains("fan")]
-    assert fans["rank"].tolist() == [1, 2, 3, 4, 5] * 240 and fans.groupby("user_url").score.is_monotonic_decreasing.all()
+    assert fans["rank"].tolist() == [1, 2, 3, 4, 5] * 240
+    assert fans.groupby("user_url").score.is_monotonic_decreasing.all()
     assert (fans.user_url.str[0] == fans.movieid.str[0]).mean() > 0.95
 
 
@@ -124,8 +129,10 @@ def test_few_distinct_profiles_each_get_a_cluster(spark, shapes):
 
 def test_planted_topics_are_recovered(spark):
     rng, themes = random.Random(13), ["sea", "war", "love"]
-    reviews = [(f"{theme}-{n % 10}", [f"{theme}{rng.randrange(30)}" for _ in range(20)]) for theme in themes for n in range(100)]
-    tokenized = spark.createDataFrame([*reviews, ("mute", []), ("stopped", ["the"])], "movieid string, terms array<string>")
+    movies = [(theme, f"{theme}-{n % 10}") for theme in themes for n in range(100)]
+    reviews = [(movie, [f"{theme}{rng.randrange(30)}" for _ in range(20)]) for theme, movie in movies]
+    reviews += [("mute", []), ("stopped", ["the"])]
+    tokenized = spark.createDataFrame(reviews, "movieid string, terms array<string>")
     mixes = frame(movie_topics(tokenized, words(spark, "the"), topics=5, most_share=0.5))
     assert mixes.groupby("movieid").share.sum().tolist() == pytest.approx([1] * 30)
     for row in mixes.sort_values("share").groupby("movieid").tail(1).itertuples():

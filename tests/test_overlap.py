@@ -75,5 +75,6 @@ def test_huge_groups_of_copies_take_linear_work(spark):
         (2, "000001", 3, size - 2),
         (2, "000002", 3, 2),
     ]
-    votes = copies.toDF("user_url", "movieid").withColumns({"comment_time": F.lit(date(2020, 1, 1)), "comment_rate": F.lit("5")})
-    assert rows(rating_rings(votes).groupBy("ring", "ring_size", "partners").count()) == [("000000", size, size - 1, size)]
+    alike = {"comment_time": F.lit(date(2020, 1, 1)), "comment_rate": F.lit("5")}
+    rings = rating_rings(copies.toDF("user_url", "movieid").withColumns(alike))
+    assert rows(rings.groupBy("ring", "ring_size", "partners").count()) == [("000000", size, size - 1, size)]

@@ -68,7 +68,8 @@ def test_pause_percentiles_are_within_half_a_point(spark, data_dir):
         own = roles.get_group(row.role)
         assert (row.events, row.slow_events, row.max_real_s) == (len(own), own.is_slow.sum(), own.real_s.max())
         assert row.pause_s in set(own.real_s)
-        assert 100 * (own.real_s < row.pause_s).mean() - 0.5 <= row.percent <= 100 * (own.real_s <= row.pause_s).mean() + 0.5
+        assert 100 * (own.real_s < row.pause_s).mean() <= row.percent + 0.5
+        assert 100 * (own.real_s <= row.pause_s).mean() >= row.percent - 0.5
 
 
 def test_page_rank_is_within_one_percent(spark, data_dir):

@@ -28,8 +28,9 @@ def test_a_message_holds_any_number_of_reviews(spark):
     # A byte is corrupted on purpose, in the header and in the body.
     damaged = review_frame(55555, 1, PADDING + "?").encode().replace(b"\x01", b"\xc2").replace(b"?", b"\xff")
     reviews = message_reviews(review_messages(spark, [two, None, "", damaged]))
-    assert rows(reviews, "msg_offset", "pos", "row_key") == [(0, 0, "1291559-16456"), (0, 2, "1291560-7"), (3, 0, "55555-1")]
-    assert [row[2] for row in rows(reviews, "msg_offset", "pos", "content")][1:] == [f"a ::: b {URL}9/:::c", PADDING + "\ufffd"]
+    found = rows(reviews, "msg_offset", "pos", "row_key", "content")
+    assert [row[:3] for row in found] == [(0, 0, "1291559-16456"), (0, 2, "1291560-7"), (3, 0, "55555-1")]
+    assert [row[3] for row in found[1:]] == [f"a ::: b {URL}9/:::c", PADDING + "\ufffd"]
 
 
 def test_each_bad_frame_gets_the_first_reason_that_applies(spark):

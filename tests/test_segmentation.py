@@ -65,7 +65,8 @@ def test_the_learned_segmenter_finds_words_that_the_dictionary_lacks(spark):
     vocabulary = sorted({"".join(rng.choices(characters, k=rng.choice([2, 2, 3, 4]))) for _ in range(450)})
     known = words(spark, *(word for number, word in enumerate(vocabulary) if number % 3))
     sentences = [rng.choices(vocabulary, k=8) for _ in range(1300)]
-    training, unseen = (texts(spark, [(f"{n:04}", "".join(s)) for n, s in enumerate(part)]) for part in (sentences[100:], sentences[:100]))
+    written = [(f"{number:04}", "".join(sentence)) for number, sentence in enumerate(sentences)]
+    training, unseen = texts(spark, written[100:]), texts(spark, written[:100])
 
     def recall(tokenizer):
         found = [terms for _, terms in rows(tokenizer(unseen))]

@@ -52,7 +52,8 @@ def test_replication_survives_a_failed_write(spark, data_dir, tmp_path, monkeypa
     assert_matches_sql(
         replica.quarantine.read().select(*MESSAGE_POSITION, "reason").distinct(),
         data_dir,
-        f"SELECT {position}, outcome AS reason FROM {pending} WHERE reason IN ('malformed', 'unknown_table', 'bad_key')",
+        f"""SELECT {position}, outcome AS reason FROM {pending}
+            WHERE reason IN ('malformed', 'unknown_table', 'bad_key')""",
     )
     loaded = replica.batch_counts.read().where("outcome = 'load'").groupBy("table_name")
     assert_matches_sql(
@@ -140,7 +141,8 @@ def test_a_text_folder_is_ingested_and_published_one_new_file_at_a_time(spark, t
 
     expected = [("11111-1", "b", 2), ("22222-2", "c", 1)]
     assert rows(direct, "row_key", "content", "deliveries") == expected
-    assert rows(frame_quarantine(spark, store).read(), "path", "pos", "reason") == [(str(crawled / "11111"), 2, "no_url")]
+    quarantined = frame_quarantine(spark, store).read()
+    assert rows(quarantined, "path", "pos", "reason") == [(str(crawled / "11111"), 2, "no_url")]
     assert [pos for _, pos in rows(published, "msg_offset", "pos")] == [0, 1, 2, 0]
     folders = (str(tmp_path / name) for name in ("second_store", "metrics", "progress"))
     by_topic = ingest_reviews(stream_parquet(spark, topic, REVIEW_MESSAGES), *folders, ReviewFormat(min_units=0))

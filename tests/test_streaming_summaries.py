@@ -71,7 +71,8 @@ SUMMARIES = {
 @pytest.mark.parametrize("job", SUMMARIES, ids=lambda job: job.__name__)
 def test_shuffled_batches_and_a_crash_give_the_batch_result(spark, data_dir, tmp_path, monkeypatch, job):
     source, statement = SUMMARIES[job]
-    feed, read, path = Feed(spark, data_dir, source, tmp_path), partial(read_table, spark, data_dir), str(tmp_path / "job")
+    feed, path = Feed(spark, data_dir, source, tmp_path), str(tmp_path / "job")
+    read = partial(read_table, spark, data_dir)
     with crash_after(monkeypatch, KeyedTable, "upsert"):
         job(feed.deliver(2), read, path)
     assert_matches_sql(job(feed.deliver(), read, path), data_dir, statement)
