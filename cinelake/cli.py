@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinelake import addresses
 from cinelake.jobs import Lake, write_keywords
 from cinelake.models.segmenter import statistical_tokenizer
 from cinelake.operators.changes import PRODUCTION_CAPTURE, TEST_DATABASE_CAPTURE, Capture
@@ -34,7 +35,6 @@ from cinelake.plans import (
 from cinelake.schemas import CHANGE_MESSAGES
 from cinelake.session import build_session
 from cinelake.sinks.stores import ReviewStore
-from cinelake.sources import addresses
 from cinelake.sources.jdbc import Database
 from cinelake.sources.tables import read_replicated_tables, read_table
 from cinelake.streaming.publishing import preview, publish_to_folder, publish_to_kafka
@@ -142,6 +142,10 @@ def build_parser() -> argparse.ArgumentParser:
     option("--reviews", required=True, help=_FEED)
     option("--lake", required=True, help="the folder for the replica, reviews, metrics and keywords")
 
+    option = command("compact", _compact)
+    option("--replica", metavar="FOLDER")
+    option("--store", metavar="FOLDER")
+
     option = command("gc-scan", _gc_scan, showing)
     option("--logs", required=True, help=_FILES)
     option("--threshold", type=float, default=SLOW_SECONDS, metavar="SECONDS")
@@ -168,7 +172,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one table's whole change log into a replica."""
     (spec,) = (spec for spec in TEST_DATABASE_CAPTURE.tables if spec.name == args.table)
     messages, label = spark.read.schema(CHANGE_MESSAGES).parquet(args.source), f"backfill-{uuid.uuid4().hex}"
-    backfill(messages, args.target, spec, label, args.load_time, replace(_capture(args), tables=(spec,)))
+    backfill(messages, args.target, spec, label, args.load_time, _capture(args))
 
 
 def _ingest_reviews(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -224,6 +228,15 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     lake.refresh(*feeds, stop_words, count=args.count, tokenizer=_tokenizer(spark, args)).show()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a stopped replica's tables, or a review store, with all changes merged in."""
+    tables = list(Replica(spark, args.replica, TEST_DATABASE_CAPTURE).tables.values()) if args.replica else []
+    if args.store:
+        tables.append(ReviewStore(spark, args.store).table)
+    for table in tables:
+        table.compact()
+
+
 def _gc_scan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract the collector timings from JVM logs and flag the slow ones."""
     _deliver(scan_gc_logs(addresses.text_files(spark, args.logs, names=f"*{LOG_SUFFIX}"), args.threshold), args)

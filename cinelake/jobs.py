@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinelake.operators.changes import PRODUCTION_CAPTURE, Capture
 from cinelake.operators.keywords import KEYWORD_COUNT, movie_keywords
 from cinelake.operators.terms import Tokenizer, cut_into_pairs, movie_texts, review_texts
 from cinelake.schemas import COMMENTS
@@ -32,10 +33,11 @@ def write_keywords(
 class Lake:
     """One folder with everything that the feeds lead to: ``replica``, ``reviews``, ``metrics`` and ``keywords``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, capture: Capture = PRODUCTION_CAPTURE):
         self._spark = spark
+        self._capture = capture
         self._path = path
-        self.replica = Replica(spark, f"{path}/replica")
+        self.replica = Replica(spark, f"{path}/replica", capture)
         self.reviews = ReviewStore(spark, f"{path}/reviews")
         self.keywords = BatchLog(
             spark, f"{path}/keywords", "scope string, movieid string, rank int, term string, score double"
@@ -58,7 +60,7 @@ class Lake:
         path = self._path
         run_together(
             self._spark,
-            lambda: replicate(change_messages, f"{path}/replica", group, load_time),
+            lambda: replicate(change_messages, f"{path}/replica", group, load_time, self._capture),
             lambda: ingest_reviews(review_messages, f"{path}/reviews", f"{path}/metrics", f"{path}/review_progress"),
         )
         reviews, comments = review_texts(self.reviews.read()), movie_texts(self.replica.read(COMMENTS.name), "comment")

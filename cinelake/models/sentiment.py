@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -12,10 +12,9 @@ from cinelake.folders import Folder
 from cinelake.functions.movies import stars
 from cinelake.functions.text import pair_terms
 from cinelake.operators.grouping import not_null
-from cinelake.workspace import cached
 
-# Terms are hashed into this many features, which fixes the model's size at 2 MB whatever the vocabulary.
-FEATURES = 1 << 18
+# Terms are hashed into this many features, which fixes the model's size at 1 MB whatever the vocabulary.
+FEATURES = 1 << 16
 
 
 def sentiment_label() -> Column:
@@ -23,27 +22,26 @@ def sentiment_label() -> Column:
     return F.when(stars() >= 4, 1).when(stars() <= 2, 0)
 
 
-def learn_sentiment(examples: DataFrame, iterations: int = 12, penalty: float = 0.3) -> LogisticRegressionModel:
-    """Fit a logistic regression to rows of ``text, label``, ignoring those that lack either."""
+def learn_sentiment(examples: DataFrame, smoothing: float = 0.2) -> NaiveBayesModel:
+    """Fit a naive Bayes model, in one pass, to rows of ``text, label``; rows that lack either are ignored."""
     # One empty text of each kind keeps the model defined when a kind is missing.
     neutral = examples.sparkSession.range(2, numPartitions=1).toDF("label").withColumn("text", F.lit(""))
     known = not_null(examples, "text", "label").select("text", "label").unionByName(neutral)
-    with cached(_with_features(known).select("features", "label")) as points:
-        return LogisticRegression(maxIter=iterations, regParam=penalty).fit(points)
+    return NaiveBayes(smoothing=smoothing).fit(_with_features(known))
 
 
-def saved_sentiment(examples: DataFrame, path: str) -> LogisticRegressionModel:
+def saved_sentiment(examples: DataFrame, path: str) -> NaiveBayesModel:
     """The model kept under ``path``. It is learned and saved on the first call, so a restart scores alike."""
     folder = Folder(examples.sparkSession, path)
     if folder.find("current"):
-        return LogisticRegressionModel.load(f"{path}/{folder.read_text('current')}")
+        return NaiveBayesModel.load(f"{path}/{folder.read_text('current')}")
     model, attempt = learn_sentiment(examples), uuid.uuid4().hex
     model.save(f"{path}/{attempt}")
     folder.write_text("current", attempt)
     return model
 
 
-def score_sentiment(texts: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def score_sentiment(texts: DataFrame, model: NaiveBayesModel) -> DataFrame:
     """Replace ``text`` by ``p_positive``, in a batch or a stream."""
     scored = model.transform(_with_features(texts))
     kept = [name for name in texts.columns if name != "text"]
@@ -51,7 +49,10 @@ def score_sentiment(texts: DataFrame, model: LogisticRegressionModel) -> DataFra
 
 
 def _with_features(texts: DataFrame) -> DataFrame:
-    """Unit-length vectors of the terms present, so that long reviews are on the scale of short comments."""
+    """Unit-length vectors of the terms present, so that long reviews are on the scale of short comments.
+
+    This also keeps the probabilities from all being 0 or 1 (Rennie et al., 2003).
+    """
     hashing = HashingTF(inputCol="terms", outputCol="present", numFeatures=FEATURES, binary=True)
     present = hashing.transform(texts.withColumn("terms", pair_terms("text")))
     return Normalizer(inputCol="present", outputCol="features").transform(present)

@@ -33,6 +33,11 @@ class Capture:
         """The filter, over the ``db_name`` and ``table_name`` that :func:`open_changes` adds."""
         return F.col("db_name").isin(list(self.databases)) & ~F.col("table_name").isin(list(self.excluded_tables))
 
+    def only(self, spec: TableSpec) -> "Capture":
+        """The same capture for one of its tables; the others are filtered out rather than unknown."""
+        others = (table.name for table in self.tables if table.name != spec.name)
+        return Capture(self.databases, (*self.excluded_tables, *others), (spec,))
+
 
 PRODUCTION_CAPTURE = Capture()
 TEST_DATABASE_CAPTURE = Capture(("test",), (), (*REPLICATED_TABLES, INGEST_METRICS, SMOKE_TABLE))

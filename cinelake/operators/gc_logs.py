@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.sources.text_files import split_files
+from cinelake.operators.files import split_files
 
 LOG_SUFFIX = "_gc.log"
 SLOW_SECONDS = 0.5

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.keys import movieid_of_key, review_key, reviewid_of_key
 from cinelake.functions.text import decode_utf8, has_content, literal_pattern, strip_blanks, utf16_length
-from cinelake.sources.text_files import split_files
+from cinelake.operators.files import split_files
 from cinelake.workspace import spread
 
 # These locate a frame on the topic, and order the deliveries of one review from oldest to newest.

@@ -16,7 +16,10 @@ Trie = list[tuple[pd.Index, np.ndarray]]
 Matches = Iterator[tuple[int, np.ndarray, np.ndarray]]
 Strategy = Callable[[Matches, np.ndarray], np.ndarray]
 
+# Dearer than any word's negative log probability.
 UNKNOWN_CHARACTER_COST = 40.0
+# The working arrays take some thirty times as much memory as the text.
+BYTES_AT_ONCE = 2 << 20
 
 
 def build_trie(words: pa.Array, costs: np.ndarray) -> Trie:
@@ -60,6 +63,10 @@ def cheapest_path(matches: Matches, room: np.ndarray) -> np.ndarray:
 def cut_runs(texts: pa.ListArray, trie: Trie, strategy: Strategy, shortest: int) -> pa.ListArray:
     """Cut each text's Han runs into words and keep its other runs whole; drop terms below ``shortest`` characters."""
     runs = texts.flatten()
+    if runs.nbytes > BYTES_AT_ONCE and len(texts) > 1:
+        halves = texts[: len(texts) // 2], texts[len(texts) // 2 :]
+        return pa.concat_arrays([cut_runs(half, trie, strategy, shortest) for half in halves])
+
     codes, starts, ends = _code_points(runs)
     is_han = pc.match_substring_regex(runs, r"^\p{Han}").to_numpy(zero_copy_only=False)
     room = np.maximum(np.repeat(ends * is_han, ends - starts) - np.arange(len(codes)), 0)

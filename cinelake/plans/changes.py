@@ -78,7 +78,7 @@ def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epoch_days_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day number that each change of a comment carries, beside the date that it stands for."""
-    routed = route_changes(_messages(spark, data_dir), Capture(tables=(COMMENTS,))).where(F.col("outcome") == "load")
+    routed = route_changes(_messages(spark, data_dir), PRODUCTION_CAPTURE.only(COMMENTS)).where("outcome = 'load'")
     days = typed_value(field_text("field_names", "field_values", "comment_time"), "int")
     return routed.select(*MESSAGE_POSITION, days.alias("days"), date_from_days(days).alias("comment_time"))
 

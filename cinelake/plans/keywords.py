@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinelake.jobs import Lake, write_keywords
 from cinelake.models.segmenter import statistical_tokenizer
 from cinelake.operators.catalogue import current_catalogue
+from cinelake.operators.changes import PRODUCTION_CAPTURE
 from cinelake.operators.documents import documents, join_documents
 from cinelake.operators.grouping import not_null
 from cinelake.operators.keywords import (
@@ -36,6 +37,7 @@ from cinelake.operators.terms import (
     without_stop_words,
     word_list,
 )
+from cinelake.schemas import COMMENTS
 from cinelake.sinks.datasets import write_dataset
 from cinelake.sources.tables import read_table, stream_table
 from cinelake.workspace import new_folder, run_together, spread
@@ -115,8 +117,8 @@ def job_movie_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_feeds_to_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the pending changes and reviews into copies of the two stores, and rank keywords from the result."""
-    lake = Lake(spark, new_folder(spark, "lake"))
-    comments = {"movie_essay": read_table(spark, data_dir, "movie_essay")}
+    lake = Lake(spark, new_folder(spark, "lake"), PRODUCTION_CAPTURE.only(COMMENTS))
+    comments = {COMMENTS.name: read_table(spark, data_dir, COMMENTS.name)}
     run_together(
         spark,
         lambda: lake.replica.seed(comments, read_table(spark, data_dir, "saved_offsets")),

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators.changes import TEST_DATABASE_CAPTURE, Capture, route_changes, table_rows
+from cinelake.operators.changes import PRODUCTION_CAPTURE, TEST_DATABASE_CAPTURE, route_changes, table_rows
 from cinelake.operators.grouping import stack
 from cinelake.schemas import (
     CATALOGUE,
@@ -37,13 +37,13 @@ def job_cdc_replication(spark: SparkSession, data_dir: str, load_time: datetime
     Replica(spark, target).seed(stored, read_table(spark, data_dir, "saved_offsets"))
     replica = replicate(stream_table(spark, data_dir, "cdc_messages"), target, CONSUMER_GROUP, load_time)
 
-    shown, tables = ["id", "movieid", "created_time", "msg_offset"], replica.tables.items()
-    kept = stack({name: table.untouched_rows().select(shown) for name, table in tables}, "table_name")
-    written = stack({name: table.upserted_rows().select(shown) for name, table in tables}, "table_name")
-    existing = stack({name: rows.select("id") for name, rows in stored.items()}, "table_name")
-    changed = written.join(existing.withColumn("action", F.lit("replaced")), ["id", "table_name"], "left")
-    labelled = changed.fillna("added", "action").unionByName(kept.withColumn("action", F.lit("kept")))
-    return labelled.select("table_name", "id", "movieid", "created_time", "action", "msg_offset")
+    shown, tables, key = ["id", "movieid", "created_time", "msg_offset"], replica.tables.items(), ["id", "table_name"]
+    before = stack({name: table.seeded_rows().select(shown) for name, table in tables}, "table_name")
+    written = stack({name: table.changed_rows().select(shown) for name, table in tables}, "table_name")
+    kept = before.join(written, key, "left_anti").withColumn("action", F.lit("kept"))
+    replaced = before.join(written, key, "left_semi").select(*key, F.lit("replaced").alias("action"))
+    changed = written.join(replaced, key, "left").fillna("added", "action")
+    return kept.unionByName(changed).select("table_name", "id", "movieid", "created_time", "action", "msg_offset")
 
 
 def load_doulist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def load_tbl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the changes of comments into an empty keyed table; each row comes with the change that wrote it."""
-    messages, only_comments = stream_table(spark, data_dir, "cdc_messages"), Capture(tables=(COMMENTS,))
+    messages, only_comments = stream_table(spark, data_dir, "cdc_messages"), PRODUCTION_CAPTURE.only(COMMENTS)
     table = replicated_table(spark, new_folder(spark, "comments"), COMMENTS)
     rows = table_rows(route_changes(messages, only_comments), COMMENTS, LOAD_TIME)
     for_each_batch(rows, table.upsert, new_folder(spark, "progress"))
@@ -111,12 +111,12 @@ def stream_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backfilled(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    target, capture = new_folder(spark, "replica"), Capture(tables=(spec,))
-    replica, messages = Replica(spark, target, capture), read_table(spark, data_dir, "cdc_messages")
+    messages, target = read_table(spark, data_dir, "cdc_messages"), new_folder(spark, "replica")
+    replica = Replica(spark, target)
     run_together(
         spark,
         lambda: replica.seed({spec.name: read_table(spark, data_dir, spec.name)}),
-        lambda: backfill(messages, target, spec, "backfill", LOAD_TIME, capture),
+        lambda: backfill(messages, target, spec, "backfill", LOAD_TIME),
     )
     return replica.read(spec.name)
 

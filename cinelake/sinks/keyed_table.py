@@ -9,19 +9,20 @@ from cinelake.sinks.batch_log import BatchLog
 
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-_SEED, _FOLDED = "rows", "folded"
+_FIRST_GENERATION = "000000"
+_FOLDED = "folded"
 
 
 class KeyedTable:
-    """A table with one row per non-null key, for one writer at a time.
+    """A table with one row per non-null key, for one writer at a time: a ``base``, and the ``changes`` since.
 
     ``merge`` reduces the rows of each key to one. It must give the same result in any order and on its own output,
     as "keep the latest" and "add up" do; that makes the table independent of arrival order and batch boundaries.
     Upserted rows replace the seeded row of their key, or are merged with it if ``accumulate`` is set.
 
-    An upsert costs as much as its batch, however large the table. Every ``fold_every`` batches the changes so far
-    are merged into the next numbered folder under ``changes``, after which the earlier folders are no longer read.
-    The seeded rows are never rewritten: to absorb the changes, seed a new table from :meth:`read`.
+    An upsert writes only its batch, however large the table. Every ``fold_every`` batches the changes are merged
+    into one, and :meth:`compact` merges them into the base. Either writes the next numbered folder, after which the
+    lower numbers are no longer read.
     """
 
     def __init__(
@@ -40,30 +41,27 @@ class KeyedTable:
         self._merge = merge
         self._accumulate = accumulate
         self._fold_every = fold_every
-        self._seeded = BatchLog(spark, f"{path}/seed", schema)
+        self._bases = BatchLog(spark, f"{path}/base", schema)
         self._changes = Folder(spark, f"{path}/changes")
 
     def exists(self) -> bool:
         """Whether anything has been seeded or upserted. Until then the table reads as empty."""
-        return _SEED in self._seeded or bool(self._log(self._generation()).labels())
+        return bool(self._bases.labels() or self._log(self._generation()).labels())
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Reduce rows to one per key by this table's rule."""
-        return self._merge(rows, self.keys)
+        return self._merge(rows, self.keys).select(rows.columns)
 
     def seed(self, rows: DataFrame) -> None:
         """Start from a copy of rows whose keys are unique; columns that they lack are null. Later calls do nothing."""
-        self._seeded.append(rows, _SEED)
-
-    def seeded_rows(self) -> DataFrame:
-        """The table as it started."""
-        return self._seeded.read()
+        if not self._bases.labels():
+            self._bases.append(rows, _FIRST_GENERATION)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Merge a batch into the table, matching columns by name. Repeating the last batch does nothing."""
         generation = self._generation()
         log = self._log(generation)
-        if label in log:
+        if label in log or label in self._log(generation - 1):
             return
         if len(log.labels()) >= self._fold_every:
             folded = self.merge(log.read())
@@ -71,27 +69,44 @@ class KeyedTable:
             log.append(folded, _FOLDED)
         log.append(self.merge(rows), label)
 
-    def upserted_rows(self) -> DataFrame:
-        """What all upserts come to, without the seeded rows."""
-        log = self._log(self._generation())
-        batches = log.read()
-        return self.merge(batches).select(batches.columns) if len(log.labels()) > 1 else batches
-
-    def untouched_rows(self) -> DataFrame:
-        """The seeded rows whose keys have never been upserted."""
-        return self.seeded_rows().join(self.upserted_rows().select(self.keys), self.keys, "left_anti")
+    def compact(self) -> None:
+        """Write the current rows as the new base."""
+        generation = self._generation()
+        if self._log(generation).labels():
+            self._bases.append(self.read(), f"{generation + 1:06d}")
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        upserted = self.upserted_rows()
-        if _SEED not in self._seeded:
-            return upserted
+        """The current rows. Where changes replace rows and are few, the base passes through without a shuffle."""
+        changed, bases = self.changed_rows(), self._bases.labels()
+        if not bases:
+            return changed
+        base, changed_keys = self._bases.read(bases[-1]), changed.select(self.keys)
         if self._accumulate:
-            return self.merge(upserted.unionByName(self.seeded_rows())).select(upserted.columns)
-        return upserted.unionByName(self.untouched_rows())
+            return self.merge(changed.unionByName(base))
+        if bases[-1] != _FIRST_GENERATION:
+            # Unlike seeded rows, compacted ones may be newer than a change that arrived after them.
+            changed = self.merge(changed.unionByName(base.join(changed_keys, self.keys, "left_semi")))
+        return changed.unionByName(base.join(changed_keys, self.keys, "left_anti"))
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows with the given keys; only those are merged."""
+        base = self._bases.read(max(self._bases.labels(), default=_FIRST_GENERATION))
+        versions = base.unionByName(self._log(self._generation()).read())
+        return self.merge(versions.join(keys.select(self.keys), self.keys, "left_semi"))
+
+    def seeded_rows(self) -> DataFrame:
+        """The table as it started."""
+        return self._bases.read(_FIRST_GENERATION)
+
+    def changed_rows(self) -> DataFrame:
+        """What the upserts since the base come to."""
+        log = self._log(self._generation())
+        batches = log.read()
+        return self.merge(batches) if len(log.labels()) > 1 else batches
 
     def _generation(self) -> int:
-        return max((int(mark.split("/")[0]) for mark in self._changes.find(f"*/{_FOLDED}/*/_SUCCESS")), default=0)
+        folds = (mark.split("/")[0] for mark in self._changes.find(f"*/{_FOLDED}/*/_SUCCESS"))
+        return int(max([_FIRST_GENERATION, *folds, *self._bases.labels()]))
 
     def _log(self, generation: int) -> BatchLog:
         return BatchLog(self._spark, f"{self._changes.path}/{generation:06d}", self._schema)

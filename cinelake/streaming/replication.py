@@ -122,6 +122,7 @@ def backfill(
 
     This repairs rows that were lost. Run it while the stream is stopped, with a new ``label`` each time.
     """
+    capture = capture.only(spec)
     replica = Replica(messages.sparkSession, target, capture)
     routed = route_changes(mentioning(messages, spec), capture)
     replica.apply(routed.where(F.col("table_name") == spec.name), label, load_time)

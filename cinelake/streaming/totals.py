@@ -87,7 +87,7 @@ def _maintain(
     def handle(batch: DataFrame, label: str) -> None:
         with (
             cached(current.merge(changes_in(batch))) as changes,
-            cached(current.read().join(changes.select(current.keys), current.keys, "left_semi")) as before,
+            cached(current.rows_for(changes)) as before,
         ):
             after = current.merge(before.unionByName(changes))
             moved = _add_up_changes(signed(after, 1).unionByName(signed(before, -1)), stored.columns)

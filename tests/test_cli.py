@@ -1,9 +1,9 @@
 import pytest
 
+from cinelake.addresses import kafka_address
 from cinelake.cli import build_parser, main
 from cinelake.plans import gc_logs_sql, keywords_sql, replication_sql, stores_sql
 from cinelake.sinks.stores import ReviewStore
-from cinelake.sources.addresses import kafka_address
 from cinelake.streaming.replication import Replica
 from tests.builders import END, URL
 from tests.support import assert_matches_sql, rows
@@ -23,6 +23,7 @@ def test_both_loads_and_the_keyword_job_work_together(spark, data_dir, tmp_path,
     run(f"replicate {changes} --seed {{data}}")
     run("""ingest-reviews --source {data}/review_messages.parquet --seed {data}
            --store {out}/store --metrics {out}/metrics --progress {out}/progress""")
+    run("compact --replica {out}/replica --store {out}/store")
     run("""keywords --reviews {out}/store --comments {out}/replica/tables/movie_essay
            --stop-words {data}/word_lists.parquet --output {out}/keywords""")
     written = spark.read.parquet(str(tmp_path / "keywords")).select("scope", "movieid", "rank", "term", "score")

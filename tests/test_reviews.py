@@ -3,10 +3,11 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cinelake.operators.files import split_files
 from cinelake.operators.gc_logs import scan_gc_logs
 from cinelake.operators.reviews import ReviewFormat, accepted, file_frames, message_frames, message_reviews
 from cinelake.schemas import TEXT_FILES
-from cinelake.sources.text_files import read_text_folder, split_files
+from cinelake.sources.text_files import read_text_folder
 from tests.builders import END, START, URL, review_frame, review_messages
 from tests.support import rows
 

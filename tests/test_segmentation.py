@@ -6,9 +6,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cinelake.models.segmenter import statistical_tokenizer
 from cinelake.operators.segmentation import dictionary_tokenizer
+from cinelake.operators.terms import cut_into_pairs
 from cinelake.operators.word_matching import UNKNOWN_CHARACTER_COST, build_trie, cheapest_path, cut_runs, longest_match
 from tests.builders import texts, words
 from tests.support import rows
@@ -58,6 +60,13 @@ def test_a_dictionary_of_any_size_gives_the_same_words(spark, broadcast_characte
     assert rows(tokenized) == [("1", ["山水火", "山水", "ab", "ab", "火山"]), ("2", ["𠮷山"]), ("3", []), ("4", [])]
 
 
+def test_very_long_runs_are_cut_to_their_end(spark):
+    documents = texts(spark, [(str(number), "山水火" * 150_000 + "a" * 500_000) for number in range(3)]).coalesce(1)
+    sizes = [F.size("terms"), F.length(F.element_at("terms", -1))]
+    assert rows(dictionary_tokenizer(words(spark, "山水火"))(documents), *sizes) == [(150_001, 500_000)] * 3
+    assert rows(cut_into_pairs(documents), *sizes) == [(450_000, 500_000)] * 3
+
+
 def test_the_learned_segmenter_finds_words_that_the_dictionary_lacks(spark):
     # An invented language; a third of its words are withheld from the dictionary.
     rng = random.Random(8)

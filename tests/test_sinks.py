@@ -37,9 +37,13 @@ def test_the_latest_version_wins_whatever_the_order_of_batches(spark, tmp_path):
     target.upsert(spark.createDataFrame([(1, None, 9), (1, "old", 2), (3, "old", 1)], schema), "a")
     target.upsert(spark.createDataFrame([(5, 1, "late"), (4, 3, "new")], "version int, id int, value string"), "b")
     assert rows(target.read()) == [(1, None, 9), (2, "seeded", None), (3, "new", 4)]
+    target.compact()
+    target.upsert(spark.createDataFrame([(1, "later still", 6), (2, "new", 1)], schema), "c")
+    assert rows(target.read()) == [(1, None, 9), (2, "new", 1), (3, "new", 4)]
+    assert rows(target.rows_for(spark.range(2))) == [(1, None, 9)]
 
 
-def test_sums_survive_replays_and_folding(spark, tmp_path):
+def test_sums_survive_replays_folding_and_compaction(spark, tmp_path):
     def reopened():
         return KeyedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], add_up, accumulate=True, fold_every=2)
 
@@ -49,6 +53,10 @@ def test_sums_survive_replays_and_folding(spark, tmp_path):
         reopened().upsert(ones, label)
     assert rows(reopened().read()) == [(0, 6), (1, 6)]
     assert len({path.rsplit("/", 1)[0] for path in reopened().read().inputFiles()}) <= 3
+    for label in "eef":
+        reopened().compact()
+        reopened().upsert(ones, label)
+    assert rows(reopened().read()) == [(0, 7), (1, 7)]
 
 
 def test_offsets_never_move_back(spark, tmp_path):
