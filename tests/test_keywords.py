@@ -69,7 +69,8 @@ def test_a_large_movie_is_joined_in_order_by_many_tasks(spark, like_a_cluster):
     assert rows(join_documents(joined, others)) == [("mute", 0, 1, "😀")]
 
 
-def test_neighbours_match_brute_force_among_copies_and_common_terms(spark, like_a_cluster):
+def test_neighbours_match_brute_force_among_copies_and_common_terms(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr("cinelake.operators.similarity._HOLDERS_PER_SALT", 20)
     rng = random.Random(4)
     vectors = {f"m{n}": {f"t{rng.randrange(12)}": rng.uniform(1, 9) for _ in range(6)} for n in range(120)}
     vectors |= {f"copy{n}": vectors["m0"] for n in range(40)}
