@@ -19,6 +19,7 @@ from cinelake.workspace import materialize
 cloudpickle.register_pickle_by_value(subgraphs)
 
 _STEPS_PER_PASS = 8
+_PASSES_PER_REGROUPING = 12
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -81,24 +82,38 @@ def nearest_origins(nodes: DataFrame, links: DataFrame, origins: DataFrame) -> D
     """Each node's least number of ``hops`` from any origin, and the least ``origin`` that near; null if unreached.
 
     A pass follows the links out of the nodes that improved in the pass before, as far as each partition's links
-    lead. Nodes that nothing can improve any more lose their incoming links, so the passes get smaller.
+    lead. Nodes that nothing can improve any more lose their incoming links, so the passes get smaller. What is left
+    after many passes is long chains; partitioning by component then lets a task follow each to its end.
     """
     starts = nodes.join(origins, "node", "left_semi")
     best = starts.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"), F.lit(True).alias("improved"))
-    best, settled_hops = materialize(best, "distances"), 0
+    best, settled_hops, passes = materialize(best, "distances"), 0, 0
+    links = links.withColumn("component", F.col("source"))
     while settled_hops is not None:
+        passes += 1
         settled = best.where(F.col("hops") <= settled_hops).select(F.col("node").alias("target"))
         links = materialize(lookup(links, settled, "target", "left_anti"), "links")
-        frontier = best.where("improved").select(F.col("node").alias("source"), "hops", "origin")
-        followed = lookup(links, frontier, "source", "left").hint("rebalance", "source")
-        offers = followed.mapInArrow(subgraphs.local_distances, "node string, hops int, origin string")
-        candidates = best.withColumn("improved", F.lit(False)).unionByName(offers.withColumn("improved", F.lit(True)))
-        least = candidates.groupBy("node").agg(F.min(F.struct("hops", "origin", "improved")).alias("least"))
-        best = materialize(least.select("node", "least.*"), "distances")
+        if passes % _PASSES_PER_REGROUPING == 0:
+            links = _with_components(links.drop("component"))
+        best = materialize(_follow_links(links, best), "distances")
         settled_hops = best.where("improved").agg(F.min("hops")).first()[0]
     return nodes.join(best.drop("improved"), "node", "left")
 
 
+def _with_components(links: DataFrame) -> DataFrame:
+    components = connected_components(links.select(F.col("source").alias("node")).distinct(), links)
+    return materialize(lookup(links, components.select(F.col("node").alias("source"), "component"), "source"), "links")
+
+
+def _follow_links(links: DataFrame, best: DataFrame) -> DataFrame:
+    frontier = best.where("improved").select(F.col("node").alias("source"), "hops", "origin")
+    followed = lookup(links, frontier, "source", "left").hint("rebalance", "component").drop("component")
+    offers = followed.mapInArrow(subgraphs.local_distances, "node string, hops int, origin string")
+    candidates = best.withColumn("improved", F.lit(False)).unionByName(offers.withColumn("improved", F.lit(True)))
+    least = candidates.groupBy("node").agg(F.min(F.struct("hops", "origin", "improved")).alias("least"))
+    return least.select("node", "least.*")
+
+
 def _power_steps(graph: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:
     """Add a column for each further step. A node is its own first receiver, which carries its earlier steps along."""
     to_itself = F.col("pos") == 0

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,8 @@ from cinelake.workspace import materialize
 
 BLOCK = "block"
 
+_HASH_ENTRY_BYTES = 48
+
 
 def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows that have all these columns. Unlike ``dropna``, this filter is pushed into the scan."""
@@ -60,6 +63,26 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return rows.join(table, F.col(key).eqNullSafe(F.col("_key")), how).drop("_key")
 
 
+def lookup_by_frequency(
+    rows: DataFrame, table: DataFrame, key: str, frequency: str, broadcast_bytes: int = 128 << 20
+) -> DataFrame:
+    """Left-join ``rows`` to a stored table of numbers, one of which tells the ``frequency`` of each text key.
+
+    The most frequent keys are broadcast, as many as fit into ``broadcast_bytes``. Only the rows with other keys are
+    shuffled, which for words is a small share however large the table grows.
+    """
+    tier = F.floor(F.log2(frequency))
+    entry_bytes = F.octet_length(key) + 8 * len(table.columns) + _HASH_ENTRY_BYTES
+    tiers = sorted(table.groupBy(tier).agg(F.sum(entry_bytes)).collect(), reverse=True)
+    fitting = sum(size <= broadcast_bytes for size in accumulate(size for _, size in tiers))
+    if fitting == len(tiers):
+        return rows.join(F.broadcast(table), key, "left")
+    is_frequent = tier > tiers[fitting][0]
+    frequent = F.broadcast(table.where(is_frequent))
+    others = lookup(rows.join(frequent, key, "left_anti"), table.where(~is_frequent), key, "left")
+    return rows.join(frequent, key).unionByName(others)
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row.
 
@@ -91,6 +114,7 @@ def fold_preceding(
 
     values = blocks.withColumns({name: value for name, (_, value) in folds.items()})
     totals = values.groupBy(*keys, BLOCK).agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
+    # This window sees one row per block, and there are no more blocks than shuffle partitions.
     heads = folded(totals, keys, [BLOCK]).dropna(how="all", subset=list(folds)).withColumn("_head", F.lit(True))
     headed = values.unionByName(heads, allowMissingColumns=True)
     return folded(headed, [*keys, BLOCK], [F.desc("_head"), *order]).where(F.col("_head").isNull()).drop("_head")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.movies import list_entries
-from cinelake.operators.grouping import lookup, stack, top_per_group
+from cinelake.operators.grouping import lookup, lookup_by_frequency, stack, top_per_group
 from cinelake.operators.terms import Tokenizer, count_terms, cut_into_pairs, term_occurrences, without_stop_words
 from cinelake.workspace import materialize, run_together
 
@@ -28,7 +28,7 @@ def score_terms(counts: DataFrame, scopes: Sequence[str] = ("tf",)) -> DataFrame
     holders = [F.count_if(F.col(scope) > 0).alias(f"df_{scope}") for scope in scopes]
     per_movie = counts.groupBy("movieid").agg(*(F.max(scope).alias(scope) for scope in scopes))
     # Most terms occur in one movie only. Leaving them out shrinks the table that every count is joined to.
-    shared_terms = counts.groupBy("term").agg(F.count("*").alias("movies"), *holders).where("movies > 1").drop("movies")
+    shared_terms = counts.groupBy("term").agg(F.count("*").alias("movies"), *holders).where("movies > 1")
     totals, vocabulary = run_together(
         counts.sparkSession, per_movie.agg(*holders).first, lambda: materialize(shared_terms, "vocabulary")
     )
@@ -40,7 +40,7 @@ def score_terms(counts: DataFrame, scopes: Sequence[str] = ("tf",)) -> DataFrame
         return F.struct(F.lit(scope).alias("scope"), tf.alias("tf"), df.alias("df"), score.alias("score"))
 
     by_scope = F.inline(F.array(*map(weighed, scopes, totals)))
-    scores = lookup(counts, vocabulary, "term", "left").select("movieid", "term", by_scope)
+    scores = lookup_by_frequency(counts, vocabulary, "term", "movies").select("movieid", "term", by_scope)
     return scores.where("tf > 0").select("scope", "movieid", "term", "tf", "df", "score")
 
 
@@ -67,7 +67,8 @@ def scope_term_counts(
     texts = stack({"review": reviews, "comment": comments}, "side")
     per_side = [F.count_if(F.col("side") == side).alias(side) for side in ("review", "comment")]
     two_sided = texts.groupBy("movieid").agg(*per_side).where(F.least("review", "comment") > 0)
-    flagged = lookup(texts, two_sided.select("movieid", F.lit(True).alias("two_sided")), "movieid", "left")
+    flags = materialize(two_sided.select("movieid", F.lit(True).alias("two_sided")), "movies")
+    flagged = lookup(texts, flags, "movieid", "left")
     per_term = term_occurrences(tokenizer(flagged)).groupBy("movieid", "term")
     return without_stop_words(per_term.agg(*per_side, F.count("two_sided").alias("join")), stop_words)
 

@@ -13,7 +13,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(escape_glob(table_path(data_dir, name)))
 
 
 def read_replicated_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -69,9 +69,9 @@ def running_total(
     journal = RunJournal(spark, f"{path}/totals")
 
     def handle(batch: DataFrame, label: str) -> None:
-        with cached(batch.groupBy(interval).agg(F.count("*").alias("reviews"))) as counts:
-            table.upsert(counts, label)
-            journal.count(label, counts.agg(F.sum("reviews")).first()[0] or 0)
+        with cached(batch):
+            table.upsert(batch.withColumn("reviews", F.lit(1)), label)
+            journal.count(label, batch.count())
 
     starts = reviews.select(interval_start("msg_time", seconds).alias("interval_start"))
     for_each_batch(starts, handle, f"{path}/progress", every_seconds)

@@ -19,7 +19,7 @@ from cinelake.schemas import COMMENTS, MESSAGE_POSITION
 from cinelake.sinks.keyed_table import KeyedTable
 from cinelake.sinks.stores import ReviewStore
 from cinelake.streaming.batches import for_each_batch
-from cinelake.workspace import cached, run_together
+from cinelake.workspace import materialize, run_together
 
 
 def maintain_movie_ratings(
@@ -85,15 +85,13 @@ def _maintain(
         return rows.select(*stored.columns, F.lit(sign).alias("sign"))
 
     def handle(batch: DataFrame, label: str) -> None:
-        with (
-            cached(current.merge(changes_in(batch))) as changes,
-            cached(current.rows_for(changes)) as before,
-        ):
-            after = current.merge(before.unionByName(changes))
-            moved = _add_up_changes(signed(after, 1).unionByName(signed(before, -1)), stored.columns)
-            # Totals go first: if the job dies in between, the repeated batch skips them and stores the rows.
-            totals.upsert(contribution(moved), label)
-            current.upsert(changes, label)
+        changes = materialize(changes_in(batch), "changes")
+        before = materialize(current.rows_for(changes), "replaced")
+        after = current.merge(before.unionByName(changes))
+        moved = _add_up_changes(signed(after, 1).unionByName(signed(before, -1)), stored.columns)
+        # Totals go first: if the job dies in between, the repeated batch skips them and stores the rows.
+        totals.upsert(contribution(moved), label)
+        current.upsert(changes, label)
 
     run_together(
         stream.sparkSession,

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelake.folders import Folder
 from cinelake.session import is_single_process
 
-ROW_GROUP_BYTES = 128 << 20
-LEAST_TASK_BYTES = 128 << 10
+# Spark does not cut a file into splits much smaller than the first size; a task is not worth less than the second.
+_SPLIT_BYTES = 8 << 20
+_LEAST_TASK_BYTES = 128 << 10
 
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
 
@@ -47,7 +48,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(spark, purpose)
     if (written := _intermediates.get()) is not None:
         written.append(path)
-    rows.write.parquet(path)
+    # Dictionary encoding could shrink the copy a thousandfold, and so get a huge table taken for a small one.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="snappy")
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -80,15 +82,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan of few files out to all cores ahead of costly work on each row.
 
-    Input with enough files or row groups to occupy the cluster is returned as it is, so large tables never pay
+    Input with enough files or bytes to occupy the cluster is returned as it is, so large tables never pay
     for this shuffle.
     """
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(cores, size // LEAST_TASK_BYTES)
-    if size >= cores * ROW_GROUP_BYTES or tasks <= max(1, len(rows.inputFiles())):
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    if size >= cores * _SPLIT_BYTES or tasks <= max(1, len(rows.inputFiles())):
         return rows
     return rows.repartition(tasks)
 

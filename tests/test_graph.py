@@ -54,7 +54,7 @@ def test_distances_match_brute_force_across_partitions(spark, like_a_cluster):
     assert rows(found) == brute_force_distances(nodes, links, origins)
 
 
-def test_there_is_no_limit_on_depth(spark):
+def test_a_long_chain_does_not_take_a_pass_per_link(spark, like_a_cluster):
     chain = [str(number) for number in range(3000)]
     found = nearest_origins(*frames(spark, chain, list(pairwise(chain))), frames(spark, ["0"], [])[0])
     assert rows(found) == sorted((node, int(node), "0") for node in chain)

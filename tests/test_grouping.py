@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cinelake.operators.grouping import BLOCK, cut_into_blocks, fold_preceding, lookup, top_per_group
+from cinelake.operators.grouping import (
+    BLOCK,
+    cut_into_blocks,
+    fold_preceding,
+    lookup,
+    lookup_by_frequency,
+    top_per_group,
+)
 from cinelake.sources.jdbc import private_database
 from cinelake.workspace import discarding_intermediates, materialize, run_together, shared_folder
 from tests.support import physical_plan, rows
@@ -44,6 +51,15 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_totals(spark, like_a_clu
     assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2_000, 1_000_000])
+def test_a_lookup_by_frequency_is_a_left_join_however_much_is_broadcast(spark, like_a_cluster, broadcast_bytes):
+    facts = spark.range(3_000).withColumn("key", F.nullif(F.floor(F.sqrt("id")), F.lit(9)).cast("string"))
+    table = materialize(facts.dropna().groupBy("key").count().where("count > 5"), "counts")
+    joined = lookup_by_frequency(facts, table, "key", "count", broadcast_bytes)
+    assert rows(joined) == rows(facts.join(table, "key", "left"))
+    assert ("SortMergeJoin" in physical_plan(joined)) == (broadcast_bytes < 1_000_000)
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert all(folder in path for path in materialize(spark.range(3), "numbers").inputFiles())

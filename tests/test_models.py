@@ -17,6 +17,7 @@ from cinelake.models.sentiment import learn_sentiment, saved_sentiment, score_se
 from cinelake.models.topics import movie_topics
 from cinelake.plans import keywords, keywords_sql, learning
 from cinelake.schemas import CATALOGUE, COMMENTS, REVIEW_METADATA
+from cinelake.sources.tables import table_path
 from tests.builders import URL, table, texts, words
 from tests.support import area_under_curve, frame, rows, sql_frame
 
@@ -66,6 +67,26 @@ def test_predicted_stars_beat_the_mean_and_recommendations_beat_chance(spark, da
     assert len(liked.merge(recommended)) >= 5 * len(liked) * 10 / pairs.movieid.nunique()
 
 
+@pytest.mark.parametrize(
+    "query",
+    [learning.comment_sentiment, learning.rating_prediction, learning.movie_recommendations],
+    ids=lambda query: query.__name__,
+)
+def test_held_out_stars_influence_nothing(spark, tmp_path, query):
+    rng, results = random.Random(15), []
+    posts = [(f"u{rng.randrange(30)}", f"m{rng.randrange(25)}", rng.randint(1, 5)) for _ in range(300)]
+    for flipped in (False, True):
+        comments = [
+            {"user_url": user, "movieid": movie, "comment": f"word{stars}", "comment_rate": str(stars)}
+            | ({"comment_rate": str(6 - stars)} if flipped and number % 5 == 0 else {})
+            for number, (user, movie, stars) in enumerate(posts, 1)
+        ]
+        folder = str(tmp_path / str(flipped))
+        table(spark, COMMENTS, comments).write.parquet(table_path(folder, COMMENTS.name))
+        results.append(pd.DataFrame(rows(query(spark, folder).drop("label", "stars"))))
+    pd.testing.assert_frame_equal(*results, rtol=1e-9)
+
+
 def test_unseen_accounts_and_movies_get_what_is_known(spark):
     ratings = [(f"u{n}", movie, stars) for n in range(20) for movie, stars in [("a", 5), ("b", 1)]]
     examples = spark.createDataFrame(ratings, RATINGS)
