@@ -24,7 +24,8 @@ def movie_topics(
 
     Each review is a document, and a movie's mix is the mean of its reviews' mixes. The model knows the
     ``vocabulary_size`` commonest terms, less those in more than ``most_share`` of the reviews, which belong to
-    no topic. That fixes its size. Reviews without any such term say nothing about topics and are left out.
+    no topic. That fixes its size. ``reviews`` counts those that have any such term; a movie without one gets the
+    mix that the model expects of any review.
     """
     tokenized = materialize(tokenized, "tokenized")
     texts = tokenized.count()
@@ -47,4 +48,8 @@ def movie_topics(
     mix = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
     mixes = model.transform(documents).select("movieid", mix).groupBy("movieid", "topic")
     means = mixes.agg(F.avg("share").alias("share"), F.count("*").alias("reviews"))
-    return means.withColumn("top_terms", top_terms[F.col("topic")])
+    prior = model.estimatedDocConcentration().toArray()
+    expected_mix = F.posexplode(F.lit((prior / prior.sum()).tolist())).alias("topic", "share")
+    silent = tokenized.select("movieid").distinct().join(documents.select("movieid").distinct(), "movieid", "left_anti")
+    every_movie = means.unionByName(silent.select("movieid", expected_mix, F.lit(0).alias("reviews")))
+    return every_movie.withColumn("top_terms", top_terms[F.col("topic")])

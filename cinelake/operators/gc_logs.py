@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.files import split_files
@@ -26,9 +26,14 @@ def gc_events(files: DataFrame, suffix: str = LOG_SUFFIX) -> DataFrame:
     )
 
 
+def longest_time() -> Column:
+    """The greatest of an event's user, system and elapsed seconds."""
+    return F.greatest(*_SECONDS)
+
+
 def flag_slow(events: DataFrame, threshold: float = SLOW_SECONDS) -> DataFrame:
     """Add ``is_slow``: whether any of an event's three times is above the threshold."""
-    return events.withColumn("is_slow", F.greatest(*_SECONDS) > threshold)
+    return events.withColumn("is_slow", longest_time() > threshold)
 
 
 def scan_gc_logs(files: DataFrame, threshold: float = SLOW_SECONDS, suffix: str = LOG_SUFFIX) -> DataFrame:

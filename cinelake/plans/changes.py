@@ -48,9 +48,9 @@ def cdc_drop_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_parse_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The database, table and raw JSON payload of each well-formed message."""
+    """The database, table and raw payload of each well-formed message; null if the payload is no JSON object."""
     opened = not_null(open_changes(_messages(spark, data_dir)), "table_name")
-    payload = F.from_json("msg_value", "payload string")["payload"]
+    payload = F.when(F.col("payload").isNotNull(), F.from_json("msg_value", "payload string")["payload"])
     return opened.select(*MESSAGE_POSITION, "db_name", "table_name", payload.alias("payload_json"))
 
 

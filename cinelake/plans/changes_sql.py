@@ -81,7 +81,8 @@ WHERE s.next_offset IS NULL OR m.msg_offset >= try_cast(s.next_offset AS BIGINT)
 LIVE_MESSAGES = "SELECT * FROM cdc_messages WHERE msg_value IS NOT NULL"
 
 RAW_PAYLOADS = f"""
-SELECT {POSITION}, db_name, table_name, body ->> '$.payload' AS payload_json
+SELECT {POSITION}, db_name, table_name,
+       CASE WHEN json_type(body, '$.payload') = 'OBJECT' THEN body ->> '$.payload' END AS payload_json
 FROM ({OPENED}) WHERE table_name IS NOT NULL
 """
 

@@ -1,9 +1,8 @@
 """Garbage collections in a cluster's JVM logs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cinelake.operators.gc_logs import SLOW_SECONDS, gc_events, pause_percentiles, scan_gc_logs
+from cinelake.operators.gc_logs import SLOW_SECONDS, gc_events, longest_time, pause_percentiles, scan_gc_logs
 from cinelake.sources.tables import read_table
 
 
@@ -18,16 +17,9 @@ def job_gc_log_scan(spark: SparkSession, data_dir: str, threshold: float = SLOW_
 
 
 def flag_slow_gc(spark: SparkSession, data_dir: str, threshold: float = SLOW_SECONDS) -> DataFrame:
-    """For each log, how many collections it has, how many of them are slow, and the line of the first slow one."""
-    return (
-        job_gc_log_scan(spark, data_dir, threshold)
-        .groupBy("path")
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if("is_slow").alias("slow_events"),
-            F.min(F.when(F.col("is_slow"), F.col("line"))).alias("first_slow_line"),
-        )
-    )
+    """Each collection's longest time, and whether that makes it slow."""
+    flagged = job_gc_log_scan(spark, data_dir, threshold)
+    return flagged.select("path", "line", "occurrence", longest_time().alias("longest_s"), "is_slow")
 
 
 def approx_gc_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

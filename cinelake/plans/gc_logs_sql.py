@@ -16,7 +16,6 @@ SELECT path, line, occurrence, seconds[1] AS user_s, seconds[2] AS sys_s, second
 
 FLAGGED_EVENTS = f"SELECT *, user_s > 0.5 OR sys_s > 0.5 OR real_s > 0.5 AS is_slow FROM ({EVENTS})"
 
-SLOW_EVENTS_PER_LOG = f"""
-SELECT path, count(*) AS events, count(*) FILTER (is_slow) AS slow_events, min(line) FILTER (is_slow) AS first_slow_line
-FROM ({FLAGGED_EVENTS}) GROUP BY ALL
+LONGEST_TIMES = f"""
+SELECT path, line, occurrence, greatest(user_s, sys_s, real_s) AS longest_s, is_slow FROM ({FLAGGED_EVENTS})
 """

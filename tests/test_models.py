@@ -155,8 +155,9 @@ def test_planted_topics_are_recovered(spark):
     reviews += [("mute", []), ("stopped", ["the"])]
     tokenized = spark.createDataFrame(reviews, "movieid string, terms array<string>")
     mixes = frame(movie_topics(tokenized, words(spark, "the"), topics=5, most_share=0.5))
-    assert mixes.groupby("movieid").share.sum().tolist() == pytest.approx([1] * 30)
-    for row in mixes.sort_values("share").groupby("movieid").tail(1).itertuples():
+    assert mixes.groupby("movieid").share.sum().tolist() == pytest.approx([1] * 32)
+    assert set(mixes[mixes.reviews == 0].movieid) == {"mute", "stopped"}
+    for row in mixes[mixes.reviews > 0].sort_values("share").groupby("movieid").tail(1).itertuples():
         assert all(term.startswith(row.movieid.split("-")[0]) for term in row.top_terms)
 
 
