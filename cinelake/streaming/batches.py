@@ -2,7 +2,6 @@
 
 import time
 from collections.abc import Callable
-from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,12 +18,13 @@ def run_stream(writer: DataStreamWriter, progress: str, every_seconds: float | N
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
     query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
     try:
-        if every_seconds is not None:
-            with suppress(KeyboardInterrupt):
-                while query.isActive:
-                    time.sleep(0.5)
-            query.stop()
+        # Waiting in Python rather than inside a call to the JVM lets an interrupt arrive cleanly.
+        while every_seconds is not None and query.isActive:
+            time.sleep(0.5)
         query.awaitTermination()
+    except KeyboardInterrupt:
+        if every_seconds is None:
+            raise
     finally:
         query.stop()
 

@@ -1,8 +1,8 @@
 """Live summaries of the two feeds.
 
-Each job reduces a batch to partial results that can be merged, and upserts them into a table under ``path``. The
-table takes the place of Spark's state store, so memory does not grow with time and no message is too late to count.
-Every job returns its summary as of the last batch.
+A job reduces each batch to partial results that can be merged, and upserts them into a table under ``path``. Except
+in :func:`count_open_windows`, that table takes the place of Spark's state store, so memory does not grow with time
+and no message is too late to count. Every job returns its summary as of the last batch.
 """
 
 from collections.abc import Callable, Sequence
@@ -44,9 +44,17 @@ def count_open_windows(
 
     This is the one job here with a watermark: a count is final after that time, and later reviews may be left out.
     """
-    counts = window_counts(reviews.withWatermark("msg_time", f"{late_seconds} seconds"))
+    schema = "movieid string, start_time timestamp, end_time timestamp, reviews bigint"
     greatest = partial(latest_per_key, version=["reviews"])
-    return _summarize(counts, lambda batch: batch, ["movieid", "start_time"], greatest, path, every_seconds)
+    table = KeyedTable(reviews.sparkSession, f"{path}/table", schema, ["movieid", "start_time"], greatest)
+
+    def handle(batch: DataFrame, label: str) -> None:
+        # Spark saves its state while the batch is computed, so that has to happen even if the table holds it already.
+        table.upsert(materialize(batch, "counts"), label)
+
+    counts = window_counts(reviews.withWatermark("msg_time", f"{late_seconds} seconds"))
+    for_each_batch(counts, handle, f"{path}/progress", every_seconds)
+    return table.read()
 
 
 def record_windows(reviews: DataFrame, path: str, every_seconds: float | None = None) -> DataFrame:

@@ -35,6 +35,10 @@ def window_records(messages, read, path):
     return monitors.record_windows(message_reviews(messages), path)
 
 
+def window_counts(messages, read, path):
+    return monitors.count_open_windows(message_reviews(messages), path, late_seconds=86_400)
+
+
 def running_total(messages, read, path):
     return monitors.running_total(message_reviews(messages), path)
 
@@ -60,6 +64,7 @@ SUMMARIES = {
     table_counts: ("cdc_messages", changes_sql.TABLE_COUNTS),
     movie_ratings: ("cdc_messages", replication_sql.MOVIE_RATINGS),
     window_records: ("review_messages", review_feed_sql.WINDOW_RECORDS),
+    window_counts: ("review_messages", review_feed_sql.WINDOW_COUNTS),
     running_total: ("review_messages", review_feed_sql.RUNNING_TOTALS),
     revisions: ("review_messages", review_feed_sql.REVISIONS),
     sessions: ("review_messages", review_feed_sql.CRAWL_SESSIONS),
