@@ -9,7 +9,7 @@ from cinelake.jobs import Lake, write_keywords
 from cinelake.models.segmenter import statistical_tokenizer
 from cinelake.operators.catalogue import current_catalogue
 from cinelake.operators.changes import PRODUCTION_CAPTURE
-from cinelake.operators.documents import documents, join_documents
+from cinelake.operators.documents import document_parts, documents, join_documents
 from cinelake.operators.grouping import not_null
 from cinelake.operators.keywords import (
     SCOPES,
@@ -180,8 +180,12 @@ def concat_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concat_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's short comments as one document, in the order of their ids."""
-    texts = not_null(read_table(spark, data_dir, "movie_essay"), "movieid").withColumnRenamed("comment", "text")
-    return documents(texts, "id").withColumnRenamed("texts", "comments")
+    return documents(_numbered_comments(spark, data_dir), "id").withColumnRenamed("texts", "comments")
+
+
+def comment_document_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's comments as the ordered parts of one document, which may thus be of any size."""
+    return document_parts(_numbered_comments(spark, data_dir), "id").withColumnRenamed("texts", "comments")
 
 
 def join_reviews_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,6 +201,10 @@ def _comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return movie_texts(read_table(spark, data_dir, "movie_essay"), "comment")
 
 
+def _numbered_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return not_null(read_table(spark, data_dir, "movie_essay"), "movieid").withColumnRenamed("comment", "text")
+
+
 def _stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_list(read_table(spark, data_dir, "word_lists"), "stop")
 

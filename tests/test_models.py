@@ -65,6 +65,8 @@ def test_predicted_stars_beat_the_mean_and_recommendations_beat_chance(spark, da
 
     recommended, liked = frame(learning.movie_recommendations(spark, data_dir)), judged[judged.stars >= 4]
     assert len(liked.merge(recommended)) >= 5 * len(liked) * 10 / pairs.movieid.nunique()
+    leading = recommended.pivot(index="user_url", columns="rank", values="movieid")
+    assert any(set(zip(leading[n], leading[n + 1])) & set(zip(leading[n + 1], leading[n])) for n in range(1, 10))
 
 
 @pytest.mark.parametrize(

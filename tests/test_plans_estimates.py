@@ -31,6 +31,12 @@ def test_published_frames_keep_their_order_within_a_file(spark, data_dir):
     assert published.groupby("msg_key").msg_offset.is_monotonic_increasing.all()
 
 
+def test_document_parts_add_up_to_the_documents(spark, data_dir, like_a_cluster):
+    parts = frame(keywords.comment_document_parts(spark, data_dir)).fillna("").sort_values("part")
+    expected = sql_frame(data_dir, keywords_sql.COMMENT_DOCUMENTS).set_index("movieid").sort_index()
+    pd.testing.assert_frame_equal(parts.groupby("movieid").agg({"comments": "sum", "content": "".join}), expected)
+
+
 def test_run_summary_counts_every_review(spark, data_dir):
     (run,) = frame(review_feed.stream_run_summary(spark, data_dir)).itertuples()
     assert run.record_count == len(sql_frame(data_dir, reviews_sql.MESSAGE_REVIEWS))
