@@ -72,9 +72,12 @@ def accepted(frames: DataFrame) -> DataFrame:
 
 
 def rejected(frames: DataFrame, origin: Sequence[str]) -> DataFrame:
-    """The frames that are not reviews, after the ``origin`` columns that say where they were found."""
+    """The frames that are not reviews, after the ``origin`` columns that say where they were found.
+
+    They are few, so they are gathered into partitions of a useful size instead of one small file per task.
+    """
     bad = frames.where(F.col("reason").isNotNull())
-    return bad.select(*origin, "reason", utf16_length("frame").alias("units"), "frame")
+    return bad.select(*origin, "reason", utf16_length("frame").alias("units"), "frame").hint("rebalance")
 
 
 def message_reviews(messages: DataFrame, layout: ReviewFormat = CRAWLER_FORMAT) -> DataFrame:

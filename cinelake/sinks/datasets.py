@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from cinelake.folders import escape_glob
+
 
 def write_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = (), overwrite: bool = False) -> DataFrame:
     """Add rows to a dataset, or replace it if asked to, and return the whole dataset as it now stands."""
     rows.write.mode("overwrite" if overwrite else "append").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path)).select(*rows.columns)

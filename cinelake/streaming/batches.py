@@ -1,5 +1,6 @@
 """Running a stream batch by batch."""
 
+import threading
 import time
 from collections.abc import Callable
 
@@ -8,6 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cinelake.workspace import discarding_intermediates
 
+# The first foreachBatch of a process sets up the calls back into Python, which two threads must not do at once.
+_first_callback = threading.Lock()
+
 
 def run_stream(writer: DataStreamWriter, progress: str, every_seconds: float | None = None) -> None:
     """Run a stream from its saved ``progress`` and wait for it.
@@ -43,7 +47,9 @@ def for_each_batch(
         with discarding_intermediates(rows.sparkSession):
             handle(rows, f"{stream_id}-{number:010d}")
 
-    run_stream(stream.writeStream.outputMode("update").foreachBatch(labelled), progress, every_seconds)
+    with _first_callback:
+        writer = stream.writeStream.outputMode("update").foreachBatch(labelled)
+    run_stream(writer, progress, every_seconds)
 
 
 def batch_number(label: str) -> int:

@@ -62,8 +62,8 @@ class Replica:
         """A table's current rows, with its own columns only."""
         return self.tables[name].read().select(*self._specs[name].columns)
 
-    def apply(self, routed: DataFrame, label: str, load_time: datetime | None = None) -> int:
-        """Write a batch of routed changes, with its rejects and counts, and return its number of messages."""
+    def apply(self, routed: DataFrame, label: str, load_time: datetime | None = None, group: str | None = None) -> None:
+        """Write a batch of routed changes with its rejects and counts, and only then move the ``group``'s offsets."""
         raw_value = F.when(F.col("outcome").isin(*REJECTED_OUTCOMES), F.col("msg_value"))
         # Unknown tables are counted together, which bounds the number of counts whatever the messages say.
         known_table = F.when(F.col("table_name").isin(list(self.tables)), F.col("table_name")).alias("table_name")
@@ -81,8 +81,9 @@ class Replica:
             if counts:
                 writes.append(lambda: self.batch_counts.append(tally.withColumn("batch", F.lit(label)), label))
             run_together(self._spark, *writes)
+            if group and counts:
+                self.ledger.advance(batch, label, group)
         log.info("batch %s: changes loaded per table: %s", label, loads)
-        return sum(row.changes for row in counts)
 
 
 def replicate(
@@ -103,8 +104,7 @@ def replicate(
 
     def handle(batch: DataFrame, label: str) -> None:
         pending = pending_messages(spread(batch), starting_offsets, group)
-        if replica.apply(route_changes(pending, capture), label, load_time):
-            replica.ledger.advance(batch, label, group)
+        replica.apply(route_changes(pending, capture), label, load_time, group)
 
     for_each_batch(messages, handle, f"{target}/progress/{group}", every_seconds)
     return replica

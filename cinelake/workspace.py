@@ -11,7 +11,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.folders import Folder
+from cinelake.folders import Folder, escape_glob
 from cinelake.session import is_single_process
 
 # Spark does not cut a file into splits much smaller than the first size; a task is not worth less than the second.
@@ -50,7 +50,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
         written.append(path)
     # Dictionary encoding could shrink the copy a thousandfold, and so get a huge table taken for a small one.
     rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="snappy")
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 @contextmanager

@@ -1,13 +1,15 @@
 """Small inputs for the tests. All messages, reviews and accounts here are made up."""
 
 import json
-from datetime import UTC, datetime, timedelta
+import random
+from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from cinelake.operators.reviews import CRAWLER_FORMAT
-from cinelake.schemas import CHANGE_MESSAGES, REVIEW_MESSAGES, TABLE_SCHEMAS
+from cinelake.schemas import CHANGE_MESSAGES, REPLICATED_TABLES, REVIEW_MESSAGES, TABLE_SCHEMAS
 from cinelake.sources.tables import stream_parquet, table_path
 
 START = datetime(2024, 3, 9, 15, tzinfo=UTC)
@@ -51,6 +53,33 @@ def texts(spark, rows):
     return spark.createDataFrame(rows, "movieid string, text string")
 
 
+ODD_VALUES = {
+    "string": [
+        *("", " ", " / / ", "a/A/a ", " 5", "5\n", "null", "1-2-3", "12345\n", "１２３４５", "𠮷", "\uffff", "a\x00b"),
+        *("0000", "9999x", "1.%", f"{URL}1/", f"{URL}12", f"x{URL}1/", "/subject/x//subject/00012/"),
+    ],
+    "double": [float("nan"), float("inf"), -1.0, -0.0, 0.0, 4.999, 5.0, 8.0, 10.0, 10.1],
+    "int": [-(2**31), -1, 0, 4, 99, 100, 2**31 - 1],
+    "date": [date.min, date(1969, 12, 31), date(2024, 2, 29), date.max],
+}
+
+
+def write_odd_copy(data_dir, folder):
+    """Copy the tables, with boundary values, nulls and repeated rows strewn over the replicated ones."""
+    rng, specs = random.Random(16), {spec.name: spec for spec in REPLICATED_TABLES}
+    for name in TABLE_SCHEMAS:
+        original = pq.read_table(table_path(data_dir, name))
+        rows = original.to_pylist()
+        if name in specs:
+            for row in rows:
+                for column, kind in specs[name].columns.items():
+                    if kind in ODD_VALUES and rng.random() < 0.1:
+                        row[column] = rng.choice([None, rng.choice(ODD_VALUES[kind]), rng.choice(rows)[column]])
+            rows += [row | {"id": -row["id"]} for row in rows[1::10]]
+        pq.write_table(pa.Table.from_pylist(rows, original.schema), table_path(folder, name))
+    return str(folder)
+
+
 class Feed:
     """A table's rows, shuffled and dealt into files that reach a folder when the test says so."""
 
