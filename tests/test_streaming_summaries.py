@@ -19,7 +19,7 @@ from cinelake.streaming import monitors, totals
 from cinelake.streaming.batches import copy_stream
 from cinelake.streaming.frequent_terms import track_frequent_terms
 from cinelake.streaming.pairing import METADATA_COLUMNS, pair_with_metadata
-from tests.builders import START, URL, Feed, change, change_messages, review_frame, review_messages, words
+from tests.builders import START, URL, Feed, at, change, change_messages, review_frame, review_messages, words
 from tests.support import assert_matches_sql, crash_after, rows
 
 
@@ -125,6 +125,18 @@ def test_pairs_reach_exactly_ten_minutes_either_way_with_bounded_state(spark, tm
     assert rows(copy_stream(pairs, str(tmp_path / "job")), "review_offset", "change_offset") == [(1, 0), (2, 0), (3, 0)]
 
 
+def test_the_pairing_forgets_old_messages_when_lateness_is_limited(spark, tmp_path):
+    described = change("film_critics", {"id": 1, "movieid": "12345", "film_critics_url": f"{URL}1/"})
+    sent = [("topic", 0, offset, at(seconds), None, described) for offset, seconds in enumerate([0, 9000])]
+    spark.createDataFrame(sent, CHANGE_MESSAGES).write.parquet(str(tmp_path / "changes"))
+    changes = table_changes(stream_parquet(spark, str(tmp_path / "changes"), CHANGE_MESSAGES), REVIEW_METADATA)
+    pairs = pair_with_metadata(deliver(spark, tmp_path, [0, 9000]), changes, late_seconds=60)
+    assert copy_stream(pairs, str(tmp_path / "job")).count() == 2
+    for side in ("left", "right"):
+        state = spark.read.format("statestore").option("joinSide", side).load(str(tmp_path / "job" / "progress"))
+        assert set(rows(state, "value.msg_offset")) == {(1,)}
+
+
 def test_few_counters_still_find_a_term_that_never_leads_a_batch(spark, tmp_path):
     rng, exact = random.Random(2), Counter()
     for batch in range(4):
