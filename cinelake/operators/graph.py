@@ -51,18 +51,27 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each node's ``component``, named by its least node, and ``component_size``. Direction does not matter.
+    """Each node's ``component``, named by its least node, and ``component_size``. Direction does not matter."""
+    labels = nodes.join(component_roots(links), "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+    labels = materialize(labels, "labels")
+    components = labels.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    return lookup(labels, components, "root").drop("root")
+
 
-    Every partition contracts its links to roots. A node that got different roots in different partitions links
-    those roots, which gives a smaller graph for the next pass. A random choice of roots shrinks it by a constant
-    factor (Lacki et al., "Connected components at scale via local contractions", 2018).
+def component_roots(links: DataFrame) -> DataFrame:
+    """For each linked ``node`` a ``root``, the same member for a whole component. Ids are texts or integers.
+
+    Every partition contracts its links to roots by union-find. A node that got different roots in different
+    partitions links those roots, which gives a smaller graph for the next pass. A random choice of roots shrinks it by
+    a constant factor (Lacki et al., "Connected components at scale via local contractions", 2018).
     """
+    kind = links.schema["source"].dataType.simpleString()
     levels = []
     while True:
         # Rebalancing keeps a node's links together unless they are too many for one task.
         grouped = links.select(both_ways("source", "target")).hint("rebalance", "source")
         find_roots = partial(subgraphs.local_components, seed=len(levels))
-        roots = materialize(grouped.mapInArrow(find_roots, "node string, root string"), "roots")
+        roots = materialize(grouped.mapInArrow(find_roots, f"node {kind}, root {kind}"), "roots")
         chosen = roots.groupBy("node").agg(F.min("root").alias("parent"))
         levels.append(chosen)
         disputed = lookup(roots, chosen, "node").where(F.col("root") != F.col("parent"))
@@ -71,11 +80,10 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             break
 
     labels = levels.pop().withColumnRenamed("parent", "root")
-    for level in [*reversed(levels), nodes.withColumn("parent", F.col("node"))]:
+    for level in reversed(levels):
         above = lookup(level, labels.withColumnRenamed("node", "parent"), "parent", "left")
         labels = materialize(above.select("node", F.coalesce("root", "parent").alias("root")), "labels")
-    components = labels.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return lookup(labels, components, "root").drop("root")
+    return labels
 
 
 def nearest_origins(nodes: DataFrame, links: DataFrame, origins: DataFrame) -> DataFrame:

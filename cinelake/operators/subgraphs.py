@@ -17,8 +17,8 @@ LINKS_AT_ONCE = 2_000_000
 def local_components(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     """Give each node of the links ``source, target`` a ``root``: its local component's first in a random order."""
     for _, nodes, sources, targets in _numbered_links(batches):
-        hashes = pd.util.hash_array(nodes.to_numpy(zero_copy_only=False), hash_key=f"{seed:016d}", categorize=False)
-        order = np.argsort(hashes)
+        hashes = pd.util.hash_array(nodes.to_numpy(zero_copy_only=False), categorize=False)
+        order = np.argsort(pd.util.hash_array(hashes + np.uint64(seed)))
         place = np.argsort(order)
         roots = np.arange(len(nodes))
         left, right = place[sources], place[targets]
