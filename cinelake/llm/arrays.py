@@ -37,10 +37,11 @@ def merge_spans(spans: Column) -> Column:
         ends = F.filter(reach, lambda end, at: F.coalesce(F.get(ordered, at + 1)["start"] > end, F.lit(True)))
         return F.arrays_zip(starts, ends).cast(SPANS)
 
+    def merged(ordered: Column) -> Column:
+        return let(running(ordered["end"], F.greatest), lambda reach: runs(ordered, reach))
+
     plain = F.transform(spans, lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end")))
-    return let(
-        F.sort_array(plain), lambda ordered: let(running(ordered["end"], F.greatest), lambda reach: runs(ordered, reach))
-    )
+    return let(F.sort_array(plain), merged)
 
 
 def between_spans(data: Column, runs: Column, unit: int = 1) -> Column:

@@ -48,6 +48,8 @@ _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _SIGNS = (":", "=")
 _ASSIGNED = rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?"
+_BASE64 = "[A-Za-z0-9+/]"
+_MIXED = "(?=.{0,39}[A-Z])(?=.{0,39}[a-z])(?=.{0,39}[0-9])"
 _SERVICES = "postgres|postgresql|mysql|mariadb|mongodb|mongodb[+]srv|rediss?|amqps?|s?ftp|ssh|ldaps?|smtps?"
 # Published prefixes of access tokens.
 _TOKEN_PREFIXES = ("ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "rk_live_", "AIza")
@@ -81,11 +83,7 @@ DETECTORS = (
         hints=_SIGNS,
     ),
     Detector("passphrase", "secret", rf"(?i)(?<![a-z])(?:pwd|pass|passphrase){_IS}([^\s\"',;]+)", 6, hints=_SIGNS),
-    Detector(
-        "bare_key",
-        "secret",
-        r"(?=[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/]))(?<![A-Za-z0-9+/])(?=.{0,39}[A-Z])(?=.{0,39}[a-z])(?=.{0,39}[0-9])(.{40})",
-    ),
+    Detector("bare_key", "secret", f"(?={_BASE64}{{40}}(?!{_BASE64}))(?<!{_BASE64}){_MIXED}(.{{40}})"),
     Detector("url_password", "secret", r"://[^\s:/@]*+:([^\s/@]++)(?=@)", hints=("://",)),
     Detector("url_user", "identifier", r"://([^\s:/@]++)(?=:[^\s/@]++@)", hints=("://",)),
     Detector(

@@ -43,7 +43,8 @@ def find_contamination(
             names, index = shared()
             return [[(names[item], *rest) for item, *rest in matches] for matches in index.search(texts.to_pylist())]
 
-        return over_texts("text", search, f"array<struct<item_id {items.dtypes[0][1]}, distance int, start long, end long>>")
+        id_type = shard.schema["item_id"].dataType.simpleString()
+        return over_texts("text", search, f"array<struct<item_id {id_type}, distance int, start long, end long>>")
 
     items = benchmark.select("item_id", whole_text().alias("text")).where(F.length("text") >= least_chars).distinct()
     shards = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // shard_bytes)

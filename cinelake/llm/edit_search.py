@@ -64,8 +64,8 @@ class PatternIndex:
         for number, pattern in enumerate(self._patterns):
             if len(pattern) >= max(least_chars, 1):
                 for cuts in _grouped_cuts(self._starts[number], len(pattern), self._budgets[number] + 1):
-                    first, span = cuts[0], min(cuts[-1] - cuts[0], _WORD_BITS)
-                    pieces += [(number, a, b - a, len(groups), a - first, span, len(cuts) - 2) for a, b in pairwise(cuts)]
+                    first, span, errors = cuts[0], min(cuts[-1] - cuts[0], _WORD_BITS), len(cuts) - 2
+                    pieces += [(number, a, b - a, len(groups), a - first, span, errors) for a, b in pairwise(cuts)]
                     groups.append(self._symbols[first : first + span])
         # Screening tells only 64 classes of characters apart, which can lower a distance but never raise it.
         self._group_bits = np.zeros((len(groups), _WORD_BITS), np.uint64)
@@ -129,7 +129,8 @@ class PatternIndex:
                 is_exact = places + pieces["size"] <= len(symbols)
                 unsure, offset = np.flatnonzero(is_exact), 0
                 while unsure.size:
-                    is_exact[unsure] = symbols[places[unsure] + offset] == self._symbols[pieces["start"][unsure] + offset]
+                    wanted = self._symbols[pieces["start"][unsure] + offset]
+                    is_exact[unsure] = symbols[places[unsure] + offset] == wanted
                     offset += 1
                     unsure = unsure[is_exact[unsure] & (offset < pieces["size"][unsure])]
                 yield places[is_exact], pieces[is_exact]

@@ -86,10 +86,10 @@ was not distributed with this file, You can obtain one at"""
 _UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
 publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
 purpose, commercial or non-commercial, and by any means."""
-_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the {}, or (at your
-option) any later version."""
+_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the {} of the
+License, or (at your option) any later version."""
 _GNU_GRANTS = {
-    license_id: f"{name} Public License as published by the Free Software Foundation, either version {version} of the License"
+    license_id: f"{name} Public License as published by the Free Software Foundation, either version {version}"
     for license_id, name, version in (
         ("GPL-2.0", "GNU General", "2"),
         ("GPL-3.0", "GNU General", "3"),

@@ -100,14 +100,15 @@ class TemplateMatcher:
         known = [(at, bigram) for at, bigram in enumerate(bigrams) if bigram in self._known]
         passages = [passage for number in candidates for passage in self._passages(number, words, known, previous)]
 
-        places, is_taken, found = [word.span() for word in _WORD.finditer(text.decode())], np.zeros(len(words), bool), []
+        places = [word.span() for word in _WORD.finditer(text.decode())]
+        is_taken, found = np.zeros(len(words), bool), []
         for _, dice, first, last, name in sorted(passages, key=lambda each: (-each.merit, -each.dice, *each[2:])):
             if not is_taken[first : last + 1].any():
                 is_taken[first : last + 1] = True
                 found.append((name, dice, places[first][0], places[last][1]))
         return sorted(found, key=lambda statement: statement[2])
 
-    def _passages(self, number: int, words: list[bytes], known: list[tuple], previous: np.ndarray) -> Iterator[_Passage]:
+    def _passages(self, number: int, words: list[bytes], known: list, previous: np.ndarray) -> Iterator[_Passage]:
         """From each bigram that a template has too, the closest passage that starts there."""
         template = self._bigrams[number]
         most = len(template) * (200 - self._percent) // self._percent

@@ -60,10 +60,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document goes when every 400-byte string that occurs twice is removed."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
     return remove_repeated_passages(_documents(spark, data_dir)).select(
         "doc_id",
         _n_bytes(),
-        F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start).alias("n_removed"),
+        n_removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
@@ -87,7 +88,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("credentials", lambda found: found.kind.isin(*kinds))
 
     def listed(findings: Column | str) -> Column:
-        return F.array_join(F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end)), ",")
+        spans = F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end))
+        return F.array_join(spans, ",")
 
     base_kinds = [detector.kind for detector in BASE_DETECTORS]
     return find_credentials(_documents(spark, data_dir)).select(

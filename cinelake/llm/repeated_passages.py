@@ -3,7 +3,7 @@
 1. Texts are reduced to the suffixes that stand for their windows (see :mod:`cinelake.llm.suffix_sorting`). A suffix
    whose lead occurs once cannot take part in a repeat, so only the others fetch their bytes.
 2. A lead that is too common for one bucket is lengthened, at most to a whole window.
-3. Sampled splitters range-partition the suffixes by their leading bytes, and each bucket is sorted by multikey quicksort.
+3. Sampled splitters range-partition the suffixes by their leading bytes, and multikey quicksort sorts each bucket.
 4. Only whole windows that are equal can lie on both sides of a boundary, and these are compared across it.
 
 Hashes only route suffixes. Every repeat is established on the bytes themselves, and none is missed.

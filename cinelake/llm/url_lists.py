@@ -39,7 +39,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     blocks = cut_into_blocks(changes.withColumn("age", -F.unix_micros("valid_from")), keys, backwards)
     followed = fold_preceding(blocks, keys, backwards, replaced_at=(F.min, F.col("valid_from")))
     action = F.get(F.lit(list(ACTIONS)), F.col("strength").cast("int") - 1).alias("action")
-    intervals = followed.select(*keys[::-1], action, "valid_from", F.least("replaced_at", "expires_at").alias("valid_to"))
+    valid_to = F.least("replaced_at", "expires_at").alias("valid_to")
+    intervals = followed.select("list_name", "pattern", action, "valid_from", valid_to)
     return intervals.where("action != 'remove' AND (valid_to IS NULL OR valid_from < valid_to)")
 
 
@@ -85,7 +86,8 @@ def _as_of(probes: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
 
 def _labels_and_segments(url: Column) -> tuple[Column, Column]:
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    return F.array_remove(F.array_remove(F.split(F.lower(host), "[.]"), ""), "*"), F.array_remove(F.split(path, "/"), "")
+    labels = F.array_remove(F.array_remove(F.split(F.lower(host), "[.]"), ""), "*")
+    return labels, F.array_remove(F.split(path, "/"), "")
 
 
 def _pattern(labels: Column, segments: Column) -> Column:
@@ -98,9 +100,9 @@ def _covering_patterns(url: Column, most_labels: int, most_segments: int) -> Col
     def combine(labels: Column, segments: Column) -> Column:
         hosts = F.sequence(F.lit(1), F.greatest(F.least(F.size(labels), F.lit(most_labels)), F.lit(1)))
         paths = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(most_segments)))
-        return F.flatten(
-            F.transform(hosts, lambda n: F.transform(paths, lambda m: _pattern(F.slice(labels, -n, n), F.slice(segments, 1, m))))
-        )
+        suffixes = F.transform(hosts, lambda depth: F.slice(labels, -depth, depth))
+        prefixes = F.transform(paths, lambda depth: F.slice(segments, 1, depth))
+        return F.flatten(F.transform(suffixes, lambda host: F.transform(prefixes, lambda path: _pattern(host, path))))
 
     all_labels, all_segments = _labels_and_segments(whole_text(url))
     return let(all_labels, lambda labels: let(all_segments, lambda segments: combine(labels, segments)))

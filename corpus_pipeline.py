@@ -2,8 +2,8 @@
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py DATA_DIR OUTPUT
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables. All but the last give rows with the
-columns that they were given.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables. All but the last give rows with
+the columns that they were given.
 """
 
 import argparse

@@ -56,7 +56,7 @@ def test_weak_parts_are_reported_only_with_a_complement_in_their_scope(spark):
         f"user=joe{' ' * (REACH - 9)}password: hunter2": [],
         f"{ACCESS},{BARE_KEY}": [("access", ACCESS), ("bare_key", BARE_KEY)],
         f"{ACCESS}\n\n{BARE_KEY}": [("access", ACCESS)],
-        "mysql://joe:pw@db.example.com:33/x": [("url_user", "joe"), ("url_password", "pw"), ("service", "db.example.com:33")],
+        "mysql://joe:pw@db.example:33/x": [("url_user", "joe"), ("url_password", "pw"), ("service", "db.example:33")],
         "mysql://db.example.com/x": [],
         "Server=db.example.com;Pwd=letmein;": [("host", "db.example.com"), ("passphrase", "letmein")],
         f"see ghp_{'x' * 30}.": [("vendor_token", f"ghp_{'x' * 30}")],

@@ -46,7 +46,8 @@ def test_every_occurrence_within_budget_is_found(percent):
     texts += [half for text in patterns for half in (text[: len(text) // 2], text[len(text) // 2 :])]
     for text, matches in zip(texts, PatternIndex(patterns, percent, 1).search(texts)):
         distances = enumerate(distance_within(pattern, text) for pattern in patterns)
-        assert [match[:2] for match in matches] == [(n, d) for n, d in distances if 100 * d <= percent * len(patterns[n])]
+        expected = [(n, distance) for n, distance in distances if 100 * distance <= percent * len(patterns[n])]
+        assert [match[:2] for match in matches] == expected
         assert all(distance_within(patterns[n], text[start:end]) == distance for n, distance, start, end in matches)
 
 
@@ -61,8 +62,9 @@ def test_leaks_are_located_among_odd_rows(spark, shard_bytes):
     found = find_contamination(docs, benchmark, shard_bytes=shard_bytes)
     first, second = len(long) + 1, len(long) + len(other) + 2
     both = (4, True, [(1, 0, second, second + len(item) - 1), (2, 0, first, second - 1)])
+    reworded = (None, True, [(1, 3, 2, 2 + len(restyled))])
     clean = [(key, False, []) for key in (1, 2, 3)]
-    assert rows(found, "doc_id", "contaminated", "leaks") == [(None, True, [(1, 3, 2, 2 + len(restyled))]), *clean, both, both]
+    assert rows(found, "doc_id", "contaminated", "leaks") == [reworded, *clean, both, both]
     assert_passes_through(found, "item_id", "row")
 
 

@@ -32,8 +32,9 @@ def made_up_pages(spark, rng, layouts, count):
         title, *paragraphs = [prose(rng, 5), *(f"{prose(rng, rng.randint(2, 60))}." for _ in range(rng.randint(3, 9)))]
         body, *more = (f"<p>{paragraph}</p>" for paragraph in paragraphs)
         menu = f"<ul>{''.join(f'<li><a href=/>{prose(rng, 2)}</a>' for _ in range(5))}</ul>"
-        parts = {"title": title, "body": body, "more": "".join(more), "short": prose(rng, 3), "long": f"{prose(rng, 30)}."}
-        pages.append((LAYOUTS[rng.choice(layouts)].format(menu=menu, **parts), "\n".join([title, *paragraphs])))
+        parts = {"title": title, "body": body, "more": "".join(more), "menu": menu}
+        parts |= {"short": prose(rng, 3), "long": f"{prose(rng, 30)}."}
+        pages.append((LAYOUTS[rng.choice(layouts)].format(**parts), "\n".join([title, *paragraphs])))
     return spark.createDataFrame(pages, "html string, truth string")
 
 
@@ -101,6 +102,7 @@ def test_odd_rows_and_clashing_columns(spark):
     given = [(None, None), (1, "<nav>menu"), (1, "<nav>menu"), (2, ""), (3, "<main>" + "<p>word." * 20_000)]
     pages = with_clashes(spark.createDataFrame(given, "page_id long, html string"), "text", "features")
     extracted = extract_main_text(pages, train_extractor(pages, chains=20))
-    assert rows(extracted, "page_id", "text") == [(None, ""), (1, ""), (1, ""), (2, ""), (3, "\n".join(["word."] * 20_000))]
+    expected = [(None, ""), (1, ""), (1, ""), (2, ""), (3, "\n".join(["word."] * 20_000))]
+    assert rows(extracted, "page_id", "text") == expected
     assert_passes_through(extracted, "features")
     assert train_extractor(pages.limit(0)) == UNTRAINED and extract_main_text(pages.limit(0), UNTRAINED).isEmpty()

@@ -63,6 +63,7 @@ def test_odd_rows_and_clashing_columns(spark):
 
 
 def test_every_licence_line_of_the_given_documents_is_found_and_nothing_else(spark, data_dir):
-    lines = {key: re.findall("(?im)^.*(?:licen[cs]e|rights reserved)", text) for key, text in given_texts(data_dir).items()}
+    statement = re.compile("(?im)^.*(?:licen[cs]e|rights reserved)")
+    lines = {key: statement.findall(text) for key, text in given_texts(data_dir).items()}
     found = rows(queries.license_statements(spark, data_dir), "doc_id", "n_licenses")
     assert found == sorted((key, len(its)) for key, its in lines.items())

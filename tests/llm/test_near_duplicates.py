@@ -57,7 +57,8 @@ def test_a_huge_group_needs_no_comparisons_beyond_those_with_its_centre(spark, m
 
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     long = prose(random.Random(19), 50_000)
-    given = [(None, long), (7, f"{long} end"), (7, f"{long} end"), (8, long), (None, "no id"), (1, None), (2, ""), (2, "b")]
+    given = [(None, long), (7, f"{long} end"), (7, f"{long} end"), (8, long)]
+    given += [(None, "no id"), (1, None), (2, ""), (2, "b")]
     docs = with_clashes(spark.createDataFrame(given, DOCS), "row", "rank", "doc", "node", "kept")
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

@@ -80,7 +80,8 @@ def test_ablations_match_judging_again_without_each_rule(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    docs = with_clashes(spark.createDataFrame([(None, None), (1, "two words"), (1, "two words")], DOCS), "n_words", "kept", "words")
+    given = [(None, None), (1, "two words"), (1, "two words")]
+    docs = with_clashes(spark.createDataFrame(given, DOCS), "n_words", "kept", "words")
     judged = apply_policy(quality_ledger(docs))
     assert rows(judged, "doc_id", "n_words", "failed_rules", "kept") == [(None, 0, 1, False), *[(1, 2, 1, False)] * 2]
     assert_passes_through(judged, "words")

@@ -7,7 +7,15 @@ import pytest
 from cinelake.llm import queries
 from cinelake.llm.repeated_passages import remove_repeated_passages
 from cinelake.llm.suffix_sorting import choose_suffixes, multikey_quicksort, refine_suffixes
-from tests.llm.support import DOCS, assert_passes_through, brute_force_repeats, documents, given_texts, prose, with_clashes
+from tests.llm.support import (
+    DOCS,
+    assert_passes_through,
+    brute_force_repeats,
+    documents,
+    given_texts,
+    prose,
+    with_clashes,
+)
 from tests.support import rows
 
 
@@ -46,7 +54,8 @@ def test_repeats_match_brute_force(spark, like_a_cluster, length, bucket_suffixe
 
     def part():
         start = rng.randrange(len(source))
-        return source[start : start + rng.randrange(length)] + "".join(rng.choices(letters + "cdefgh", k=rng.randrange(9)))
+        copied = source[start : start + rng.randrange(length)]
+        return copied + "".join(rng.choices(letters + "cdefgh", k=rng.randrange(9)))
 
     texts = [None, "", "z" * length, "y" * (length + 1), "xw" * 3 * length, source[:length], source[length:]]
     texts += ["".join(part() for _ in range(rng.randrange(5))) for _ in range(80)]
@@ -64,7 +73,8 @@ def test_equal_windows_are_found_across_the_boundaries_of_buckets(spark, like_a_
 def test_odd_rows_and_clashing_columns(spark):
     rng = random.Random(22)
     twice, long, shared = prose(rng, 80), prose(rng, 80_000), prose(rng, 80)
-    given = [(None, None), (None, f"é{shared}"), (1, twice), (1, twice), (2, "short"), (2, "short"), (3, f"{long}©{shared}")]
+    given = [(None, None), (None, f"é{shared}"), (1, twice), (1, twice)]
+    given += [(2, "short"), (2, "short"), (3, f"{long}©{shared}")]
     docs = with_clashes(spark.createDataFrame(given, DOCS), "removed", "row", "start", "data")
     cleaned = remove_repeated_passages(docs)
     kept = [(None, ""), (None, "�"), (1, ""), (1, ""), (2, "short"), (2, "short"), (3, f"{long}�")]
@@ -77,8 +87,8 @@ def test_the_given_documents_match_brute_force(spark, data_dir):
     # Brute force holds every window in memory, so it gets the smallest tables.
     data_dir = os.path.join(os.path.dirname(data_dir), "sf0.001")
     texts = given_texts(data_dir)
-    expected = [
-        (key, len(text.encode()), sum(b - a for a, b in runs), len(runs), hashlib.sha256(without(text, runs)).hexdigest())
-        for (key, text), runs in zip(texts.items(), brute_force_repeats(texts.values(), 400))
-    ]
+    expected = []
+    for (key, text), runs in zip(texts.items(), brute_force_repeats(texts.values(), 400)):
+        size, kept = len(text.encode()), without(text, runs)
+        expected.append((key, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest()))
     assert rows(queries.repeated_passages(spark, data_dir)) == sorted(expected)

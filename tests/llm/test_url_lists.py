@@ -40,8 +40,9 @@ def test_verdicts_match_replaying_the_lists_for_each_capture(spark, like_a_clust
     rng = random.Random(23)
     hosts, paths = ["hot.example"] * 4 + ["a.hot.example", "shot.example", "example"], ["", "", "/a", "/a/b", "/ab"]
     entries = [
-        (rng.choice("xy"), rng.choice(hosts) + rng.choice(paths), rng.choice(ACTIONS), time, rng.choice([None, time + 5]))
+        (rng.choice("xy"), rng.choice(hosts) + rng.choice(paths), rng.choice(ACTIONS), time, expiry)
         for time in rng.choices(range(100), k=150)
+        for expiry in rng.choices([None, time + 5])
     ]
     captures = [(n, rng.choice(hosts) + rng.choice(paths), rng.randrange(-5, 110)) for n in range(600)]
 
@@ -64,9 +65,10 @@ def test_verdicts_match_replaying_the_lists_for_each_capture(spark, like_a_clust
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    entries = spark.createDataFrame([("l", "bad.example/x", "block", 0, None), ("l", "[::1]", "block", 0, None)], ENTRIES)
+    entries = spark.createDataFrame([("l", site, "block", 0, None) for site in ("bad.example/x", "[::1]")], ENTRIES)
     blocked = [" HTTPS://me:pw@WWW.Bad.Example.:8080/x/y?z#w", "//bad.example//x" + "/y" * 50_000, "http://[::1]:80/"]
-    passed = [None, "", "?", "http://bad.example/X", "http://bad.example@good.example/x", "http://good.example?@bad.example/x"]
+    passed = [None, "", "?", "http://bad.example/X"]
+    passed += ["http://bad.example@good.example/x", "http://good.example?@bad.example/x"]
     given = [(None, blocked[0], None), *((1, url, 5) for url in blocked * 2), *((2, url, 5) for url in passed)]
     captures = with_clashes(spark.createDataFrame(given, CAPTURES), "blocked", "entry", "pattern", "time", "block")
     judged = judge_captures(captures, with_clashes(entries, "rank", "age"))
