@@ -18,6 +18,8 @@ from cinelake.workspace import materialize
 
 cloudpickle.register_pickle_by_value(subgraphs)
 
+LINKS_PER_TASK = subgraphs.LINKS_AT_ONCE // 4
+
 _STEPS_PER_PASS = 8
 _PASSES_PER_REGROUPING = 12
 
@@ -59,27 +61,29 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """For each linked ``node`` a ``root``, the same member for a whole component. Ids are texts or integers.
+    """For each ``node`` of stored links a ``root``, the same member for a whole component. Ids are texts or integers.
 
     Every partition contracts its links to roots by union-find. A node that got different roots in different
     partitions links those roots, which gives a smaller graph for the next pass. A random choice of roots shrinks it by
-    a constant factor (Lacki et al., "Connected components at scale via local contractions", 2018).
+    a constant factor (Lacki et al., "Connected components at scale via local contractions", 2018). The last pass is
+    that in which at most :data:`LINKS_PER_TASK` links are left.
     """
     kind = links.schema["source"].dataType.simpleString()
     levels = []
-    while True:
-        # Rebalancing keeps a node's links together unless they are too many for one task.
-        grouped = links.select(both_ways("source", "target")).hint("rebalance", "source")
+
+    def contracted(partitioned: DataFrame) -> DataFrame:
         find_roots = partial(subgraphs.local_components, seed=len(levels))
-        roots = materialize(grouped.mapInArrow(find_roots, f"node {kind}, root {kind}"), "roots")
+        return materialize(partitioned.mapInArrow(find_roots, f"node {kind}, root {kind}"), "roots")
+
+    while links.count() > LINKS_PER_TASK:
+        # Rebalancing keeps a node's links together unless they are too many for one task.
+        roots = contracted(links.select(both_ways("source", "target")).hint("rebalance", "source"))
         chosen = roots.groupBy("node").agg(F.min("root").alias("parent"))
         levels.append(chosen)
         disputed = lookup(roots, chosen, "node").where(F.col("root") != F.col("parent"))
         links = materialize(disputed.select("root", "parent").toDF("source", "target").distinct(), "links")
-        if links.isEmpty():
-            break
 
-    labels = levels.pop().withColumnRenamed("parent", "root")
+    labels = contracted(links.select("source", "target").repartition(1))
     for level in reversed(levels):
         above = lookup(level, labels.withColumnRenamed("node", "parent"), "parent", "left")
         labels = materialize(above.select("node", F.coalesce("root", "parent").alias("root")), "labels")

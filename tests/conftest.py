@@ -16,6 +16,8 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def data_dir(request):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
 
 
@@ -52,6 +54,7 @@ def configure(spark):
 
 
 @pytest.fixture
-def like_a_cluster(configure):
+def like_a_cluster(configure, monkeypatch):
     """Keep small inputs in many partitions and broadcast nothing, as happens with large ones."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("cinelake.operators.graph.LINKS_PER_TASK", 20)
