@@ -30,6 +30,7 @@ BLOCK_SHINGLES = 250_000
 # Each member weighs this many shingles more than it has, which bounds the number of members in a block too.
 _MEMBER_WEIGHT = 250
 _COLUMNS_AT_ONCE = 2048
+_DIGEST_HALVES = ("digest_low", "digest_high")
 _LINKS = "source long, target long"
 
 
@@ -65,7 +66,8 @@ def near_duplicate_groups(
     """
     groups = _groups(docs, similarity, block_shingles)
     component = F.col("head.doc_id")
-    return groups.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(groups.doc_id).alias("kept"))
+    kept = component.eqNullSafe(F.col("doc_id"))
+    return groups.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
 def drop_near_duplicates(
@@ -117,9 +119,9 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity, bloc
     unsettled = stage(_in_mixed_buckets(_with_roots(followers.select("bucket", "node", "n_shingles"), roots)), "open")
     if unsettled.isEmpty():
         return roots
-    contested = stage(_in_mixed_buckets(stage(_linkable(unsettled, contents, similarity), "linkable")), "contested")
+    contested = stage(_linkable(unsettled, contents, similarity), "linkable")
     tiles = lookup(_dealt_into_tiles(contested, block_shingles), contents, "node").groupBy("bucket", "low", "high")
-    bridges = stage(tiles.applyInArrow(lambda tile: _bridges(tile, similarity), _LINKS).distinct(), "bridges")
+    bridges = stage(tiles.applyInArrow(lambda tile: _bridges(tile, similarity), _LINKS), "bridges")
     return roots if bridges.isEmpty() else component_roots(bridges.union(roots))
 
 
@@ -143,7 +145,7 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     buckets = members.groupBy("bucket").agg(
         (F.min("root") != F.max("root")).alias("is_mixed"), F.min("n_shingles").alias("least_shingles")
     )
-    return lookup(members.drop("least_shingles"), buckets.where("is_mixed").drop("is_mixed"), "bucket")
+    return lookup(members, buckets.where("is_mixed").drop("is_mixed"), "bucket")
 
 
 def _linkable(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -164,21 +166,23 @@ def _linkable(members: DataFrame, contents: DataFrame, similarity: Similarity) -
 def _dealt_into_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     """Send each member to the tiles ``low, high`` in which its block meets a block of its bucket.
 
-    Buckets with the same members are done once. In a large bucket, the largest group has blocks of its own, which
-    need not meet each other.
+    Buckets with a single group are skipped, and those with the same members are done once. In a large bucket, the
+    largest group has blocks of its own, which need not meet each other.
     """
-    digests = (F.bit_xor(F.xxhash64("node", F.lit(seed))) for seed in range(2))
-    lineups = members.groupBy("bucket").agg(F.array(*digests).alias("lineup"))
-    members = lookup(members, lineups.groupBy("lineup").agg(F.min("bucket").alias("bucket")), "bucket", "left_semi")
-
-    groups = members.groupBy("bucket", "root").agg(F.sum(F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"))
-    is_large, largest = F.sum("weight") > block_shingles, F.max(F.struct("weight", "root"))
+    groups = members.groupBy("bucket", "root").agg(
+        F.sum(F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"),
+        *(F.bit_xor(F.xxhash64("node", F.lit(half))).alias(half) for half in _DIGEST_HALVES),
+    )
+    is_large, largest = F.sum("weight") > block_shingles, F.max(F.struct("weight", "root"))["root"]
     core_weight = F.when(is_large, F.max("weight")).otherwise(0)
     shapes = groups.groupBy("bucket").agg(
-        F.when(is_large, largest["root"]).alias("core"),
+        F.count("*").alias("groups"),
+        *(F.bit_xor(half).alias(half) for half in _DIGEST_HALVES),
+        F.when(is_large, largest).alias("core"),
         F.ceil(core_weight / block_shingles).alias("core_blocks"),
         F.ceil((F.sum("weight") - core_weight) / block_shingles).alias("rest_blocks"),
     )
+    shapes = top_per_group(shapes.where("groups > 1"), _DIGEST_HALVES, ["bucket"], 1)
     in_core, rest, draw = F.col("root") == F.col("core"), F.col("rest_blocks"), F.xxhash64("node")
     block = F.when(in_core, rest + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, rest))
     met = F.explode(F.sequence(F.lit(0), F.when(in_core, rest).otherwise(rest + F.col("core_blocks")) - 1))
