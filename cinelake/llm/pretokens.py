@@ -4,6 +4,7 @@ A pre-token is a run of white space with the word after it. The supported tokeni
 a text's tokens are those of its pre-tokens in a row, and the library has to see each distinct one only once.
 """
 
+import json
 import os
 import struct
 from collections.abc import Callable
@@ -15,16 +16,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 import tokenizers
 
 ID_BYTES = 4
 
 # A key is two 64-bit words: up to 15 bytes of a pre-token, and their number. Keys are exact, so nothing can collide.
 _KEY_BYTES = 15
-_KEY_MASKS = np.array([divmod(256 ** min(size, _KEY_BYTES) - 1, 2**64)[::-1] for size in range(17)], np.uint64).T.copy()
+_HIGH_MASKS, _LOW_MASKS = np.array([divmod(256 ** min(size, _KEY_BYTES) - 1, 2**64) for size in range(17)], "u8").T
 _CACHE_BYTES = 64 << 20
 _CACHE_ENTRY_BYTES = 130
 _PRETOKENS_PER_CALL = 256
+# How byte-level tokenizers split a text before they merge.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PROBE = "It's  a\n\n test,\tof 12 345\u00a0 words \u2581 é\r\n  好 <s> .\n".encode()
 
 
@@ -79,7 +83,7 @@ class Library:
     """A tokenizer's own encoder. Ids come as little-endian 32-bit numbers, without any added special tokens."""
 
     def __init__(self, suffix: str, content: bytes):
-        self._token_sizes = None
+        self._token_sizes, self._by_rank = None, None
         if suffix == ".model":
             model = sentencepiece.SentencePieceProcessor(model_proto=content)
             self._ids: Callable[[list[str]], list[list[int]]] = lambda texts: model.encode(texts, num_threads=1)
@@ -92,6 +96,7 @@ class Library:
             self._ids = lambda texts: [each.ids for each in model.encode_batch_fast(texts, add_special_tokens=False)]
             if model.normalizer is None and isinstance(model.pre_tokenizer, tokenizers.pre_tokenizers.ByteLevel):
                 self._token_sizes = np.array([len(model.id_to_token(n)) for n in range(model.get_vocab_size())])
+                self._by_rank = _merging_by_rank(model, json.loads(content))
         else:
             raise ValueError(f"a tokenizer file ends in .json or .model, not in {suffix!r}")
         self._lead_bytes = len(self.encode([b"a"])[0])
@@ -115,8 +120,8 @@ class Library:
         if self._token_sizes is None:
             return None
         joined = b"".join(pretokens)
-        bounds, ids = cut([joined]).bounds, np.array(self._ids([joined.decode()])[0], "<u4")
-        ends = np.cumsum(self._token_sizes[ids])
+        ids = np.array(self._by_rank and self._by_rank(joined) or self._ids([joined.decode()])[0], "<u4")
+        bounds, ends = cut([joined]).bounds, np.cumsum(self._token_sizes[ids])
         if len(bounds) <= len(pretokens) or ends[-1] != len(joined):
             return None
         packed, cuts = ids.tobytes(), np.searchsorted(ends, bounds, "right") * ID_BYTES
@@ -192,18 +197,48 @@ class TwoTierLookup:
         if self._cached_bytes > _CACHE_BYTES:
             self._cache.clear()
             self._cached_bytes = 0
-        unknown = list(set(pretokens).difference(self._cache))
+        # Like goes with like, so that one rare character does not send a whole group the slow way.
+        unknown = sorted(set(pretokens).difference(self._cache), key=bytes.isascii)
         encoded = self._library.encode_inside(unknown)
         self._cache.update(zip(unknown, encoded))
         self._cached_bytes += sum(map(len, unknown + encoded)) + _CACHE_ENTRY_BYTES * len(unknown)
         return list(map(self._cache.get, pretokens))
 
 
+def _merging_by_rank(model: tokenizers.Tokenizer, spec: dict) -> Callable[[bytes], list[int] | None] | None:
+    """For a plain byte-level BPE, an encoder that gives the same ids three times as fast, or passes.
+
+    Joining the neighbours that make the token of least rank is the same as applying the merges in order, provided that
+    every token encodes to itself. Added tokens are left to the library, and so are characters from U+0800 on, which
+    the two might class by different versions of Unicode.
+    """
+    splitter, bpe = model.pre_tokenizer, spec["model"]
+    if not splitter.use_regex or splitter.add_prefix_space or "merges" not in bpe or bpe.get("dropout"):
+        return None
+    # Visible Latin-1 characters stand for their own bytes, and those from U+0100 on for the remaining bytes.
+    alphabet = sorted(tokenizers.pre_tokenizers.ByteLevel.alphabet())
+    to_bytes = dict(enumerate((code for code in range(256) if chr(code) not in alphabet), 256))
+    tokens = [*alphabet, *("".join(merge).replace(" ", "") for merge in bpe["merges"])]
+    ids = list(map(bpe["vocab"].get, tokens))
+    alone = [[part.id for part in model.model.tokenize(token)] for token in tokens]
+    if alone != [[number] for number in ids] or ids[256:] != sorted(set(ids[256:])):
+        return None
+    ranks = {token.translate(to_bytes).encode("latin-1"): number for token, number in zip(tokens, ids)}
+    encoding = tiktoken.Encoding("merges", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    added = [token["content"].encode() for token in spec["added_tokens"]]
+
+    def encode(text: bytes) -> list[int] | None:
+        is_plain = np.frombuffer(text, np.uint8).max() < 0xE0 and not any(token in text for token in added)
+        return encoding.encode_ordinary(text.decode()) if is_plain else None
+
+    return encode
+
+
 def _keys(data: bytes, bounds: np.ndarray) -> np.ndarray:
     words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     starts, sizes = bounds[:-1], np.minimum(np.diff(bounds), _KEY_BYTES + 1)
-    high = words[starts + 8] & _KEY_MASKS[1][sizes] | sizes.astype(np.uint64) << 56
-    return np.stack([words[starts] & _KEY_MASKS[0][sizes], high])
+    high = words[starts + 8] & _HIGH_MASKS[sizes] | sizes.astype(np.uint64) << 56
+    return np.stack([words[starts] & _LOW_MASKS[sizes], high])
 
 
 def _home_slots(keys: np.ndarray, size: int) -> np.ndarray:

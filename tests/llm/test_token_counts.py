@@ -34,6 +34,13 @@ def test_both_tiers_give_the_ids_of_the_library(name, monkeypatch):
     check()
 
 
+def test_merging_by_rank_agrees_with_the_library_on_every_character_that_it_takes():
+    library, encode = Library(*read_tokenizer(queries.PACKING_TOKENIZER)), library_encoder(queries.PACKING_TOKENIZER)
+    texts = [f" {c}{c} a{c}'s{c}1{c}.{c}\n{c}" for c in map(chr, range(0x800))] + [prose(random.Random(1), 5000)]
+    assert [library._by_rank(text.encode()) for text in texts] == list(map(encode, texts))
+    assert library._by_rank("好".encode()) is library._by_rank(b"a<|endoftext|>") is None
+
+
 def test_the_library_sees_only_what_neither_tier_has(monkeypatch):
     model, asked = read_tokenizer(queries.COUNTING_TOKENIZER), []
     lookup = TwoTierLookup(model, *hash_table([b" the"]), pa.array([1], pa.uint8()))
