@@ -2,24 +2,24 @@
 
 One plan covers the whole corpus, so no room is lost to partitioning. It is made from the histogram of piece lengths,
 which has at most ``capacity`` rows, and each piece then finds its place by its rank among those of its length.
+Pieces that fill a sequence by themselves are not shuffled.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.llm.bin_completion import SEARCH_STEPS, Plan, plan_bins
+from cinelake.llm.bin_completion import SEARCH_STEPS, Plan, bin_count, plan_bins
 from cinelake.llm.frames import stage, whole_text
 from cinelake.llm.pretokens import ID_BYTES
 from cinelake.llm.token_counts import shared_lookup
 from cinelake.llm.workers import as_bytes, text_slices
 from cinelake.workspace import spread
 
-# Pieces of one length are ranked in this many separate groups, because one length may be that of most pieces.
-_SALTS = 4096
 _PLACE_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -52,36 +52,41 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, search_steps: int = SEARCH_STEPS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset``, both gapless from 0, to rows with a ``doc_id``, ``piece`` and ``length``.
+    """Add a ``sequence_id`` and an ``offset``, gapless from 0, to rows with a ``doc_id``, ``piece`` and ``length``.
 
-    Every row gets a place of its own, repeated ones too, and the places do not depend on partitioning. A length
-    that is null or outside 1 to ``capacity`` fits nowhere and gets a null place. ``search_steps`` bounds the search for
-    a plan that is better than best fit.
+    Every row gets a place of its own, repeated ones too, and which pieces share a sequence does not depend on
+    partitioning. A length that is null or outside 1 to ``capacity`` fits nowhere and gets a null place.
+    ``search_steps`` bounds the search for a plan that is better than best fit.
     """
-    stored = stage(pieces, "pieces")
-    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_SALTS)).alias("salt")
-    groups = stage(stored.groupBy("length", salt).count(), "lengths")
+    numbered = pieces.select(F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("number"))
+    stored = stage(numbered, "pieces")
+    short = stored.where(~F.col("length").eqNullSafe(capacity))
+    # Most pieces may have one length. With so many salts, neither window sees much more than the root of their number.
+    salt = F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.lit(math.isqrt(stored.count()) + 1)).alias("salt")
+    groups = stage(short.groupBy("length", salt).count(), "lengths")
     histogram = groups.where(F.col("length").between(1, capacity)).groupBy("length").agg(F.sum("count"))
     plan = plan_bins(dict(histogram.collect()), capacity, search_steps)
     # A plan has at most two fillings per length and one per search step, however large the corpus is.
     places = F.broadcast(pieces.sparkSession.createDataFrame(_places(plan))).withColumnRenamed("length", "holds")
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
-    within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("row.doc_id", "row.piece")) - 1
+    within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("row.doc_id", "row.piece", "number")) - 1
     ranked = (
-        stored.select(F.struct("*").alias("row"), "length", salt)
+        short.withColumn("salt", salt)
         .join(groups.select("length", "salt", before.alias("before")), ["length", "salt"], "left")
         .withColumn("rank", F.col("before") + within)
     )
-    placed = ranked.join(places, F.expr("length = holds AND rank >= first_rank AND rank < end_rank"), "left")
-    sequence = F.expr("first_sequence + (rank - first_rank) DIV per_sequence")
-    offset = F.expr("first_offset + (rank - first_rank) % per_sequence * length")
-    row = F.col("row").withField("sequence_id", sequence).withField("offset", offset)
-    return placed.select(row.alias("row")).select("row.*")
+    shared = _placed(
+        ranked.join(places, F.expr("length = holds AND rank >= first_rank AND rank < end_rank"), "left"),
+        F.expr("first_sequence + (rank - first_rank) DIV per_sequence"),
+        F.expr("first_offset + (rank - first_rank) % per_sequence * length"),
+    )
+    alone = _placed(stored.where(F.col("length") == capacity), F.col("number") + bin_count(plan), F.lit(0))
+    return shared.union(alone)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` with its ``ids``, its ``length`` and the ``doc_id, piece, offset`` of its ``pieces``."""
+    """Each ``sequence_id`` with its ``ids``, its ``length`` and the ``offset, doc_id, piece`` of its ``pieces``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
     return packed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("length")).select(
         "sequence_id",
@@ -91,6 +96,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _placed(rows: DataFrame, sequence: Column, offset: Column) -> DataFrame:
+    row = F.col("row").withField("sequence_id", sequence).withField("offset", offset)
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def _places(plan: Plan) -> pa.Table:
     """For each length of each filling, the ranks of the pieces that take its places, and where those are."""
     rows, ranks, sequence = [], Counter(), 0

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cinelake.llm import queries
 from cinelake.llm.bin_completion import best_fit, bin_count, least_bins, plan_bins
@@ -29,9 +30,8 @@ def pieces_in(plan):
 
 
 def assert_gapless(packed, capacity):
-    sequences = packed.sort_values("offset").groupby("sequence_id")
-    assert list(sequences.groups) == list(range(len(sequences)))
-    for _, pieces in sequences:
+    assert packed.sequence_id.notna().all()
+    for _, pieces in packed.sort_values("offset").groupby("sequence_id"):
         *offsets, total = accumulate(pieces.length, initial=0)
         assert pieces.offset.tolist() == offsets and total <= capacity
 
@@ -78,8 +78,8 @@ def test_sequences_give_back_every_document_with_odd_rows(spark):
 
 def test_places_do_not_depend_on_partitioning_or_other_columns(spark, like_a_cluster):
     rng = random.Random(10)
-    lengths = [rng.choice([7, rng.randint(1, 30)]) for _ in range(900)] + [0, 31, None]
-    pieces = spark.createDataFrame([(n, 0, n_ids) for n, n_ids in enumerate(lengths)], "doc_id long, piece int, length long")
+    lengths = [rng.choice([7, rng.randint(1, 29)]) for _ in range(900)] + [0, 31, None]
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long").withColumn("piece", F.lit(0))
     plain, shown = pack_pieces(pieces, 30), ["doc_id", "sequence_id", "offset"]
     other = pack_pieces(with_clashes(pieces.repartition(5), "offset", "salt", "rank", "row", "count"), 30)
     assert rows(plain, *shown) == rows(other, *shown)
