@@ -1,14 +1,43 @@
 """Strict JSON parsing, and the conversion of JSON values to column types."""
 
+import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cinelake.functions.times import date_from_days, instant_from_millis, wall_clock
+from cinelake.functions.times import date_from_days, instant_from_millis, wall_clock, wall_clock_millis
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
 
+# From the end of the last match: strings, integers and punctuation, then a value that Spark would print differently.
+_NEXT_FRACTION = (
+    r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,\]}])"
+)
+_ANY_FRACTION = r"[0-9](?:[.eE]|(?<=-0))[-+eE0-9]*+\s*+[,\]}]"
+
+
+def quote_fractions(text: Column | str, mark: str = "") -> Column:
+    """JSON with quotes around each number that has a fraction or exponent, and ``mark`` after the first quote.
+
+    Spark's parser passes such numbers through a double, which would turn ``1.50`` into ``1.5`` and lose digits.
+    Damaged JSON stays damaged.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(_ANY_FRACTION), F.regexp_replace(text, _NEXT_FRACTION, f'$1"{mark}$2"')).otherwise(text)
+
+
+def nested_json(text: Column | str, *path: str) -> Column:
+    """The JSON of the object at a path of field names, with every number as it was written."""
+    mark, schema = uuid.uuid4().hex, "string"
+    for name in reversed(path):
+        schema = f"struct<{name}: {schema}>"
+    found = reduce(getitem, path, F.from_json(quote_fractions(text, mark), schema))
+    return F.regexp_replace(found, f'"{mark}([^"]*)"', "$1")
+
 
 def parse_whole_object(text: Column | str, schema: str) -> Column:
     """Parse text that is exactly one JSON object into a struct; anything else gives null.
@@ -69,5 +98,18 @@ def typed_value(text: Column, kind: str) -> Column:
     return text.try_cast(kind)
 
 
+def wire_value(value: Column, kind: str) -> Column:
+    """The inverse of :func:`typed_value`: what a column's value travels as. Numbers that JSON lacks become null."""
+    if kind == "date":
+        return F.unix_date(value)
+    if kind == "timestamp":
+        return F.unix_millis(value)
+    if kind == "timestamp_ntz":
+        return wall_clock_millis(value)
+    if kind == "double":
+        return F.when(F.abs(value) < float("inf"), value)
+    return value
+
+
 def _first_named(names: Column | str, values: Column | str, name: Column) -> Column:
     return F.get(values, F.array_position(names, name).cast("int") - 1)

@@ -30,6 +30,13 @@ def wall_clock(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch))
 
 
+def wall_clock_millis(local: Column, zone: str = LOCAL_ZONE) -> Column:
+    """The milliseconds since 1970 began in UTC, rounded down, when a clock in ``zone`` shows this time."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    seconds = (F.convert_timezone(F.lit(zone), F.lit("UTC"), local) - epoch).cast("decimal(18, 6)")
+    return F.floor(seconds * 1000).cast("bigint")
+
+
 def load_stamp(load_time: datetime | None = None, zone: str = LOCAL_ZONE) -> Column:
     """The local time of a load: now, unless a zone-aware ``load_time`` is given to make it repeatable."""
     if load_time is not None and load_time.tzinfo is None:

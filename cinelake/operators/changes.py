@@ -12,7 +12,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions.json_values import field_text, field_texts, parse_whole_object, plain_field_names, typed_value
+from cinelake.functions.json_values import (
+    field_text,
+    field_texts,
+    nested_json,
+    parse_whole_object,
+    plain_field_names,
+    quote_fractions,
+    typed_value,
+)
 from cinelake.functions.times import load_stamp
 from cinelake.operators.grouping import latest_per_key, with_costly_column
 from cinelake.schemas import INGEST_METRICS, MESSAGE_POSITION, REPLICATED_TABLES, SMOKE_TABLE, TableSpec
@@ -60,15 +68,16 @@ def mentioning(messages: DataFrame, spec: TableSpec) -> DataFrame:
 def open_changes(messages: DataFrame) -> DataFrame:
     """Parse each value and add ``db_name``, ``table_name``, ``is_event``, ``payload`` and the new ``row``.
 
-    The last two map field names to their text, in the order written, and are null unless they were JSON objects.
+    The last two map field names to their text, both as written, and are null unless they were JSON objects.
     The names are null for tombstones and for values that are damaged or do not name their table.
     """
-    parsed = parse_whole_object("msg_value", "schema struct<name string>, payload map<string, string>")
+    value = quote_fractions("msg_value")
+    parsed = parse_whole_object(value, "schema struct<name string>, payload map<string, string>")
     opened = with_costly_column(spread(messages), "message", parsed)
     name = F.col("message.schema.name")
     # A name that was an array or an object arrives as its JSON text.
     parts = F.when(~name.rlike(r"\A[\[{].*[\]}]\z"), F.split(name, r"\."))
-    event = F.from_json("msg_value", "payload struct<after map<string, string>>")
+    event = F.from_json(value, "payload struct<after map<string, string>>")
     is_event = name.endswith(".Envelope")
     return opened.withColumns(
         {
@@ -153,7 +162,7 @@ def unwrap_events(messages: DataFrame) -> DataFrame:
         payload["op"].alias("op"),
         typed_value(payload["ts_ms"], "timestamp").alias("event_time"),
         F.col("row")["id"].alias("row_id"),
-        payload["after"].alias("row_json"),
+        nested_json("msg_value", "payload", "after").alias("row_json"),
     )
 
 

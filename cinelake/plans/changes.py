@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.functions.json_values import field_text, typed_value
+from cinelake.functions.json_values import field_text, nested_json, typed_value
 from cinelake.functions.times import date_from_days, wall_clock
 from cinelake.operators.change_audits import lost_rows, schema_drift, unapplied_deletes, value_history
 from cinelake.operators.changes import (
@@ -50,7 +50,7 @@ def cdc_drop_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_parse_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database, table and raw payload of each well-formed message; null if the payload is no JSON object."""
     opened = not_null(open_changes(_messages(spark, data_dir)), "table_name")
-    payload = F.when(F.col("payload").isNotNull(), F.from_json("msg_value", "payload string")["payload"])
+    payload = F.when(F.col("payload").isNotNull(), nested_json("msg_value", "payload"))
     return opened.select(*MESSAGE_POSITION, "db_name", "table_name", payload.alias("payload_json"))
 
 

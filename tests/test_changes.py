@@ -1,6 +1,8 @@
 import json
 import random
 from datetime import date
+from decimal import Decimal
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import functions as F
@@ -29,6 +31,9 @@ def test_each_message_gets_the_first_outcome_that_applies(spark):
         (GOOD + GOOD, "malformed"),
         (GOOD + ', "more": 1', "malformed"),
         (GOOD.replace("1", "tru"), "malformed"),
+        (GOOD.replace("1", "01.5"), "malformed"),
+        (GOOD.replace("1", "1."), "malformed"),
+        (GOOD.replace('"id": 1', "1.5: 2.5"), "malformed"),
         (GOOD.replace('"id"', "'id'"), "malformed"),
         (json.dumps({"id": 1}), "malformed"),
         (json.dumps({"schema": {"name": "films.movie_essay"}, "payload": {"id": 1}}), "malformed"),
@@ -80,6 +85,19 @@ def test_fields_bind_by_loose_names_and_the_first_one_counts(spark):
     ]
 
 
+def test_numbers_keep_their_own_text(spark):
+    numbers = ["1.50", "1e3", "12345678.5", "0.12345678901234567890123", "-1E+400", "-0", "123456789012345678901234"]
+    row = {"id": 1, "user_name": 'say \\"1.50", 2.50]' * 3000, "title": "?", "comment_rate": 4.5}
+    for kind, payload in [("Value", row), ("Envelope", {"after": row})]:
+        values = [change("film_critics", payload, kind=kind).replace('"?"', number) for number in numbers]
+        messages = change_messages(spark, values)
+        decoded = rows(table_changes(messages, REVIEW_METADATA), "msg_offset", "title", "user_name", "comment_rate")
+        assert decoded == [(n, number, row["user_name"], 4.5) for n, number in enumerate(numbers)]
+    exactly = partial(json.loads, parse_float=Decimal)
+    unwrapped = [exactly(text) for _, text in rows(unwrap_events(messages), "msg_offset", "row_json")]
+    assert unwrapped == [exactly(value)["payload"]["after"] for value in values]
+
+
 def test_full_events_are_reduced_to_their_new_row(spark):
     after = {"id": 15, "title": "x", "author": None}
     payloads = [
