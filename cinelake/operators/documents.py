@@ -7,29 +7,40 @@ jobs build no documents at all.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.operators.grouping import cut_into_blocks, fold_preceding, lookup
 
-def document_parts(texts: DataFrame, order: str, separator: str = "") -> DataFrame:
+PART_BYTES = 64 << 10
+
+
+def document_parts(texts: DataFrame, order: str, separator: str = "", part_bytes: int = PART_BYTES) -> DataFrame:
     """Each movie's document as ``movieid, part, texts, content``; its parts are to be read by rising ``part``.
 
-    The rows are cut into ranges of similar size, so a very large movie is sorted and joined by many tasks.
-    Null texts are counted but add nothing.
+    Part n holds the texts that start within the n-th stretch of ``part_bytes``, counted from 0, so it is no longer than
+    that plus one text, and a very large movie is joined by many tasks. Null texts are counted but add nothing.
     """
-    ranged = texts.repartitionByRange("movieid", order).withColumn("part", F.spark_partition_id())
-    content = F.when(F.count("text") > 0, _joined("text", order, separator))
-    return ranged.groupBy("movieid", "part").agg(F.count("*").alias("texts"), content.alias("content"))
+    size = F.zeroifnull(F.octet_length("text") + len(separator.encode()))
+    blocks = cut_into_blocks(texts.select("movieid", order, "text"), ["movieid"], [order])
+    placed = fold_preceding(blocks, ["movieid"], [order], before=(F.sum, size))
+    parts = placed.groupBy("movieid", F.floor(F.zeroifnull("before") / part_bytes).cast("int").alias("part"))
+    return parts.agg(F.count("*").alias("texts"), _joined("text", order, separator).alias("content"))
 
 
 def documents(texts: DataFrame, order: str, separator: str = "") -> DataFrame:
     """One row per movie, ``movieid, texts, content``, with its texts joined in rising ``order``."""
-    parts = document_parts(texts, order, separator).groupBy("movieid")
-    return parts.agg(F.sum("texts").alias("texts"), _joined("content", "part", separator).alias("content"))
+    return texts.groupBy("movieid").agg(F.count("*").alias("texts"), _joined("text", order, separator).alias("content"))
 
 
-def join_documents(reviews: DataFrame, comments: DataFrame) -> DataFrame:
-    """For each movie that has both documents, the review text followed by the comment text."""
-    first = reviews.select("movieid", F.col("content").alias("review"))
-    second = comments.select("movieid", F.col("content").alias("comment"))
-    return first.join(second, "movieid").select(
+def join_documents(reviews: DataFrame, review_order: str, comments: DataFrame, comment_order: str) -> DataFrame:
+    """For each movie that has texts of both kinds, its reviews followed by its comments.
+
+    The movies are matched by their ids alone, so no document is built only to be dropped.
+    """
+    first = reviews.select("movieid", F.col(review_order).alias("review_place"), F.col("text").alias("review"))
+    second = comments.select("movieid", F.col(comment_order).alias("comment_place"), F.col("text").alias("comment"))
+    two_sided = first.select("movieid").distinct().join(second.select("movieid").distinct(), "movieid")
+    texts = lookup(first.unionByName(second, allowMissingColumns=True), two_sided, "movieid", "left_semi")
+    halves = (_joined(side, f"{side}_place", "").alias(side) for side in ("review", "comment"))
+    return texts.groupBy("movieid").agg(*halves).select(
         "movieid",
         F.length("review").cast("bigint").alias("review_chars"),
         F.length("comment").cast("bigint").alias("comment_chars"),
@@ -38,4 +49,5 @@ def join_documents(reviews: DataFrame, comments: DataFrame) -> DataFrame:
 
 
 def _joined(text: str, order: str, separator: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], separator)
+    entry = F.when(F.col(text).isNotNull(), F.struct(order, text))
+    return F.array_join(F.sort_array(F.collect_list(entry))[text], separator)

@@ -68,9 +68,10 @@ def scope_term_counts(
     per_side = [F.count_if(F.col("side") == side).alias(side) for side in ("review", "comment")]
     two_sided = texts.groupBy("movieid").agg(*per_side).where(F.least("review", "comment") > 0)
     flags = materialize(two_sided.select("movieid", F.lit(True).alias("two_sided")), "movies")
-    flagged = lookup(texts, flags, "movieid", "left")
-    per_term = term_occurrences(tokenizer(flagged)).groupBy("movieid", "term")
-    return without_stop_words(per_term.agg(*per_side, F.count("two_sided").alias("join")), stop_words)
+    per_term = term_occurrences(tokenizer(texts)).groupBy("movieid", "term")
+    counts = without_stop_words(per_term.agg(*per_side), stop_words)
+    both = F.when(F.col("two_sided"), F.col("review") + F.col("comment")).otherwise(0)
+    return lookup(counts, flags, "movieid", "left").withColumn("join", both).drop("two_sided")
 
 
 def movie_keywords(

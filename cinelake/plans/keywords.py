@@ -168,14 +168,13 @@ def dictionary_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_movies_by_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each movie, the five others whose comment keywords are most alike."""
-    return similar_movies(text_keywords(_comments(spark, data_dir), _stop_words(spark, data_dir)))
+    """For each movie, five others whose comment keywords are at least 90% as alike as those of the best five."""
+    return similar_movies(text_keywords(_comments(spark, data_dir), _stop_words(spark, data_dir)), quality=0.9)
 
 
 def concat_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's review bodies as one document, in the order of their row keys."""
-    texts = split_row_keys(read_table(spark, data_dir, "review_store")).withColumnRenamed("content", "text")
-    return documents(texts, "row_key").withColumnRenamed("texts", "reviews")
+    return documents(_keyed_reviews(spark, data_dir), "row_key").withColumnRenamed("texts", "reviews")
 
 
 def concat_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,13 +183,13 @@ def concat_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comment_document_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's comments as the ordered parts of one document, which may thus be of any size."""
+    """Each movie's comments as one document of any size, in ordered parts of about 64 KB."""
     return document_parts(_numbered_comments(spark, data_dir), "id").withColumnRenamed("texts", "comments")
 
 
 def join_reviews_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie that has both, one document of its reviews followed by its comments."""
-    return join_documents(concat_reviews(spark, data_dir), concat_comments(spark, data_dir))
+    return join_documents(_keyed_reviews(spark, data_dir), "row_key", _numbered_comments(spark, data_dir), "id")
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +200,10 @@ def _comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return movie_texts(read_table(spark, data_dir, "movie_essay"), "comment")
 
 
+def _keyed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_row_keys(read_table(spark, data_dir, "review_store")).withColumnRenamed("content", "text")
+
+
 def _numbered_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return not_null(read_table(spark, data_dir, "movie_essay"), "movieid").withColumnRenamed("comment", "text")
 

@@ -13,17 +13,13 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from cinelake.schemas import TABLE_SCHEMAS
-from cinelake.sources.tables import table_path
-
 
 def run_sql(data_dir, statement) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return database.sql(statement).to_arrow_table()
 
 
@@ -82,9 +78,9 @@ def brute_force_components(nodes, links):
     return sorted((node, min(members), len(members)) for node, members in component.items())
 
 
-def physical_plan(result):
+def physical_plan(result, mode="simple"):
     with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
+        result.explain(mode)
     return printed.getvalue()
 
 

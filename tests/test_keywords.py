@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import pytest
-from pyspark.sql import functions as F
 
 from cinelake.operators.documents import document_parts, documents, join_documents
 from cinelake.operators.keywords import movie_keywords, printed_keywords, text_keywords, titled_keywords
@@ -58,15 +57,23 @@ def test_titles_weigh_double(spark):
     ]
 
 
-def test_a_large_movie_is_joined_in_order_by_many_tasks(spark, like_a_cluster):
+def test_a_large_movie_is_joined_in_order_and_in_parts_of_bounded_size(spark, like_a_cluster, configure):
     lines = [("hot", n, None if n % 7 == 0 else f"{n},") for n in range(500)] + [("mute", 1, None), ("alone", 1, "x")]
-    shuffled = spark.createDataFrame(random.Random(1).sample(lines, len(lines)), "movieid string, id int, text string")
+    schema = "movieid string, id int, text string"
+    shuffled = spark.createDataFrame(random.Random(1).sample(lines, len(lines)), schema)
     whole = "".join(text or "" for movie, _, text in lines if movie == "hot")
-    joined = documents(shuffled, "id")
-    assert rows(joined) == [("alone", 1, "x"), ("hot", 500, whole), ("mute", 1, "")]
-    assert document_parts(shuffled, "id").agg(F.max("texts")).first()[0] < 100
-    others = spark.createDataFrame([("mute", "😀"), ("absent", "y")], "movieid string, content string")
-    assert rows(join_documents(joined, others)) == [("mute", 0, 1, "😀")]
+    assert rows(documents(shuffled, "id")) == [("alone", 1, "x"), ("hot", 500, whole), ("mute", 1, "")]
+    others = spark.createDataFrame([("mute", 1, "😀"), ("absent", 1, "y")], schema)
+    assert rows(join_documents(shuffled, "id", others, "id")) == [("mute", 0, 1, "😀")]
+
+    results = []
+    for partitions in (4, 64):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        results.append(rows(document_parts(shuffled, "id", part_bytes=100)))
+    alone, *hot, mute = results[0]
+    assert results[0] == results[1] and (alone, mute) == (("alone", 0, 1, "x"), ("mute", 0, 1, ""))
+    assert [part for _, part, *_ in hot] == list(range(len(whole) // 100 + 1))
+    assert "".join(content for *_, content in hot) == whole and all(len(content) < 104 for *_, content in hot)
 
 
 def test_neighbours_match_brute_force_among_copies_and_common_terms(spark, like_a_cluster, monkeypatch):

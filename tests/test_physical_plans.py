@@ -1,5 +1,7 @@
 """Scans read only what they need, and costly work is neither repeated nor done in Python."""
 
+import re
+
 import pytest
 
 from cinelake.plans import audience, changes, gc_logs, keywords, reviews
@@ -24,6 +26,13 @@ def test_each_text_is_tokenized_once(spark, data_dir):
     assert physical_plan(keywords.term_counts(spark, data_dir)).count("regexp_extract_all") == 1
 
 
+def test_keywords_shuffle_counts_but_no_text(spark, data_dir, like_a_cluster, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    plan = physical_plan(keywords.union_keyword_scopes(spark, data_dir), "formatted")
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning", plan)
+    assert shuffled and not any(re.search("text#|terms#|content#", columns) for columns in shuffled)
+
+
 def test_reports_on_comments_do_not_read_their_text(spark, data_dir):
     plan = physical_plan(audience.comment_date_percentiles(spark, data_dir))
     assert "ReadSchema: struct<movieid:string,comment_time:date>" in plan
