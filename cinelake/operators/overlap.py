@@ -1,27 +1,34 @@
-"""Finding the items that share several groups, exactly, without emitting all the pairs of any group.
+"""Finding the items that share several groups, exactly.
 
 Every item carries a fixed-size bitmap of its groups. Two members of a small group make a pair only if their bitmaps
 allow for enough common groups (Sandes et al., "Bitmap filter", 2020).
 
-A group with more than ``crowd_size`` members is a crowd, whose members are not even compared. An item carries its
-crowds along as a short signature, and a pair's common crowds are read off the two signatures. That leaves the pairs
-that meet in crowds alone, for which two things hold:
+A group with more than ``crowd_size`` members is a crowd. An item carries its crowds along as a short signature, and a
+pair's common crowds are read off the two signatures. Pairs that meet in crowds alone never become rows:
 
-- Items with equal signatures are interchangeable, so a few leaders can stand for all of them.
-- A pair that shares ``least`` subjects shares one that is not among the ``least - 1`` largest of either item, so
-  those are never searched (prefix filtering; Chaudhuri et al., 2006).
+- Items with equal signatures form a crew and are interchangeable, so a few leaders stand for all of them.
+- A pair that shares ``n`` subjects shares one that is not among the ``n - 1`` largest of either item, so those are
+  not searched (prefix filtering; Chaudhuri et al., 2006).
+- What is left of a crowd is cut into blocks, and a task sums up how one block relates to another.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelake.operators import crowd_tiles
 from cinelake.operators.grouping import both_ways, lookup, not_null, top_per_group
 from cinelake.workspace import materialize, spread
 
+cloudpickle.register_pickle_by_value(crowd_tiles)
+
 # An item's crowds beyond this many are searched like small groups, which keeps every signature short.
 SIGNATURE_LENGTH = 32
+BLOCK_ITEMS = 1024
 
 _BITMAP = [f"bits_{word}" for word in range(16)]
 
@@ -30,12 +37,13 @@ _BITMAP = [f"bits_{word}" for word in range(16)]
 class Overlaps:
     """``pairs`` holds ``item, other, shared, in_crowds`` in both directions; the counts are numbers of subjects.
 
-    It has every qualifying pair except those that meet in crowds alone and in which neither item is a leader.
-    ``peers`` holds ``item, signature, place`` for the items in crowds; ``place`` counts a signature's leaders from 1.
+    It has every qualifying pair that meets outside the signatures. ``peers`` is None if there are no crowds. Otherwise
+    it holds each of their members' ``item, signature``, its crew's ``leader`` and size ``crew``, and for the least few
+    items of a crew their ``place`` from 1.
     """
 
     pairs: DataFrame
-    peers: DataFrame
+    peers: DataFrame | None
 
 
 def find_overlaps(memberships: DataFrame, least: int, leaders: int, crowd_size: int) -> Overlaps:
@@ -46,14 +54,14 @@ def find_overlaps(memberships: DataFrame, least: int, leaders: int, crowd_size:
     divided = len(memberships.columns) > 2
     members = _with_bitmaps(_number_groups(memberships, crowd_size), least)
     crowds = members.where("is_crowd")
-    peers = _peers(crowds, leaders)
     if crowds.isEmpty():
-        peers = peers.limit(0)
+        peers = None
         met = _meetings(members, members, least).where(F.col("a.item") < F.col("b.item"))
         hits = met.select("a.item", F.col("b.item").alias("other"), F.lit(0).alias("in_crowds"), "a.subject")
     else:
-        peers = materialize(peers, "peers")
-        hits = _hits_around_crowds(materialize(lookup(members, peers, "item", "left"), "members"), least)
+        peers = materialize(_peers(crowds, leaders), "peers")
+        signed = lookup(members, peers.select("item", "signature"), "item", "left")
+        hits = _hits_around_crowds(materialize(signed, "members"), least)
 
     elsewhere = F.count_distinct("subject") if divided else F.count("subject")
     counted = hits.groupBy("item", "other", "in_crowds").agg((F.col("in_crowds") + elsewhere).alias("shared"))
@@ -65,9 +73,13 @@ def listed_together(members: DataFrame, count: int = 10, least: int = 2, crowd_s
     """For each movie, the ``count`` others with which it shares the most user-made lists, and their Jaccard index."""
     memberships = not_null(members, "movieid", "doulist_url").select("movieid", "doulist_url").distinct()
     memberships = materialize(memberships.toDF("item", "subject"), "memberships")
-    # Among movies that are alike, ties go to the least ids; one more leader covers for the movie itself.
-    pairs = find_overlaps(memberships, least, count + 1, crowd_size).pairs
-    best = top_per_group(pairs, ["item"], [F.desc("shared"), "other"], count)
+    # Among movies that are alike, ties go to the least ids; one more place covers for the movie itself.
+    overlaps = find_overlaps(memberships, least, count + 1, crowd_size)
+    best = top_per_group(overlaps.pairs.drop("in_crowds"), ["item"], [F.desc("shared"), "other"], count)
+    if overlaps.peers is not None:
+        both = best.drop("rank").unionByName(_best_in_crowds(overlaps.peers, count + 1, least))
+        both = both.groupBy("item", "other").agg(F.max("shared").alias("shared"))
+        best = top_per_group(both, ["item"], [F.desc("shared"), "other"], count)
     lists = memberships.groupBy("item").count()
     sized = lookup(best.join(lists.toDF("item", "own"), "item"), lists.toDF("other", "others"), "other")
     return sized.select(
@@ -79,6 +91,70 @@ def listed_together(members: DataFrame, count: int = 10, least: int = 2, crowd_s
     )
 
 
+def partner_links(memberships: DataFrame, least: int, crowd_size: int) -> DataFrame:
+    """Rows ``item, other, partners`` that stand for all pairs with ``least`` common subjects.
+
+    As links they connect the same items as those pairs do, and an item's ``partners`` add up to its number of pairs.
+    """
+    overlaps = find_overlaps(memberships, least, 1, crowd_size)
+    direct = overlaps.pairs.where(F.col("in_crowds") < least).select("item", "other", F.lit(1).alias("partners"))
+    if overlaps.peers is None:
+        return direct
+    leaders = _searched(overlaps.peers.where("place = 1"), F.lit(least))
+    counts = _in_tiles(leaders, leaders, lambda tile: crowd_tiles.partner_counts(tile, least), "partners")
+    counts = materialize(counts.groupBy("leader", "other").agg(F.sum("partners").alias("partners")), "crews")
+    # A crew that has partners is its own partner, but none of its members is.
+    totals = counts.groupBy("leader").agg((F.sum("partners") - 1).alias("partners"))
+    followers = lookup(overlaps.peers, totals, "leader").select("item", "leader", "partners")
+    return direct.union(followers).union(counts.select("leader", "other", F.lit(0)))
+
+
+def _best_in_crowds(peers: DataFrame, count: int, least: int) -> DataFrame:
+    """For each item, the others among the ``count`` that share most crowds with it.
+
+    A first search of one block per crowd gives a lower bound for the last place, which narrows the full search.
+    """
+
+    def in_tile(tile: pa.Table) -> pa.Table:
+        return crowd_tiles.best_partners(tile, count, least)
+
+    def best(probes: DataFrame, all_blocks: bool) -> DataFrame:
+        found = _in_tiles(probes, members, in_tile, "shared", all_blocks)
+        # Unlike a distinct, this rank drops all but the best before the shuffle.
+        rank = F.dense_rank().over(Window.partitionBy("leader").orderBy(F.desc("shared"), "other"))
+        return materialize(found.withColumn("rank", rank).where(F.col("rank") <= count).distinct(), "partners")
+
+    members, leaders = _searched(not_null(peers, "place"), F.lit(least)), peers.where("place = 1")
+    last_places = best(_searched(leaders, F.lit(least)), all_blocks=False).where(F.col("rank") == count)
+    narrowed = _searched(leaders.join(last_places, "leader", "left"), F.coalesce("shared", F.lit(least)))
+    partners = lookup(peers, best(narrowed, all_blocks=True), "leader")
+    return partners.where("item != other").select("item", "other", "shared")
+
+
+def _searched(peers: DataFrame, least: Column) -> DataFrame:
+    """A row for each ``group`` that can be the lightest of ``least`` common subjects."""
+    entries = peers.select("item", "crew", "signature", least.alias("least"), F.inline("signature"))
+    light_enough = F.array_position(F.array_distinct("signature.subject"), F.col("subject")) >= F.col("least")
+    lists = F.col("signature.group").alias("groups"), F.col("signature.subject").alias("subjects")
+    return entries.where(light_enough).select("group", "item", "crew", *lists)
+
+
+def _in_tiles(
+    probes: DataFrame, members: DataFrame, work: Callable[[pa.Table], pa.Table], measure: str, all_blocks: bool = True
+) -> DataFrame:
+    """Within each group, let each block of probes meet every block of members, or just one."""
+    sides = probes.withColumn("is_probe", F.lit(True)).union(members.withColumn("is_probe", F.lit(False)))
+    is_probe = F.col("is_probe")
+    rows, columns = (F.ceil(F.count_if(side) / BLOCK_ITEMS) for side in (is_probe, ~is_probe))
+    shapes = sides.groupBy("group").agg((rows if all_blocks else columns).alias("rows"), columns.alias("columns"))
+    own = F.pmod(F.xxhash64("item"), F.when(is_probe, F.col("rows")).otherwise(F.col("columns")))
+    across = F.sequence(F.lit(0), F.when(is_probe, F.col("columns")).otherwise(F.col("rows")) - 1)
+    dealt = lookup(sides, shapes.where("rows > 0"), "group").withColumn("met", F.explode(across) if all_blocks else own)
+    tile = F.when(is_probe, F.array(own, "met")).otherwise(F.array("met", own))
+    tiles = dealt.select(*sides.columns, tile.alias("tile")).groupBy("group", "tile")
+    return tiles.applyInArrow(work, f"leader string, other string, {measure} bigint")
+
+
 def _number_groups(memberships: DataFrame, crowd_size: int) -> DataFrame:
     """Replace groups and subjects by numbers, weigh each subject, and drop the groups of one."""
     named = memberships.select("item", F.struct(*memberships.drop("item").columns).alias("name"))
@@ -90,6 +166,7 @@ def _number_groups(memberships: DataFrame, crowd_size: int) -> DataFrame:
         F.min("group").over(subject).alias("subject"),
         F.sum("count").over(subject).alias("weight"),
         (F.col("count") > crowd_size).alias("is_crowd"),
+        F.ceil(F.col("count") / BLOCK_ITEMS).alias("salts"),
     )
     return materialize(lookup(named, numbers, "name").drop("name"), "members")
 
@@ -108,24 +185,26 @@ def _with_bitmaps(members: DataFrame, least: int) -> DataFrame:
 def _meetings(first: DataFrame, second: DataFrame, least: int) -> DataFrame:
     """The members ``a`` and ``b`` of one group that may have ``least`` groups in common."""
     common_bits = F.expr(" + ".join(f"bit_count(a.{name} & b.{name})" for name in _BITMAP))
-    joined = spread(first).alias("a").join(second.alias("b"), "group")
+    everywhere = spread(first).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    dealt = second.withColumn("salt", F.pmod(F.xxhash64("item"), "salts"))
+    joined = everywhere.alias("a").join(dealt.alias("b"), ["group", "salt"])
     return joined.where(common_bits + F.least("a.hidden", "b.hidden") >= least)
 
 
 def _peers(crowds: DataFrame, leaders: int) -> DataFrame:
-    """Each item's signature, heaviest subject first, and its place if it is one of that signature's least items."""
+    """Each item's signature, heaviest subject first, its crew, and its place if it is one of the crew's least."""
     order = ["weight", "subject", "group"]
     carried = top_per_group(crowds, ["item"], [F.desc(name) for name in order], SIGNATURE_LENGTH)
     signed = carried.groupBy("item").agg(F.sort_array(F.collect_list(F.struct(*order)), asc=False).alias("signature"))
+    signed = materialize(signed, "signatures")
     places = top_per_group(signed, ["signature"], ["item"], leaders).select("item", F.col("rank").alias("place"))
-    return signed.join(places, "item", "left")
+    crews = signed.groupBy("signature").agg(F.min("item").alias("leader"), F.count("*").alias("crew"))
+    return lookup(signed, crews, "signature").join(places, "item", "left")
 
 
 def _hits_around_crowds(members: DataFrame, least: int) -> DataFrame:
     """One row per meeting of two items, with the subject unless their signatures account for it."""
-    subjects = F.col("signature.subject")
     carried = F.coalesce(F.array_contains("signature.group", F.col("group")), F.lit(False))
-    searched = carried & (F.array_position(F.array_distinct(subjects), F.col("subject")) >= least)
     item, other = F.col("a.item"), F.col("b.item")
     common = F.coalesce(F.array_distinct(F.array_intersect("a.signature", "b.signature")["subject"]), F.array())
 
@@ -138,8 +217,5 @@ def _hits_around_crowds(members: DataFrame, least: int) -> DataFrame:
             F.when(~F.array_contains(common, F.col("a.subject")), F.col("a.subject")).alias("subject"),
         )
 
-    return (
-        hits(~carried, ~carried, item < other)
-        .unionByName(hits(~carried & F.col("is_crowd"), carried, item != other))
-        .unionByName(hits(searched, searched & F.col("place").isNotNull(), item != other))
-    )
+    overflowing = hits(~carried & F.col("is_crowd"), carried, item != other)
+    return hits(~carried, ~carried, item < other).unionByName(overflowing)

@@ -5,12 +5,13 @@ from collections import Counter, defaultdict
 from datetime import date
 from itertools import permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cinelake.operators import overlap
 from cinelake.operators.accounts import rating_rings
-from cinelake.operators.overlap import listed_together
+from cinelake.operators.overlap import find_overlaps, listed_together, partner_links
 from tests.support import brute_force_components, rows
 
 MEMBERS = "movieid string, doulist_url string"
@@ -20,6 +21,7 @@ VOTES = "user_url string, movieid string, comment_time date, comment_rate string
 @pytest.fixture(params=[(1000, 32), (8, 32), (4, 3)], ids=["no crowds", "some crowds", "overfull signatures"])
 def crowd_size(request, monkeypatch):
     monkeypatch.setattr(overlap, "SIGNATURE_LENGTH", request.param[1])
+    monkeypatch.setattr(overlap, "BLOCK_ITEMS", 16)
     return request.param[0]
 
 
@@ -78,3 +80,23 @@ def test_huge_groups_of_copies_take_linear_work(spark):
     alike = {"comment_time": F.lit(date(2020, 1, 1)), "comment_rate": F.lit("5")}
     rings = rating_rings(copies.toDF("user_url", "movieid").withColumns(alike))
     assert rows(rings.groupBy("ring", "ring_size", "partners").count()) == [("000000", size, size - 1, size)]
+
+
+def test_crowds_that_all_overlap_differently_are_not_expanded_into_pairs(spark):
+    # Each of these movies is in 6 of 20 lists, which makes 39 million pairs with two lists in common.
+    size, rng = 8000, np.random.default_rng(3)
+    is_listed = rng.permuted(np.tile(np.arange(20) < 6, (size, 1)), axis=1)
+    members = spark.createDataFrame([(f"{movie:04d}", str(name)) for movie, name in np.argwhere(is_listed)], MEMBERS)
+    expected, partners = [], []
+    for movie in range(size):
+        shared = is_listed[:, is_listed[movie]].sum(axis=1, dtype=np.int8)
+        shared[movie] = 0
+        best = np.argsort(-shared, kind="stable")[:10]
+        expected += [(f"{movie:04d}", rank, f"{other:04d}", shared[other]) for rank, other in enumerate(best, 1)]
+        partners.append((f"{movie:04d}", (shared >= 3).sum()))
+    assert rows(listed_together(members).drop("jaccard")) == expected
+
+    memberships = members.toDF("item", "subject")
+    assert find_overlaps(memberships, 2, 11, 500).pairs.isEmpty()
+    links = partner_links(memberships, 3, 100)
+    assert rows(links.groupBy("item").sum("partners")) == partners and links.count() < 30 * size
