@@ -1,9 +1,11 @@
 """Scoring accounts for paid reviewing.
 
-Nobody labels such accounts. But those caught acting in concert make good examples, and a model of how they behave
-also finds the accounts that behave alike without having been caught.
+Moderators check only some accounts. A model of how the paid ones among them behave also finds those that nobody has
+checked.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -11,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.movies import known_rate, stars
-from cinelake.operators.accounts import BAD_RATE, rating_rings
-from cinelake.operators.grouping import lookup, not_null
+from cinelake.operators.accounts import BAD_RATE
+from cinelake.operators.grouping import latest_per_key, lookup, not_null
 from cinelake.workspace import materialize
 
 FEATURES = (
@@ -69,20 +71,23 @@ def account_features(comments: DataFrame, metadata: DataFrame, catalogue: DataFr
     )
 
 
-def ring_members(comments: DataFrame, least_partners: int = 2) -> DataFrame:
-    """The accounts that have rated in step with several others: the default examples of paid reviewing."""
-    return rating_rings(comments).where(F.col("partners") >= least_partners).select("user_url")
+def checked_accounts(checks: DataFrame) -> DataFrame:
+    """Whether each account is ``paid`` by its newest check. An account whose newest verdict is unclear is left out."""
+    newest = latest_per_key(not_null(checks, "user_url"), ["user_url"], ["id"])
+    return newest.where(F.col("verdict").isin("paid", "genuine")).select("user_url", F.expr("verdict = 'paid' AS paid"))
+
 
+def score_accounts(features: DataFrame, verdicts: DataFrame, using: Sequence[str] = FEATURES) -> DataFrame:
+    """Add the verdict ``paid`` if there is one, ``held_out`` and ``p_paid``, learned from the features ``using``.
 
-def score_accounts(features: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Add ``suspect``, ``held_out`` and the learned ``p_paid``. A fifth of the accounts is held out for testing."""
-    labelled = features.join(suspects.select("user_url", F.lit(True).alias("suspect")).distinct(), "user_url", "left")
-    labelled = labelled.fillna(False, "suspect").withColumn("held_out", F.pmod(F.xxhash64("user_url"), 5) == 0)
-    labelled = materialize(labelled, "accounts")
-    points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
-    examples = points.where(~F.col("held_out")).withColumn("label", F.col("suspect").cast("double"))
-    suspect_share = examples.agg(F.avg("label")).first()[0] or 0.0
-    if suspect_share in (0, 1):
-        return labelled.withColumn("p_paid", F.lit(suspect_share))
+    A fifth of the accounts is held out for testing.
+    """
+    held_out = F.pmod(F.xxhash64("user_url"), 5) == 0
+    labelled = materialize(features.join(verdicts, "user_url", "left").withColumn("held_out", held_out), "accounts")
+    points = VectorAssembler(inputCols=list(using), outputCol="features").transform(labelled)
+    examples = not_null(points, "paid").where(~F.col("held_out")).withColumn("label", F.col("paid").cast("double"))
+    paid_share = examples.agg(F.avg("label")).first()[0] or 0.0
+    if paid_share in (0, 1):
+        return labelled.withColumn("p_paid", F.lit(paid_share))
     model = LogisticRegression(maxIter=25, regParam=0.001).fit(examples)
     return model.transform(points).select(*labelled.columns, vector_to_array("probability")[1].alias("p_paid"))

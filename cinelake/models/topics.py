@@ -1,50 +1,54 @@
 """The recurring topics of long reviews, by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.terms import without_stop_words
+from cinelake.operators.grouping import lookup, top_per_group
+from cinelake.operators.keywords import ranked_list
+from cinelake.operators.terms import term_occurrences, without_stop_words
 from cinelake.workspace import materialize
 
-_LEAST_TEXTS_PER_STEP = 2_000
+_TERMS_SHOWN = 10
+# The prior weighs as much as so many terms in each topic, however many slots stay empty.
+_PRIOR_TERMS = 200
 
 
 def movie_topics(
     tokenized: DataFrame,
     stop_words: DataFrame,
     topics: int = 12,
-    vocabulary_size: int = 5_000,
-    most_share: float = 0.1,
-    steps: int = 20,
+    slots: int = 1 << 16,
+    common_share: float = 0.02,
+    passes: int = 12,
 ) -> DataFrame:
     """Each movie's mix of topics, as ``movieid, topic, share, reviews, top_terms``, from rows of ``movieid, terms``.
 
-    Each review is a document, and a movie's mix is the mean of its reviews' mixes. The model knows the
-    ``vocabulary_size`` commonest terms, less those in more than ``most_share`` of the reviews, which belong to
-    no topic. That fixes its size. ``reviews`` counts those that have any such term; a movie without one gets the
-    mix that the model expects of any review.
+    Each review is a document, and a movie's mix is the mean of its reviews' mixes. Every pass learns from every review,
+    and every term counts that is no stop word. Terms are hashed into ``slots``, which fixes the model's size; those in
+    more than ``common_share`` of the reviews are weighed down in proportion. ``reviews`` counts those that have any
+    term; a movie without one gets the mix that the model expects of any review.
     """
-    tokenized = materialize(tokenized, "tokenized")
-    texts = tokenized.count()
-    holders = tokenized.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    telling = without_stop_words(holders.where(F.col("count") <= max(most_share * texts, 1)), stop_words)
-    vocabulary = [row.term for row in telling.orderBy(F.desc("count"), "term").take(vocabulary_size)]
-    if not vocabulary:
+    tokenized = materialize(tokenized.withColumn("review", F.monotonically_increasing_id()), "tokenized")
+    occurrences = without_stop_words(term_occurrences(tokenized), stop_words)
+    hasher = HashingTF(numFeatures=slots, inputCol="terms", outputCol="counts")
+    reviews = occurrences.groupBy("review", "movieid").agg(F.collect_list("term").alias("terms"))
+    documents = materialize(hasher.transform(reviews).select("movieid", "counts"), "documents")
+    if documents.isEmpty():
         schema = "movieid string, topic int, share double, reviews bigint, top_terms array<string>"
         return tokenized.sparkSession.createDataFrame([], schema)
 
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    documents = vectorizer.transform(tokenized).select("movieid", "features")
-    documents = materialize(documents.where(F.size(F.unwrap_udt("features")["values"]) > 0), "documents")
-    # Each step learns from a fresh share of the reviews, so that all steps together read about as many as there are.
-    share = min(1.0, max(1 / steps, _LEAST_TEXTS_PER_STEP / texts))
-    model = LDA(k=topics, maxIter=steps, subsamplingRate=share, learningOffset=1.0, seed=1).fit(documents)
+    rarity = np.exp(IDF(inputCol="counts").fit(documents).idf.toArray())
+    weights = Vectors.dense(np.minimum(common_share * rarity, 1.0))
+    documents = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features").transform(documents)
+    # A pass that sees every review can replace the last estimate outright, so its weight need not decay.
+    learner = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningDecay=1e-6, seed=1)
+    model = learner.setTopicConcentration(_PRIOR_TERMS / slots).fit(documents)
 
-    described = sorted(model.describeTopics(10).collect())
-    top_terms = F.array(*(F.lit([vocabulary[index] for index in topic.termIndices]) for topic in described))
     mix = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
     mixes = model.transform(documents).select("movieid", mix).groupBy("movieid", "topic")
     means = mixes.agg(F.avg("share").alias("share"), F.count("*").alias("reviews"))
@@ -52,4 +56,13 @@ def movie_topics(
     expected_mix = F.posexplode(F.lit((prior / prior.sum()).tolist())).alias("topic", "share")
     silent = tokenized.select("movieid").distinct().join(documents.select("movieid").distinct(), "movieid", "left_anti")
     every_movie = means.unionByName(silent.select("movieid", expected_mix, F.lit(0).alias("reviews")))
-    return every_movie.withColumn("top_terms", top_terms[F.col("topic")])
+    return lookup(every_movie, materialize(_top_terms(model, hasher, occurrences), "topics"), "topic", "left")
+
+
+def _top_terms(model: LDAModel, hasher: HashingTF, occurrences: DataFrame) -> DataFrame:
+    """Each topic's heaviest slots, each named by the commonest term in it."""
+    vocabulary = hasher.transform(occurrences.groupBy("term").count().withColumn("terms", F.array("term")))
+    slotted = vocabulary.select("term", "count", F.unwrap_udt("counts")["indices"][0].alias("slot"))
+    names = top_per_group(slotted, ["slot"], [F.desc("count"), "term"], 1).select("slot", "term")
+    heaviest = model.describeTopics(_TERMS_SHOWN).select("topic", F.posexplode("termIndices").alias("rank", "slot"))
+    return heaviest.join(names, "slot").groupBy("topic").agg(ranked_list("term").alias("top_terms"))

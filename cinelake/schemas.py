@@ -11,6 +11,7 @@ SAVED_OFFSETS = "group_id string, ledger_key string, next_offset string"
 TEXT_FILES = "path string, modified_time timestamp, content string"
 REVIEW_STORE = "row_key string, content string"
 WORD_LISTS = "word string, list_name string"
+ACCOUNT_CHECKS = "id bigint, user_url string, verdict string"
 METRIC_RECORDS = (
     "id string, start_time timestamp, end_time timestamp, record_count bigint, record_type string, "
     "batch_record_id string, created_time timestamp, updated_time timestamp"
@@ -129,5 +130,6 @@ TABLE_SCHEMAS = {
     "text_files": TEXT_FILES,
     "review_store": REVIEW_STORE,
     "word_lists": WORD_LISTS,
+    "account_checks": ACCOUNT_CHECKS,
     **{spec.name: spec.ddl for spec in REPLICATED_TABLES},
 }

@@ -1,7 +1,10 @@
 """Models are judged on rows that they did not learn from, both in the test tables and in planted data."""
 
 import random
+from collections import Counter
 from datetime import date, timedelta
+from itertools import islice
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -10,14 +13,15 @@ from pyspark.sql import functions as F
 
 from cinelake.models.clusters import cluster_by_stars
 from cinelake.models.genres import predict_genres
-from cinelake.models.paid_accounts import account_features, ring_members, score_accounts
+from cinelake.models.paid_accounts import FEATURES, account_features, checked_accounts, score_accounts
 from cinelake.models.ratings import predict_stars
 from cinelake.models.recommendations import recommend
 from cinelake.models.sentiment import learn_sentiment, saved_sentiment, score_sentiment
 from cinelake.models.topics import movie_topics
+from cinelake.operators.accounts import latest_ratings
 from cinelake.plans import keywords, keywords_sql, learning
-from cinelake.schemas import CATALOGUE, COMMENTS, REVIEW_METADATA
-from cinelake.sources.tables import table_path
+from cinelake.schemas import ACCOUNT_CHECKS, CATALOGUE, COMMENTS, REVIEW_METADATA
+from cinelake.sources.tables import read_table, table_path
 from tests.builders import URL, table, texts, words
 from tests.support import area_under_curve, frame, rows, sql_frame
 
@@ -112,6 +116,22 @@ def test_recommendations_follow_each_accounts_taste(spark):
     assert (fans.user_url.str[0] == fans.movieid.str[0]).mean() > 0.95
 
 
+def test_recommendations_beat_one_list_of_popular_movies(spark, data_dir):
+    # The smaller tables have too few held-out ratings to tell the two apart.
+    data_dir = str(Path(data_dir).with_name("sf0.1"))
+    ratings = frame(latest_ratings(read_table(spark, data_dir, COMMENTS.name)))
+    known, liked = ratings[ratings.id % 5 != 0], ratings[(ratings.id % 5 == 0) & (ratings.stars >= 4)]
+    popular = (known.stars**2).groupby(known.movieid).sum().sort_values(ascending=False).index.tolist()
+    lists = {
+        user: set(islice((movie for movie in popular if movie not in seen), 10))
+        for user, seen in known.groupby("user_url").movieid.agg(set).items()
+    }
+    recommended = frame(learning.movie_recommendations(spark, data_dir))
+    popular_hits = sum(movie in lists.get(user, ()) for user, movie in zip(liked.user_url, liked.movieid))
+    assert len(liked.merge(recommended)) > 1.05 * popular_hits
+    assert recommended.movieid.nunique() > 5 * len(set().union(*lists.values()))
+
+
 def test_genres_of_held_out_movies_are_mostly_right(spark, data_dir):
     movies = frame(learning.genre_classification(spark, data_dir))
     assert set(movies.predicted_genre) <= set(movies[~movies.held_out].genre.dropna())
@@ -156,13 +176,25 @@ def test_planted_topics_are_recovered(spark):
     reviews = [(movie, [f"{theme}{rng.randrange(30)}" for _ in range(20)]) for theme, movie in movies]
     reviews += [("mute", []), ("stopped", ["the"])]
     tokenized = spark.createDataFrame(reviews, "movieid string, terms array<string>")
-    mixes = frame(movie_topics(tokenized, words(spark, "the"), topics=5, most_share=0.5))
+    mixes = frame(movie_topics(tokenized, words(spark, "the"), topics=5, common_share=0.5))
     assert mixes.groupby("movieid").share.sum().tolist() == pytest.approx([1] * 32)
     assert set(mixes[mixes.reviews == 0].movieid) == {"mute", "stopped"}
     for row in mixes[mixes.reviews > 0].sort_values("share").groupby("movieid").tail(1).itertuples():
         assert all(term.startswith(row.movieid.split("-")[0]) for term in row.top_terms)
 
 
+def test_a_topic_of_rare_terms_is_recovered(spark):
+    rng, common = random.Random(17), [f"common{n}" for n in range(5200)]
+    reviews = [("usual", rng.sample(common, 400)) for _ in range(200)]
+    reviews += [("niche", [f"rare{n}" for n in range(200)]) for _ in range(5)]
+    holders = Counter(term for _, terms in reviews for term in terms)
+    assert all(term.startswith("common") for term, _ in holders.most_common(5000))
+    tokenized = spark.createDataFrame(reviews, "movieid string, terms array<string>")
+    mixes = frame(movie_topics(tokenized, words(spark), topics=6))
+    leading = mixes[mixes.movieid == "niche"].nlargest(1, "share").iloc[0]
+    assert leading.reviews == 5 and all(term.startswith("rare") for term in leading.top_terms[:5])
+
+
 def test_every_movie_with_reviews_gets_a_whole_mix_of_topics(spark, data_dir):
     shares = frame(learning.review_topics(spark, data_dir)).groupby("movieid").share.sum()
     assert len(shares) and shares.tolist() == pytest.approx([1] * len(shares))
@@ -186,15 +218,23 @@ def test_paid_accounts_that_were_never_caught_score_high(spark):
     comments = table(spark, COMMENTS, [*posts, {}, {"user_url": "blank", "movieid": "unknown"}])
     catalogue = table(spark, CATALOGUE, [{"movieid": str(movie), "site_rate": 4.0 + movie % 3} for movie in range(30)])
     features = account_features(comments, table(spark, REVIEW_METADATA, []), catalogue)
-    scored = frame(score_accounts(features, ring_members(comments)))
-    assert set(scored[scored.suspect].user_url.str[:4]) == {"crew"} and scored.p_paid.between(0, 1).all()
-    uncaught = scored[~scored.suspect]
+    checks = [("user0", "paid"), ("hand0", "genuine"), ("hand0", "unsure"), (None, "paid")]
+    checks += [(f"crew{n}", "paid") for n in range(25)] + [(f"user{n}", "genuine") for n in range(150)]
+    verdicts = checked_accounts(spark.createDataFrame([(n, *check) for n, check in enumerate(checks)], ACCOUNT_CHECKS))
+    scored = frame(score_accounts(features, verdicts))
+    assert set(scored[scored.paid.eq(True)].user_url.str[:4]) == {"crew"} and scored.p_paid.between(0, 1).all()
+    uncaught = scored[scored.paid.isna()]
     assert area_under_curve(uncaught.user_url.str.startswith("hand"), uncaught.p_paid) > 0.98
 
 
-def test_held_out_ring_members_are_recognized_by_their_behaviour(spark, data_dir):
-    judged = frame(learning.fake_reviewer_detection(spark, data_dir).where("held_out"))
-    assert area_under_curve(judged.suspect, judged.p_paid) > 0.95
+def test_held_out_verdicts_are_predicted_with_and_without_the_company_kept(spark, data_dir):
+    # The smaller tables have only a handful of held-out accounts that are paid. Some verdicts are wrong.
+    scored = learning.fake_reviewer_detection(spark, str(Path(data_dir).with_name("sf0.1")))
+    others = [name for name in FEATURES if name != "same_day_company"]
+    without = score_accounts(scored.select("user_url", *others), scored.select("user_url", "paid"), others)
+    for result in (scored, without):
+        judged = frame(result.where("held_out AND paid IS NOT NULL"))
+        assert area_under_curve(judged.paid, judged.p_paid) > 0.95
 
 
 def test_learned_words_confirm_more_tags_than_the_dictionary_alone(spark, data_dir):
