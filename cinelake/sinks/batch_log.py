@@ -1,12 +1,15 @@
 """An append-only Parquet folder in which writing a batch twice has no effect."""
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.folders import Folder, escape_glob
 
+_BUCKET = "bucket"
+
 
 class BatchLog:
     """Batches of rows kept under ``<path>/<label>/<attempt>``, for one writer at a time.
@@ -27,20 +30,45 @@ class BatchLog:
         """The labels of the complete batches, sorted."""
         return sorted(self._complete())
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Write a batch, unless one with this label is there already."""
-        if label not in self:
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self._folder.path}/{label}/{uuid.uuid4().hex}")
+    def append(self, rows: DataFrame, label: str, index: Sequence[str] = (), buckets: int = 1) -> None:
+        """Write a batch, unless one with this label is there already.
+
+        With ``index`` columns, their hash files the rows into ``buckets`` folders for :meth:`read_matching`.
+        """
+        if label in self:
+            return
+        writer = rows.write
+        if index:
+            filed = rows.withColumn(_BUCKET, _bucket_name(index, buckets)).hint("rebalance", _BUCKET)
+            writer = filed.write.partitionBy(_BUCKET)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self._folder.path}/{label}/{uuid.uuid4().hex}")
 
     def read(self, label: str | None = None) -> DataFrame:
         """The rows of one batch, or of all."""
-        paths = self._complete(label).values()
+        return self._scan(list(self._complete(label).values()))
+
+    def read_matching(self, label: str, wanted: DataFrame) -> DataFrame:
+        """The buckets of a batch that can hold rows with the ``wanted`` values of its index columns."""
+        if not (attempt := self._complete(label).get(label)):
+            return self._scan([])
+        if not (folders := Folder(self._spark, attempt).find(f"{_BUCKET}=*")):
+            return self._scan([attempt])
+        buckets = int(folders[0].rpartition("-")[2])
+        names = wanted.select(_bucket_name(wanted.columns, buckets)).distinct().collect()
+        touched = {f"{_BUCKET}={name}" for (name,) in names}
+        return self._scan([f"{attempt}/{folder}" for folder in folders if folder in touched])
+
+    def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self._spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{self._schema}>>"))).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._spark.read.schema(self._schema).parquet(*map(escape_glob, paths), recursiveFileLookup=True)
 
     def _complete(self, label: str | None = None) -> dict[str, str]:
         marks = self._folder.find(f"{escape_glob(label) if label else '*'}/*/_SUCCESS")
         attempts = (mark.split("/") for mark in marks)
-        return {name: escape_glob(f"{self._folder.path}/{name}/{attempt}") for name, attempt, _ in attempts}
+        return {name: f"{self._folder.path}/{name}/{attempt}" for name, attempt, _ in attempts}
+
+
+def _bucket_name(index: Sequence[str], buckets: int) -> Column:
+    return F.concat_ws("-of-", F.pmod(F.xxhash64(*index), F.lit(buckets)), F.lit(buckets))

@@ -1,16 +1,24 @@
 """Upserts on plain Parquet: each batch is appended, and readers see one merged row per key."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinelake.folders import Folder
+from cinelake.operators.grouping import latest_per_key
 from cinelake.sinks.batch_log import BatchLog
 
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-_FIRST_GENERATION = "000000"
-_FOLDED = "folded"
+_SEED = "000000"
+_ROWS_PER_BUCKET = 100_000
+_LEAST_BUCKETS, _MOST_BUCKETS = 8, 1 << 16
+
+
+def once_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The merge for rows whose key says everything about them."""
+    return latest_per_key(rows, keys, keys)
 
 
 class KeyedTable:
@@ -20,9 +28,10 @@ class KeyedTable:
     as "keep the latest" and "add up" do; that makes the table independent of arrival order and batch boundaries.
     Upserted rows replace the seeded row of their key, or are merged with it if ``accumulate`` is set.
 
-    An upsert writes only its batch, however large the table. Every ``fold_every`` batches the changes are merged
-    into one, and :meth:`compact` merges them into the base. Either writes the next numbered folder, after which the
-    lower numbers are no longer read.
+    An upsert writes only its batch, however large the table. Every ``fold_every`` batches become one of the ``folds``.
+    Folds of equal age merge like the digits of a binary counter, so after n folds there are at most log n to read, and
+    a row has been rewritten at most as often. :meth:`compact` merges everything into the base. With ``index`` columns,
+    which must follow from the key, the base and the folds are filed so that :meth:`rows_for` reads only parts of them.
     """
 
     def __init__(
@@ -34,19 +43,27 @@ class KeyedTable:
         merge: Merge,
         accumulate: bool = False,
         fold_every: int = 100,
+        index: Sequence[str] = (),
     ):
         self.keys = list(keys)
         self._spark = spark
+        self._path = path
         self._schema = schema
         self._merge = merge
         self._accumulate = accumulate
         self._fold_every = fold_every
+        self._index = list(index)
         self._bases = BatchLog(spark, f"{path}/base", schema)
-        self._changes = Folder(spark, f"{path}/changes")
+        self._folds = BatchLog(spark, f"{path}/folds", schema)
 
     def exists(self) -> bool:
         """Whether anything has been seeded or upserted. Until then the table reads as empty."""
-        return bool(self._bases.labels() or self._log(self._generation()).labels())
+        return bool(self._bases.labels()) or self.has_changes()
+
+    def has_changes(self) -> bool:
+        """Whether anything has been upserted since the base was written."""
+        base, generation = self._generations()
+        return generation > base or bool(self._log(generation).labels())
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Reduce rows to one per key by this table's rule."""
@@ -55,25 +72,25 @@ class KeyedTable:
     def seed(self, rows: DataFrame) -> None:
         """Start from a copy of rows whose keys are unique; columns that they lack are null. Later calls do nothing."""
         if not self._bases.labels():
-            self._bases.append(rows, _FIRST_GENERATION)
+            self._file(self._bases, rows, 0)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Merge a batch into the table, matching columns by name. Repeating the last batch does nothing."""
-        generation = self._generation()
-        log = self._log(generation)
-        if label in log or label in self._log(generation - 1):
+        base, generation = self._generations()
+        labels = self._log(generation).labels()
+        if label in labels or label in self._log(generation - 1):
             return
-        if len(log.labels()) >= self._fold_every:
-            folded = self.merge(log.read())
-            log = self._log(generation + 1)
-            log.append(folded, _FOLDED)
-        log.append(self.merge(rows), label)
+        if len(labels) >= self._fold_every:
+            absorbed = set(_live_folds(base, generation)) - set(_live_folds(base, generation + 1))
+            folded = _union(self._log(generation).read(), *map(self._folds.read, sorted(absorbed)))
+            generation += 1
+            self._file(self._folds, self.merge(folded), generation)
+        self._log(generation).append(self.merge(rows), label)
 
     def compact(self) -> None:
         """Write the current rows as the new base."""
-        generation = self._generation()
-        if self._log(generation).labels():
-            self._bases.append(self.read(), f"{generation + 1:06d}")
+        if self.has_changes():
+            self._file(self._bases, self.read(), self._generations()[1] + 1)
 
     def read(self) -> DataFrame:
         """The current rows. Where changes replace rows and are few, the base passes through without a shuffle."""
@@ -83,30 +100,53 @@ class KeyedTable:
         base, changed_keys = self._bases.read(bases[-1]), changed.select(self.keys)
         if self._accumulate:
             return self.merge(changed.unionByName(base))
-        if bases[-1] != _FIRST_GENERATION:
+        if bases[-1] != _SEED:
             # Unlike seeded rows, compacted ones may be newer than a change that arrived after them.
             changed = self.merge(changed.unionByName(base.join(changed_keys, self.keys, "left_semi")))
         return changed.unionByName(base.join(changed_keys, self.keys, "left_anti"))
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows with the given keys; only those are merged."""
-        base = self._bases.read(max(self._bases.labels(), default=_FIRST_GENERATION))
-        versions = base.unionByName(self._log(self._generation()).read())
-        return self.merge(versions.join(keys.select(self.keys), self.keys, "left_semi"))
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows with the given values of the index columns, or else of the keys; only those are merged."""
+        base, generation = self._generations()
+        columns, recent = self._index or self.keys, self._log(generation).read()
+        wanted = wanted.select(*(F.col(name).cast(recent.schema[name].dataType) for name in columns))
+        folds = (self._folds.read_matching(label, wanted) for label in _live_folds(base, generation))
+        versions = _union(self._bases.read_matching(_label(base), wanted), *folds, recent)
+        return self.merge(versions.join(wanted.distinct(), columns, "left_semi"))
 
     def seeded_rows(self) -> DataFrame:
         """The table as it started."""
-        return self._bases.read(_FIRST_GENERATION)
+        return self._bases.read(_SEED)
 
     def changed_rows(self) -> DataFrame:
         """What the upserts since the base come to."""
-        log = self._log(self._generation())
-        batches = log.read()
-        return self.merge(batches) if len(log.labels()) > 1 else batches
+        base, generation = self._generations()
+        log, folds = self._log(generation), _live_folds(base, generation)
+        versions = _union(log.read(), *map(self._folds.read, folds))
+        return self.merge(versions) if len(log.labels()) + len(folds) > 1 else versions
 
-    def _generation(self) -> int:
-        folds = (mark.split("/")[0] for mark in self._changes.find(f"*/{_FOLDED}/*/_SUCCESS"))
-        return int(max([_FIRST_GENERATION, *folds, *self._bases.labels()]))
+    def _generations(self) -> tuple[int, int]:
+        """The number of the base, and that of the folder for new batches. Each fold or compaction takes the next."""
+        base = int(max(self._bases.labels(), default=_SEED))
+        return base, max([base, *map(int, self._folds.labels())])
 
     def _log(self, generation: int) -> BatchLog:
-        return BatchLog(self._spark, f"{self._changes.path}/{generation:06d}", self._schema)
+        return BatchLog(self._spark, f"{self._path}/changes/{_label(generation)}", self._schema)
+
+    def _file(self, target: BatchLog, rows: DataFrame, generation: int) -> None:
+        buckets = min(max(rows.count() // _ROWS_PER_BUCKET, _LEAST_BUCKETS), _MOST_BUCKETS) if self._index else 1
+        target.append(rows, _label(generation), self._index, buckets)
+
+
+def _label(generation: int) -> str:
+    return f"{generation:06d}"
+
+
+def _live_folds(base: int, generation: int) -> list[str]:
+    """The folds that hold all changes up to a generation: one for each set bit of their number."""
+    count = generation - base
+    return [_label(base + (count >> bit << bit)) for bit in range(count.bit_length()) if count >> bit & 1]
+
+
+def _union(*parts: DataFrame) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)

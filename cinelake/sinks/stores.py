@@ -24,10 +24,12 @@ def replicated_table(spark: SparkSession, path: str, spec: TableSpec) -> KeyedTa
 class ReviewStore:
     """Review bodies by ``row_key``, with the number of ``deliveries`` and the ``origin`` of the latest.
 
-    A store is meant to be fed either from a topic or from files. If both feed it, files take precedence.
+    A store is meant to have one feed. If it has several, followed files take precedence over files read once, and
+    those over a topic. An ``indexed`` store can look up a few keys without reading the rest.
     """
 
     _ORIGIN = {
+        "run": "int",
         "modified_time": "timestamp",
         "path": "string",
         "msg_partition": "int",
@@ -35,10 +37,10 @@ class ReviewStore:
         "pos": "int",
     }
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, indexed: bool = False):
         origin = ", ".join(f"{name} {kind}" for name, kind in self._ORIGIN.items())
         schema = f"{REVIEW_STORE}, deliveries bigint, origin struct<{origin}>"
-        self.table = KeyedTable(spark, path, schema, ["row_key"], self._merge)
+        self.table = KeyedTable(spark, path, schema, ["row_key"], self._merge, index=["row_key"] if indexed else ())
 
     def seed(self, stored: DataFrame) -> "ReviewStore":
         """Start from a copy of existing ``row_key, content`` rows."""
@@ -98,6 +100,10 @@ class OffsetLedger:
         """The ledger as it was seeded."""
         return self._table.seeded_rows().drop("advanced")
 
+    def has_advanced(self) -> bool:
+        """Whether any group has read a batch since the ledger was seeded."""
+        return self._table.has_changes()
+
     def advance(self, messages: DataFrame, label: str, group: str) -> None:
         """Record that a group has read a batch of messages."""
         self._table.upsert(next_offsets(messages, group).withColumn("advanced", F.lit(True)), label)

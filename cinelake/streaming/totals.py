@@ -1,7 +1,7 @@
 """Per-movie totals over rows that are themselves being replaced.
 
 A batch adds what its winning rows contribute and takes back what the rows that they replace had contributed. Only
-the changed rows are counted again, never the whole store.
+the changed rows are counted again, and only their buckets of the store are read.
 """
 
 from collections.abc import Callable, Sequence
@@ -32,7 +32,8 @@ def maintain_movie_ratings(
     """Keep each movie's comment count and mean stars current, starting from the stored ``comments``."""
     spark, tracked = messages.sparkSession, ["id", "movieid", "comment_rate"]
     schema = "id bigint, movieid string, comment_rate string, topic string, msg_partition int, msg_offset bigint"
-    current = KeyedTable(spark, f"{path}/comments", schema, ["id"], partial(latest_per_key, version=MESSAGE_POSITION))
+    latest = partial(latest_per_key, version=MESSAGE_POSITION)
+    current = KeyedTable(spark, f"{path}/comments", schema, ["id"], latest, index=["id"])
     schema = "movieid string, comments bigint, rated bigint, stars bigint"
     totals = KeyedTable(spark, f"{path}/ratings", schema, ["movieid"], _add_up_changes, accumulate=True)
 
@@ -57,7 +58,7 @@ def maintain_term_counts(
 ) -> DataFrame:
     """Keep each movie's term counts current as reviews arrive or are replaced, starting from the ``stored`` ones."""
     spark = reviews.sparkSession
-    store = ReviewStore(spark, f"{path}/reviews")
+    store = ReviewStore(spark, f"{path}/reviews", indexed=True)
     schema = "movieid string, term string, tf bigint"
     totals = KeyedTable(spark, f"{path}/terms", schema, ["movieid", "term"], _add_up_changes, accumulate=True)
 

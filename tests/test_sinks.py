@@ -13,7 +13,7 @@ from cinelake.sinks.jdbc import append_to_sql_table
 from cinelake.sinks.keyed_table import KeyedTable
 from cinelake.sinks.stores import OffsetLedger
 from cinelake.sources import kafka
-from cinelake.sources.jdbc import private_database, read_sql_table
+from cinelake.sources.jdbc import database_at, private_database, read_sql_table
 from tests.builders import START, table
 from tests.support import rows
 
@@ -59,6 +59,23 @@ def test_sums_survive_replays_folding_and_compaction(spark, tmp_path):
     assert rows(reopened().read()) == [(0, 7), (1, 7)]
 
 
+def test_a_lookup_reads_few_files_and_a_fold_only_new_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cinelake.sinks.keyed_table._ROWS_PER_BUCKET", 25)
+    target = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], add_up, fold_every=1, index=["id"])
+    target.seed(spark.range(1000).withColumn("n", F.col("id")))
+    for key in range(4):
+        target.upsert(spark.range(key, key + 1).withColumn("n", F.lit(10).cast("bigint")), str(key))
+    found = target.rows_for(spark.createDataFrame([(1,)], "id int"))
+    assert rows(found) == [(1, 11)] and len(found.inputFiles()) <= len(target.seeded_rows().inputFiles()) / 8
+    assert rows(spark.read.parquet(str(tmp_path / "folds" / "000003"), recursiveFileLookup=True)) == [(2, 10)]
+    assert rows(target.changed_rows()) == [(key, 10) for key in range(4)]
+
+
+def test_the_number_of_connections_is_a_setting(spark, configure):
+    configure({"spark.cinelake.jdbc.connections": "3"})
+    assert database_at(spark, "jdbc:any").connections == 3
+
+
 def test_offsets_never_move_back(spark, tmp_path):
     entries = [("g", "t-0", "0100"), ("g", "t-1", "oops"), ("g", "t-2", "006"), ("g", "owner", "x"), ("h", "t-1", "1")]
     ledger = OffsetLedger(spark, str(tmp_path)).seed(spark.createDataFrame(entries, SAVED_OFFSETS))
