@@ -42,19 +42,26 @@ def count_open_windows(
 ) -> DataFrame:
     """Reviews per movie and window, counted in Spark's state until a window is ``late_seconds`` old.
 
-    This is the one job here with a watermark: a count is final after that time, and later reviews may be left out.
+    This is the one job here with a watermark: a count is final after that time. Reviews that come too late for their
+    window are counted in one more row for their movie, whose times are null. So every review is counted once.
     """
     schema = "movieid string, start_time timestamp, end_time timestamp, reviews bigint"
-    greatest = partial(latest_per_key, version=["reviews"])
-    table = KeyedTable(reviews.sparkSession, f"{path}/table", schema, ["movieid", "start_time"], greatest)
+    spark, greatest = reviews.sparkSession, partial(latest_per_key, version=["reviews"])
+    table = KeyedTable(spark, f"{path}/table", schema, ["movieid", "start_time"], greatest)
+    received = KeyedTable(spark, f"{path}/received", "movieid string, reviews bigint", ["movieid"], add_up)
 
     def handle(batch: DataFrame, label: str) -> None:
         # Spark saves its state while the batch is computed, so that has to happen even if the table holds it already.
-        table.upsert(materialize(batch, "counts"), label)
+        rows = materialize(batch, "counts")
+        table.upsert(not_null(rows, "start_time"), label)
+        received.upsert(rows.where("start_time IS NULL").select("movieid", "reviews"), label)
 
     counts = window_counts(reviews.withWatermark("msg_time", f"{late_seconds} seconds"))
-    for_each_batch(counts, handle, f"{path}/progress", every_seconds)
-    return table.read()
+    arrivals = reviews.select("movieid", F.lit(1).alias("reviews"))
+    for_each_batch(counts.unionByName(arrivals, allowMissingColumns=True), handle, f"{path}/progress", every_seconds)
+    windows = table.read()
+    too_late = add_up(received.read().union(windows.select("movieid", -F.col("reviews"))), ["movieid"])
+    return windows.unionByName(too_late.where("reviews > 0"), allowMissingColumns=True)
 
 
 def record_windows(reviews: DataFrame, path: str, every_seconds: float | None = None) -> DataFrame:

@@ -1,14 +1,56 @@
 """Joining the two feeds: review bodies come on one, their titles and ratings on the other."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.times import interval_start, seconds_later
 from cinelake.operators.reviews import CRAWLER_FORMAT, TOPIC_ORDER, ReviewFormat
 from cinelake.schemas import MESSAGE_POSITION
+from cinelake.sinks.keyed_table import KeyedTable, once_per_key
+from cinelake.streaming.batches import for_each_batch
+from cinelake.workspace import materialize, run_together
 
 METADATA_COLUMNS = ("movieid", "film_critics_url", "title", "comment_rate")
 
+_PAIR_KEYS = ("review_partition", "review_offset", "pos", "change_topic", "change_partition", "change_offset")
+
+
+def keep_pairs(
+    reviews: DataFrame, changes: DataFrame, path: str, within_seconds: int = 600, every_seconds: float | None = None
+) -> DataFrame:
+    """Keep a table of :func:`pair_with_metadata` for two streams, however late their messages come, and return it.
+
+    Spark holds no state. Each side is stored once, without review bodies and filed by time slot, and a batch is joined
+    with only the slots of the other side that it can reach.
+    """
+    spark, slot = reviews.sparkSession, interval_start("msg_time", within_seconds).alias("time_slot")
+    sides = {
+        "review": reviews.select(*TOPIC_ORDER, "msg_time", "movieid", "reviewid", _content_chars(reviews), slot),
+        "change": changes.select(*MESSAGE_POSITION, "msg_time", *METADATA_COLUMNS, slot),
+    }
+    stores = {
+        name: KeyedTable(spark, f"{path}/{name}s", sides[name].schema.toDDL(), keys, once_per_key, index=["time_slot"])
+        for name, keys in (("review", TOPIC_ORDER), ("change", MESSAGE_POSITION))
+    }
+    schema = pair_with_metadata(stores["review"].read(), stores["change"].read()).schema.toDDL()
+    pairs = KeyedTable(spark, f"{path}/pairs", schema, _PAIR_KEYS, once_per_key)
+    within_reach = F.explode(F.array(*(seconds_later("time_slot", step * within_seconds) for step in (-1, 0, 1))))
+
+    def handle(batch: DataFrame, label: str) -> None:
+        batch = materialize(batch, "messages")
+        new = {name: batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in sides}
+        earlier_reviews = stores["review"].rows_for(new["change"].select(within_reach.alias("time_slot")))
+        run_together(spark, *(partial(stores[name].upsert, new[name], label) for name in sides))
+        all_changes = stores["change"].rows_for(new["review"].select(within_reach.alias("time_slot")))
+        found = pair_with_metadata(new["review"], all_changes, within_seconds)
+        pairs.upsert(found.union(pair_with_metadata(earlier_reviews, new["change"], within_seconds)), label)
+
+    bodies, described = (side.select(F.struct("*").alias(name)) for name, side in sides.items())
+    for_each_batch(bodies.unionByName(described, allowMissingColumns=True), handle, f"{path}/progress", every_seconds)
+    return pairs.read()
+
 
 def pair_with_metadata(
     reviews: DataFrame,
@@ -20,9 +62,9 @@ def pair_with_metadata(
 ) -> DataFrame:
     """Pair each review with every metadata change for it that was sent at most ``within_seconds`` before or after.
 
-    Both sides may be streams. By default no message is too late, and Spark keeps a few narrow columns of each for
-    good; ``late_seconds`` lets it forget older ones. The join key is the review, a time slot and a salt, so neither
-    a busy movie nor a review that is sent over and over lands in one task.
+    Two streams should come with ``late_seconds``, after which Spark forgets a message; :func:`keep_pairs` needs no
+    such limit. The join key is the review, a time slot and a salt, so neither a busy movie nor a review that is sent
+    over and over lands in one task.
     """
     url = F.col("film_critics_url")
     # A slot is twice the reach, so the reviews that suit a change lie in exactly two slots.
@@ -33,7 +75,7 @@ def pair_with_metadata(
         "msg_time",
         "movieid",
         "reviewid",
-        F.length("content").alias("content_chars"),
+        _content_chars(reviews),
         F.substring_index("reviewid", "/", 1).alias("id_start"),
         interval_start("msg_time", slot_seconds).alias("slot"),
         F.pmod(F.hash(*TOPIC_ORDER), salts).alias("salt"),
@@ -68,3 +110,7 @@ def pair_with_metadata(
         "comment_rate",
         "content_chars",
     )
+
+
+def _content_chars(reviews: DataFrame) -> Column:
+    return F.length("content").alias("content_chars") if "content" in reviews.columns else F.col("content_chars")

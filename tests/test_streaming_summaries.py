@@ -18,7 +18,7 @@ from cinelake.sources.tables import read_table, stream_parquet
 from cinelake.streaming import monitors, totals
 from cinelake.streaming.batches import copy_stream
 from cinelake.streaming.frequent_terms import track_frequent_terms
-from cinelake.streaming.pairing import METADATA_COLUMNS, pair_with_metadata
+from cinelake.streaming.pairing import METADATA_COLUMNS, keep_pairs, pair_with_metadata
 from tests.builders import START, URL, Feed, at, change, change_messages, review_frame, review_messages, words
 from tests.support import assert_matches_sql, crash_after, rows
 
@@ -97,7 +97,15 @@ def since_start(column):
 def test_a_window_continues_after_a_restart_and_closes_with_the_watermark(spark, tmp_path):
     for seconds in ([0, 17.999], [5, 18, 100], [1, 101]):
         counts = monitors.count_open_windows(deliver(spark, tmp_path, seconds), str(tmp_path / "job"))
-    assert rows(counts, since_start("start_time"), "reviews") == [(0, 3), (18, 1), (90, 2)]
+    assert rows(counts, since_start("start_time"), "reviews") == [(None, 1), (0, 3), (18, 1), (90, 2)]
+
+
+def test_reviews_that_miss_their_window_by_over_an_hour_are_still_counted(spark, data_dir, tmp_path):
+    reviews = message_reviews(Feed(spark, data_dir, "review_messages", tmp_path).deliver())
+    counts = monitors.count_open_windows(reviews, str(tmp_path / "job"), late_seconds=3600)
+    assert not counts.where("start_time IS NULL").isEmpty()
+    totals = f"SELECT movieid, sum(reviews)::BIGINT AS reviews FROM ({review_feed_sql.WINDOW_COUNTS}) GROUP BY ALL"
+    assert_matches_sql(counts.groupBy("movieid").agg(F.sum("reviews").alias("reviews")), data_dir, totals)
 
 
 def test_a_late_review_unites_two_sessions(spark, tmp_path):
@@ -108,12 +116,17 @@ def test_a_late_review_unites_two_sessions(spark, tmp_path):
     assert rows(united, *shown) == [pytest.approx((10, 250.001, 4))]
 
 
-def test_the_feeds_pair_up_across_batches(spark, data_dir, tmp_path):
+def test_the_feeds_pair_up_across_batches_and_a_crash_without_state(spark, data_dir, tmp_path, monkeypatch):
     bodies, changes = (Feed(spark, data_dir, name, tmp_path) for name in ("review_messages", "cdc_messages"))
-    for files in (1, None):
+
+    def run(files):
         metadata = table_changes(changes.deliver(files), REVIEW_METADATA, METADATA_COLUMNS)
-        pairs = copy_stream(pair_with_metadata(message_reviews(bodies.deliver(files)), metadata), str(tmp_path / "job"))
-    assert_matches_sql(pairs, data_dir, review_feed_sql.METADATA_PAIRS)
+        return keep_pairs(message_reviews(bodies.deliver(files)), metadata, str(tmp_path / "job"))
+
+    with crash_after(monkeypatch, KeyedTable, "upsert", calls=2):
+        run(1)
+    assert_matches_sql(run(None), data_dir, review_feed_sql.METADATA_PAIRS)
+    assert not (tmp_path / "job" / "progress" / "state").exists()
 
 
 def test_pairs_reach_exactly_ten_minutes_either_way_with_bounded_state(spark, tmp_path):
