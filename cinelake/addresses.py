@@ -6,8 +6,8 @@ from cinelake.operators.terms import word_list
 from cinelake.schemas import CHANGE_MESSAGES, COMMENTS, REVIEW_MESSAGES, REVIEW_STORE, TEXT_FILES, WORD_LISTS
 from cinelake.sinks.keyed_table import KeyedTable
 from cinelake.sinks.stores import ReviewStore, replicated_table
-from cinelake.sources.jdbc import Database, read_sql_table
-from cinelake.sources.kafka import stream_change_topics, stream_review_topic
+from cinelake.sources.jdbc import database_at, read_sql_table
+from cinelake.sources.kafka import read_change_topics, stream_review_topic
 from cinelake.sources.tables import stream_parquet
 from cinelake.sources.text_files import read_text_folder
 
@@ -22,27 +22,51 @@ def kafka_address(address: str) -> tuple[str, str] | None:
     return brokers, topics
 
 
-def change_stream(spark: SparkSession, address: str, per_batch: int | None = None) -> DataFrame:
-    """Change messages from Kafka or from Parquet; ``per_batch`` limits the messages or the files in one batch."""
+def change_stream(
+    spark: SparkSession, address: str, ledger: DataFrame, group: str, per_batch: int | None = None
+) -> DataFrame:
+    """Change messages from Parquet, or from Kafka beginning at a group's saved offsets.
+
+    ``per_batch`` replaces the default limit on the files or the messages in one batch.
+    """
     if kafka := kafka_address(address):
-        return stream_change_topics(spark, kafka[0], kafka[1].split(","), messages_per_batch=per_batch)
+        return read_change_topics(spark, kafka[0], kafka[1].split(","), ledger, group, per_batch)
     return stream_parquet(spark, address, CHANGE_MESSAGES, per_batch)
 
 
-def review_stream(spark: SparkSession, address: str, per_batch: int | None = None) -> DataFrame:
-    """Review messages from Kafka or from Parquet; ``per_batch`` limits the messages or the files in one batch."""
+def change_log(spark: SparkSession, address: str, ledger: DataFrame, group: str) -> DataFrame:
+    """What :func:`change_stream` would give up to now, as a table."""
     if kafka := kafka_address(address):
-        return stream_review_topic(spark, *kafka, messages_per_batch=per_batch)
-    return stream_parquet(spark, address, REVIEW_MESSAGES, per_batch)
+        return read_change_topics(spark, kafka[0], kafka[1].split(","), ledger, group, stream=False)
+    return spark.read.schema(CHANGE_MESSAGES).parquet(address, recursiveFileLookup=True)
 
 
-def text_files(
-    spark: SparkSession, address: str, delimiter: str | None = None, names: str = "*", stream: bool = False
+def review_stream(
+    spark: SparkSession, address: str, per_batch: int | None = None, start: str = "earliest"
 ) -> DataFrame:
-    """Files from a Parquet table with one row per file, or from a folder."""
-    if not _is_parquet(address):
-        return read_text_folder(spark, address, delimiter, names, stream)
-    return stream_parquet(spark, address, TEXT_FILES) if stream else spark.read.schema(TEXT_FILES).parquet(address)
+    """Review messages from Parquet, or from Kafka, where a job without saved progress begins at ``start``."""
+    if kafka := kafka_address(address):
+        return stream_review_topic(spark, *kafka, start, per_batch)
+    return stream_parquet(spark, address, REVIEW_MESSAGES, per_batch)
+
+
+def text_files(spark: SparkSession, address: str, names: str = "*") -> DataFrame:
+    """Files from a Parquet table with one row per file, or the lines of those in a folder."""
+    if _is_parquet(address):
+        return spark.read.schema(TEXT_FILES).parquet(address)
+    return read_text_folder(spark, address, names=names)
+
+
+def text_file_stream(spark: SparkSession, address: str, delimiter: str, per_batch: int | None = None) -> DataFrame:
+    """The files that are added to a Parquet table or to a folder."""
+    if _is_parquet(address):
+        return stream_parquet(spark, address, TEXT_FILES, per_batch)
+    return read_text_folder(spark, address, delimiter, stream=True, files_per_batch=per_batch)
+
+
+def text_folder(address: str) -> str | None:
+    """The address if it is that of a folder of text files rather than of a table."""
+    return None if _is_parquet(address) else address
 
 
 def stored_reviews(spark: SparkSession, address: str) -> DataFrame:
@@ -55,7 +79,7 @@ def stored_reviews(spark: SparkSession, address: str) -> DataFrame:
 def stored_comments(spark: SparkSession, address: str) -> DataFrame:
     """Comments from a SQL database, a Parquet table, or a table folder of a replica."""
     if address.startswith("jdbc:"):
-        return read_sql_table(spark, Database(address), COMMENTS.name, split_by="id")
+        return read_sql_table(spark, database_at(spark, address), COMMENTS.name, split_by="id")
     if _is_parquet(address):
         return spark.read.schema(COMMENTS.ddl).parquet(address)
     return _existing(replicated_table(spark, address, COMMENTS), address)

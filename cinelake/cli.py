@@ -4,8 +4,10 @@ import argparse
 import inspect
 import logging
 import signal
+import time
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
 
@@ -35,16 +37,30 @@ from cinelake.plans import (
 from cinelake.schemas import CHANGE_MESSAGES
 from cinelake.session import build_session
 from cinelake.sinks.stores import ReviewStore
-from cinelake.sources.jdbc import Database
-from cinelake.sources.tables import read_replicated_tables, read_table
+from cinelake.sources.jdbc import database_at
+from cinelake.sources.kafka import MESSAGES_PER_BATCH
+from cinelake.sources.tables import FILES_PER_BATCH, read_replicated_tables, read_table
+from cinelake.sources.text_files import list_files
 from cinelake.streaming.publishing import preview, publish_to_folder, publish_to_kafka
-from cinelake.streaming.replication import CONSUMER_GROUP, Replica, backfill, replicate
-from cinelake.streaming.review_ingest import ingest_review_files, ingest_reviews
+from cinelake.streaming.replication import (
+    CONSUMER_GROUP,
+    MESSAGES_PER_PARTITION,
+    Replica,
+    backfill,
+    catch_up,
+    replicate,
+)
+from cinelake.streaming.review_ingest import changed_files, ingest_review_files, ingest_reviews
+from cinelake.streaming.snapshots import DATABASE, SERVER, publish_snapshot, publish_snapshot_to_kafka
+from cinelake.streaming.tailing import ReviewFileTail
 from cinelake.workspace import discarding_intermediates
 
+log = logging.getLogger(__name__)
+
 _PLANS = (audience, catalogue, changes, gc_logs, keywords, learning, replication, review_feed, reviews, stores)
 _FEED = "a Parquet file or folder of messages, or kafka://<brokers>/<topics>"
 _FILES = "a folder of text files, or a *.parquet table with one row per file"
+_PER_BATCH = f"the most files ({FILES_PER_BATCH} by default) or Kafka messages ({MESSAGES_PER_BATCH}) in one batch"
 _WORDS = "a text file with one word per line, or a *.parquet table of word lists"
 
 
@@ -82,11 +98,12 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub.add_argument
 
-    following, pacing, seeding, capturing, parsing, ranking, showing = (
-        argparse.ArgumentParser(add_help=False) for _ in range(7)
+    following, pacing, starting, seeding, capturing, parsing, ranking, showing = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
     )
     following.add_argument("--every", type=float, metavar="SECONDS", help="keep following the source at this interval")
-    pacing.add_argument("--per-batch", type=int, help="the most Kafka messages, or Parquet files, in one batch")
+    pacing.add_argument("--per-batch", type=int, help=_PER_BATCH)
+    starting.add_argument("--start", default="earliest", help="where a new job starts on Kafka: earliest or latest")
     seeding.add_argument("--seed", metavar="DATA_DIR", help="start a new target from the tables in this folder")
     capturing.add_argument("--load-time", type=datetime.fromisoformat, help="with a zone; by default the clock")
     capturing.add_argument("--test-database", action="store_true", help="load the test database's eight tables")
@@ -105,28 +122,45 @@ def build_parser() -> argparse.ArgumentParser:
     option("--target", required=True, help="the replica's folder")
     option("--group", default=CONSUMER_GROUP, help="the consumer group")
 
+    option = command("catch-up", _catch_up, seeding, capturing, showing)
+    option("--source", required=True, help=_FEED)
+    option("--target", required=True, help="the replica's folder")
+    option("--group", default=CONSUMER_GROUP, help="the consumer group")
+    option("--limit", type=int, default=MESSAGES_PER_PARTITION, help="the most messages per partition and batch")
+    option("--batches", type=int, help="stop after so many batches")
+
+    option = command("snapshot", _snapshot)
+    option("--tables", required=True, metavar="DATA_DIR")
+    option("--topics", required=True, help="a new folder, or kafka://<brokers>")
+    option("--server", default=SERVER)
+    option("--database", default=DATABASE)
+
     option = command("backfill", _backfill, capturing)
     option("--source", required=True, help="a Parquet file or folder of messages")
     option("--target", required=True, help="the replica's folder")
     option("--table", required=True, choices=[spec.name for spec in TEST_DATABASE_CAPTURE.tables])
 
-    option = command("ingest-reviews", _ingest_reviews, following, pacing, seeding, parsing)
+    option = command("ingest-reviews", _ingest_reviews, following, pacing, starting, seeding, parsing)
     option("--source", required=True, help=_FEED)
     for folder in ("store", "metrics", "progress"):
         option(f"--{folder}", required=True, metavar="FOLDER")
     option("--jdbc-url", help="also append the run's summary to this database")
 
-    option = command("ingest-files", _ingest_files, following, seeding, parsing)
+    option = command("ingest-files", _ingest_files, following, pacing, seeding, parsing)
     option("--source", required=True, help=_FILES)
     for folder in ("store", "progress"):
         option(f"--{folder}", required=True, metavar="FOLDER")
 
-    option = command("publish-files", _publish_files, following, parsing)
+    option = command("tail-files", _tail_files, following, seeding, parsing)
+    for folder in ("source", "store", "positions"):
+        option(f"--{folder}", required=True, metavar="FOLDER")
+
+    option = command("publish-files", _publish_files, following, pacing, parsing)
     option("--source", required=True, help=_FILES)
     option("--topic", required=True, help="a folder, or kafka://<brokers>/<topic>")
     option("--progress", required=True, metavar="FOLDER")
 
-    option = command("preview", _preview, following, pacing)
+    option = command("preview", _preview, following, pacing, starting)
     option("--source", required=True, help=_FEED)
     option("--output", required=True, metavar="FOLDER")
 
@@ -137,7 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--overwrite", action="store_true", help="replace the dataset instead")
     option("--learn-words", action="store_true", help="extend the dictionary by the words found in the texts")
 
-    option = command("refresh", _refresh, seeding, ranking)
+    option = command("refresh", _refresh, pacing, starting, seeding, ranking)
     option("--changes", required=True, help=_FEED)
     option("--reviews", required=True, help=_FEED)
     option("--lake", required=True, help="the folder for the replica, reviews, metrics and keywords")
@@ -160,12 +194,25 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _replicate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep keyed tables current from a stream of row changes."""
-    capture = _capture(args)
-    if args.seed:
-        saved_offsets = read_table(spark, args.seed, "saved_offsets")
-        Replica(spark, args.target, capture).seed(read_replicated_tables(spark, args.seed), saved_offsets)
-    messages = addresses.change_stream(spark, args.source, args.per_batch)
-    replicate(messages, args.target, args.group, args.load_time, capture, args.every)
+    ledger = _seeded_replica(spark, args).ledger.read()
+    messages = addresses.change_stream(spark, args.source, ledger, args.group, args.per_batch)
+    replicate(messages, args.target, args.group, args.load_time, _capture(args), args.every)
+
+
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Work off the backlog of row changes at an even pace in every partition."""
+    messages = addresses.change_log(spark, args.source, _seeded_replica(spark, args).ledger.read(), args.group)
+    pace = {"group": args.group, "limit": args.limit, "batches": args.batches}
+    _deliver(catch_up(messages, args.target, **pace, load_time=args.load_time, capture=_capture(args)), args)
+
+
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the stored tables as change messages."""
+    tables = read_replicated_tables(spark, args.tables)
+    if args.topics.startswith("kafka://"):
+        publish_snapshot_to_kafka(tables, args.topics.removeprefix("kafka://"), args.server, args.database)
+    else:
+        publish_snapshot(tables, args.topics, args.server, args.database)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -178,21 +225,37 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest_reviews(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a topic of raw reviews into the store and keep ingestion metrics."""
     _seed_store(spark, args)
-    messages = addresses.review_stream(spark, args.source, args.per_batch)
-    database = Database(args.jdbc_url) if args.jdbc_url else None
+    messages = addresses.review_stream(spark, args.source, args.per_batch, args.start)
+    database = database_at(spark, args.jdbc_url) if args.jdbc_url else None
     ingest_reviews(messages, args.store, args.metrics, args.progress, _layout(args), args.every, database)
 
 
 def _ingest_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the crawler's review files into the store."""
     _seed_store(spark, args)
-    files = addresses.text_files(spark, args.source, args.delimiter, stream=True)
+    files = addresses.text_file_stream(spark, args.source, args.delimiter, args.per_batch)
     ingest_review_files(files, args.store, args.progress, _layout(args), args.every)
+    if folder := addresses.text_folder(args.source):
+        changed = changed_files(list_files(spark, folder), args.progress)
+        count, example = changed.selectExpr("count(*)", "min(path)").first()
+        if count:
+            log.warning("%d files changed after they were loaded, such as %s; tail-files follows those", count, example)
+
+
+def _tail_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the reviews that the crawler has added to new or existing files."""
+    _seed_store(spark, args)
+    tail = ReviewFileTail(spark, args.store, args.positions, _layout(args))
+    tail.follow_folder(args.source)
+    with suppress(KeyboardInterrupt):
+        while args.every is not None:
+            time.sleep(args.every)
+            tail.follow_folder(args.source)
 
 
 def _publish_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Put the frames of the crawler's review files on a topic."""
-    files = addresses.text_files(spark, args.source, args.delimiter, stream=True)
+    files = addresses.text_file_stream(spark, args.source, args.delimiter, args.per_batch)
     if kafka := addresses.kafka_address(args.topic):
         publish_to_kafka(files, *kafka, args.progress, _layout(args), args.every)
     else:
@@ -201,7 +264,8 @@ def _publish_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the keys and values of a topic, batch by batch."""
-    preview(addresses.review_stream(spark, args.source, args.per_batch), args.output, every_seconds=args.every)
+    messages = addresses.review_stream(spark, args.source, args.per_batch, args.start)
+    preview(messages, args.output, every_seconds=args.every)
 
 
 def _keywords(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -223,7 +287,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.seed:
         lake.replica.seed(read_replicated_tables(spark, args.seed), read_table(spark, args.seed, "saved_offsets"))
         lake.reviews.seed(read_table(spark, args.seed, "review_store"))
-    feeds = addresses.change_stream(spark, args.changes), addresses.review_stream(spark, args.reviews)
+    feeds = (
+        addresses.change_stream(spark, args.changes, lake.replica.ledger.read(), CONSUMER_GROUP, args.per_batch),
+        addresses.review_stream(spark, args.reviews, args.per_batch, args.start),
+    )
     stop_words = addresses.words(spark, args.stop_words, "stop")
     lake.refresh(*feeds, stop_words, count=args.count, tokenizer=_tokenizer(spark, args)).show()
 
@@ -269,6 +336,13 @@ def _tokenizer(spark: SparkSession, args: argparse.Namespace) -> Tokenizer:
     return dictionary_tokenizer(addresses.words(spark, args.dictionary, "dictionary"))
 
 
+def _seeded_replica(spark: SparkSession, args: argparse.Namespace) -> Replica:
+    replica = Replica(spark, args.target, _capture(args))
+    if args.seed:
+        replica.seed(read_replicated_tables(spark, args.seed), read_table(spark, args.seed, "saved_offsets"))
+    return replica
+
+
 def _seed_store(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.seed:
         ReviewStore(spark, args.store).seed(read_table(spark, args.seed, "review_store"))

@@ -1,5 +1,6 @@
 """Loading the change feed into copies of the stored tables."""
 
+import math
 from datetime import UTC, datetime
 from functools import partial
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinelake.operators.changes import PRODUCTION_CAPTURE, TEST_DATABASE_CAPTURE, route_changes, table_rows
 from cinelake.operators.grouping import stack
+from cinelake.operators.offsets import pending_messages
 from cinelake.schemas import (
     CATALOGUE,
     COMMENTS,
@@ -23,7 +25,15 @@ from cinelake.schemas import (
 from cinelake.sinks.stores import OffsetLedger, replicated_table
 from cinelake.sources.tables import read_replicated_tables, read_table, stream_table
 from cinelake.streaming.batches import for_each_batch
-from cinelake.streaming.replication import CONSUMER_GROUP, Replica, backfill, replicate
+from cinelake.streaming.replication import (
+    CONSUMER_GROUP,
+    MESSAGES_PER_PARTITION,
+    Replica,
+    backfill,
+    catch_up,
+    replicate,
+)
+from cinelake.streaming.snapshots import publish_snapshot
 from cinelake.streaming.totals import maintain_movie_ratings
 from cinelake.workspace import new_folder, run_together
 
@@ -46,6 +56,24 @@ def job_cdc_replication(spark: SparkSession, data_dir: str, load_time: datetime
     return kept.unionByName(changed).select("table_name", "id", "movieid", "created_time", "action", "msg_offset")
 
 
+def job_cdc_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of up to eight batches takes from each partition of the backlog, with a restart after the first."""
+    messages, saved = read_table(spark, data_dir, "cdc_messages"), read_table(spark, data_dir, "saved_offsets")
+    backlog = pending_messages(messages, saved, CONSUMER_GROUP).select(*MESSAGE_POSITION).distinct()
+    longest = backlog.groupBy("topic", "msg_partition").count().agg(F.max("count")).first()[0] or 0
+    target, limit = new_folder(spark, "replica"), max(MESSAGES_PER_PARTITION, math.ceil(longest / 8))
+    Replica(spark, target).seed(read_replicated_tables(spark, data_dir), saved)
+    catch_up(messages, target, limit=limit, batches=1, load_time=LOAD_TIME)
+    return catch_up(messages, target, limit=limit, load_time=LOAD_TIME)
+
+
+def job_snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored row as a change message, as published to a folder from which a new replica can be filled."""
+    messages = publish_snapshot(read_replicated_tables(spark, data_dir), new_folder(spark, "snapshot"))
+    row_id = F.from_json("msg_key", "payload struct<id bigint>")["payload"]["id"].alias("id")
+    return messages.select(F.substring_index("topic", ".", -1).alias("table_name"), row_id, "*").drop("msg_time")
+
+
 def load_doulist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user-made movie lists, with their whole change log merged in."""
     return _backfilled(spark, data_dir, MOVIE_LISTS)

@@ -67,3 +67,13 @@ SELECT movieid, count(*) AS comments, count(stars) AS rated, avg(stars) AS mean_
 FROM (SELECT movieid, list_position(['1', '2', '3', '4', '5'], comment_rate) AS stars FROM ({MERGED_COMMENTS}))
 WHERE movieid IS NOT NULL GROUP BY ALL
 """
+
+BACKLOG_BATCHES = f"""
+WITH queued AS (
+    SELECT {POSITION}, row_number() OVER (PARTITION BY topic, msg_partition ORDER BY msg_offset) AS place
+    FROM ({PENDING_MESSAGES}))
+SELECT (1 + (place - 1) // (SELECT greatest(480, (max(place) + 7) // 8) FROM queued))::INTEGER AS batch, topic,
+       msg_partition, count(*) AS messages, count(outcome) AS loaded, min(msg_offset) AS first_offset,
+       max(msg_offset) + 1 AS next_offset
+FROM queued LEFT JOIN ({LOADABLE}) USING ({POSITION}) GROUP BY ALL
+"""

@@ -10,21 +10,33 @@ from cinelake.functions.text import decode_utf8
 from cinelake.operators.offsets import group_offsets
 
 EARLIEST = -2
+MESSAGES_PER_BATCH = 1_000_000
 
 
 def reader_options(
     brokers: str, topics: Sequence[str], starting_offsets: str, tasks: int, messages_per_batch: int | None = None
 ) -> dict[str, str]:
     """Options for Spark's Kafka source. A busy partition is cut into offset ranges, to fill ``tasks`` tasks."""
-    options = {
+    return {
         "kafka.bootstrap.servers": brokers,
         "subscribe": ",".join(topics),
         "startingOffsets": starting_offsets,
         "minPartitions": str(tasks),
+        "maxOffsetsPerTrigger": str(messages_per_batch or MESSAGES_PER_BATCH),
     }
-    if messages_per_batch:
-        options["maxOffsetsPerTrigger"] = str(messages_per_batch)
-    return options
+
+
+def count_partitions(spark: SparkSession, brokers: str, topics: Sequence[str]) -> dict[str, int]:
+    """Ask the brokers how many partitions each topic has, through the client that comes with Spark's connector."""
+    settings = spark._jvm.java.util.Properties()
+    settings.setProperty("bootstrap.servers", brokers)
+    for part in ("key", "value"):
+        settings.setProperty(f"{part}.deserializer", "org.apache.kafka.common.serialization.ByteArrayDeserializer")
+    consumer = getattr(spark._jvm, "org.apache.kafka.clients.consumer.KafkaConsumer")(settings)
+    try:
+        return {topic: consumer.partitionsFor(topic).size() for topic in topics}
+    finally:
+        consumer.close()
 
 
 def saved_starting_offsets(ledger: DataFrame, group: str, partition_counts: Mapping[str, int]) -> str:
@@ -55,31 +67,35 @@ def as_messages(records: DataFrame, text_values: bool) -> DataFrame:
     )
 
 
-def stream_change_topics(
+def read_change_topics(
     spark: SparkSession,
     brokers: str,
     topics: Sequence[str],
-    starting_offsets: str = "earliest",
+    ledger: DataFrame,
+    group: str,
     messages_per_batch: int | None = None,
+    stream: bool = True,
 ) -> DataFrame:
-    """Read the topics of several tables as one stream of change messages."""
-    return as_messages(_subscribe(spark, brokers, topics, starting_offsets, messages_per_batch), text_values=True)
+    """The change messages of several topics from a group's saved offsets on: as a stream, or as far as they now go."""
+    starting_offsets = saved_starting_offsets(ledger, group, count_partitions(spark, brokers, topics))
+    tasks = spark.sparkContext.defaultParallelism
+    options = reader_options(brokers, topics, starting_offsets, tasks, messages_per_batch)
+    return as_messages(load_records(spark, options, stream), text_values=True)
 
 
 def stream_review_topic(
     spark: SparkSession,
     brokers: str,
     topic: str,
-    starting_offsets: str = "latest",
+    starting_offsets: str = "earliest",
     messages_per_batch: int | None = None,
 ) -> DataFrame:
     """Read the topic of raw reviews. Values stay bytes, since their headers are not valid text."""
-    return as_messages(_subscribe(spark, brokers, [topic], starting_offsets, messages_per_batch), text_values=False)
+    tasks = spark.sparkContext.defaultParallelism
+    options = reader_options(brokers, [topic], starting_offsets, tasks, messages_per_batch)
+    return as_messages(load_records(spark, options, stream=True), text_values=False)
 
 
-def _subscribe(
-    spark: SparkSession, brokers: str, topics: Sequence[str], starting_offsets: str, messages_per_batch: int | None
-) -> DataFrame:
-    tasks = spark.sparkContext.defaultParallelism
-    options = reader_options(brokers, topics, starting_offsets, tasks, messages_per_batch)
-    return spark.readStream.format("kafka").options(**options).load()
+def load_records(spark: SparkSession, options: Mapping[str, str], stream: bool) -> DataFrame:
+    """Kafka's records as Spark's connector gives them."""
+    return (spark.readStream if stream else spark.read).format("kafka").options(**options).load()

@@ -1,10 +1,15 @@
 """Parquet tables in a data folder. Each is a file or a folder called ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from cinelake.folders import escape_glob
 from cinelake.schemas import REPLICATED_TABLES, TABLE_SCHEMAS
 
+FILES_PER_BATCH = 1000
+
+_ANY_AGE = "365000d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table is kept."""
@@ -26,11 +31,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file, a limited number at a time."""
+    # By default Spark never reads a file that is a week older than the newest, as a copy or restore may well be.
+    return spark.readStream.options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=files_per_batch or FILES_PER_BATCH)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a Parquet file, or a folder below which complete files are added."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(schema).option("recursiveFileLookup", True)
     # A stream accepts a single file only as the match of a pattern.
     parent, slash, name = escape_glob(path.rstrip("/")).rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -1,28 +1,72 @@
 """Folders of text files, read in splits, so that a file of any size is shared among many tasks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.folders import escape_glob
 from cinelake.functions.text import literal_pattern
+from cinelake.sources.tables import file_stream
+
+_BYTE_ORDER_MARK_BYTES = 3
 
 
 def read_text_folder(
-    spark: SparkSession, folder: str, delimiter: str | None = None, names: str = "*", stream: bool = False
+    spark: SparkSession,
+    folder: str,
+    delimiter: str | None = None,
+    names: str = "*",
+    stream: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Scan the files below a folder, cut at ``delimiter`` or else into lines.
 
     :func:`cinelake.operators.files.split_files` numbers the pieces, and the operators that take files call it.
-    A stream takes each file once, so producers have to add complete files rather than append to old ones.
+    A stream takes each file once; :mod:`cinelake.streaming.tailing` follows files that grow.
     """
-    reader = spark.readStream if stream else spark.read
-    records = reader.text(folder, lineSep=delimiter, pathGlobFilter=names, recursiveFileLookup=True)
-    quoted_path = F.regexp_replace("_metadata.file_path", r"\A[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    reader = file_stream(spark, files_per_batch) if stream else spark.read
+    return _pieces(reader.text(folder, lineSep=delimiter, pathGlobFilter=names, recursiveFileLookup=True), delimiter)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, full ``address``, ``modified_time`` and ``size`` of the files below a folder; none is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    listing = files.select(_path(), _address(), "modificationTime", "length")
+    return listing.toDF("path", "address", "modified_time", "size")
+
+
+def read_text_files(spark: SparkSession, addresses: Sequence[str], delimiter: str) -> DataFrame:
+    """Like :func:`read_text_folder`, for some of the files that :func:`list_files` names."""
+    return _pieces(spark.read.text(list(map(escape_glob, addresses)), lineSep=delimiter), delimiter)
+
+
+def count_delimiters(spark: SparkSession, addresses: Sequence[str], delimiter: str) -> DataFrame:
+    """Each file's ``path``, ``size`` and number of ``delimiters``; too few, never too many, if it grows meanwhile."""
+    width = len(delimiter.encode())
+    if width <= _BYTE_ORDER_MARK_BYTES:
+        raise ValueError("the delimiter must be longer than a byte order mark")
+    records = spark.read.text(list(map(escape_glob, addresses)), lineSep=delimiter)
+    text_bytes = F.sum(F.octet_length(F.replace("value", F.lit(delimiter))))
+    delimiters = F.floor((F.col("size") - text_bytes) / width).alias("delimiters")
+    return records.groupBy(_path(), F.col("_metadata.file_size").alias("size")).agg(delimiters)
+
+
+def _pieces(records: DataFrame, delimiter: str | None) -> DataFrame:
     text = F.make_valid_utf8("value")
     # The reader can overlook a delimiter that follows a false start across two of its buffers.
     piece = F.explode(F.split(text, literal_pattern(delimiter))) if delimiter else text
     return records.select(
-        F.url_decode(F.replace(quoted_path, F.lit("+"), F.lit("%2B"))).alias("path"),
+        _path(),
         F.col("_metadata.file_modification_time").alias("modified_time"),
         F.col("_metadata.file_block_start").alias("split_start"),
         piece.alias("piece"),
     )
+
+
+def _address() -> Column:
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
+def _path() -> Column:
+    return F.regexp_replace(_address(), r"\A[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "").alias("path")

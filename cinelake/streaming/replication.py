@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.folders import Folder
 from cinelake.operators.changes import (
     PRODUCTION_CAPTURE,
     REJECTED_OUTCOMES,
@@ -21,16 +22,27 @@ from cinelake.operators.changes import (
     route_changes,
     table_rows,
 )
-from cinelake.operators.offsets import pending_messages
-from cinelake.schemas import CHANGE_MESSAGES, TableSpec
+from cinelake.operators.grouping import cut_into_blocks, fold_preceding, latest_per_key
+from cinelake.operators.offsets import consumed_messages, pending_messages
+from cinelake.schemas import CHANGE_MESSAGES, MESSAGE_POSITION, SAVED_OFFSETS, TableSpec
 from cinelake.sinks.batch_log import BatchLog
+from cinelake.sinks.keyed_table import KeyedTable, once_per_key
 from cinelake.sinks.stores import OffsetLedger, replicated_table
 from cinelake.streaming.batches import for_each_batch
-from cinelake.workspace import cached, run_together, spread
+from cinelake.workspace import cached, materialize, run_together, spread
 
 log = logging.getLogger(__name__)
 
 CONSUMER_GROUP = "replication"
+# Eighty messages a second for six seconds.
+MESSAGES_PER_PARTITION = 480
+
+_COUNT_KEYS = ("batch", "table_name", "outcome")
+_PARTITION = ["topic", "msg_partition"]
+_TALLIES = (
+    "batch int, topic string, msg_partition int, messages bigint, loaded bigint, "
+    "first_offset bigint, next_offset bigint"
+)
 
 
 class Replica:
@@ -42,12 +54,10 @@ class Replica:
         self.tables = {
             spec.name: replicated_table(spark, f"{target}/tables/{spec.name}", spec) for spec in capture.tables
         }
-        self.quarantine = BatchLog(
-            spark, f"{target}/quarantine", f"{CHANGE_MESSAGES}, table_name string, reason string"
-        )
-        self.batch_counts = BatchLog(
-            spark, f"{target}/batch_counts", "batch string, table_name string, outcome string, changes bigint"
-        )
+        rejects = f"{CHANGE_MESSAGES}, table_name string, reason string"
+        self.quarantine = KeyedTable(spark, f"{target}/quarantine", rejects, MESSAGE_POSITION, once_per_key)
+        counts = "batch string, table_name string, outcome string, changes bigint"
+        self.batch_counts = KeyedTable(spark, f"{target}/batch_counts", counts, _COUNT_KEYS, once_per_key)
         self.ledger = OffsetLedger(spark, f"{target}/offsets")
 
     def seed(self, stored: Mapping[str, DataFrame], saved_offsets: DataFrame | None = None) -> "Replica":
@@ -77,9 +87,9 @@ class Replica:
 
             writes = [partial(load, name) for name in loads]
             if any(row.outcome in REJECTED_OUTCOMES for row in counts):
-                writes.append(lambda: self.quarantine.append(rejected_changes(batch), label))
+                writes.append(lambda: self.quarantine.upsert(rejected_changes(batch), label))
             if counts:
-                writes.append(lambda: self.batch_counts.append(tally.withColumn("batch", F.lit(label)), label))
+                writes.append(lambda: self.batch_counts.upsert(tally.withColumn("batch", F.lit(label)), label))
             run_together(self._spark, *writes)
             if group and counts:
                 self.ledger.advance(batch, label, group)
@@ -94,22 +104,65 @@ def replicate(
     capture: Capture = PRODUCTION_CAPTURE,
     every_seconds: float | None = None,
 ) -> Replica:
-    """Apply a stream of change messages to the replica in ``target``, from the offsets that it was seeded with.
+    """Apply a stream of change messages to the replica in ``target``, from the group's offsets in its ledger.
 
     A write that fails stops the stream before the group's offsets or Spark's progress move on. After the start it is
     Spark's progress that decides what is new, not the ledger, so a message is not lost for arriving out of order.
     """
     replica = Replica(messages.sparkSession, target, capture)
-    starting_offsets = replica.ledger.initial()
+    progress = f"{target}/progress/{group}"
+    starting_offsets = _starting_offsets(messages.sparkSession, replica.ledger, progress)
 
     def handle(batch: DataFrame, label: str) -> None:
         pending = pending_messages(spread(batch), starting_offsets, group)
         replica.apply(route_changes(pending, capture), label, load_time, group)
 
-    for_each_batch(messages, handle, f"{target}/progress/{group}", every_seconds)
+    for_each_batch(messages, handle, progress, every_seconds)
     return replica
 
 
+def catch_up(
+    messages: DataFrame,
+    target: str,
+    ledger: DataFrame | None = None,
+    group: str = CONSUMER_GROUP,
+    limit: int = MESSAGES_PER_PARTITION,
+    batches: int | None = None,
+    load_time: datetime | None = None,
+    capture: Capture = PRODUCTION_CAPTURE,
+) -> DataFrame:
+    """Work off a group's backlog in batches of at most ``limit`` messages per partition; stop after ``batches``.
+
+    ``ledger`` gives a new replica its offsets. From then on the replica's own ledger alone decides what is pending,
+    and moves only after a batch is written. Returns what each batch so far took from each partition.
+    """
+    if limit < 1:
+        raise ValueError("the limit must be at least 1")
+    spark = messages.sparkSession
+    replica = Replica(spark, target, capture).seed({}, ledger)
+    furthest = partial(latest_per_key, version=["next_offset"])
+    tallies = KeyedTable(spark, f"{target}/catch_up/{group}", _TALLIES, ["batch", *_PARTITION], furthest)
+    saved = replica.ledger.read()
+    # A batch whose offsets were not saved is done again under its number.
+    last_messages = tallies.read().select("batch", *_PARTITION, (F.col("next_offset") - 1).alias("msg_offset"))
+    first = (consumed_messages(last_messages, saved, group).agg(F.max("batch")).first()[0] or 0) + 1
+
+    blocks = cut_into_blocks(pending_messages(messages, saved, group).distinct(), _PARTITION, ["msg_offset"])
+    queued = fold_preceding(blocks, _PARTITION, ["msg_offset"], ahead=(F.sum, F.lit(1)))
+    number = (first + F.floor(F.zeroifnull("ahead") / limit)).cast("int").alias("batch")
+    # Sorted like this, the stored backlog lets each batch skip the others' rows.
+    backlog = materialize(queued.select(*messages.columns, number).sortWithinPartitions("batch"), "backlog")
+    last = backlog.agg(F.max("batch")).first()[0] or 0
+    for batch in range(first, last + 1)[:batches]:
+        with cached(route_changes(backlog.where(F.col("batch") == batch), capture)) as routed:
+            # A batch that has grown since a failed attempt must not be taken for that one.
+            label = f"catch-up-{group}-{batch}-{routed.count()}"
+            replica.apply(routed, label, load_time)
+            tallies.upsert(_tally(routed), label)
+            replica.ledger.advance(routed, label, group)
+    return tallies.read()
+
+
 def backfill(
     messages: DataFrame,
     target: str,
@@ -127,3 +180,20 @@ def backfill(
     routed = route_changes(mentioning(messages, spec), capture)
     replica.apply(routed.where(F.col("table_name") == spec.name), label, load_time)
     return replica
+
+
+def _starting_offsets(spark: SparkSession, ledger: OffsetLedger, progress: str) -> DataFrame:
+    """The ledger as it stood when a stream first started. If that was not as seeded, a copy stays with its progress."""
+    copies = BatchLog(spark, progress, SAVED_OFFSETS)
+    if ledger.has_advanced() and not Folder(spark, progress).find("offsets/[0-9]*"):
+        copies.append(ledger.read(), "ledger")
+    return copies.read("ledger") if "ledger" in copies else ledger.initial()
+
+
+def _tally(routed: DataFrame) -> DataFrame:
+    return routed.groupBy("batch", *_PARTITION).agg(
+        F.count("*").alias("messages"),
+        F.count_if(F.col("outcome") == "load").alias("loaded"),
+        F.min("msg_offset").alias("first_offset"),
+        (F.max("msg_offset") + 1).alias("next_offset"),
+    )

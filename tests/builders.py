@@ -1,6 +1,7 @@
 """Small inputs for the tests. All messages, reviews and accounts here are made up."""
 
 import json
+import os
 import random
 from datetime import UTC, date, datetime, timedelta
 
@@ -80,8 +81,15 @@ def write_odd_copy(data_dir, folder):
     return str(folder)
 
 
+def date_file(path, days):
+    os.utime(path, (at(days * 86_400).timestamp(),) * 2)
+
+
 class Feed:
-    """A table's rows, shuffled and dealt into files that reach a folder when the test says so."""
+    """A table's rows, shuffled and dealt into files that reach a folder when the test says so.
+
+    Each file is dated a month before the one delivered last, as when an archive is restored from its newest end.
+    """
 
     def __init__(self, spark, data_dir, name, folder, files=3):
         rows = pq.read_table(table_path(data_dir, name))
@@ -93,5 +101,7 @@ class Feed:
     def deliver(self, files=None):
         """Add some or all of the remaining files, and return a new stream that takes one file per batch."""
         for _ in range(len(self._waiting) if files is None else files):
-            pq.write_table(self._waiting.pop(), self._folder / f"{len(self._waiting)}.parquet")
+            path = self._folder / f"{len(self._waiting)}.parquet"
+            pq.write_table(self._waiting.pop(), path)
+            date_file(path, days=30 * len(self._waiting))
         return stream_parquet(self._spark, str(self._folder), self._schema, files_per_batch=1)

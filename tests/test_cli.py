@@ -1,11 +1,14 @@
+import json
+
 import pytest
 
 from cinelake.addresses import kafka_address
 from cinelake.cli import build_parser, main
 from cinelake.plans import gc_logs_sql, keywords_sql, replication_sql, stores_sql
 from cinelake.sinks.stores import ReviewStore
+from cinelake.sources import kafka
 from cinelake.streaming.replication import Replica
-from tests.builders import END, URL
+from tests.builders import END, URL, change_messages
 from tests.support import assert_matches_sql, rows
 
 
@@ -37,8 +40,13 @@ def test_both_loads_and_the_keyword_job_work_together(spark, data_dir, tmp_path,
 def test_files_are_ingested_published_and_previewed(spark, tmp_path, run, capsys):
     (tmp_path / "reviews").mkdir()
     (tmp_path / "reviews" / "12345").write_text(f"{URL}6/:::fine\n{END}\n")
-    run("ingest-files --source {out}/reviews --store {out}/store --progress {out}/ingested")
-    assert rows(ReviewStore(spark, str(tmp_path / "store")).read(), "row_key", "content") == [("12345-6", "fine")]
+    (tmp_path / "reviews" / "54321").write_text(f"{URL}7/:::good\n{END}\n")
+    run("ingest-files --source {out}/reviews --store {out}/store --progress {out}/ingested --per-batch 1")
+    run("tail-files --source {out}/reviews --store {out}/tailed --positions {out}/positions")
+    for store in ("store", "tailed"):
+        stored = rows(ReviewStore(spark, str(tmp_path / store)).read(), "row_key", "content")
+        assert stored == [("12345-6", "fine"), ("54321-7", "good")]
+    assert len(list((tmp_path / "ingested" / "commits").glob("[0-9]*"))) == 2
     run("publish-files --source {out}/reviews --topic {out}/topic --progress {out}/published")
     run("preview --source {out}/topic --output {out}/preview")
     assert "value_text" in capsys.readouterr().out
@@ -62,6 +70,25 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert any(line.startswith("job_movie_keywords") for line in lines) and all(line.endswith(".") for line in lines)
 
 
+def test_kafka_is_asked_for_the_backlog_from_the_advanced_ledger(spark, tmp_path, run, monkeypatch):
+    def refuse(spark, options, stream):
+        raise ConnectionError(options)
+
+    def asked_for(line):
+        with pytest.raises(ConnectionError) as caught:
+            run(line)
+        return caught.value.args[0]["startingOffsets"], int(caught.value.args[0]["maxOffsetsPerTrigger"])
+
+    monkeypatch.setattr(kafka, "count_partitions", lambda *_: {"topic": 2})
+    monkeypatch.setattr(kafka, "load_records", refuse)
+    Replica(spark, str(tmp_path)).ledger.advance(change_messages(spark, [None] * 3), "first", "replication")
+    saved, source = json.dumps({"topic": {"0": 3, "1": kafka.EARLIEST}}), "--source kafka://broker/topic"
+    assert asked_for(f"replicate {source} --target {{out}} --per-batch 9") == (saved, 9)
+    assert asked_for(f"catch-up {source} --target {{out}}")[0] == saved
+    assert asked_for(f"preview {source} --output {{out}}") == ("earliest", kafka.MESSAGES_PER_BATCH)
+    assert asked_for(f"preview {source} --output {{out}} --start latest")[0] == "latest"
+
+
 def test_kafka_addresses():
     assert kafka_address("kafka://a:9092,b:9092/one,two") == ("a:9092,b:9092", "one,two")
     assert kafka_address("s3a://bucket/messages") is None

@@ -1,34 +1,50 @@
 """The loading jobs, fed in shuffled batches, stopped, crashed and restarted."""
 
+import json
 import threading
 import time
+from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from cinelake.folders import escape_glob
 from cinelake.jobs import Lake
 from cinelake.operators.reviews import ReviewFormat
 from cinelake.operators.terms import word_list
 from cinelake.plans import changes_sql, keywords_sql, replication_sql, review_feed_sql, reviews_sql
 from cinelake.plans.replication import LOAD_TIME
-from cinelake.schemas import COMMENTS, MESSAGE_POSITION, REVIEW_MESSAGES
+from cinelake.schemas import (
+    CHANGE_MESSAGES,
+    COMMENTS,
+    MESSAGE_POSITION,
+    REPLICATED_TABLES,
+    REVIEW_MESSAGES,
+    REVIEW_METADATA,
+    SAVED_OFFSETS,
+    TEXT_FILES,
+)
 from cinelake.sinks.keyed_table import KeyedTable
-from cinelake.sinks.stores import MetricsStore, ReviewStore
+from cinelake.sinks.stores import MetricsStore, OffsetLedger, ReviewStore
 from cinelake.sources.jdbc import private_database, read_sql_table
-from cinelake.sources.tables import read_table, stream_parquet, stream_table
-from cinelake.sources.text_files import read_text_folder
+from cinelake.sources.tables import read_replicated_tables, read_table, stream_parquet, stream_table
+from cinelake.sources.text_files import list_files, read_text_folder
 from cinelake.streaming import review_ingest
 from cinelake.streaming.journal import RunJournal
 from cinelake.streaming.publishing import publish_to_folder
-from cinelake.streaming.replication import Replica, backfill, replicate
+from cinelake.streaming.replication import CONSUMER_GROUP, Replica, backfill, catch_up, replicate
 from cinelake.streaming.review_ingest import (
     RUN_TABLE,
     ReviewArchive,
+    changed_files,
     frame_quarantine,
     ingest_review_files,
     ingest_reviews,
     summarize_run,
 )
-from tests.builders import END, URL, Feed, change, change_messages
+from cinelake.streaming.snapshots import publish_snapshot, snapshot_messages
+from cinelake.streaming.tailing import ReviewFileTail
+from tests.builders import END, START, URL, Feed, change, change_messages, date_file, table
 from tests.support import assert_matches_sql, crash_after, rows, run_sql
 
 
@@ -50,7 +66,7 @@ def test_replication_survives_a_failed_write(spark, data_dir, tmp_path, monkeypa
     position = changes_sql.POSITION
     pending = f"({changes_sql.ROUTES}) SEMI JOIN ({changes_sql.PENDING_MESSAGES}) USING ({position})"
     assert_matches_sql(
-        replica.quarantine.read().select(*MESSAGE_POSITION, "reason").distinct(),
+        replica.quarantine.read().select(*MESSAGE_POSITION, "reason"),
         data_dir,
         f"""SELECT {position}, outcome AS reason FROM {pending}
             WHERE reason IN ('malformed', 'unknown_table', 'bad_key')""",
@@ -71,6 +87,80 @@ def test_a_second_backfill_changes_nothing_and_bad_keys_are_quarantined(spark, t
     assert rows(first.quarantine.read(), "msg_value", "reason") == [(values[1], "bad_key")]
     second = backfill(messages, str(tmp_path), COMMENTS, "second", LOAD_TIME)
     assert rows(second.read(COMMENTS.name), "id", "comment") == [(1, None)]
+    assert rows(second.quarantine.read(), "msg_value", "reason") == [(values[1], "bad_key")]
+
+
+def test_catching_up_is_paced_and_survives_a_crash_while_the_log_grows(spark, tmp_path, monkeypatch):
+    values = [change("movie_essay", {"id": key, "comment": str(n)}) for n, key in enumerate([9, 1, "x", 2, 1, 3])]
+    log, target = change_messages(spark, [*values, None]), str(tmp_path)
+    log = log.union(log).withColumn("msg_offset", 10 * F.col("msg_offset"))
+    saved = spark.createDataFrame([(CONSUMER_GROUP, "topic-0", "5")], SAVED_OFFSETS)
+    assert rows(catch_up(log, target, saved, limit=2, batches=1)) == [(1, "topic", 0, 2, 1, 10, 21)]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(OffsetLedger, "advance", lambda *_: 1 / 0)
+        catch_up(log.where("msg_offset < 40"), target, limit=2)
+
+    tallies = catch_up(log, target, limit=2).drop("topic", "msg_partition")
+    assert rows(tallies) == [(1, 2, 1, 10, 21), (2, 2, 2, 30, 41), (3, 2, 1, 50, 61)]
+    replica = Replica(spark, target)
+    assert rows(replica.read(COMMENTS.name), "id", "comment") == [(1, "4"), (2, "3"), (3, "5")]
+    assert rows(replica.quarantine.read(), "msg_offset", "reason") == [(20, "bad_key")]
+    assert rows(replica.ledger.read(), "next_offset") == [("61",)]
+
+
+def test_a_new_stream_starts_where_catching_up_ended(spark, tmp_path):
+    log = change_messages(spark, [change("movie_essay", {"id": n}) for n in range(3)])
+    target = str(tmp_path / "replica")
+    catch_up(log, target, limit=2, batches=1)
+    log.write.parquet(str(tmp_path / "log"))
+    replica = replicate(stream_parquet(spark, str(tmp_path / "log"), CHANGE_MESSAGES), target)
+    assert rows(replica.batch_counts.read(), "changes") == [(1,), (2,)]
+
+
+def test_a_snapshot_fills_a_new_replica_with_the_same_rows(spark, data_dir, tmp_path):
+    stored = read_replicated_tables(spark, data_dir)
+    published = publish_snapshot(stored, str(tmp_path / "topics"))
+    assert published.groupBy(*MESSAGE_POSITION).count().where("count > 1 OR msg_offset < 0").isEmpty()
+    replica = replicate(stream_parquet(spark, str(tmp_path / "topics"), CHANGE_MESSAGES), str(tmp_path / "replica"))
+    for spec in REPLICATED_TABLES:
+        assert rows(replica.read(spec.name), *spec.payload_columns) == rows(stored[spec.name], *spec.payload_columns)
+
+
+def test_snapshot_values_travel_as_json_can_hold_them(spark):
+    row = {"id": -1, "comment_rate": float("nan"), "comment_time": date(1969, 12, 31)}
+    row |= {"created_time": datetime(1970, 1, 1, 7, 59, 59, 999_500), "updated_time": datetime(2024, 3, 10, 10, 30)}
+    message = snapshot_messages({"film_critics": table(spark, REVIEW_METADATA, [row])}, "a-b", "c").first()
+    payload = {"id": -1, "comment_time": -1, "created_time": -1, "updated_time": 1_710_037_800_000}
+    assert json.loads(message.msg_value) == {
+        "schema": {"name": "a_b.c.film_critics.Value"},
+        "payload": dict.fromkeys(REVIEW_METADATA.columns) | payload,
+    }
+    assert (message.topic, json.loads(message.msg_key)) == ("a-b.c.film_critics", {"payload": {"id": -1}})
+    assert message.msg_partition >= 0 and message.msg_offset >= 0
+
+
+@pytest.mark.parametrize("source", ["folder", "table"])
+def test_growing_files_deliver_each_closed_frame_once(spark, tmp_path, monkeypatch, source):
+    crawled = tmp_path / "a [crawl]+%20" / "reviews"
+    crawled.mkdir(parents=True)
+
+    def follow(*appended):
+        for movieid, text in appended:
+            with open(crawled / movieid, "a") as file:
+                file.write(text)
+            date_file(crawled / movieid, days=0)
+        tail = ReviewFileTail(spark, str(tmp_path / "store"), str(tmp_path / "positions"))
+        files = spark.createDataFrame([(str(path), START, path.read_text()) for path in crawled.iterdir()], TEXT_FILES)
+        store = tail.follow_table(files) if source == "table" else tail.follow_folder(escape_glob(str(crawled.parent)))
+        return rows(store.read(), "row_key", "content", "origin.run", "deliveries")
+
+    cut_in_a_delimiter = f"{URL}1/:::好\n{END}junk{END}{URL}2/:::b\n{END[:4]}"
+    with crash_after(monkeypatch, ReviewStore, "upsert"):
+        follow(("11111", cut_in_a_delimiter), ("22222", f"{URL}3/:::c"), ("33333", ""))
+    expected = [("11111-1", "好", 1, 1), ("11111-2", "again", 2, 2), ("22222-3", "cd", 2, 1)]
+    assert follow(("11111", f"{END[4:]}{URL}2/:::again{END}open"), ("22222", f"d{END}")) == expected
+    assert follow() == expected
+    assert rows(frame_quarantine(spark, str(tmp_path / "store")).read(), "pos", "reason") == [(1, "no_url")]
 
 
 def test_review_ingestion_counts_nothing_twice_after_a_crash(spark, data_dir, tmp_path, monkeypatch):
@@ -135,6 +225,7 @@ def test_a_text_folder_is_ingested_and_published_one_new_file_at_a_time(spark, t
     crawled.mkdir(parents=True)
     for movieid, content in {"11111": f"{URL}1/:::a\n{END}\n{URL}1/:::b\n{END}junk", "22222": f"{URL}2/:::c"}.items():
         (crawled / movieid).write_text(content)
+        date_file(crawled / movieid, days=-30 * int(movieid[0]))
         files = read_text_folder(spark, str(crawled.parent), END, stream=True)
         direct = ingest_review_files(files, store, str(tmp_path / "ingested")).read()
         published = publish_to_folder(files, topic, str(tmp_path / "published"))
@@ -147,6 +238,9 @@ def test_a_text_folder_is_ingested_and_published_one_new_file_at_a_time(spark, t
     folders = (str(tmp_path / name) for name in ("second_store", "metrics", "progress"))
     by_topic = ingest_reviews(stream_parquet(spark, topic, REVIEW_MESSAGES), *folders, ReviewFormat(min_units=0))
     assert rows(by_topic.read(), "row_key", "content", "deliveries") == expected
+    (crawled / "22222").write_text("rewritten")
+    changed = changed_files(list_files(spark, str(crawled.parent)), str(tmp_path / "ingested"))
+    assert rows(changed, "path") == [(str(crawled / "22222"),)]
 
 
 def test_refreshing_a_lake_again_loads_nothing_and_gives_the_same_keywords(spark, data_dir, tmp_path):
@@ -157,5 +251,5 @@ def test_refreshing_a_lake_again_loads_nothing_and_gives_the_same_keywords(spark
     feeds = [stream_table(spark, data_dir, name) for name in ("cdc_messages", "review_messages")]
     lake.refresh(*feeds, stop_words)
     assert_matches_sql(lake.refresh(*feeds, stop_words), data_dir, keywords_sql.KEYWORDS_AFTER_FEEDS)
-    assert len(lake.replica.batch_counts.labels()) == 1
+    assert lake.replica.batch_counts.read().select("batch").distinct().count() == 1
     assert rows(lake.reviews.read().agg(F.sum("deliveries"))) == [(review_count(data_dir),)]
