@@ -34,7 +34,7 @@ class ChainModel(NamedTuple):
 
 
 def fit(
-    examples: Sequence[tuple[Chain, Sequence[bool]]], prior: ChainModel, penalty: float = 0.01, epochs: int = 60
+    examples: Sequence[tuple[Chain, Sequence[bool]]], prior: ChainModel, penalty: float = 3e-4, epochs: int = 60
 ) -> ChainModel:
     """Maximize the likelihood of the labels per item, less ``penalty / 2`` times the squared distance from ``prior``.
 

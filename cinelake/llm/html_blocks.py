@@ -1,6 +1,7 @@
 """Cut HTML, however broken, into leaf blocks: the runs of text between the tags of block elements."""
 
 import re
+import sys
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -27,6 +28,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _ARTICLE_TAGS = frozenset(("article", "main"))
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
+MARKING_TAGS = _ARTICLE_TAGS | _FURNITURE_TAGS
 
 # Every branch consumes what it has looked at, so unclosed tags and comments cannot make the search quadratic.
 _MARKUP = re.compile(
@@ -39,6 +41,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-sidebar" or "tag-cookies" describe an element's surroundings or subject, not its purpose.
+_INCIDENTAL_NAME = re.compile(r"\b(?:has|no|with|category|tag)[-_]\S+")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
@@ -52,6 +56,8 @@ class Element:
     in_article: bool = False
     unread: bool = False
     chars: int = 0
+    first_block: int = 0
+    end_block: int = sys.maxsize
 
 
 class Block(NamedTuple):
@@ -108,6 +114,7 @@ class _Page:
             while self._element.tag in ended or self._element.tag in ("p", "head") and tag not in _UNREAD:
                 self._close()
             self._element = _child(self._element, tag, attributes)
+            self._element.first_block = len(self.blocks)
             self._open[tag] = self._open.get(tag, 0) + 1
 
     def end_block(self) -> None:
@@ -123,6 +130,7 @@ class _Page:
         if not closed.unread:
             self.end_block()
             self._in_link = False
+        closed.end_block = len(self.blocks)
         self._element = closed.parent
         self._open[closed.tag] -= 1
         return closed.tag
@@ -133,14 +141,12 @@ def _child(parent: Element, tag: str, attributes: str) -> Element:
     if attributes and tag not in ("html", "body"):
         values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
         names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        words = set(map(str.lower, _NAME_WORD.findall(names)))
+        words = set(map(str.lower, _NAME_WORD.findall(_INCIDENTAL_NAME.sub("", names))))
         hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    # A name such as "has-sidebar" describes the layout around an article, not the element itself.
-    named_furniture = not words.isdisjoint(_FURNITURE_WORDS) and words.isdisjoint(("has", "no", "with"))
     region = parent.region
     if tag == "h1" and parent.in_article:
         region = ARTICLE
-    elif tag in _FURNITURE_TAGS or named_furniture and tag != "main":
+    elif tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS) and tag != "main":
         region = FURNITURE
     elif tag == "main" or not region and (tag in _ARTICLE_TAGS or not words.isdisjoint(_ARTICLE_WORDS)):
         region = ARTICLE

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.chain_crf import ChainModel, fit
 from cinelake.llm.frames import whole_text
-from cinelake.llm.html_blocks import ARTICLE, FURNITURE, Block, leaf_blocks
+from cinelake.llm.html_blocks import ARTICLE, FURNITURE, MARKING_TAGS, Block, Element, leaf_blocks
 from cinelake.llm.workers import map_rows, over_texts
 from cinelake.operators.grouping import with_costly_column
 from cinelake.workspace import spread
@@ -18,14 +18,17 @@ TRAINING_CHAINS = 2000
 # Where training starts, and what decides on kinds of block that no labelled page has.
 UNTRAINED = ChainModel(
     {
-        "bias": -1.0,
-        f"region={ARTICLE}": 7.0,
-        f"region={FURNITURE}": -14.0,
-        "links=3": -4.0,
-        "links=4": -8.0,
+        "bias": -2.0,
+        f"region={ARTICLE}": 8.0,
+        f"region={FURNITURE}": -16.0,
+        "links=3": -6.0,
+        "links=4": -12.0,
         "tag=p": 1.0,
         "tag=h1": 2.0,
-        "prose=4": 1.0,
+        "copyright=True": -3.0,
+        "prose=3": 1.5,
+        "prose=4": 1.5,
+        "central=True": 2.0,
     },
     [[0.5, 0.0], [0.0, 0.5]],
 )
@@ -50,43 +53,58 @@ def extract_main_text(pages: DataFrame, model: ChainModel, html: str = "html") -
 
 
 def train_extractor(
-    pages: DataFrame, html: str = "html", main_text: str | None = None, chains: int = TRAINING_CHAINS
+    pages: DataFrame,
+    html: str = "html",
+    main_text: str | None = None,
+    chains: int = TRAINING_CHAINS,
+    prior: ChainModel = UNTRAINED,
 ) -> ChainModel:
     """Fit a model to at most ``chains`` runs of up to 48 blocks, from pages chosen by a hash of their content.
 
     The column ``main_text`` labels a page: a block is content if it is one of that text's lines. Where there is no
     such text, a page that marks its article in its own markup is labelled by that, and any other is passed over.
-    Each page is also shown without those marks, so that the model learns to do without them.
+    Each page is also shown without those marks, so that the model learns to do without them. Training starts
+    from ``prior``, which is also the result if no page has labels.
     """
     given = pages.select(whole_text(html).alias("html"), F.col(main_text) if main_text else F.lit(None).cast("string"))
     drawn = given.where(F.pmod(F.xxhash64("html"), F.lit(max(pages.count(), 1))) < chains)
     labelled = map_rows(drawn.distinct(), _labelled_chains, "features array<array<string>>, labels array<boolean>")
     sample = labelled.orderBy(F.xxhash64("features", "labels")).limit(chains).toArrow().to_pydict()
-    return fit(list(zip(sample["features"], sample["labels"])), UNTRAINED)
-
-
-def block_features(blocks: list[Block]) -> list[list[str]]:
-    """What the model knows of each block. The first feature is the region that the page's markup puts it in."""
-    most_prose = max((block.element.parent.chars for block in blocks), default=0) or 1
-    features = []
-    for at, (text, link_share, element) in enumerate(blocks):
-        parent = element.parent
-        features.append(
-            [
-                "region=" + element.region,
-                "parent=" + parent.tag[:12],
-                "grandparent=" + (parent.parent or parent).tag[:12],
-                "bias",
-                "tag=" + element.tag[:12],
-                f"links={round(4 * link_share)}",
-                f"words={text.count(' ').bit_length()}",
-                f"sentence={text[-1] in '.!?。！？'}",
-                f"copyright={'©' in text}",
-                f"prose={round(4 * parent.chars / most_prose)}",
-                f"place={4 * at // len(blocks)}",
-            ]
-        )
-    return features
+    return fit(list(zip(sample["features"], sample["labels"])), prior)
+
+
+def block_features(blocks: list[Block], marks: bool = True) -> list[list[str]]:
+    """What the model knows of each block; without ``marks``, as if the page had nameless ``div`` elements only."""
+    parents = [block.element.parent for block in blocks]
+    centre = max(parents, key=lambda parent: parent.chars, default=None)
+    elsewhere = "outside" if marks and _marks_its_article(blocks) else "unmarked"
+
+    def name(element: Element) -> str:
+        return element.tag[:12] if marks or element.tag not in MARKING_TAGS else "div"
+
+    return [
+        [
+            "bias",
+            "region=" + (marks and element.region or elsewhere),
+            "tag=" + name(element),
+            "parent=" + name(parent),
+            "grandparent=" + name(parent.parent or parent),
+            f"links={round(4 * link_share)}",
+            f"words={text.count(' ').bit_length()}",
+            f"sentence={text[-1] in '.!?。！？'}",
+            f"copyright={'©' in text}",
+            f"prose={round(4 * parent.chars / (centre.chars or 1))}",
+            f"central={centre.first_block <= at < centre.end_block}",
+            f"place={4 * at // len(blocks)}",
+        ]
+        for at, ((text, link_share, element), parent) in enumerate(zip(blocks, parents))
+    ]
+
+
+def _marks_its_article(blocks: list[Block]) -> bool:
+    """Whether what is marked as an article is over a third of the text that could be one."""
+    weights = {ARTICLE: 2, FURNITURE: 0, "": -1}
+    return sum(weights[element.region] * len(text) * (1 - link_share) for text, link_share, element in blocks) > 0
 
 
 def _labelled_chains(pages: Iterator[tuple[str, str | None]]) -> Iterator[tuple[list[list[str]], list[bool]]]:
@@ -95,11 +113,10 @@ def _labelled_chains(pages: Iterator[tuple[str, str | None]]) -> Iterator[tuple[
         if main_text is not None:
             lines = {" ".join(line.split()) for line in main_text.split("\n")}
             labels = [block.text in lines for block in blocks]
-        else:
+        elif _marks_its_article(blocks):
             labels = [block.element.region == ARTICLE and block.link_share < 0.8 for block in blocks]
-            if not any(labels):
-                continue
-        marked = block_features(blocks)
-        for features in (marked, [names[names.index("bias") :] for names in marked]):
+        else:
+            continue
+        for features in (block_features(blocks), block_features(blocks, marks=False)):
             for start in range(0, len(blocks), _CHAIN_BLOCKS):
                 yield features[start : start + _CHAIN_BLOCKS], labels[start : start + _CHAIN_BLOCKS]

@@ -23,13 +23,16 @@ LAYOUTS = {
         {body}{more}<form><p>{long}</form></div><div class=sidebar><p>{long}</div></div><div id=footer>{long}</div>""",
     "plain": """<div>{menu}</div><div>{short}</div><table><tr><td><h1>{title}</h1>{body}{more}<td>{menu}</table>
         <div>&copy; {short}</div>""",
+    "obscure": """<div class=x1><p>{long}</div><div class=x2>{menu}</div><div class=x3><div class=x4><h1>{title}</h1>
+        {body}{more}</div><div class=x5><h3>{short}</h3><div><b>{short}</b><p>{long}</div><div><p>{long}</div></div>
+        </div><div class=x6>{menu}<p>&copy; {short}</div>""",
 }
 
 
 def made_up_pages(spark, rng, layouts, count):
     pages = []
     for _ in range(count):
-        title, *paragraphs = [prose(rng, 5), *(f"{prose(rng, rng.randint(2, 60))}." for _ in range(rng.randint(3, 9)))]
+        title, *paragraphs = [prose(rng, 5), *(f"{prose(rng, rng.randint(2, 90))}." for _ in range(rng.randint(4, 9)))]
         body, *more = (f"<p>{paragraph}</p>" for paragraph in paragraphs)
         menu = f"<ul>{''.join(f'<li><a href=/>{prose(rng, 2)}</a>' for _ in range(5))}</ul>"
         parts = {"title": title, "body": body, "more": "".join(more), "menu": menu}
@@ -77,10 +80,10 @@ def test_training_learns_that_a_label_carries_on():
     assert all(model.decode(chain) == labels for chain, labels in examples)
 
 
-def test_labelled_pages_teach_a_layout_without_any_marks(spark):
-    rng = random.Random(12)
-    model = train_extractor(made_up_pages(spark, rng, ["plain"], 60), main_text="truth")
-    assert share_right(made_up_pages(spark, rng, ["plain"], 100), model) >= 0.98
+def test_labelled_pages_alone_teach_layouts_without_any_marks(spark):
+    rng, layouts, blank = random.Random(12), ["plain", "obscure"], ChainModel({}, [[0, 0], [0, 0]])
+    model = train_extractor(made_up_pages(spark, rng, layouts, 60), main_text="truth", prior=blank)
+    assert share_right(made_up_pages(spark, rng, layouts, 100), model) >= 0.98
 
 
 def test_a_model_of_the_given_pages_carries_over_to_other_layouts(spark, data_dir):
