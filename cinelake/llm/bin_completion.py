@@ -120,7 +120,11 @@ def _branches(left: Counter, capacity: int, spare: int) -> Iterator[tuple[Fillin
 
 
 def _subsets(pieces: Counter, room: int, spare: int) -> Iterator[Filling]:
-    """The subsets that leave at most ``spare`` of the room empty, by falling sum and then with longer pieces first."""
+    """The subsets that leave at most ``spare`` of the room empty, by falling sum.
+
+    For each sum, a single piece comes first, then the pairs of which there are most. That saves the scarce short
+    pieces for the bins that nothing else can fill.
+    """
     lengths = sorted(pieces)
     # Bit s of sums[i] tells whether pieces of the i shortest lengths can add up to s.
     sums, within_room = [1], (2 << room) - 1
@@ -142,7 +146,13 @@ def _subsets(pieces: Counter, room: int, spare: int) -> Iterator[Filling]:
                     yield from ((length,) * count + rest for rest in adding_up_to(target - count * length, at))
 
     for target in range(room, max(room - spare, 0) - 1, -1):
-        yield from adding_up_to(target, len(lengths))
+        if sums[-1] >> target & 1:
+            if pieces[target]:
+                yield (target,)
+            pairs = ((target - length, length) for length in lengths if 2 * length <= target)
+            supplies = ((min(pieces[a], pieces[b]) // (1 + (a == b)), b, a) for a, b in pairs)
+            yield from ((a, b) for supply, b, a in sorted(supplies, reverse=True) if supply)
+            yield from (subset for subset in adding_up_to(target, len(lengths)) if len(subset) not in (1, 2))
 
 
 def _is_dominated(subset: Filling, slack: int, unused: Counter) -> bool:
