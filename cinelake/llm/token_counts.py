@@ -13,6 +13,7 @@ from cinelake.operators.grouping import with_costly_column
 from cinelake.workspace import spread
 
 TABLE_ENTRIES = 250_000
+SAMPLE_DOCUMENTS = 10_000
 SAMPLE_BYTES = 24 << 20
 
 
@@ -32,19 +33,23 @@ def shared_lookup(
 ) -> Callable[[], TwoTierLookup]:
     """Broadcast the token counts, or the ids, of up to ``table_entries`` frequent pre-tokens: 50 to 110 bytes each.
 
-    The entries are chosen from about :data:`SAMPLE_BYTES` of text. The choice affects only speed, because whatever
-    the table lacks is encoded by the workers.
+    The entries are chosen from about :data:`SAMPLE_DOCUMENTS` texts, of which :data:`SAMPLE_BYTES` are used at most.
+    The choice affects only speed, because whatever the table lacks is encoded by the workers.
     """
     model = read_tokenizer(tokenizer)
 
     def entries(rows: Iterator[tuple[bytes]]) -> Iterator[tuple[bytes, bytes]]:
-        frequent = most_frequent([data for (data,) in rows], table_entries)
+        sample, room = [], SAMPLE_BYTES
+        for (data,) in rows:
+            if len(data) <= room:
+                sample.append(data)
+                room -= len(data)
+        frequent = most_frequent(sample, table_entries)
         return zip(frequent, Library(*model).encode_inside(frequent))
 
     texts = docs.select(whole_text(text).cast("binary").alias("data"))
-    total_bytes = docs.agg(F.sum(F.octet_length(text))).first()[0] or 1
-    sample = texts.sample(min(1.0, SAMPLE_BYTES / total_bytes), seed=0).where(F.length("data") <= SAMPLE_BYTES)
-    table = map_rows(sample.repartition(1), entries, "pretoken binary, ids binary").toArrow().to_pydict()
+    drawn = texts.sample(SAMPLE_DOCUMENTS / max(docs.count(), SAMPLE_DOCUMENTS), seed=0)
+    table = map_rows(drawn.repartition(1), entries, "pretoken binary, ids binary").toArrow().to_pydict()
     if with_ids:
         values = pa.array(table["ids"], pa.binary())
     else:
