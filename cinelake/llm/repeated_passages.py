@@ -15,14 +15,14 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.arrays import SPANS, between_spans, let, merge_spans
 from cinelake.llm.frames import row_key, stage, unused_name, whole_text
 from cinelake.llm.suffix_sorting import WORD_BYTES, choose_suffixes, combine_copies, refine_suffixes, repeated_windows
 from cinelake.llm.workers import map_rows
-from cinelake.operators.grouping import lookup
+from cinelake.operators.grouping import lookup, top_per_group
 from cinelake.workspace import spread
 
 REPEAT_BYTES = 400
@@ -106,13 +106,13 @@ def _with_shared_leads(suffixes: DataFrame) -> DataFrame:
 
 
 def _with_contexts(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
-    def cut_from(data):
-        return F.transform(
-            "suffixes", lambda at: at.withField("context", F.substring(data, at.start + 1, at.end - at.start))
-        )
+    def with_context(suffix: Column, data: Column) -> Column:
+        return suffix.withField("context", F.substring(data, suffix.start + 1, suffix.end - suffix.start))
 
+    cut_out = let(F.col("data"), lambda data: F.transform("suffixes", lambda suffix: with_context(suffix, data)))
     wanted = suffixes.groupBy("row").agg(F.collect_set(F.struct(*suffixes.drop("row").columns)).alias("suffixes"))
-    return lookup(texts, wanted, "row").select("row", F.inline(let(F.col("data"), cut_from)))
+    # However often a row is repeated, two copies show that all of it repeats.
+    return top_per_group(texts, ["row"], ["row"], 2).join(wanted, "row").select("row", F.inline(cut_out))
 
 
 def _sorted_repeats(suffixes: DataFrame, length: int, bucket_suffixes: int) -> DataFrame:
