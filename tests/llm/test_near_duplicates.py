@@ -66,5 +66,17 @@ def test_one_row_of_each_group_stays_among_odd_rows(spark):
     assert drop_near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_null_and_repeated_ids_join_no_groups(spark):
+    given = [(None, "a"), (3, "a"), (3, "a"), (None, "b"), (3, "c"), (2, "c"), (None, None)]
+    assert rows(near_duplicate_groups(spark.createDataFrame(given, DOCS))) == [
+        (None, 0, None, True),
+        (None, 1, None, True),
+        (None, 1, 3, False),
+        (2, 1, 2, True),
+        (3, 1, 2, False),
+        *[(3, 1, 3, True)] * 2,
+    ]
+
+
 def test_the_given_documents_are_grouped_as_in_sql(spark, data_dir):
     assert_matches_sql(queries.near_duplicates(spark, data_dir), data_dir, queries_sql.SHINGLE_COMPONENTS)
