@@ -90,7 +90,7 @@ class ReviewFileTail:
 
     def _carry_out(self, run: int, read: Callable[[DataFrame], DataFrame]) -> None:
         steps, label = self._intentions.read(_label(run)), f"tail-{_label(run)}"
-        frames = lookup(file_frames(read(steps), self._layout), steps, "path")
+        frames = lookup(file_frames(read(steps), self._layout).drop("modified_time"), steps, "path")
         frames = materialize(frames.where("pos >= first_frame AND pos < end_frame"), "frames")
         run_together(
             self._spark,
