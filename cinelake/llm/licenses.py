@@ -12,7 +12,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.license_templates import CATEGORIES, LICENSE_CATEGORIES, TEMPLATES, Template
@@ -47,7 +47,7 @@ def scan_licenses(
     matcher = per_worker(docs.sparkSession, TemplateMatcher, list(map(tuple, templates)), dice_percent)
     statements = over_texts(text, lambda texts: list(map(matcher().statements, as_bytes(texts))), _STATEMENTS)
 
-    def has_any(category: str):
+    def has_any(category: str) -> Column:
         members = F.lit([name for name, its in categories.items() if its == category]).cast("array<string>")
         return F.when(F.arrays_overlap("licenses.license", members), category)
 

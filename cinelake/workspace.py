@@ -1,5 +1,7 @@
 """Intermediate results on shared storage, and ways to keep all executors busy."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -22,14 +24,16 @@ _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", defau
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only a single-process session may go without one."""
+    """The folder that ``spark.checkpoint.dir`` names. A single-process session without one gets a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_single_process(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cinelake-"))
+    own = tempfile.mkdtemp(prefix="cinelake-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
