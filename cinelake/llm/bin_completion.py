@@ -8,6 +8,7 @@ from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from itertools import islice
+from operator import length_hint
 
 Filling = tuple[int, ...]
 Plan = list[tuple[Filling, int]]
@@ -15,7 +16,7 @@ Plan = list[tuple[Filling, int]]
 SEARCH_STEPS = 4000
 
 _STEPS_PER_BEST_FIT = 32
-_SUBSETS_PER_STEP = 2000
+_SUBSETS_PER_STEP = 10
 
 
 def plan_bins(histogram: Mapping[int, int], capacity: int, steps: int = SEARCH_STEPS) -> Plan:
@@ -23,7 +24,7 @@ def plan_bins(histogram: Mapping[int, int], capacity: int, steps: int = SEARCH_S
 
     Each step fills bins around the largest piece left. A branch ends when its waste, with the least that is still
     to come, leaves no room to beat the incumbent. Best fit gives the first incumbent and completes partial plans to
-    further ones, so the result is never worse than best fit. If the search ends early, it is optimal.
+    further ones, so the result is never worse than best fit. A search that runs its course is optimal.
     """
     left = +Counter(histogram)
     if not all(0 < length <= capacity for length in left):
@@ -32,26 +33,25 @@ def plan_bins(histogram: Mapping[int, int], capacity: int, steps: int = SEARCH_S
     best, fewest = best_fit(left, capacity), least_bins(left, capacity)
     path: Plan = []
     tried = [0]
-    waste = 0
+    waste, allowance = 0, iter(range(steps * _SUBSETS_PER_STEP))
     for step in range(steps):
-        if bin_count(best) == fewest:
-            break
         spare = (bin_count(best) - 1) * capacity - total - waste
-        is_promising = left and _least_waste(left, capacity) <= spare
-        branch = next(islice(_branches(left, capacity, spare), tried[-1], None), None) if is_promising else None
+        branch = None
+        if left and _least_waste(left, capacity) <= spare:
+            branch = next(islice(_branches(left, capacity, spare, allowance), tried[-1], None), None)
         if not tried[-1] and (not branch or step % _STEPS_PER_BEST_FIT == 0):
             best = min(best, path + best_fit(left, capacity), key=bin_count)
+        if bin_count(best) == fewest or not (branch or path and length_hint(allowance)):
+            break
         if branch:
             filling, times = branch
             path.append(branch)
             tried[-1] += 1
             tried.append(0)
-        elif path:
+        else:
             filling, undone = path.pop()
             times = -undone
             tried.pop()
-        else:
-            break
         waste += times * (capacity - sum(filling))
         for length in filling:
             left[length] -= times
@@ -103,12 +103,15 @@ def _least_waste(left: Mapping[int, int], capacity: int) -> int:
     return waste
 
 
-def _branches(left: Counter, capacity: int, spare: int) -> Iterator[tuple[Filling, int]]:
-    """The undominated fillings around the largest piece, fullest first: each as often as it can be used, then once."""
+def _branches(left: Counter, capacity: int, spare: int, allowance: Iterator) -> Iterator[tuple[Filling, int]]:
+    """The undominated fillings around the largest piece, fullest first: each as often as it can be used, then once.
+
+    Every subset that is looked at uses up one item of the ``allowance``.
+    """
     largest = max(left)
     room = capacity - largest
     others = Counter({length: count - (length == largest) for length, count in left.items() if length <= room})
-    for subset in islice(_subsets(+others, room, spare), _SUBSETS_PER_STEP):
+    for subset, _ in zip(_subsets(+others, room, spare), allowance):
         slack = room - sum(subset)
         if not _is_dominated(subset, slack, others - Counter(subset)):
             filling = (largest, *subset)
