@@ -1,10 +1,12 @@
-"""Find the documents that hold a benchmark's test items, verbatim or slightly edited."""
+"""Find the documents that hold a benchmark's test items, verbatim or slightly edited, whole or in part."""
+
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.edit_search import PatternIndex
+from cinelake.llm.edit_search import Match, PatternIndex
 from cinelake.llm.frames import row_key, stage, unused_name, whole_text
 from cinelake.llm.workers import over_texts, per_worker
 from cinelake.operators.grouping import lookup, with_costly_column
@@ -12,6 +14,7 @@ from cinelake.workspace import spread
 
 ERROR_PERCENT = 10
 LEAST_CHARS = 30
+EXCERPT_CHARS = 100
 SHARD_BYTES = 4 << 20
 
 
@@ -20,48 +23,66 @@ def find_contamination(
     benchmark: DataFrame,
     error_percent: int = ERROR_PERCENT,
     least_chars: int = LEAST_CHARS,
+    excerpt_chars: int | None = EXCERPT_CHARS,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """Add ``leaks``, the ``item_id, distance, start, end`` of each test item in a document, and ``contaminated``.
+    """Add ``leaks``, the ``item_id, whole, distance, start, end`` of each item in a document, and ``contaminated``.
 
     ``benchmark`` has an ``item_id`` and a ``text``. Case, punctuation and spacing are ignored. Beyond that, an item
-    may differ from a passage by edits to ``error_percent`` of its characters, and every such item is found. Items
-    that are null or have fewer than ``least_chars`` characters are no evidence of a leak and match nothing; repeated
-    items count once. A null text is clean. Ids may be null or repeated.
+    may differ from a passage by edits to ``error_percent`` of its characters, and every such item is found. So that a
+    long quotation counts too, the same search is made for excerpts of ``excerpt_chars`` that overlap by half.
+
+    Items that are null or have fewer than ``least_chars`` characters are no evidence of a leak and match nothing. Each
+    item id is reported once, with its best match. A null text is clean. Document ids may be null or repeated.
 
-    A benchmark of up to ``shard_bytes`` is broadcast, and then nothing is shuffled. A larger one is cut into shards
-    of about that size, each of which takes one pass over the corpus. An index needs about 40 times its shard's size.
+    Items and excerpts of up to ``shard_bytes`` are broadcast, and then nothing is shuffled. More are cut into shards of
+    about that size, each of which takes one pass over the corpus. An index needs about 40 times its shard's size.
     """
     if not 0 <= error_percent < 50:
         raise ValueError("error_percent must be from 0 to 49")
+    patterns = _patterns(benchmark, excerpt_chars).where(F.length("text") >= least_chars)
+    shards = -(-(patterns.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // shard_bytes)
+    shard_number = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
+    searches = (_search(patterns.where(shard_number == n), error_percent, least_chars) for n in range(shards))
+    if shards == 1:
+        found = with_costly_column(spread(docs), "leaks", F.sort_array(next(searches)))
+    else:
+        passes = (spread(docs).select(row_key().alias("row"), F.explode(leaks).alias("leak")) for leaks in searches)
+        found = _with_leaks(docs, reduce(DataFrame.union, (stage(hits, "leaks") for hits in passes)))
+    return found.withColumns({"leaks": _best_per_item(F.col("leaks")), "contaminated": F.size("leaks") > 0})
 
-    def leaks_of(shard: DataFrame) -> Column:
-        ids, patterns = shard.toArrow().to_pydict().values()
-        shared = per_worker(docs.sparkSession, _named_index, ids, patterns, error_percent, least_chars)
 
-        def search(texts: pa.Array) -> list[list[tuple]]:
-            names, index = shared()
-            return [[(names[item], *rest) for item, *rest in matches] for matches in index.search(texts.to_pylist())]
+def _patterns(benchmark: DataFrame, excerpt_chars: int | None) -> DataFrame:
+    """The distinct ``item_id, partial, text`` to search for."""
+    items = benchmark.select("item_id", F.lit(False).alias("partial"), whole_text().alias("text"))
+    if not excerpt_chars:
+        return items.distinct()
+    last = F.length("text") - excerpt_chars + 1
+    starts = F.array_append(F.sequence(F.lit(1), last, F.lit(-(-excerpt_chars // 2))), last)
+    excerpts = F.transform(F.when(last > 1, starts), lambda start: F.substring("text", start, excerpt_chars))
+    return items.union(items.select("item_id", F.lit(True), F.explode(excerpts))).distinct()
 
-        id_type = shard.schema["item_id"].dataType.simpleString()
-        return over_texts("text", search, f"array<struct<item_id {id_type}, distance int, start long, end long>>")
 
-    items = benchmark.select("item_id", whole_text().alias("text")).where(F.length("text") >= least_chars).distinct()
-    shards = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // shard_bytes)
-    if shards == 1:
-        found = with_costly_column(spread(docs), "leaks", F.sort_array(leaks_of(items)))
-    else:
-        shard_number, hits = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)), None
-        for number in range(shards):
-            leak = F.explode(leaks_of(items.where(shard_number == number))).alias("leak")
-            more = stage(spread(docs).select(row_key().alias("row"), leak), "leaks")
-            hits = more.union(hits) if number else more
-        found = _with_leaks(docs, hits)
-    return found.withColumn("contaminated", F.size("leaks") > 0)
+def _search(patterns: DataFrame, error_percent: int, least_chars: int) -> Column:
+    """A document's matches of any of a bounded number of patterns."""
+    ids, partial, texts = patterns.toArrow().to_pydict().values()
+    shared = per_worker(patterns.sparkSession, _named_index, list(zip(ids, partial)), texts, error_percent, least_chars)
+
+    def matches(documents: pa.Array) -> list[list[tuple]]:
+        names, index = shared()
+        return [[_named(match, names) for match in found] for found in index.search(documents.to_pylist())]
 
+    id_type = patterns.schema["item_id"].dataType.simpleString()
+    fields = f"item_id {id_type}, partial boolean, distance int, start long, end long"
+    return over_texts("text", matches, f"array<struct<{fields}>>")
 
-def _named_index(ids: list, *arguments) -> tuple[list, PatternIndex]:
-    return ids, PatternIndex(*arguments)
+
+def _named_index(names: list[tuple], *arguments) -> tuple[list[tuple], PatternIndex]:
+    return names, PatternIndex(*arguments)
+
+
+def _named(match: Match, names: list[tuple]) -> tuple:
+    return *names[match.pattern], match.distance, match.start, match.end
 
 
 def _with_leaks(docs: DataFrame, hits: DataFrame) -> DataFrame:
@@ -69,3 +90,14 @@ def _with_leaks(docs: DataFrame, hits: DataFrame) -> DataFrame:
     gathered = hits.groupBy(F.col("row").alias(key)).agg(F.sort_array(F.collect_set("leak")).alias(leaks))
     joined = lookup(docs.withColumn(key, row_key()), gathered, key, "left")
     return joined.withColumn("leaks", F.coalesce(leaks, F.array())).drop(key, leaks)
+
+
+def _best_per_item(ordered: Column) -> Column:
+    def is_first(leak: Column, at: Column) -> Column:
+        return (at == 0) | ~leak.item_id.eqNullSafe(F.get(ordered, at - 1).item_id)
+
+    def reported(leak: Column) -> Column:
+        places = (leak[name].alias(name) for name in ("distance", "start", "end"))
+        return F.struct(leak.item_id.alias("item_id"), (~leak.partial).alias("whole"), *places)
+
+    return F.transform(F.filter(ordered, is_first), reported)

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinelake.llm import queries
 from cinelake.llm.decontamination import SHARD_BYTES, find_contamination
@@ -51,7 +52,7 @@ def test_every_occurrence_within_budget_is_found(percent):
         assert all(distance_within(patterns[n], text[start:end]) == distance for n, distance, start, end in matches)
 
 
-@pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 150], ids=["broadcast whole", "in shards"])
+@pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 300], ids=["broadcast whole", "in shards"])
 def test_leaks_are_located_among_odd_rows(spark, shard_bytes):
     rng, item = random.Random(14), "Which river, if any, flows through the old town of Exampleburg?"
     other, restyled = prose(rng, 30), "WHICH river -- if any --\nflows thru the old town of Exampleburg"
@@ -61,13 +62,22 @@ def test_leaks_are_located_among_odd_rows(spark, shard_bytes):
     docs = with_clashes(spark.createDataFrame(given, DOCS), "leaks", "item_id", "row")
     found = find_contamination(docs, benchmark, shard_bytes=shard_bytes)
     first, second = len(long) + 1, len(long) + len(other) + 2
-    both = (4, True, [(1, 0, second, second + len(item) - 1), (2, 0, first, second - 1)])
-    reworded = (None, True, [(1, 3, 2, 2 + len(restyled))])
+    both = (4, True, [(1, True, 0, second, second + len(item) - 1), (2, True, 0, first, second - 1)])
+    reworded = (None, True, [(1, True, 3, 2, 2 + len(restyled))])
     clean = [(key, False, []) for key in (1, 2, 3)]
     assert rows(found, "doc_id", "contaminated", "leaks") == [reworded, *clean, both, both]
     assert_passes_through(found, "item_id", "row")
 
 
+def test_any_long_quotation_from_an_item_counts_as_a_partial_leak(spark):
+    item = prose(random.Random(15), 100)
+    starts, benchmark = range(0, len(item) - 150, 7), spark.createDataFrame([(1, item)], ITEMS)
+    docs = spark.createDataFrame([(size, item[start : start + size]) for size in (80, 150) for start in starts], DOCS)
+    found = find_contamination(docs, benchmark)
+    assert set(rows(found, "doc_id", F.get("leaks.whole", 0))) == {(80, None), (150, False)}
+    assert find_contamination(docs, benchmark, excerpt_chars=None).where("contaminated").isEmpty()
+
+
 def test_empty_tables_hold_no_leaks(spark):
     docs = spark.createDataFrame([(1, "some text that is long enough to be an item")], DOCS)
     assert rows(find_contamination(docs, spark.createDataFrame([], ITEMS)), "contaminated") == [(False,)]
