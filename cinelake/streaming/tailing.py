@@ -68,14 +68,15 @@ class ReviewFileTail:
 
     def _follow(self, measured: Callable[[], DataFrame | None], read: Callable[[DataFrame], DataFrame]) -> ReviewStore:
         with discarding_intermediates(self._spark):
-            run = int(max(self._intentions.labels(), default=0))
-            if run and self._positions.read().where(F.col("run") == run).isEmpty():
+            run = (self._positions.read().agg(F.max("run")).first()[0] or 0) + 1
+            if _label(run) in self._intentions:
                 self._carry_out(run, read)
+                run += 1
             if (files := measured()) is not None:
-                steps = materialize(self._steps(files, run + 1), "steps")
+                steps = materialize(self._steps(files, run), "steps")
                 if not steps.isEmpty():
-                    self._intentions.append(steps, _label(run + 1))
-                    self._carry_out(run + 1, read)
+                    self._intentions.append(steps, _label(run))
+                    self._carry_out(run, read)
         return self.store
 
     def _resized(self, files: DataFrame) -> DataFrame:
