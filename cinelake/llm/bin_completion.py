@@ -116,8 +116,7 @@ def _branches(left: Counter, capacity: int, spare: int, allowance: Iterator) ->
         if not _is_dominated(subset, slack, others - Counter(subset)):
             filling = (largest, *subset)
             times = min(left[length] // count for length, count in Counter(filling).items())
-            times = min(times, spare // slack) if slack else times
-            yield filling, times
+            yield filling, min(times, spare // slack) if slack else times
             if times > 1:
                 yield filling, 1
 

@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cinelake.llm.frames import whole_text
 from cinelake.llm.pretokens import ID_BYTES, Library, TwoTierLookup, hash_table, most_frequent, read_tokenizer

@@ -86,10 +86,10 @@ def test_linking_matches_comparing_all_pairs(spark):
 
 
 def test_redaction_with_odd_rows_and_clashing_columns(spark):
-    leaky = f'﻿😀 token="{"ab" * 10}" and {ACCESS}'
+    leaky = f'\ufeff😀 token="{"ab" * 10}" and {ACCESS}'
     docs = spark.createDataFrame([(None, None), (1, leaky), (1, leaky), (2, "clean"), (3, "")], DOCS)
     redacted = redact_credentials(find_credentials(with_clashes(docs, "credentials", "start")), placeholder="?")
-    cleaned = (1, '﻿😀 token="?" and ?')
+    cleaned = (1, '\ufeff😀 token="?" and ?')
     assert rows(redacted, "doc_id", "text") == [(None, None), cleaned, cleaned, (2, "clean"), (3, "")]
     assert_passes_through(redacted, "start")
     assert find_credentials(docs.limit(0)).isEmpty()

@@ -53,7 +53,7 @@ def share_right(pages, model):
         ("<div title='a>b'>one<div>two</div>three</i></p></div>1 < 2", ["one", "two", "three", "1 < 2"]),
         ("<p>a<svg><text>b</text></svg>c<button>d</button></p><div hidden><p>e</div><svg/>f", ["ac", "f"]),
         ("<p style='display: none'>gone<p>here", ["here"]),
-        ("<p>&#" + "9" * 5000 + ";<!-- never closed", ["�"]),
+        ("<p>&#" + "9" * 5000 + ";<!-- never closed", ["\ufffd"]),
         ("<div>" * 50_000 + "deep" + "</table>" * 50_000 + '<a b="' * 50_000, ["deep"]),
     ],
     ids=["references", "scripts", "nesting", "unread", "hidden", "cut off", "hostile"],

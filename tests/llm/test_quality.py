@@ -1,3 +1,5 @@
+"""The junk and the damaged texts here are made up."""
+
 import random
 import re
 from collections import Counter
@@ -29,7 +31,7 @@ def measure(text):
 
 def test_measurements_match_brute_force(spark):
     rng = random.Random(1)
-    texts = [None, "", " \t\n", "a " * 8, "a " * 9, "😀 é\x0bx\x0c\x1f", "a\r\na\r\na\n \n \n<#>"]
+    texts = [None, "", " \t\n", "a " * 8, "a " * 9, "😀\u00a0é\x0bx\x0c\x1f", "a\r\na\r\na\n \n \n<#>"]
     texts += ["".join(rng.choices(["a ", "b\n", "a\t"], k=rng.randrange(70))) for _ in range(150)]
     texts += [prose(rng, 60_000) + " again" * 30_000]
     ledger = quality_ledger(documents(spark, texts))
@@ -48,7 +50,7 @@ def test_each_rule_sets_its_own_bit_and_policies_differ(spark, tmp_path):
         "repeated_lines": "".join(f"{prose(rng, 9)}\nchorus\n" for _ in range(6)),
         "bullet_list": "".join(f" • {prose(rng, 9)}\n" for _ in range(6)),
         "teasers": "".join(f"{prose(rng, 9)}...\r\n" for _ in range(6)),
-        "broken_encoding": prose(rng, 30).replace("é", "�"),
+        "broken_encoding": prose(rng, 30).replace("é", "\ufffd"),
     }
     texts = [*cases.values(), prose(rng, 20), "".join(f"- {prose(rng, 9)}…\n" for _ in range(6))]
     ledger = quality_ledger(documents(spark, texts))

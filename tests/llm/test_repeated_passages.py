@@ -77,7 +77,7 @@ def test_odd_rows_and_clashing_columns(spark):
     given += [(2, "short"), (2, "short"), (3, f"{long}©{shared}")]
     docs = with_clashes(spark.createDataFrame(given, DOCS), "removed", "row", "start", "data")
     cleaned = remove_repeated_passages(docs)
-    kept = [(None, ""), (None, "�"), (1, ""), (1, ""), (2, "short"), (2, "short"), (3, f"{long}�")]
+    kept = [(None, ""), (None, "\ufffd"), (1, ""), (1, ""), (2, "short"), (2, "short"), (3, f"{long}\ufffd")]
     assert rows(cleaned, "doc_id", "kept_text") == kept
     assert_passes_through(cleaned, "row", "start", "data")
     assert remove_repeated_passages(docs.limit(0)).isEmpty()

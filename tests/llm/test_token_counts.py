@@ -11,7 +11,7 @@ from cinelake.llm.token_counts import count_tokens
 from tests.llm.support import DOCS, assert_passes_through, given_texts, library_encoder, prose, with_clashes
 from tests.support import physical_plan, rows
 
-PARTS = [" ", " ", "\n", "\t", "\r", " ", "　", "▁", "\x00", "\x1c", "the", "'s", "12", ".", "é", "好", "😀"]
+PARTS = [" ", " ", "\n", "\t", "\r", "\u00a0", "\u3000", "▁", "\x00", "\x1c", "the", "'s", "12", ".", "é", "好", "😀"]
 PARTS += ["<s>", "<|endoftext|>", "fourteen_bytes", "fifteen___bytes"]
 
 
