@@ -30,6 +30,7 @@ RULES = {
     "bullet_list": "100 * n_bullet_lines > 90 * n_lines",
     "teasers": "100 * n_ellipsis_lines > 30 * n_lines",
     "broken_encoding": "100 * n_broken_chars > word_chars",
+    "stutter": "100 * n_echo_words > 30 * n_words",
 }
 
 
@@ -61,7 +62,7 @@ class Policy:
 BASE_POLICY = Policy(1, hard=("too_short", "repeated_passages"))
 PROSE_POLICY = Policy(
     2,
-    hard=(*BASE_POLICY.hard, "symbols", "shouting", "few_letters", "odd_word_length", "broken_encoding"),
+    hard=(*BASE_POLICY.hard, "symbols", "shouting", "few_letters", "odd_word_length", "broken_encoding", "stutter"),
     soft=("repeated_lines", "bullet_list", "teasers"),
     tolerated=1,
 )
@@ -135,6 +136,7 @@ def _measurements(text: Column) -> Column:
             "n_bullet_lines": F.size(F.filter(lines, lambda line: F.left(F.ltrim(line), F.lit(1)).isin(*"-*•‣◦"))),
             "n_ellipsis_lines": F.size(F.filter(lines, _ends_in_ellipsis)),
             "n_broken_chars": F.length(text) - F.length(F.replace(text, F.lit("\ufffd"))),
+            "n_echo_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
 

@@ -54,7 +54,8 @@ measured AS (
         len([1 FOR word IN words IF NOT regexp_matches(word, '\pL')]) AS n_letterless_words,
         len([1 FOR line IN lines IF regexp_matches(line, '^ *[-*•‣◦]')]) AS n_bullet_lines,
         len([1 FOR line IN lines IF regexp_matches(line, '([.]{{3}}|…)\r? *$')]) AS n_ellipsis_lines,
-        len(regexp_extract_all(whole, '\x{{FFFD}}')) AS n_broken_chars
+        len(regexp_extract_all(whole, '\x{{FFFD}}')) AS n_broken_chars,
+        len([1 FOR pair IN list_zip(words, words[2:]) IF pair[1] = pair[2]]) AS n_echo_words
     FROM texts LEFT JOIN covered USING (doc_id)
 ),
 judged AS (
@@ -62,13 +63,13 @@ judged AS (
         n_words < 20, 100 * n_repeat_words > 30 * n_words, 4 * n_symbols > n_words, 2 * n_capital_words > n_words,
         5 * n_letterless_words > 2 * n_words, word_chars NOT BETWEEN 2 * n_words AND 15 * n_words,
         10 * n_dup_lines > 3 * n_lines, 10 * n_bullet_lines > 9 * n_lines, 10 * n_ellipsis_lines > 3 * n_lines,
-        100 * n_broken_chars > word_chars
+        100 * n_broken_chars > word_chars, 10 * n_echo_words > 3 * n_words
     ] AS fails
     FROM measured
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, fails[1] OR fails[2] AS base_failed,
-    NOT (list_bool_or(fails[1:6]) OR fails[10] OR list_sum(fails[7:9]::INT[]) > 1) AS kept,
-    n_lines, n_capital_words, n_letterless_words, n_bullet_lines, n_ellipsis_lines, n_broken_chars,
-    list_sum([fails[bit + 1]::BIGINT << bit FOR bit IN range(10)])::BIGINT AS failed_rules, 2 AS policy_version
+    NOT (list_bool_or(fails[1:6]) OR fails[10] OR fails[11] OR list_sum(fails[7:9]::INT[]) > 1) AS kept,
+    n_lines, n_capital_words, n_letterless_words, n_bullet_lines, n_ellipsis_lines, n_broken_chars, n_echo_words,
+    list_sum([fails[bit + 1]::BIGINT << bit FOR bit IN range(len(fails))])::BIGINT AS failed_rules, 2 AS policy_version
 FROM judged
 """

@@ -51,13 +51,14 @@ def test_each_rule_sets_its_own_bit_and_policies_differ(spark, tmp_path):
         "bullet_list": "".join(f" • {prose(rng, 9)}\n" for _ in range(6)),
         "teasers": "".join(f"{prose(rng, 9)}...\r\n" for _ in range(6)),
         "broken_encoding": prose(rng, 30).replace("é", "\ufffd"),
+        "stutter": " ".join(f"{word} {word}" for word in prose(rng, 30).split()),
     }
     texts = [*cases.values(), prose(rng, 20), "".join(f"- {prose(rng, 9)}…\n" for _ in range(6))]
     ledger = quality_ledger(documents(spark, texts))
     masks = [*map(rule_mask, cases), 0, rule_mask("bullet_list", "teasers")]
     assert list(cases) == list(RULES) and rows(ledger, "doc_id", "failed_rules") == list(enumerate(masks))
     assert rows(apply_policy(ledger, BASE_POLICY).where("NOT kept"), "doc_id", "policy_version") == [(0, 1), (1, 1)]
-    assert rows(apply_policy(ledger).where("kept"), "doc_id") == [(6,), (7,), (8,), (10,)]
+    assert rows(apply_policy(ledger).where("kept"), "doc_id") == [(6,), (7,), (8,), (11,)]
 
     documents(spark, [*texts, None]).write.parquet(str(tmp_path / "documents.parquet"))
     assert_matches_sql(queries.quality_verdicts(spark, str(tmp_path)), tmp_path, queries_sql.QUALITY_VERDICTS)
