@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from cinelake.operators.grouping import with_costly_column
 from cinelake.workspace import materialize
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # Free shuffle files when the step ends, not whenever the application next collects its garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held twice on either side of the way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -35,11 +40,13 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store a step's result in the shared folder, and let Spark free the shuffle files that led to it."""
+    """Store a step's result in the shared folder, with as little disk and memory as Spark can do with."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _FRUGAL_SETTINGS}
     try:
+        for name, value in _FRUGAL_SETTINGS.items():
+            settings.set(name, value)
         return materialize(rows, purpose)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
