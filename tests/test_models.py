@@ -116,6 +116,33 @@ def test_recommendations_follow_each_accounts_taste(spark):
     assert (fans.user_url.str[0] == fans.movieid.str[0]).mean() > 0.95
 
 
+@pytest.mark.parametrize("small_tiles", [False, True], ids=["one tile", "many tiles"])
+def test_recommendations_learn_from_every_pair_of_ratings(spark, monkeypatch, small_tiles):
+    if small_tiles:
+        monkeypatch.setattr("cinelake.models.recommendations._ROWS_PER_TILE", 16)
+        monkeypatch.setattr("cinelake.models.recommendations._CELLS_PER_TILE", 1500)
+    rng, stars = random.Random(21), np.zeros((31, 71))
+    for account, rated in enumerate([65, 1, *(rng.randint(2, 25) for _ in range(28))]):
+        stars[account, rng.sample(range(70), rated)] = rng.choices(range(1, 6), k=rated)
+    stars[30, 70] = 5
+    liking = (stars / 4) ** 2
+    liked, others = liking.sum(axis=0), np.maximum((stars > 0).sum(axis=1, keepdims=True) - 1, 1)
+    scores = liking / (liked + 50) @ (liking.T @ (liking / others) + 50 * liked / liked.sum())
+    expected = [
+        (f"u{account:02}", rank, f"m{movie:02}", pytest.approx(own[movie], rel=1e-6))
+        for account, own in enumerate(scores.astype(np.float32))
+        for rank, movie in enumerate(sorted(np.flatnonzero(stars[account] == 0), key=lambda n: -own[n])[:10], 1)
+    ]
+    given = [(f"u{account:02}", f"m{movie:02}", int(stars[account, movie])) for account, movie in np.argwhere(stars)]
+    assert rows(recommend(spark.createDataFrame(given, RATINGS))) == expected
+
+
+def test_recommendations_without_pairs_of_ratings(spark):
+    ratings = spark.createDataFrame([("a", "x", 4), ("b", "y", 4), ("c", "z", 4)], RATINGS)
+    assert rows(recommend(ratings, count=1), "user_url", "movieid") == [("a", "y"), ("b", "x"), ("c", "x")]
+    assert recommend(ratings.limit(0)).isEmpty()
+
+
 def test_recommendations_beat_one_list_of_popular_movies(spark, data_dir):
     # The smaller tables have too few held-out ratings to tell the two apart.
     data_dir = str(Path(data_dir).with_name("sf0.1"))
