@@ -30,17 +30,19 @@ def find_contamination(
 
     ``benchmark`` has an ``item_id`` and a ``text``. Case, punctuation and spacing are ignored. Beyond that, an item
     may differ from a passage by edits to ``error_percent`` of its characters, and every such item is found. So that a
-    long quotation counts too, the same search is made for excerpts of ``excerpt_chars`` that overlap by half.
+    long quotation counts too, the same search is made for excerpts of ``excerpt_chars``. They lie so close that every
+    verbatim quotation of that length is found, wherever in the item it begins.
 
-    Items that are null or have fewer than ``least_chars`` characters are no evidence of a leak and match nothing. Each
-    item id is reported once, with its best match. A null text is clean. Document ids may be null or repeated.
+    Items and excerpts that are null or have fewer than ``least_chars`` characters are no evidence of a leak and match
+    nothing. Each item id is reported once, with its best match. A null text is clean. Document ids may be null or
+    repeated.
 
     Items and excerpts of up to ``shard_bytes`` are broadcast, and then nothing is shuffled. More are cut into shards of
     about that size, each of which takes one pass over the corpus. An index needs about 40 times its shard's size.
     """
     if not 0 <= error_percent < 50:
         raise ValueError("error_percent must be from 0 to 49")
-    patterns = _patterns(benchmark, excerpt_chars).where(F.length("text") >= least_chars)
+    patterns = _patterns(benchmark, excerpt_chars, error_percent, least_chars).where(F.length("text") >= least_chars)
     shards = -(-(patterns.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // shard_bytes)
     shard_number = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
     searches = (_search(patterns.where(shard_number == n), error_percent, least_chars) for n in range(shards))
@@ -52,13 +54,26 @@ def find_contamination(
     return found.withColumns({"leaks": _best_per_item(F.col("leaks")), "contaminated": F.size("leaks") > 0})
 
 
-def _patterns(benchmark: DataFrame, excerpt_chars: int | None) -> DataFrame:
-    """The distinct ``item_id, partial, text`` to search for."""
+def _patterns(benchmark: DataFrame, excerpt_chars: int | None, error_percent: int, least_chars: int) -> DataFrame:
+    """The distinct ``item_id, partial, text`` to search for.
+
+    Excerpts start one budget of edits apart, so a quotation lacks at most half a budget of the nearest one. Where
+    little is left without punctuation and spacing, the budget may not cover that, and an excerpt starts at every place.
+    """
     items = benchmark.select("item_id", F.lit(False).alias("partial"), whole_text().alias("text"))
     if not excerpt_chars:
         return items.distinct()
     last = F.length("text") - excerpt_chars + 1
-    starts = F.array_append(F.sequence(F.lit(1), last, F.lit(-(-excerpt_chars // 2))), last)
+    stride = max(1, excerpt_chars * error_percent // 100)
+    lacking = stride // 2
+
+    def is_needed(start: Column) -> Column:
+        compared = F.trim(F.regexp_replace(F.substring("text", start, excerpt_chars), r"[^\p{L}\p{N}]+", " "))
+        shared = F.length(compared) - lacking - 1
+        is_covered = (shared >= least_chars) & (shared * error_percent >= 100 * lacking)
+        return ((start - 1) % stride == 0) | (start == last) | ~is_covered
+
+    starts = F.filter(F.sequence(F.lit(1), last), is_needed)
     excerpts = F.transform(F.when(last > 1, starts), lambda start: F.substring("text", start, excerpt_chars))
     return items.union(items.select("item_id", F.lit(True), F.explode(excerpts))).distinct()
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelake.llm import queries
-from cinelake.llm.decontamination import SHARD_BYTES, find_contamination
+from cinelake.llm.decontamination import ERROR_PERCENT, EXCERPT_CHARS, SHARD_BYTES, find_contamination
 from cinelake.llm.edit_search import PatternIndex
 from tests.llm.support import DOCS, assert_passes_through, given_texts, prose, with_clashes
 from tests.support import physical_plan, rows
@@ -78,6 +78,16 @@ def test_any_long_quotation_from_an_item_counts_as_a_partial_leak(spark):
     assert find_contamination(docs, benchmark, excerpt_chars=None).where("contaminated").isEmpty()
 
 
+@pytest.mark.parametrize("percent", [0, 4, ERROR_PERCENT])
+def test_a_quotation_as_long_as_an_excerpt_is_found_wherever_it_begins(spark, percent):
+    rng = random.Random(16)
+    items = list(enumerate([prose(rng, 50), " -- | -- ".join(prose(rng, 2).replace(" ", "")[:5] for _ in range(20))]))
+    quotes = [(n, item[at : at + EXCERPT_CHARS]) for n, item in items for at in range(len(item) - EXCERPT_CHARS + 1)]
+    docs = spark.createDataFrame([(n, f"{'x' * 20}{quote}{'x' * 20}") for n, quote in quotes], DOCS)
+    found = find_contamination(docs, spark.createDataFrame(items, ITEMS), error_percent=percent)
+    assert rows(found, "doc_id", "leaks.item_id") == [(n, [n]) for n, _ in quotes]
+
+
 def test_empty_tables_hold_no_leaks(spark):
     docs = spark.createDataFrame([(1, "some text that is long enough to be an item")], DOCS)
     assert rows(find_contamination(docs, spark.createDataFrame([], ITEMS)), "contaminated") == [(False,)]
