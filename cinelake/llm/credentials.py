@@ -1,7 +1,7 @@
 """Find and redact credentials, including those that come in several parts.
 
 A user name, a short password or a host name means little alone, but together they open a door. So every pattern has
-a role, and a weak match is reported only if a part with a complementary role lies within reach in the same scope: a
+a role, and a weak match is reported only if a part with a complementary role lies anywhere in the same scope: a
 paragraph, or a section of a settings file. Scopes never cross documents, so this interval join is a sort and a sweep
 inside each row. Nothing is shuffled, and everything runs in the JVM.
 """
@@ -19,13 +19,13 @@ from cinelake.llm.frames import whole_text
 from cinelake.operators.grouping import with_costly_column
 from cinelake.workspace import spread
 
-REACH = 200
 PLACEHOLDER = "[REDACTED]"
 
-# The roles of which a weak part needs one nearby.
+# The roles of which a weak part needs one in its scope.
 COMPLEMENTS = {"identifier": ("secret",), "secret": ("identifier", "endpoint"), "endpoint": ("secret",)}
 
 _PARTS = "array<struct<start: bigint, rank: int, end: bigint, kind: string, role: string, weak: boolean>>"
+_BEFORE_ALL = -(1 << 62)
 
 
 @dataclass(frozen=True)
@@ -101,16 +101,14 @@ DETECTORS = (
 _SCOPE_END = Detector("scope_end", "scope_end", r"(\n)(?=[\x20\t\r]*+\n|\[[\w .-]++\]\r?\n|---\r?\n)")
 
 
-def find_credentials(
-    docs: DataFrame, text: str = "text", detectors: Sequence[Detector] = DETECTORS, reach: int = REACH
-) -> DataFrame:
+def find_credentials(docs: DataFrame, text: str = "text", detectors: Sequence[Detector] = DETECTORS) -> DataFrame:
     """Add ``credentials``: the ``kind, role, start, end, linked`` of each finding, by start and then by detector.
 
     Places are code points from 0, ends exclusive. Each detector takes its leftmost matches that do not overlap; those
-    of different detectors may. ``linked`` tells whether a complementary part is at most ``reach`` code points away.
+    of different detectors may. ``linked`` tells whether a complementary part is in the same scope, however far off.
     A null text has no findings. Rows are scanned one by one, so ids may be null or repeated.
     """
-    findings = let(whole_text(text), lambda whole: _findings(whole, detectors, reach))
+    findings = let(whole_text(text), lambda whole: _findings(whole, detectors))
     return with_costly_column(spread(docs), "credentials", findings)
 
 
@@ -124,13 +122,13 @@ def redact_credentials(scanned: DataFrame, text: str = "text", placeholder: str
     return scanned.withColumn(text, redacted.otherwise(F.col(text)))
 
 
-def _findings(text: Column, detectors: Sequence[Detector], reach: int) -> Column:
+def _findings(text: Column, detectors: Sequence[Detector]) -> Column:
     def reported(parts: Column) -> Column:
         def finding(part: Column, linked: Column) -> Column:
             fields = (part[name].alias(name) for name in ("kind", "role", "start", "end"))
             return F.when(linked | ~part["weak"], F.struct(*fields, linked.alias("linked")))
 
-        return F.array_compact(F.zip_with(parts, _has_partner(parts, reach), finding))
+        return F.array_compact(F.zip_with(parts, _has_partner(parts), finding))
 
     def with_scope_ends(parts: Column) -> Column:
         return F.when(F.size(parts) > 1, F.sort_array(F.concat(parts, _parts(text, _SCOPE_END, -1)))).otherwise(parts)
@@ -155,21 +153,21 @@ def _parts(text: Column, detector: Detector, rank: int) -> Column:
     return F.when(hinted & text.rlike(detector.pattern), long_enough).otherwise(F.array().cast(_PARTS))
 
 
-def _has_partner(parts: Column, reach: int) -> Column:
+def _has_partner(parts: Column) -> Column:
     """For parts in order of their starts, whether each has a complementary part on either side."""
 
     def mirrored(part: Column) -> Column:
         return part.withField("start", -part["end"]).withField("end", -part["start"])
 
-    after = let(F.reverse(F.transform(parts, mirrored)), lambda backwards: _follows_partner(backwards, reach))
-    return F.zip_with(_follows_partner(parts, reach), F.reverse(after), lambda left, right: left | right)
+    after = let(F.reverse(F.transform(parts, mirrored)), _follows_partner)
+    return F.zip_with(_follows_partner(parts), F.reverse(after), lambda left, right: left | right)
 
 
-def _follows_partner(parts: Column, reach: int) -> Column:
+def _follows_partner(parts: Column) -> Column:
     roles = [*COMPLEMENTS, _SCOPE_END.role]
 
     def is_linked(part: Column, last_ends: Column) -> Column:
-        earliest = F.greatest(part["start"] - reach, last_ends[len(COMPLEMENTS)] + 1)
+        earliest = F.coalesce(last_ends[len(COMPLEMENTS)] + 1, F.lit(_BEFORE_ALL))
         cases = (
             (part["role"] == role) & (last_ends[roles.index(partner)] >= earliest)
             for role, partners in COMPLEMENTS.items()

@@ -5,7 +5,7 @@ import random
 import re
 
 from cinelake.llm import queries
-from cinelake.llm.credentials import REACH, find_credentials, redact_credentials
+from cinelake.llm.credentials import find_credentials, redact_credentials
 from tests.llm.support import DOCS, assert_passes_through, documents, given_texts, with_clashes
 from tests.support import physical_plan, rows
 
@@ -52,8 +52,8 @@ def test_weak_parts_are_reported_only_with_a_complement_in_their_scope(spark):
         "password: hunter2 😀 user=joe": login[::-1],
         "user=joe\n \npassword: hunter2": [],
         "password: hunter2\n[other]\nuser=joe": [],
-        f"user=joe{' ' * (REACH - 10)}password: hunter2": login,
-        f"user=joe{' ' * (REACH - 9)}password: hunter2": [],
+        f"user=joe{' ' * 190}password: hunter2": login,
+        f"user=joe{' ' * 191}password: hunter2": login,
         f"{ACCESS},{BARE_KEY}": [("access", ACCESS), ("bare_key", BARE_KEY)],
         f"{ACCESS}\n\n{BARE_KEY}": [("access", ACCESS)],
         "mysql://joe:pw@db.example:33/x": [("url_user", "joe"), ("url_password", "pw"), ("service", "db.example:33")],
@@ -64,6 +64,20 @@ def test_weak_parts_are_reported_only_with_a_complement_in_their_scope(spark):
     assert dict(zip(cases, findings(spark, cases))) == cases
 
 
+def test_parts_are_linked_and_redacted_however_far_apart_in_their_scope(spark):
+    # Made-up settings files, with the made-up credentials from above.
+    filler = "retries = 3\n" * 2000
+    cases = {
+        f"[db]\nuser=joe\n{filler}password: hunter2": f"[db]\nuser=?\n{filler}password: ?",
+        f"pwd=letmein\n{filler}host=db.example.com": f"pwd=?\n{filler}host=?",
+        f"{ACCESS}\n{filler}{BARE_KEY}": f"?\n{filler}?",
+        f"{ACCESS}\n{filler}\n{BARE_KEY}": f"?\n{filler}\n{BARE_KEY}",
+        f"{BARE_KEY}\n{filler}[other]\n{ACCESS}": f"{BARE_KEY}\n{filler}[other]\n?",
+    }
+    redacted = redact_credentials(find_credentials(documents(spark, cases)), placeholder="?")
+    assert rows(redacted, "doc_id", "text") == list(enumerate(cases.values()))
+
+
 def test_linking_matches_comparing_all_pairs(spark):
     rng, texts, expected = random.Random(5), [], []
     values = {"account": ("user=", "joe"), "passphrase": ("pwd=", "letmein"), "host": ("host=", "db")}
@@ -76,7 +90,7 @@ def test_linking_matches_comparing_all_pairs(spark):
             part
             for a in parts
             for b in parts
-            if (a[0] == "passphrase") != (b[0] == "passphrase") and 0 < b[1] - a[2] <= REACH
+            if (a[0] == "passphrase") != (b[0] == "passphrase") and a[2] < b[1]
             if "\n\n" not in text[a[2] : b[1]]
             for part in (a, b)
         }
