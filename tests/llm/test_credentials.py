@@ -16,7 +16,7 @@ BASE = {"assign": (ASSIGNED, 12), "access": ("(AKIA[A-Z0-9]+)", 18), "hex": ("([
 
 def base_report(text):
     found = sorted(
-        (match.start(1), rank, match.end(1), kind)
+        (match.start(), rank, match.end(1), kind)
         for rank, (kind, (pattern, least)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -41,6 +41,16 @@ def test_base_spans_match_plain_patterns(spark, data_dir, tmp_path):
     assert not re.search("Python|Arrow|hashpartitioning", physical_plan(report))
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    rng = random.Random(6)
+    parts = ["PassWd", "APIKEY", "to\u212aen", "İ", "=", ": '", "\0", "\r\n", "\ufeff", "\u2028", "𠮷", ACCESS, "ab" * 8]
+    texts = [f'😀 token = "{"ab" * 8}" user=joe', *("".join(rng.choices(parts, k=60)) for _ in range(300))]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    report = rows(queries.secret_spans(spark, str(tmp_path)))
+    assert report[0][-1] == "assign:2:27,hex:11:27,account:34:37"
+    assert [row[:-1] for row in report] == [(n, *base_report(text)) for n, text in enumerate(texts)]
+
+
 def test_weak_parts_are_reported_only_with_a_complement_in_their_scope(spark):
     login = [("account", "joe"), ("short_secret", "hunter2")]
     cases = {
