@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cinelake.session import build_session
@@ -58,3 +59,10 @@ def like_a_cluster(configure, monkeypatch):
     """Keep small inputs in many partitions and broadcast nothing, as happens with large ones."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("cinelake.operators.graph.LINKS_PER_TASK", 20)
+
+
+@pytest.fixture
+def stored_files(monkeypatch, tmp_path):
+    """Gives the Parquet metadata of the intermediate results that a test has stored, for one purpose or for all."""
+    monkeypatch.setattr("cinelake.workspace.shared_folder", lambda spark: str(tmp_path / "shared"))
+    return lambda purpose="": [pq.read_metadata(file) for file in tmp_path.glob(f"shared/{purpose}*/*.parquet")]

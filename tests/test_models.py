@@ -137,6 +137,26 @@ def test_recommendations_learn_from_every_pair_of_ratings(spark, monkeypatch, sm
     assert rows(recommend(spark.createDataFrame(given, RATINGS))) == expected
 
 
+def test_a_busy_account_and_a_hit_give_exact_recommendations_without_stored_pairs(spark, stored_files):
+    rng, stars = random.Random(22), np.zeros((400, 900))
+    for account, rated in enumerate([700, 200, *(rng.randint(1, 6) for _ in range(398))]):
+        stars[account, rng.sample(range(900), rated)] = rng.choices(range(1, 6), k=rated)
+    stars[::3, 0] = 4
+    stars = stars[:, stars.any(axis=0)]
+    liking = (stars / 4) ** 2
+    liked, others = liking.sum(axis=0), np.maximum((stars > 0).sum(axis=1, keepdims=True) - 1, 1)
+    scores = liking / (liked + 50) @ (liking.T @ (liking / others) + 50 * liked / liked.sum())
+    expected = [
+        (f"u{account:03}", rank, f"m{movie:03}", pytest.approx(own[movie], rel=1e-6))
+        for account, own in enumerate(np.where(stars > 0, -1, scores).astype(np.float32))
+        for rank, movie in enumerate(np.argsort(-own, kind="stable")[:10], 1)
+    ]
+    given = [(f"u{account:03}", f"m{movie:03}", int(stars[account, movie])) for account, movie in np.argwhere(stars)]
+    assert rows(recommend(spark.createDataFrame(given, RATINGS))) == expected
+    groups = [file.row_group(n) for file in stored_files() for n in range(file.num_row_groups)]
+    assert sum(group.column(n).num_values for group in groups for n in range(group.num_columns)) < 20 * len(given)
+
+
 def test_recommendations_without_pairs_of_ratings(spark):
     ratings = spark.createDataFrame([("a", "x", 4), ("b", "y", 4), ("c", "z", 4)], RATINGS)
     assert rows(recommend(ratings, count=1), "user_url", "movieid") == [("a", "y"), ("b", "x"), ("c", "x")]
