@@ -42,3 +42,10 @@ def test_keywords_are_ranked_in_small_batches_without_storing_counts(spark, monk
     assert rows(found) == sorted(brute_force_keywords(written, {"w1"}, 4))
     assert text_keywords(texts(spark, [("stopped", "w1")]), words(spark, "w1")).isEmpty()
     assert not stored_files()
+
+
+def test_printed_keywords_break_many_ties_by_code_point_without_storing_counts(spark, stored_files):
+    written = texts(spark, [("1", f"𝐚{n}") for n in range(300)] + [("1", "ｚｚ")])
+    printed = printed_keywords(text_keywords(written, words(spark), count=2))
+    assert rows(printed) == [("1", "[ｚｚ/1.000000, 𝐚0/1.000000]", 2)]
+    assert not stored_files()
