@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.movies import stars
 from cinelake.operators.changes import PRODUCTION_CAPTURE, Capture, table_changes
 from cinelake.operators.grouping import add_up, latest_per_key, not_null
-from cinelake.operators.terms import cut_into_pairs, review_texts, term_occurrences, without_stop_words
+from cinelake.operators.terms import cut_into_pairs, deal_terms, review_texts, term_occurrences, without_stop_words
 from cinelake.schemas import COMMENTS, MESSAGE_POSITION
 from cinelake.sinks.keyed_table import KeyedTable
 from cinelake.sinks.stores import ReviewStore
@@ -60,11 +60,12 @@ def maintain_term_counts(
     spark = reviews.sparkSession
     store = ReviewStore(spark, f"{path}/reviews", indexed=True)
     schema = "movieid string, term string, tf bigint"
-    totals = KeyedTable(spark, f"{path}/terms", schema, ["movieid", "term"], _add_up_changes, accumulate=True)
+    totals = KeyedTable(spark, f"{path}/terms", schema, ["movieid", "term"], _add_up_terms, accumulate=True)
 
     def contribution(rows: DataFrame) -> DataFrame:
         occurrences = term_occurrences(cut_into_pairs(review_texts(rows, "sign")))
-        return without_stop_words(occurrences.groupBy("movieid", "term").agg(F.sum("sign").alias("tf")), stop_words)
+        signed = occurrences.select("movieid", "term", F.col("sign").cast("bigint").alias("tf"))
+        return without_stop_words(signed, stop_words)
 
     _maintain(reviews, store.as_rows, stored, store.table, totals, contribution, path, every_seconds)
     return totals.read()
@@ -106,3 +107,8 @@ def _add_up_changes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up signed counts, and drop the keys for which all of them cancel out."""
     sums = add_up(rows, keys)
     return sums.where(reduce(or_, (F.col(name) != 0 for name in sums.columns if name not in keys)))
+
+
+def _add_up_terms(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Few rows of a task share their movie and term, so they are dealt out first, and no task holds many sums."""
+    return _add_up_changes(deal_terms(rows, keys), keys)

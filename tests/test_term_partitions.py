@@ -49,3 +49,14 @@ def test_printed_keywords_break_many_ties_by_code_point_without_storing_counts(s
     printed = printed_keywords(text_keywords(written, words(spark), count=2))
     assert rows(printed) == [("1", "[ｚｚ/1.000000, 𝐚0/1.000000]", 2)]
     assert not stored_files()
+
+
+def test_kept_term_counts_are_added_up_in_more_tasks_for_more_text(spark, tmp_path, as_large_table):
+    reviews = [(f"{movie}-{n}", text) for n, (movie, text) in enumerate(corpus(2))]
+    stored = as_large_table(spark.createDataFrame(reviews, "row_key string, content string"))
+    (tmp_path / "feed").mkdir()
+    feed = spark.readStream.schema(stored.schema).parquet(str(tmp_path / "feed"))
+    counts = maintain_term_counts(feed, stored, words(spark), str(tmp_path / "counts"))
+    expected = Counter((movie, term) for movie, text in corpus(2) for term in text.split())
+    assert rows(counts) == sorted((*key, tf) for key, tf in expected.items())
+    assert counts.rdd.getNumPartitions() >= 3 * spark.sparkContext.defaultParallelism
