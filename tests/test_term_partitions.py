@@ -60,3 +60,10 @@ def test_kept_term_counts_are_added_up_in_more_tasks_for_more_text(spark, tmp_pa
     expected = Counter((movie, term) for movie, text in corpus(2) for term in text.split())
     assert rows(counts) == sorted((*key, tf) for key, tf in expected.items())
     assert counts.rdd.getNumPartitions() >= 3 * spark.sparkContext.defaultParallelism
+
+
+def test_keywords_of_all_scopes_store_one_row_per_movie_at_most(spark, stored_files):
+    found = movie_keywords(texts(spark, corpus(3)), texts(spark, corpus(4)), words(spark))
+    expected = sorted(brute_force_keywords(corpus(4), (), 20))
+    assert [row[1:] for row in rows(found) if row[0] == "comment"] == expected
+    assert sum(file.num_rows for file in stored_files()) <= len(dict(corpus(3)))
