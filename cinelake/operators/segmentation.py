@@ -1,5 +1,7 @@
 """Tokenizers that cut Han text into the words of a lexicon, and the discovery of words that it lacks."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -7,16 +9,17 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.text import HAN, is_han_word, script_runs
 from cinelake.operators import word_matching
-from cinelake.operators.grouping import lookup
-from cinelake.operators.terms import Tokenizer
+from cinelake.operators.grouping import add_up, lookup
+from cinelake.operators.terms import TEXT_BYTES_PER_TASK, Tokenizer
 from cinelake.operators.word_matching import Strategy, build_trie, cut_runs, longest_match
-from cinelake.workspace import materialize
+from cinelake.workspace import materialize, tasks_for
 
 # Tasks carry the matching code with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(word_matching)
 
 # A trie takes at most 16 bytes per character of its words, which makes this 64 MB.
 BROADCAST_CHARACTERS = 4_000_000
+_BUCKETS_PER_TASK = 4
 
 
 def dictionary_tokenizer(dictionary: DataFrame, broadcast_characters: int = BROADCAST_CHARACTERS) -> Tokenizer:
@@ -46,21 +49,14 @@ def cohesive_sequences(texts: DataFrame, least_occurrences: int = 5, longest: in
     Both measures are taken at a sequence's weakest cut. ``cohesion`` is how many times more often the two pieces
     meet than chance would have it. ``bond`` is the share of the rarer piece's occurrences that lie in the sequence.
     """
-    windows = F.regexp_extract_all("text", F.lit(f"(?=({HAN}{{1,{longest}}})){HAN}"), 1)
-    counts = (
-        texts.select(F.explode(windows).alias("window"))
-        .select("window", F.explode(F.sequence(F.lit(1), F.length("window"))).alias("size"))
-        .groupBy(F.left("window", "size").alias("word"))
-        .agg(F.count("*").alias("occurrences"))
-    )
     # The pieces of a recurring sequence recur as well, so the rare majority can go before anything is joined.
-    is_character = F.length("word") == 1
-    counts = materialize(counts.where(is_character | (F.col("occurrences") >= least_occurrences)), "sequences")
+    counts, is_character = _recurring_sequences(texts, least_occurrences, longest), F.length("word") == 1
     characters = counts.where(is_character).agg(F.sum("occurrences")).first()[0] or 0
 
     cuts = counts.where(~is_character).withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("word") - 1)))
+    pieces = counts.where(F.length("word") < longest)
     for side, piece in {"head": F.left("word", "cut"), "tail": F.substr("word", F.col("cut") + 1)}.items():
-        cuts = lookup(cuts.withColumn(side, piece), counts.toDF(side, f"{side}s"), side)
+        cuts = lookup(cuts.withColumn(side, piece), pieces.toDF(side, f"{side}s"), side)
     together = F.col("occurrences").cast("double")
     return cuts.groupBy("word", "occurrences").agg(
         F.min(together * characters / (F.col("heads").cast("double") * F.col("tails"))).alias("cohesion"),
@@ -74,6 +70,28 @@ def new_words(texts: DataFrame, known: DataFrame, least_occurrences: int = 5, le
     return sequences.join(known.select("word"), "word", "left_anti")
 
 
+def _recurring_sequences(texts: DataFrame, least: int, longest: int) -> DataFrame:
+    """The ``occurrences`` of every Han character, and of every longer ``word`` that has at ``least`` so many.
+
+    Only the longest windows are shuffled. Those with the same first two characters meet, and give all their prefixes.
+    """
+    tasks = tasks_for(texts, TEXT_BYTES_PER_TASK)
+    buckets = tasks * _BUCKETS_PER_TASK
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from word_matching.deal_windows(batch["runs"].flatten(), longest, buckets)
+
+    def count(bucket: pa.Table) -> pa.Table:
+        return word_matching.count_sequences(bucket, longest, least)
+
+    runs = texts.select(F.regexp_extract_all("text", F.lit(f"{HAN}++"), 0).alias("runs"))
+    dealt = runs.mapInArrow(deal, "bucket int, windows array<int>, counts array<bigint>").repartition(tasks, "bucket")
+    counts = materialize(dealt.groupBy("bucket").applyInArrow(count, "word string, occurrences bigint"), "sequences")
+    is_character = F.length("word") == 1
+    return counts.where(~is_character).union(materialize(add_up(counts.where(is_character), ["word"]), "characters"))
+
+
 def _broadcasting_tokenizer(words: DataFrame, strategy: Strategy, shortest: int) -> Tokenizer:
     table = words.toArrow()
     entries, costs = table["word"].combine_chunks(), table["cost"].to_numpy()

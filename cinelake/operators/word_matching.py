@@ -1,4 +1,4 @@
-"""Cutting one Arrow batch of character runs into words, inside a task.
+"""Cutting one Arrow batch of character runs into words or windows, inside a task.
 
 All runs of the batch advance together, one NumPy step at a time, so there is no loop over texts or characters.
 """
@@ -88,6 +88,48 @@ def cut_runs(texts: pa.ListArray, trie: Trie, strategy: Strategy, shortest: int)
     return pa.ListArray.from_arrays(np.searchsorted(cuts[:-1][kept], text_ends).astype(np.int32), terms.filter(kept))
 
 
+def deal_windows(runs: pa.Array, longest: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Count the windows of ``longest`` code points, padded with zeros, in one row per bucket of their first two."""
+    if runs.nbytes > BYTES_AT_ONCE and len(runs) > 1:
+        yield from deal_windows(runs[: len(runs) // 2], longest, buckets)
+        yield from deal_windows(runs[len(runs) // 2 :], longest, buckets)
+    elif len(runs):
+        codes, starts, ends = _code_points(runs)
+        room = np.repeat(ends, ends - starts) - np.arange(len(codes))
+        windows = np.stack([np.roll(codes, -n) * (room > n) for n in range(longest)], axis=1).astype(np.int32)
+        *_, (at, counts) = _prefixes(windows, np.ones(len(windows)), 1)
+        leads = windows[at, 0].astype(np.int64) << 21 | windows[at, min(1, longest - 1)]
+        dealt = (pd.util.hash_array(leads) % buckets).astype(np.int64)
+        order = np.argsort(dealt << 42 | leads)
+        bounds = np.flatnonzero(np.diff(dealt[order], prepend=-1, append=-1)).astype(np.int32)
+        packed = pa.ListArray.from_arrays(bounds * longest, windows[at[order]].ravel())
+        columns = dealt[order[bounds[:-1]]].astype(np.int32), packed, pa.ListArray.from_arrays(bounds, counts[order])
+        yield pa.record_batch(list(columns), names=["bucket", "windows", "counts"])
+
+
+def count_sequences(bucket: pa.Table, longest: int, least: int) -> pa.Table:
+    """How often a bucket's windows begin with each character, and with each sequence that has ``least`` occurrences."""
+    windows, weights = (pc.list_flatten(bucket[name]).to_numpy() for name in ("windows", "counts"))
+    windows, found = windows.reshape(-1, longest), []
+    for length, (at, counts) in enumerate(_prefixes(windows, weights, least), 1):
+        wanted = (windows[at, length - 1] > 0) & ((counts >= least) | (length == 1))
+        words = np.ascontiguousarray(windows[at[wanted], :length]).view(f"U{length}").ravel()
+        found.append(pa.table({"word": pa.array(words, pa.string()), "occurrences": counts[wanted]}))
+    return pa.concat_tables(found)
+
+
+def _prefixes(windows: np.ndarray, weights: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """By rising length, a window with each prefix, and the prefix's weight. Those below ``least`` are not extended."""
+    at, prefixes = np.arange(len(windows)), np.zeros(len(windows), np.int64)
+    for codes in windows.T:
+        prefixes, distinct = pd.factorize(prefixes << 21 | codes[at])
+        examples, counts = np.zeros(len(distinct), np.int64), np.bincount(prefixes, weights[at]).astype(np.int64)
+        examples[prefixes] = at
+        yield examples, counts
+        recurring = counts[prefixes] >= least
+        at, prefixes = at[recurring], prefixes[recurring]
+
+
 def _matches(trie: Trie, codes: np.ndarray, room: np.ndarray) -> Matches:
     """By rising length, the positions at which a word starts and fits into the ``room`` left, with its cost."""
     at = np.flatnonzero(room)

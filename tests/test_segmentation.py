@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -9,11 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cinelake.models.segmenter import statistical_tokenizer
-from cinelake.operators.segmentation import dictionary_tokenizer
+from cinelake.operators.segmentation import cohesive_sequences, dictionary_tokenizer
 from cinelake.operators.terms import cut_into_pairs
 from cinelake.operators.word_matching import UNKNOWN_CHARACTER_COST, build_trie, cheapest_path, cut_runs, longest_match
+from cinelake.workspace import materialize
 from tests.builders import texts, words
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 HAN_WORDS = st.text("山水火𠮷", min_size=1, max_size=4)
 HAN_RUNS = st.text("山水火𠮷", min_size=1, max_size=14)
@@ -83,3 +85,24 @@ def test_the_learned_segmenter_finds_words_that_the_dictionary_lacks(spark):
 
     assert recall(dictionary_tokenizer(known)) < 0.75
     assert recall(statistical_tokenizer(training, known)) > 0.97
+
+
+def test_recurring_sequences_are_counted_exactly_without_a_row_per_window(spark, monkeypatch):
+    rng, plans = random.Random(9), []
+
+    def recorded(result, purpose):
+        plans.append(physical_plan(result))
+        return materialize(result, purpose)
+
+    monkeypatch.setattr("cinelake.operators.segmentation.materialize", recorded)
+    monkeypatch.setattr("cinelake.operators.word_matching.BYTES_AT_ONCE", 200)
+    written = ["".join(rng.choices("山水火𠮷 ", k=30)) for _ in range(60)] + ["木", "", None]
+    runs = [run for text in written for run in (text or "").split()]
+    counts = Counter(run[at : at + size] for run in runs for size in range(1, 5) for at in range(len(run) - size + 1))
+    expected = []
+    for word, n in sorted(counts.items()):
+        if n >= 3 and (cuts := [(counts[word[:cut]], counts[word[cut:]]) for cut in range(1, len(word))]):
+            cohesion = min(n * sum(map(len, runs)) / (heads * tails) for heads, tails in cuts)
+            expected.append((word, n, cohesion, min(n / min(pieces) for pieces in cuts)))
+    assert rows(cohesive_sequences(texts(spark, [("1", text) for text in written]), 3)) == expected
+    assert plans and not any("Generate" in plan for plan in plans)
