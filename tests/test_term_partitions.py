@@ -67,3 +67,10 @@ def test_keywords_of_all_scopes_store_one_row_per_movie_at_most(spark, stored_fi
     expected = sorted(brute_force_keywords(corpus(4), (), 20))
     assert [row[1:] for row in rows(found) if row[0] == "comment"] == expected
     assert sum(file.num_rows for file in stored_files()) <= len(dict(corpus(3)))
+
+
+def test_keywords_and_their_number_of_movies_come_from_one_pass(spark):
+    found = movie_keywords(texts(spark, corpus(3)), texts(spark, corpus(4)), words(spark))
+    found.collect()
+    executed = physical_plan(found).split("== Initial Plan ==")[0]
+    assert "ReusedExchange [part" in executed
