@@ -74,3 +74,20 @@ def test_keywords_and_their_number_of_movies_come_from_one_pass(spark):
     found.collect()
     executed = physical_plan(found).split("== Initial Plan ==")[0]
     assert "ReusedExchange [part" in executed
+
+
+def test_word_clouds_of_split_movies_have_whole_shares_from_one_pass(spark, monkeypatch):
+    monkeypatch.setattr("cinelake.operators.terms._SIZING_SHARE", 0.5)
+    monkeypatch.setattr("cinelake.operators.terms._TERMS_PER_SHARD", 100)
+    monkeypatch.setattr("cinelake.operators.leading_rows.ROWS_AT_ONCE", 20)
+    counts = defaultdict(Counter)
+    for movie, text in corpus(5):
+        counts[movie].update(term for term in text.split() if term != "w1")
+    expected = [
+        (movie, rank, term, own[term], own[term] / own.total())
+        for movie, own in sorted(counts.items())
+        for rank, term in enumerate(sorted(own, key=lambda term: (-own[term], term))[:3], 1)
+    ]
+    clouds = word_clouds(count_terms(cut_into_pairs(texts(spark, corpus(5))), words(spark, "w1")), ["movieid"], 3)
+    assert physical_plan(clouds).count("regexp_extract_all") == 1
+    assert rows(clouds) == expected
