@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.grouping import lookup, top_per_group
-from cinelake.operators.terms import cut_into_pairs, term_occurrences
+from cinelake.operators.terms import cut_into_pairs, deal_terms, term_occurrences
 from cinelake.workspace import materialize
 
 # The value of the log-likelihood ratio test that chance exceeds once in a hundred times (Dunning, 1993).
@@ -18,7 +18,8 @@ def predict_genres(movies: DataFrame, texts: DataFrame, examples: DataFrame) ->
     logarithm of that excess. A movie gets the genre with the heaviest cues, or without any the commonest genre.
     Terms count once per movie, so a movie with very many comments does not shape its whole genre.
     """
-    terms = materialize(term_occurrences(cut_into_pairs(texts)).distinct(), "movie-terms")
+    occurrences = deal_terms(term_occurrences(cut_into_pairs(texts)), ["movieid", "term"])
+    terms = materialize(occurrences.distinct(), "movie-terms")
     counts = materialize(lookup(terms, examples, "movieid").groupBy("term", "genre").count(), "genre-terms")
     total = counts.agg(F.sum("count")).first()[0] or 1
     shares = counts.groupBy("genre").agg((F.sum("count") / total).alias("share"))

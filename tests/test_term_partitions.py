@@ -91,3 +91,12 @@ def test_word_clouds_of_split_movies_have_whole_shares_from_one_pass(spark, monk
     clouds = word_clouds(count_terms(cut_into_pairs(texts(spark, corpus(5))), words(spark, "w1")), ["movieid"], 3)
     assert physical_plan(clouds).count("regexp_extract_all") == 1
     assert rows(clouds) == expected
+
+
+def test_the_terms_of_genres_are_gathered_in_more_tasks_for_more_text(spark, as_large_table, stored_files):
+    examples = spark.createDataFrame([("hot", "noir")], "movieid string, genre string")
+    predicted = predict_genres(examples.select("movieid"), as_large_table(texts(spark, corpus(6))), examples)
+    assert rows(predicted) == [("hot", "noir")]
+    sizes = [file.num_rows for file in stored_files("movie-terms")]
+    assert sum(sizes) == len({(movie, term) for movie, text in corpus(6) for term in text.split()})
+    assert len(sizes) > 2 * spark.sparkContext.defaultParallelism
