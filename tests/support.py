@@ -84,6 +84,23 @@ def physical_plan(result, mode="simple"):
     return printed.getvalue()
 
 
+def shuffled_bytes(result):
+    """How much the shuffles of a result wrote when it was collected."""
+    written, waiting = {}, [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif node.nodeName() == "ReusedExchange":
+            waiting.append(node.child())
+        elif node.id() not in written:
+            written[node.id()] = node.longMetric("shuffleBytesWritten").value() if node.nodeName() == "Exchange" else 0
+            waiting.extend(node.children().apply(n) for n in range(node.children().size()))
+    return sum(written.values())
+
+
 def area_under_curve(is_positive, scores):
     positives, negatives = is_positive.sum(), (~is_positive).sum()
     return (scores.rank()[is_positive].sum() - positives * (positives + 1) / 2) / (positives * negatives)

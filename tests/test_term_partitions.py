@@ -2,15 +2,18 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
 from cinelake.models.genres import predict_genres
 from cinelake.operators.keywords import movie_keywords, printed_keywords, text_keywords, word_clouds
+from cinelake.operators.leading_rows import count_part
 from cinelake.operators.terms import count_terms, cut_into_pairs
 from cinelake.streaming.totals import maintain_term_counts
 from tests.builders import texts, words
-from tests.support import physical_plan, rows
+from tests.support import physical_plan, rows, shuffled_bytes
 from tests.test_keywords import brute_force_keywords
 
 
@@ -44,6 +47,22 @@ def test_keywords_are_ranked_in_small_batches_without_storing_counts(spark, monk
     assert not stored_files()
 
 
+def test_keywords_deal_vocabularies_by_term_rather_than_counts(spark, monkeypatch):
+    monkeypatch.setattr("cinelake.operators.leading_rows.TERMS_AT_ONCE", 30_000)
+    rng, letters = random.Random(7), [chr(0x4E00 + n) for n in range(40)]
+    written = [(str(rng.randrange(10**8)), "".join(rng.choices(letters, k=300))) for _ in range(2000)]
+    found = text_keywords(texts(spark, written), words(spark), count=1)
+    pairs = [(movie, " ".join(a + b for a, b in pairwise(text))) for movie, text in written]
+    assert rows(found) == sorted(brute_force_keywords(pairs, (), 1))
+    assert shuffled_bytes(found) < 1.8 * sum(len(text.encode()) for _, text in written)
+
+
+def test_a_repeated_task_deals_its_vocabulary_in_the_same_order():
+    given = [{"part": 3, "movieid": movie, "terms": text.split(), "tf": 1} for movie, text in corpus(8)]
+    first, again = (count_part(pa.Table.from_pylist(own), ["tf"], 5) for own in (given, given[::-1]))
+    assert first.drop_columns("counts") == again.drop_columns("counts")
+
+
 def test_printed_keywords_break_many_ties_by_code_point_without_storing_counts(spark, stored_files):
     written = texts(spark, [("1", f"𝐚{n}") for n in range(300)] + [("1", "ｚｚ")])
     printed = printed_keywords(text_keywords(written, words(spark), count=2))
