@@ -26,8 +26,8 @@ def write_keywords(
     tokenizer: Tokenizer = cut_into_pairs,
 ) -> DataFrame:
     """Add each movie's keywords in all three scopes to the dataset ``output``, or replace it; return the dataset."""
-    keywords = movie_keywords(review_texts(reviews), movie_texts(comments, "comment"), stop_words, count, tokenizer)
-    return write_dataset(keywords, output, ["scope"], overwrite)
+    texts = review_texts(reviews, deal=False), movie_texts(comments, "comment", deal=False)
+    return write_dataset(movie_keywords(*texts, stop_words, count, tokenizer), output, ["scope"], overwrite)
 
 
 class Lake:
