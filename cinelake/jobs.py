@@ -63,7 +63,8 @@ class Lake:
             lambda: replicate(change_messages, f"{path}/replica", group, load_time, self._capture),
             lambda: ingest_reviews(review_messages, f"{path}/reviews", f"{path}/metrics", f"{path}/review_progress"),
         )
-        reviews, comments = review_texts(self.reviews.read()), movie_texts(self.replica.read(COMMENTS.name), "comment")
+        reviews = review_texts(self.reviews.read(), deal=False)
+        comments = movie_texts(self.replica.read(COMMENTS.name), "comment", deal=False)
         edition = f"{max(map(int, self.keywords.labels()), default=0) + 1:06d}"
         self.keywords.append(movie_keywords(reviews, comments, stop_words, count, tokenizer), edition)
         return self.keywords.read(edition)

@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from cinelake.jobs import write_keywords
+from cinelake.jobs import Lake, write_keywords
 from cinelake.operators.keywords import movie_keywords
 from cinelake.operators.terms import cut_into_pairs
-from cinelake.schemas import COMMENTS, REVIEW_STORE
+from cinelake.schemas import COMMENTS, REVIEW_STORE, TABLE_SCHEMAS
 from tests.builders import table, texts, words
 from tests.support import physical_plan, rows
 from tests.test_keywords import brute_force_keywords
@@ -56,3 +56,21 @@ def test_the_keyword_job_shuffles_its_texts_once(spark, like_a_cluster, monkeypa
     found = write_keywords(*stores, words(spark), "unused")
     assert text_shuffles(found) == 1
     assert rows(found) == sorted(all_scopes(corpus(1), corpus(2), (), 20))
+
+
+def test_refreshing_a_lake_shuffles_its_texts_once(spark, like_a_cluster, monkeypatch, stores, tmp_path):
+    lake, (reviews, comments), shuffles = Lake(spark, str(tmp_path / "lake")), stores, []
+    lake.reviews.seed(reviews)
+    lake.replica.seed({COMMENTS.name: comments})
+    append = lake.keywords.append
+
+    def watched_append(keywords, edition):
+        shuffles.append(text_shuffles(keywords))
+        append(keywords, edition)
+
+    monkeypatch.setattr(lake.keywords, "append", watched_append)
+    (tmp_path / "feed").mkdir()
+    schemas = (TABLE_SCHEMAS[name] for name in ("cdc_messages", "review_messages"))
+    feeds = (spark.readStream.schema(schema).parquet(str(tmp_path / "feed")) for schema in schemas)
+    assert rows(lake.refresh(*feeds, words(spark))) == sorted(all_scopes(corpus(1), corpus(2), (), 20))
+    assert shuffles == [1]
