@@ -1,5 +1,7 @@
 """The recurring topics of long reviews, by latent Dirichlet allocation."""
 
+import math
+
 import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
@@ -16,6 +18,8 @@ from cinelake.workspace import materialize
 _TERMS_SHOWN = 10
 # The prior weighs as much as so many terms in each topic, however many slots stay empty.
 _PRIOR_TERMS = 200
+# Each task of a pass returns a table of the model's size, which is not worth it for fewer reviews.
+_LEAST_TASK_REVIEWS, _MOST_TASK_REVIEWS = 1_000, 100_000
 
 
 def movie_topics(
@@ -44,7 +48,8 @@ def movie_topics(
 
     rarity = np.exp(IDF(inputCol="counts").fit(documents).idf.toArray())
     weights = Vectors.dense(np.minimum(common_share * rarity, 1.0))
-    documents = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features").transform(documents)
+    weigher = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+    documents = weigher.transform(_in_equal_tasks(documents))
     # A pass that sees every review can replace the last estimate outright, so its weight need not decay.
     learner = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningDecay=1e-6, seed=1)
     model = learner.setTopicConcentration(_PRIOR_TERMS / slots).fit(documents)
@@ -59,6 +64,16 @@ def movie_topics(
     return lookup(every_movie, materialize(_top_terms(model, hasher, occurrences), "topics"), "topic", "left")
 
 
+def _in_equal_tasks(documents: DataFrame) -> DataFrame:
+    """Give all cores equally many reviews, since every pass waits for its last task.
+
+    Stored reviews are so small that Spark would pack their files into a few uneven tasks.
+    """
+    cores, reviews = documents.sparkSession.sparkContext.defaultParallelism, documents.count()
+    tasks = min(cores * math.ceil(reviews / _MOST_TASK_REVIEWS / cores), reviews // _LEAST_TASK_REVIEWS)
+    return documents.repartition(tasks) if tasks > 1 else documents
+
+
 def _top_terms(model: LDAModel, hasher: HashingTF, occurrences: DataFrame) -> DataFrame:
     """Each topic's heaviest slots, each named by the commonest term in it."""
     vocabulary = hasher.transform(occurrences.groupBy("term").count().withColumn("terms", F.array("term")))

@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import LDA
 from pyspark.sql import functions as F
 
 from cinelake.models.clusters import cluster_by_stars
@@ -242,6 +243,20 @@ def test_a_topic_of_rare_terms_is_recovered(spark):
     assert leading.reviews == 5 and all(term.startswith("rare") for term in leading.top_terms[:5])
 
 
+def test_topics_are_learned_in_equal_tasks_on_all_cores(spark, monkeypatch):
+    cores, sizes, fit = spark.sparkContext.defaultParallelism, [], LDA.fit
+
+    def watched_fit(learner, documents):
+        sizes.extend(size for _, size in documents.groupBy(F.spark_partition_id()).count().collect())
+        return fit(learner, documents)
+
+    monkeypatch.setattr(LDA, "fit", watched_fit)
+    reviews = spark.range(1000 * cores).selectExpr("string(id % 7) AS movieid", "array(string(id % 9)) AS terms")
+    mixes = frame(movie_topics(reviews, words(spark), topics=2, slots=64, passes=1))
+    assert mixes[mixes.topic == 0].reviews.sum() == 1000 * cores
+    assert sizes == pytest.approx([1000] * cores, rel=0.05)
+
+
 def test_every_movie_with_reviews_gets_a_whole_mix_of_topics(spark, data_dir):
     shares = frame(learning.review_topics(spark, data_dir)).groupby("movieid").share.sum()
     assert len(shares) and shares.tolist() == pytest.approx([1] * len(shares))
