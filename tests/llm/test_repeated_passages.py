@@ -92,3 +92,14 @@ def test_the_given_documents_match_brute_force(spark, data_dir):
         size, kept = len(text.encode()), without(text, runs)
         expected.append((key, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest()))
     assert rows(queries.repeated_passages(spark, data_dir)) == sorted(expected)
+
+
+def test_a_shared_passage_goes_from_400_bytes_on_however_many_words_it_has(spark, tmp_path):
+    # Passages made up for the test: 100 words in 399 bytes, 100 words in 400 bytes, and one word of 400 bytes.
+    too_short, long_enough = " ".join(map(str, range(100, 200))), " ".join(map(str, range(200, 300))) + "."
+    one_word = "".join(map(chr, range(0x100, 0x100 + 200)))
+    texts = [f"{mark}{passage}{mark}" for passage in (too_short, long_enough, one_word) for mark in "ab"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(0, 401, 0, 0), (1, 401, 0, 0), *((n, 402, 400, 1) for n in range(2, 6))]
+    result = queries.repeated_passages(spark, str(tmp_path))
+    assert rows(result, "doc_id", "n_bytes", "n_removed", "n_spans") == expected
