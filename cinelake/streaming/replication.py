job_cdc_catch_up: read and count each batch once

Symptom: Every batch scanned most of the stored backlog, so reads grew with batches times backlog, and each batch was cached twice and passed over five times for its counts and offsets.
Evidence: On 0.1 GB the first batch read 108,619 rows to load 30,807; the job read 2,935,910 rows in 245 stages, with 122 exchanges and 93 scans of cached batches.
Fix: Store only the batches that are due, each in its own folder, and take table counts, tallies and the next offsets from one summary that Replica.apply makes and returns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 945 -> 908 s, shuffle 2.48 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 26.02 -> 11.81 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 482 -> 348 MB; at 6 GB of input CPU 2877 -> 2826 s, shuffle 14.96 -> 14.97 GB, spill 0.22 -> 0.09 GB, read 154.48 -> 71.01 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 1242 -> 956 MB; with hot keys, at 1 GB of input CPU 980 -> 931 s, shuffle 2.48 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 26.06 -> 11.80 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 419 -> 348 MB.

@@ -29,7 +29,7 @@ from cinelake.sinks.batch_log import BatchLog
 from cinelake.sinks.keyed_table import KeyedTable, once_per_key
 from cinelake.sinks.stores import OffsetLedger, replicated_table
 from cinelake.streaming.batches import for_each_batch
-from cinelake.workspace import cached, materialize, run_together, spread
+from cinelake.workspace import cached, materialize_by, run_together, spread
 
 log = logging.getLogger(__name__)
 
@@ -72,28 +72,41 @@ class Replica:
         """A table's current rows, with its own columns only."""
         return self.tables[name].read().select(*self._specs[name].columns)
 
-    def apply(self, routed: DataFrame, label: str, load_time: datetime | None = None, group: str | None = None) -> None:
-        """Write a batch of routed changes with its rejects and counts, and only then move the ``group``'s offsets."""
+    def apply(
+        self, routed: DataFrame, label: str, load_time: datetime | None = None, group: str | None = None
+    ) -> DataFrame:
+        """Write a batch of routed changes with its rejects and counts, and only then move the ``group``'s offsets.
+
+        Returns a summary: for each topic partition, table and outcome, the number of ``changes``, their
+        ``first_offset`` and their greatest ``msg_offset``. Counts and offsets come from it, not from further passes.
+        """
         raw_value = F.when(F.col("outcome").isin(*REJECTED_OUTCOMES), F.col("msg_value"))
         # Unknown tables are counted together, which bounds the number of counts whatever the messages say.
         known_table = F.when(F.col("table_name").isin(list(self.tables)), F.col("table_name")).alias("table_name")
         with cached(routed.withColumn("msg_value", raw_value)) as batch:
-            tally = batch.groupBy(known_table, "outcome").agg(F.count("*").alias("changes"))
-            counts = tally.collect()
-            loads = {row.table_name: row.changes for row in counts if row.outcome == "load"}
+            offsets = F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("msg_offset")
+            groups = batch.groupBy(*_PARTITION, known_table, "outcome")
+            fetched = groups.agg(F.count("*").alias("changes"), *offsets).toArrow()
+            per_table = fetched.group_by(["table_name", "outcome"]).aggregate([("changes", "sum")])
+            per_table = per_table.rename_columns({"changes_sum": "changes"})
+            # In one partition, these few rows are regrouped and merged without a shuffle.
+            summary, tally = (self._spark.createDataFrame(few).coalesce(1) for few in (fetched, per_table))
+            counts = per_table.to_pylist()
+            loads = {row["table_name"]: row["changes"] for row in counts if row["outcome"] == "load"}
 
             def load(name: str) -> None:
                 self.tables[name].upsert(table_rows(batch, self._specs[name], load_time), label)
 
             writes = [partial(load, name) for name in loads]
-            if any(row.outcome in REJECTED_OUTCOMES for row in counts):
+            if any(row["outcome"] in REJECTED_OUTCOMES for row in counts):
                 writes.append(lambda: self.quarantine.upsert(rejected_changes(batch), label))
             if counts:
                 writes.append(lambda: self.batch_counts.upsert(tally.withColumn("batch", F.lit(label)), label))
             run_together(self._spark, *writes)
             if group and counts:
-                self.ledger.advance(batch, label, group)
+                self.ledger.advance(summary, label, group)
         log.info("batch %s: changes loaded per table: %s", label, loads)
+        return summary
 
 
 def replicate(
@@ -150,16 +163,16 @@ def catch_up(
     blocks = cut_into_blocks(pending_messages(messages, saved, group).distinct(), _PARTITION, ["msg_offset"])
     queued = fold_preceding(blocks, _PARTITION, ["msg_offset"], ahead=(F.sum, F.lit(1)))
     number = (first + F.floor(F.zeroifnull("ahead") / limit)).cast("int").alias("batch")
-    # Sorted like this, the stored backlog lets each batch skip the others' rows.
-    backlog = materialize(queued.select(*messages.columns, number).sortWithinPartitions("batch"), "backlog")
-    last = backlog.agg(F.max("batch")).first()[0] or 0
-    for batch in range(first, last + 1)[:batches]:
-        with cached(route_changes(backlog.where(F.col("batch") == batch), capture)) as routed:
-            # A batch that has grown since a failed attempt must not be taken for that one.
-            label = f"catch-up-{group}-{batch}-{routed.count()}"
-            replica.apply(routed, label, load_time)
-            tallies.upsert(_tally(routed), label)
-            replica.ledger.advance(routed, label, group)
+    due = queued.select(*messages.columns, number)
+    if batches is not None and batches >= 0:
+        due = due.where(F.col("batch") < first + batches)
+    backlog = materialize_by(due, "batch", "backlog")
+    for batch, size in sorted(backlog.groupBy("batch").count().collect())[:batches]:
+        # A batch that has grown since a failed attempt must not be taken for that one.
+        label = f"catch-up-{group}-{batch}-{size}"
+        summary = replica.apply(route_changes(backlog.where(F.col("batch") == batch), capture), label, load_time)
+        tallies.upsert(_tally(summary.withColumn("batch", F.lit(batch))), label)
+        replica.ledger.advance(summary, label, group)
     return tallies.read()
 
 
@@ -190,10 +203,10 @@ def _starting_offsets(spark: SparkSession, ledger: OffsetLedger, progress: str)
     return copies.read("ledger") if "ledger" in copies else ledger.initial()
 
 
-def _tally(routed: DataFrame) -> DataFrame:
-    return routed.groupBy("batch", *_PARTITION).agg(
-        F.count("*").alias("messages"),
-        F.count_if(F.col("outcome") == "load").alias("loaded"),
-        F.min("msg_offset").alias("first_offset"),
+def _tally(summary: DataFrame) -> DataFrame:
+    return summary.groupBy("batch", *_PARTITION).agg(
+        F.sum("changes").alias("messages"),
+        F.sum(F.when(F.col("outcome") == "load", F.col("changes")).otherwise(0)).alias("loaded"),
+        F.min("first_offset").alias("first_offset"),
         (F.max("msg_offset") + 1).alias("next_offset"),
     )

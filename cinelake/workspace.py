@@ -58,6 +58,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+def materialize_by(rows: DataFrame, column: str, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, with a folder for each value of ``column``, so a filter on it reads no other rows."""
+    path = new_folder(rows.sparkSession, purpose)
+    if (written := _intermediates.get()) is not None:
+        written.append(path)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path, partitionBy=column, compression="snappy")
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
 @contextmanager
 def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
     """Afterwards, remove the copies that :func:`materialize` wrote inside this block, and nothing else.

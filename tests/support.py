@@ -4,6 +4,7 @@ import io
 import itertools
 import json
 import math
+import uuid
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -101,6 +102,22 @@ def shuffled_bytes(result):
     return sum(written.values())
 
 
+@contextmanager
+def recorded_stages(spark):
+    """Gives a list that afterwards holds Spark's counters for each stage that ran inside the block."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    ran = (info for info in map(tracker.getStageInfo, sorted(numbers)) if info and info.numCompletedTasks)
+    stages.extend(store.lastStageAttempt(info.stageId) for info in ran)
+
+
 def area_under_curve(is_positive, scores):
     positives, negatives = is_positive.sum(), (~is_positive).sum()
     return (scores.rank()[is_positive].sum() - positives * (positives + 1) / 2) / (positives * negatives)
