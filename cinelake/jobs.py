@@ -13,7 +13,7 @@ from cinelake.sinks.datasets import write_dataset
 from cinelake.sinks.stores import ReviewStore
 from cinelake.streaming.replication import CONSUMER_GROUP, Replica, replicate
 from cinelake.streaming.review_ingest import ingest_reviews
-from cinelake.workspace import run_together
+from cinelake.workspace import run_together, share_shuffles
 
 
 def write_keywords(
@@ -63,8 +63,10 @@ class Lake:
             lambda: replicate(change_messages, f"{path}/replica", group, load_time, self._capture),
             lambda: ingest_reviews(review_messages, f"{path}/reviews", f"{path}/metrics", f"{path}/review_progress"),
         )
-        reviews = review_texts(self.reviews.read(), deal=False)
-        comments = movie_texts(self.replica.read(COMMENTS.name), "comment", deal=False)
+        # Ranking sizes the movies in one query and counts their terms in another. Both start from the same merge of
+        # the stores. A cache would not do: it keeps Spark from reusing the shuffles that follow it.
+        reviews = share_shuffles(review_texts(self.reviews.read(), deal=False))
+        comments = share_shuffles(movie_texts(self.replica.read(COMMENTS.name), "comment", deal=False))
         edition = f"{max(map(int, self.keywords.labels()), default=0) + 1:06d}"
         self.keywords.append(movie_keywords(reviews, comments, stop_words, count, tokenizer), edition)
         return self.keywords.read(edition)

@@ -5,11 +5,12 @@ import re
 import pytest
 
 from cinelake.jobs import Lake, write_keywords
+from cinelake.operators.changes import route_changes
 from cinelake.operators.keywords import movie_keywords
 from cinelake.operators.terms import cut_into_pairs
 from cinelake.schemas import COMMENTS, REVIEW_STORE, TABLE_SCHEMAS
-from tests.builders import table, texts, words
-from tests.support import physical_plan, rows
+from tests.builders import change, change_messages, table, texts, words
+from tests.support import physical_plan, recorded_stages, rows
 from tests.test_keywords import brute_force_keywords
 from tests.test_term_partitions import corpus
 
@@ -74,3 +75,28 @@ def test_refreshing_a_lake_shuffles_its_texts_once(spark, like_a_cluster, monkey
     feeds = (spark.readStream.schema(schema).parquet(str(tmp_path / "feed")) for schema in schemas)
     assert rows(lake.refresh(*feeds, words(spark))) == sorted(all_scopes(corpus(1), corpus(2), (), 20))
     assert shuffles == [1]
+
+
+def test_refreshing_a_lake_reads_its_stores_once(spark, like_a_cluster, monkeypatch, tmp_path):
+    monkeypatch.setattr("cinelake.operators.leading_rows.TERMS_AT_ONCE", 400)
+    # Made-up texts: one large movie, missing texts and movies, a repeated id, and a comment that changes its movie.
+    reviews = [("hot-1", "w1 w2"), ("a-1", "replaced"), ("a-2", None), ("b-1", "")]
+    comments = [(1, "a", "replaced"), (2, "a", "w3"), (2, "a", "w3"), (3, None, "w4"), (None, "c", "w5")]
+    comments += [(4, "c", None), *((key, "hot", f"w{key % 7}") for key in range(10, 1010))]
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.reviews.seed(spark.createDataFrame(reviews, REVIEW_STORE))
+    lake.reviews.upsert(spark.createDataFrame([("a-1", "w2 w6")], REVIEW_STORE), "edit")
+    lake.replica.seed({COMMENTS.name: spark.createDataFrame(comments, "id bigint, movieid string, comment string")})
+    moved = change(COMMENTS.name, {"id": 1, "movieid": "b", "comment": "w1"})
+    lake.replica.apply(route_changes(change_messages(spark, [moved])), "edit")
+
+    (tmp_path / "feed").mkdir()
+    schemas = (TABLE_SCHEMAS[name] for name in ("cdc_messages", "review_messages"))
+    feeds = (spark.readStream.schema(schema).parquet(str(tmp_path / "feed")) for schema in schemas)
+    with recorded_stages(spark) as stages:
+        found = lake.refresh(*feeds, words(spark))
+
+    current_reviews = [("hot", "w1 w2"), ("a", "w2 w6"), ("a", None), ("b", "")]
+    current_comments = [("b", "w1"), *((movie, text) for _, movie, text in comments[1:] if movie)]
+    assert rows(found) == sorted(all_scopes(current_reviews, current_comments, (), 20))
+    assert sum(stage.inputRecords() for stage in stages) // len(comments) == 1
