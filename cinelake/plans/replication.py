@@ -47,13 +47,15 @@ def job_cdc_replication(spark: SparkSession, data_dir: str, load_time: datetime
     Replica(spark, target).seed(stored, read_table(spark, data_dir, "saved_offsets"))
     replica = replicate(stream_table(spark, data_dir, "cdc_messages"), target, CONSUMER_GROUP, load_time)
 
-    shown, tables, key = ["id", "movieid", "created_time", "msg_offset"], replica.tables.items(), ["id", "table_name"]
+    shown, tables, key = ["id", "movieid", "created_time"], replica.tables.items(), ["id", "table_name"]
     before = stack({name: table.seeded_rows().select(shown) for name, table in tables}, "table_name")
-    written = stack({name: table.changed_rows().select(shown) for name, table in tables}, "table_name")
-    kept = before.join(written, key, "left_anti").withColumn("action", F.lit("kept"))
-    replaced = before.join(written, key, "left_semi").select(*key, F.lit("replaced").alias("action"))
-    changed = written.join(replaced, key, "left").fillna("added", "action")
-    return kept.unionByName(changed).select("table_name", "id", "movieid", "created_time", "action", "msg_offset")
+    written = stack({name: table.changed_rows().select(*shown, "msg_offset") for name, table in tables}, "table_name")
+    is_kept = written["id"].isNull()
+    # A change replaces the whole row, so its nulls count too.
+    current = [F.when(is_kept, before[name]).otherwise(written[name]).alias(name) for name in before.columns]
+    action = F.when(is_kept, "kept").when(before["id"].isNull(), "added").otherwise("replaced")
+    paired = before.join(written, [before[name] == written[name] for name in key], "full")
+    return paired.select(*current, action.alias("action"), "msg_offset")
 
 
 def job_cdc_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
